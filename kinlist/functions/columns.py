@@ -1,4 +1,4 @@
-"""Rules that turn the unchecked text of the extracts into typed values."""
+"""Rules that turn the unchecked text of the extracts into typed values. All take column names."""
 
 from datetime import date
 
@@ -7,51 +7,60 @@ from pyspark.sql import functions as F
 
 from kinlist.settings import PASS_MARK, TOPICS_FOR_RATING
 
+# An id is a positive number of up to 18 digits, without padding of any kind.
 ID_PATTERN = r"\A[1-9][0-9]{0,17}\z"
+# A score is a plain decimal number, possibly padded with spaces.
 SCORE_PATTERN = r"\A *-?[0-9]+(?:[.][0-9]+)? *\z"
 
 # Values are ranked at nine decimals, so that rounding noise cannot decide between equals.
 RANK_SCALE = 1e9
 
 
-def is_valid_id(name: str) -> Column:
-    """Whether the text is a positive number of up to 18 digits, without padding of any kind."""
-    return F.col(name).isNotNull() & F.col(name).rlike(ID_PATTERN)
+def valid_ids(*names: str) -> Column:
+    """Whether each of the text columns holds a valid id. Never null."""
+    checks = [f"{name} IS NOT NULL AND {name} RLIKE r'{ID_PATTERN}'" for name in names]
+    return F.expr(" AND ".join(checks) or "true")
+
+
+def id_number(name: str) -> Column:
+    """A valid id as a number. It does not fail on other text, wherever Spark moves the filter."""
+    return F.expr(f"try_cast({name} AS bigint)")
 
 
 def text_or_null(name: str) -> Column:
     """The text as it is, or null if it is empty."""
-    return F.nullif(F.col(name), F.lit("")).alias(name)
+    return F.expr(f"nullif({name}, '')")
 
 
 def parsed_score(name: str) -> Column:
-    """A plain decimal number, possibly padded with spaces; null for anything else."""
-    return F.when(F.col(name).rlike(SCORE_PATTERN), F.col(name).try_cast("double"))
+    """A well-formed score as a number; null for anything else."""
+    return F.expr(f"if({name} RLIKE r'{SCORE_PATTERN}', try_cast({name} AS double), NULL)")
 
 
-def pass_flag(score: Column) -> Column:
-    """'Y' for a score that reaches the pass mark, 'N' for a lower or missing one."""
-    return F.when(score >= PASS_MARK, "Y").otherwise("N")
+def pass_flag(name: str) -> Column:
+    """'Y' for a parsed score that reaches the pass mark, 'N' for a lower or missing one."""
+    return F.expr(f"if({name} >= {PASS_MARK}D, 'Y', 'N')")
 
 
 def grade_label(name: str) -> Column:
     """1 for exactly '1', 2 for exactly '2', and 3 for every other grade, known or not."""
-    return F.when(F.col(name) == "1", 1).when(F.col(name) == "2", 2).otherwise(3)
+    return F.expr(f"CASE {name} WHEN '1' THEN 1 WHEN '2' THEN 2 ELSE 3 END")
 
 
-def breadth_rating(n_topics: Column) -> Column:
-    """The rating earned by working on ``n_topics`` topics of one group."""
-    rating = F.lit(1)
-    for value, fewest in sorted(TOPICS_FOR_RATING.items()):
-        rating = F.when(n_topics >= fewest, value).otherwise(rating)
-    return rating
+def breadth_rating(name: str) -> Column:
+    """The rating earned by a number of topics worked on in one group; 1 if that is null."""
+    steps = (
+        f"WHEN {name} >= {fewest} THEN {rating}"
+        for rating, fewest in sorted(TOPICS_FOR_RATING.items(), reverse=True)
+    )
+    return F.expr(f"CASE {' '.join(steps)} ELSE 1 END")
 
 
 def highest_first(name: str) -> Column:
     """Ascending sort key that puts high values first and ties those equal at nine decimals."""
-    return -F.rint(F.col(name) * RANK_SCALE)
+    return F.expr(f"-rint({name} * {RANK_SCALE}D)")
 
 
 def logged_before(day: date) -> Column:
     """Whether a log row arrived before 00:00 of ``day``, whatever the session's time zone."""
-    return F.col("logged_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"logged_at < TIMESTAMP_NTZ '{day.isoformat()}'")

@@ -5,6 +5,8 @@ right-hand side, and the number of observations. Equations built from different
 the same problem simply add up, which lets Spark combine them with an ordinary sum.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 
@@ -13,15 +15,15 @@ def equation_size(width: int) -> int:
     return width * (width + 1) // 2 + width + 1
 
 
-def normal_equations(problems: np.ndarray, vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-    """One row of equations per problem number, from its observed vectors and ratings."""
-    columns = np.ascontiguousarray(vectors.T)
-    sums = [
-        np.bincount(problems, columns[row] * columns[column])
-        for row, column in zip(*np.triu_indices(len(columns)))
-    ]
-    sums += [np.bincount(problems, column * ratings) for column in columns]
-    return np.column_stack([*sums, np.bincount(problems)])
+def normal_equations(counts: np.ndarray, vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+    """One row of equations per problem. Observations come problem by problem, ``counts`` each."""
+    width = vectors.shape[1]
+    observed = np.column_stack([vectors, ratings])
+    products = np.empty((len(counts), width, width + 1))
+    for product, (start, stop) in zip(products, pairwise([0, *counts.cumsum().tolist()])):
+        np.dot(vectors[start:stop].T, observed[start:stop], out=product)
+    rows, columns = np.triu_indices(width)
+    return np.column_stack([products[:, rows, columns], products[:, :, width], counts])
 
 
 def solve(equations: np.ndarray, width: int, penalty: float) -> np.ndarray:
@@ -29,5 +31,5 @@ def solve(equations: np.ndarray, width: int, penalty: float) -> np.ndarray:
     rows, columns = np.triu_indices(width)
     gram = np.empty((len(equations), width, width))
     gram[:, rows, columns] = gram[:, columns, rows] = equations[:, : len(rows)]
-    gram += penalty * equations[:, -1, None, None] * np.eye(width)
+    gram[:, range(width), range(width)] += penalty * equations[:, -1:]
     return np.linalg.solve(gram, equations[:, len(rows) : -1, None])[:, :, 0]

@@ -25,18 +25,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.functions.arrays import to_matrix, to_vectors
+from kinlist.functions.arrays import positions_in, to_matrix, to_vectors
 from kinlist.functions.least_squares import equation_size, normal_equations, solve
 from kinlist.functions.vectors import seeded_vector
 from kinlist.operators.blocks import Blocks, zip_blocks
 from kinlist.runtime import checkpoint, spread, union_all
 from kinlist.settings import AlsParams
 
-BLOCK_RATINGS = 250_000
+BLOCK_RATINGS = 500_000
+# Iterations between checkpoints of the item vectors, which bounds what a lost executor costs.
+CHECKPOINT_INTERVAL = 2
 
 _SEGMENT = ["segment_id"]
 _BLOCK = ["segment_id", "block"]
 _ITEM = ["segment_id", "item_id"]
+_EQUATIONS = "item_id bigint, equations array<double>"
 _FACTORS = "side string, vector_id bigint, n_ratings bigint, features array<double>"
 
 
@@ -116,21 +119,22 @@ def _route(routes: DataFrame, items: DataFrame | None, params: AlsParams) -> Dat
 def _factorize_across_blocks(
     ratings: DataFrame, items: DataFrame | None, params: AlsParams
 ) -> DataFrame:
+    solve_users = partial(_users_of_block, params=params)
+    sum_equations = partial(_item_equations_of_block, params=params)
     blocks = spread(ratings, *_BLOCK).sortWithinPartitions(*_BLOCK).persist()
     try:
         routes = checkpoint(_routes(blocks))
-        for _ in range(params.iterations):
+        for remaining in reversed(range(params.iterations)):
+            if items is not None and remaining % CHECKPOINT_INTERVAL == 0:
+                items = checkpoint(items)
             routed = _route(routes, items, params)
-            kernel = partial(_item_equations_of_block, params=params)
-            output = "item_id bigint, equations array<double>"
-            shares = zip_blocks(blocks, routed, _SEGMENT, kernel, output)
-            items = checkpoint(_solve_items(shares, params))
-        kernel = partial(_users_of_block, params=params)
-        users = checkpoint(zip_blocks(blocks, routed, _SEGMENT, kernel, _FACTORS))
+            shares = zip_blocks(blocks, routed, _SEGMENT, sum_equations, _EQUATIONS)
+            items = _solve_items(shares, params)
+        users = zip_blocks(blocks, routed, _SEGMENT, solve_users, _FACTORS)
+        items = items.withColumnRenamed("item_id", "vector_id").withColumn("side", F.lit("item"))
+        return checkpoint(union_all(users, items))
     finally:
         blocks.unpersist()
-    items = items.withColumnRenamed("item_id", "vector_id").withColumn("side", F.lit("item"))
-    return union_all(users, items)
 
 
 def _solve_items(shares: DataFrame, params: AlsParams) -> DataFrame:
@@ -157,16 +161,19 @@ class _Block:
         )
         self.user_ids, self._users = np.unique(ratings["user_id"], return_inverse=True)
         self.item_ids = items["item_id"]
-        self._items = pc.index_in(ratings["item_id"], self.item_ids).to_numpy()
-        self._ratings = ratings["rating"].to_numpy().astype(np.float64)
+        self._items = positions_in(ratings["item_id"], self.item_ids)
+        self._by_item = np.argsort(self._items, kind="stable")
+        self._ratings = ratings["rating"].to_numpy()
         self.item_vectors = to_matrix(items["features"])
         self.solve = partial(solve, width=params.width, penalty=params.penalty)
 
     def user_equations(self) -> np.ndarray:
-        return normal_equations(self._users, self.item_vectors[self._items], self._ratings)
+        rated = self.item_vectors.take(self._items, axis=0)
+        return normal_equations(np.bincount(self._users), rated, self._ratings)
 
     def item_equations(self, user_vectors: np.ndarray) -> np.ndarray:
-        return normal_equations(self._items, user_vectors[self._users], self._ratings)
+        raters = user_vectors.take(self._users[self._by_item], axis=0)
+        return normal_equations(np.bincount(self._items), raters, self._ratings[self._by_item])
 
     def factor_rows(self, side: str, ids: Sequence[int], equations: np.ndarray) -> Sequence:
         n_ratings = equations[:, -1].astype(np.int64)

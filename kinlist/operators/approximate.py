@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kinlist.operators.numbering import top_rows
 from kinlist.operators.search import COSINE, best_matches, merge_matches
+from kinlist.operators.tiles import Grid
 from kinlist.runtime import checkpoint, lookup_table, union_all
 
 # Up to this many targets, building an index costs more than searching them all.
@@ -23,12 +24,16 @@ MIN_PROBES = 16
 TARGETS_PER_MATCH = 16
 
 
-def approximate_matches(queries: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def approximate_matches(
+    queries: DataFrame, targets: DataFrame, keys: Sequence[str], grid: Grid
+) -> DataFrame:
     """Like ``best_matches`` by similarity, but a few of the best targets may be missed.
 
     Scores are true cosines, small groups are searched exactly, and nothing depends on chance or
     on partitioning.
     """
+    if not grid.splits_columns:
+        return best_matches(queries, targets, keys, grid)
     keys = list(keys)
     cell_size = F.greatest(F.ceil(F.sqrt("n_targets")), F.lit(MIN_CELL_TARGETS))
     indexed = lookup_table(
@@ -38,7 +43,7 @@ def approximate_matches(queries: DataFrame, targets: DataFrame, keys: Sequence[s
         .select(*keys, "lowest_id", cell_size.alias("cell_size"))
     )
     if indexed.isEmpty():
-        return best_matches(queries, targets, keys)
+        return best_matches(queries, targets, keys, grid)
 
     queries = checkpoint(queries)
     filed = _file_in_cells(queries.join(indexed, keys), targets.join(indexed, keys), keys)
@@ -48,7 +53,8 @@ def approximate_matches(queries: DataFrame, targets: DataFrame, keys: Sequence[s
         own = filed.where(F.col("is_query") == is_query).select(*side.columns, "cell")
         return union_all(own, unindexed)
 
-    matches = best_matches(in_cells(queries, True), in_cells(targets, False), [*keys, "cell"])
+    search = in_cells(queries, True), in_cells(targets, False), [*keys, "cell"]
+    matches = best_matches(*search, Grid.between(*search))
     return merge_matches(matches.drop("cell"), keys)
 
 
@@ -74,6 +80,7 @@ def _file_in_cells(queries: DataFrame, targets: DataFrame, keys: list[str]) -> D
         vectors.withColumn("depth", n_cells).drop("cell_size", "lowest_id"),
         pivots.select(*keys, "id", "features"),
         keys,
+        Grid.between(vectors, pivots, keys),
         COSINE,
         carry=["features", "is_query", "wanted"],
     )

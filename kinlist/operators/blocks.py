@@ -18,21 +18,20 @@ from kinlist.runtime import lookup_table, spread
 # A kernel takes the tables of one block and yields batches, each a sequence of columns.
 Kernel = Callable[..., Iterable[Sequence]]
 
-# Users of one key that a task of ``spread_join`` serves.
-JOIN_BLOCK_ROWS = 2_000
-
 
 class Blocks:
     """How many blocks each group of ``rows`` needs to stay near ``block_rows`` rows a block."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], block_rows: int):
         self.keys = list(keys)
-        counts = rows.groupBy(*keys).agg(blocks_needed(F.count("*"), block_rows).alias("n_blocks"))
+        counts = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS n_blocks"))
         self._oversized = lookup_table(counts.where("n_blocks > 1"))
         self.any_split = not self._oversized.isEmpty()
 
     def assign(self, rows: DataFrame, by: str) -> DataFrame:
         """Add the group's ``n_blocks``, and the ``block`` to which column ``by`` hashes."""
+        if not self.any_split:
+            return rows.selectExpr("*", "1 AS n_blocks", "0 AS block")
         return self._with_counts(rows).withColumn("block", block_of(by, "n_blocks"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -41,16 +40,9 @@ class Blocks:
         return counted.withColumn("block", every_block("n_blocks")).drop("n_blocks")
 
     def _with_counts(self, rows: DataFrame) -> DataFrame:
-        if not self.any_split:
-            return rows.withColumn("n_blocks", F.lit(1))
         return rows.join(self._oversized, self.keys, "left").fillna(1, "n_blocks")
 
 
-def blocks_needed(n_rows: Column, block_rows: int) -> Column:
-    """The number of blocks that ``n_rows`` rows fill."""
-    return F.ceil(n_rows / block_rows).cast("int")
-
-
 def block_of(name: str, n_blocks: str) -> Column:
     """The block, counted from 0, to which the value in ``name`` belongs."""
     return F.expr(f"int(pmod(xxhash64({name}), {n_blocks}))")
@@ -65,13 +57,13 @@ def spread_join(users: DataFrame, shared: DataFrame, blocks: Blocks) -> DataFram
     """Give each user row the rows that all users of its key share.
 
     The output is hundreds of times the size of ``users``, so skew hurts long before adaptive
-    execution notices it in the input. Hot keys are salted by ``blocks`` instead.
+    execution notices it in the input. Hot keys are salted by ``blocks`` instead. The result is
+    partitioned by the keys and its ``block`` column.
     """
-    on = blocks.keys
+    users, on = blocks.assign(users, "user_id"), blocks.keys
     if blocks.any_split:
-        users, shared = blocks.assign(users, "user_id"), blocks.replicate(shared)
-        on = [*on, "block"]
-    return spread(users, *on).join(shared.hint("merge"), on).drop("block", "n_blocks")
+        shared, on = blocks.replicate(shared), [*on, "block"]
+    return spread(users, *on).join(shared.hint("merge"), on)
 
 
 def map_blocks(

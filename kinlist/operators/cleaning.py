@@ -4,9 +4,6 @@ Rows with an invalid user or item id are left out and empty text becomes null. N
 repaired: text keeps its case and padding and is compared exactly.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +11,14 @@ from kinlist.functions import columns, vectors
 
 ID_COLUMNS = ("user_id", "item_id")
 
+# The columns that a row cannot do without, in the order of checking, and the verdict for each.
+FAULTS = {
+    "user_id": "bad_user",
+    "item_id": "bad_item",
+    "topic_id": "no_topic",
+    "segment_id": "no_segment",
+}
+
 
 def id_columns(rows: DataFrame) -> list[str]:
     """The id columns that a table has."""
@@ -22,33 +27,34 @@ def id_columns(rows: DataFrame) -> list[str]:
 
 def has_valid_ids(rows: DataFrame) -> Column:
     """Whether all of a row's ids are valid."""
-    return reduce(and_, map(columns.is_valid_id, id_columns(rows)), F.lit(True))
+    return columns.valid_ids(*id_columns(rows))
 
 
 def typed(rows: DataFrame) -> DataFrame:
     """The rows with valid ids, the ids as 64-bit numbers and empty text as null."""
-    changes = {name: columns.text_or_null(name) for name, kind in rows.dtypes if kind == "string"}
-    changes |= {name: F.col(name).try_cast("bigint") for name in id_columns(rows)}
-    return rows.where(has_valid_ids(rows)).withColumns(changes)
+    values = {
+        name: columns.id_number(name) if name in ID_COLUMNS else columns.text_or_null(name)
+        for name, kind in rows.dtypes
+        if kind == "string"
+    }
+    return rows.where(has_valid_ids(rows)).withColumns(values)
 
 
 def verdict(rows: DataFrame) -> Column:
     """The first reason to set a row aside, among the columns that its table has, or 'ok'."""
-    faults = (
-        ("user_id", "bad_user", ~columns.is_valid_id("user_id")),
-        ("item_id", "bad_item", ~columns.is_valid_id("item_id")),
-        ("topic_id", "no_topic", columns.text_or_null("topic_id").isNull()),
-        ("segment_id", "no_segment", columns.text_or_null("segment_id").isNull()),
-    )
-    reasons = [F.when(fault, reason) for name, reason, fault in faults if name in rows.columns]
-    return F.coalesce(*reasons, F.lit("ok"))
+
+    def is_faulty(name: str) -> Column:
+        if name in ID_COLUMNS:
+            return ~columns.valid_ids(name)
+        return F.isnull(columns.text_or_null(name))
+
+    checked = [name for name in FAULTS if name in rows.columns]
+    return F.coalesce(*(F.when(is_faulty(name), FAULTS[name]) for name in checked), F.lit("ok"))
 
 
 def clean_usage(usage_log: DataFrame) -> DataFrame:
     """Typed usage rows, with ``score_rate`` parsed into ``score``."""
-    return (
-        typed(usage_log).withColumn("score", columns.parsed_score("score_rate")).drop("score_rate")
-    )
+    return typed(usage_log).withColumn("score", columns.parsed_score("score_rate"))
 
 
 def clean_memberships(segment_map: DataFrame) -> DataFrame:
@@ -58,18 +64,17 @@ def clean_memberships(segment_map: DataFrame) -> DataFrame:
 
 def clean_grades(user_profile: DataFrame) -> DataFrame:
     """Distinct (user_id, grade) pairs, with the grade as its label 1, 2 or 3."""
-    label = columns.grade_label("grade").alias("grade")
-    return typed(user_profile).select("user_id", label).distinct()
+    profiles = typed(user_profile.select("user_id", "grade"))
+    return profiles.withColumn("grade", columns.grade_label("grade")).distinct()
 
 
 def typed_vectors(stored: DataFrame) -> DataFrame:
     """Stored user or item vectors with a valid id, whatever numbers they hold."""
-    ids = {name: F.col(name).try_cast("bigint") for name in id_columns(stored)}
+    ids = {name: columns.id_number(name) for name in id_columns(stored)}
     return stored.where(has_valid_ids(stored)).withColumns(ids)
 
 
 def clean_vectors(stored: DataFrame, width: int) -> DataFrame:
     """Stored vectors with a valid id and exactly ``width`` finite numbers."""
-    return typed_vectors(stored).where(
-        (F.size("features") == width) & vectors.is_finite("features")
-    )
+    fitting = typed_vectors(stored).where(f"size(features) = {width}")
+    return fitting.where(vectors.is_finite("features"))

@@ -31,11 +31,17 @@ def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:
     rated both items; items without any are not neighbours.
     """
     matrix = checkpoint(highest_ratings(ratings).withColumnRenamed("item_id", "id"))
+    norms = checkpoint(
+        matrix.groupBy("segment_id", "id").agg(F.expr("sqrt(sum(rating * rating)) AS norm"))
+    )
     blocked = Blocks(matrix, ["segment_id"], USER_BLOCK_RATINGS).assign(matrix, "user_id")
-    partial_sums = Grid(blocked, blocked, ["segment_id", "block"], F.count_distinct).map(
-        partial(_pair_sums, count=count), "id bigint, other_id bigint, dot double, n_common bigint"
+    partial_sums = Grid.within(norms, ["segment_id"]).map(
+        blocked,
+        blocked,
+        ["segment_id", "block"],
+        partial(_pair_sums, count=count),
+        "id bigint, other_id bigint, dot double, n_common bigint",
     )
-    norms = matrix.groupBy("segment_id", "id").agg(F.expr("sqrt(sum(rating * rating)) AS norm"))
     cosines = (
         partial_sums.groupBy("segment_id", "id", "other_id")
         .agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))

@@ -1,18 +1,18 @@
 """Personal lists: a ranking that many users share, minus the topics that each one has taken.
 
 All users of a segment and grade who start from the same item share one ranking, so it is worked
-out once. It need not be complete either. A user whose taken topics cover n offers can lose at
-most n places, so the first ``list_length + n`` places are certain to hold their whole list.
+out once. It need not be complete either. A user whose taken topics cover n items can lose at
+most n of them, so the first ``list_length + n`` items are certain to hold their whole list.
 
-Each ranking is packed into an array and joined to one row per list, where it is filtered, cut
-and only then exploded. The output is hundreds of times larger than the user table, and this way
-it is neither shuffled nor sorted. The few users who have taken too much for bounded arrays get
-the same result from an anti join and a window.
+The output is hundreds of times larger than the user table, and it is never shuffled. Each list
+carries its user's taken topics to the ranking as a short array, and is filtered and numbered in
+the task that joins the two. The few users who have taken too many topics for a bounded array get
+the same result from an anti join.
 
 The tables involved:
 
 * ``starts``: one row per list, with segment_id, grade, user_id and the columns of ``Ranking.key``.
-* ``offers``: (grade, item_id, topic_id, copies), what each grade allows.
+* ``offers``: distinct (grade, item_id, topic_id) rows with ``copies``, what each grade allows.
 * ``taken``: (user_id, topic_id). Any further column must be in ``starts`` too, and is matched.
 """
 
@@ -22,18 +22,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinlist.functions.columns import highest_first
-from kinlist.operators.blocks import JOIN_BLOCK_ROWS, Blocks, spread_join
+from kinlist.operators.blocks import Blocks, spread_join
 from kinlist.operators.catalog import repeat_copies
-from kinlist.operators.numbering import top_rows
 from kinlist.operators.search import ALL_MATCHES
-from kinlist.runtime import checkpoint, union_all
+from kinlist.runtime import checkpoint, run_together, union_all
 from kinlist.settings import ServingRules
 
 LIST = ["segment_id", "grade", "user_id"]
 
-# A user's taken topics are packed into an array only while they cover at most this many offers.
-MAX_PACKED_OFFERS = 2_000
+# The lists of one ranking are salted into blocks of about this many.
+BLOCK_LISTS = 2_000
+MAX_CARRIED_TOPICS = 1_000
 
 
 @dataclass(frozen=True)
@@ -42,21 +41,18 @@ class Ranking:
 
     Attributes:
         key: Columns of ``starts`` that determine the ranking; includes segment_id and grade.
-        best_items: Takes distinct (key, depth) rows. Returns (key, depth, reco_item, reco_value)
-            for at least the ``depth`` best items that the grade allows, or all if there are fewer.
+        best_items: Takes one (key, depth) row per ranking. Returns (key, item_rank, reco_item,
+            reco_value) for at least the ``depth`` best of the items that the grade allows.
     """
 
     key: Sequence[str]
     best_items: Callable[[DataFrame], DataFrame]
 
-    def all_items(self, starts: DataFrame) -> DataFrame:
-        """The complete ranking for every key that occurs in ``starts``."""
-        wanted = starts.select(*self.key).distinct().withColumn("depth", F.lit(ALL_MATCHES))
-        return self.best_items(wanted).drop("depth")
-
-    def items_for(self, requests: DataFrame) -> DataFrame:
-        """Each key's ranking, as deep as the most demanding of its requests needs it."""
-        return self.best_items(requests.groupBy(*self.key).agg(F.max("depth").alias("depth")))
+    def offers_for(self, lists: DataFrame, offers: DataFrame) -> DataFrame:
+        """The offers of the ranked items: down to the lists' greatest ``depth``, or all."""
+        depth = "max(depth)" if "depth" in lists.columns else ALL_MATCHES
+        items = self.best_items(lists.groupBy(*self.key).agg(F.expr(f"{depth} AS depth")))
+        return items.join(offers.withColumnRenamed("item_id", "reco_item"), ["grade", "reco_item"])
 
 
 def personal_lists(
@@ -67,35 +63,29 @@ def personal_lists(
     An item fills one place for each of its offers whose topic the user has not taken, or a
     single place under ``rules.distinct_items``.
     """
-    depth = F.least(F.col("n_blocked") + rules.list_length, F.lit(ALL_MATCHES)).cast("int")
-    packed, unpacked = _with_taken_topics(starts, offers, taken)
-    offers = offers.withColumnRenamed("item_id", "reco_item")
-    columns = [*starts.columns, "reco_item", "reco_value", "reco_rank"]
-    lists = _packed_lists(packed.withColumn("depth", depth), ranking, offers, rules)
-    if unpacked is None:
-        return lists.select(*columns)
-    others = _row_lists(unpacked.withColumn("depth", depth), ranking, offers, taken, rules)
-    return union_all(lists.select(*columns), others.select(*columns))
+    depth = F.expr(f"int(least(n_blocked + {rules.list_length}, {ALL_MATCHES}))")
+    requests = _with_taken_topics(starts, offers, taken).withColumn("depth", depth)
+    parts = _untaken(requests, ranking, lambda lists: ranking.offers_for(lists, offers), taken)
+    # These include the keys of the join, so the window needs no shuffle of its own.
+    one_list = list(dict.fromkeys(["user_id", *starts.columns, "block"]))
+    numbered = (_first_places(part.where("item_rank <= depth"), one_list, rules) for part in parts)
+    return union_all(*numbered).select(*starts.columns, "reco_item", "reco_value", "reco_rank")
 
 
 def all_candidates(starts: DataFrame, ranking: Ranking, offers: DataFrame) -> DataFrame:
     """Every offer of every ranked item for every list, numbered in ``candidate_rank``."""
     starts = checkpoint(starts)
-    return _hand_out(starts, _ranked_offers(starts, ranking, offers), ranking)
+    blocks = Blocks(starts, ranking.key, BLOCK_LISTS)
+    return spread_join(starts, _candidates(starts, ranking, offers), blocks)
 
 
 def untaken_candidates(
     starts: DataFrame, ranking: Ranking, offers: DataFrame, taken: DataFrame
 ) -> DataFrame:
     """``all_candidates`` without those whose topic the user has taken. Ranks keep their gaps."""
-    packed, unpacked = _with_taken_topics(starts, offers, taken)
-    candidates = _hand_out(packed, _ranked_offers(packed, ranking, offers), ranking).where(
-        "NOT array_contains(taken_topics, topic_id)"
-    )
-    if unpacked is not None:
-        others = _hand_out(unpacked, _ranked_offers(unpacked, ranking, offers), ranking)
-        candidates = union_all(candidates, _without_taken(others, taken))
-    return candidates.drop("taken_topics", "n_blocked")
+    requests = _with_taken_topics(starts, offers, taken)
+    parts = _untaken(requests, ranking, lambda lists: _candidates(lists, ranking, offers), taken)
+    return union_all(*parts)
 
 
 def candidate_counts(
@@ -108,21 +98,19 @@ def candidate_counts(
     """
     key = list(ranking.key)
     counts = (
-        ranking.all_items(starts)
-        .join(offers.withColumnRenamed("item_id", "reco_item"), ["grade", "reco_item"])
+        ranking.offers_for(starts, offers)
         .groupingSets([key, [*key, "topic_id"]], *key, "topic_id")
-        .agg(F.sum("copies").alias("n_offers"))
+        .agg(F.expr("sum(copies) AS n_offers"))
     )
     lookups = union_all(starts, starts.join(_blocking_topics(offers, taken), _owner(taken)))
     # A null topic stands for the total. Inside a struct it matches itself.
-    topic = F.struct("topic_id").alias("topic")
-    total = "sum(n_offers) FILTER (WHERE topic.topic_id IS NULL)"
+    topic = "struct(topic_id) AS topic"
     return (
-        lookups.select(*starts.columns, topic)
-        .join(counts.select(*key, topic, "n_offers"), [*key, "topic"])
+        lookups.selectExpr(*starts.columns, topic)
+        .join(counts.selectExpr(*key, topic, "n_offers"), [*key, "topic"])
         .groupBy(*starts.columns)
         .agg(
-            F.expr(f"{total} AS n_candidates"),
+            F.expr("sum(n_offers) FILTER (WHERE topic.topic_id IS NULL) AS n_candidates"),
             F.expr("sum(if(topic.topic_id IS NULL, n_offers, -n_offers)) AS n_untaken"),
         )
     )
@@ -134,91 +122,77 @@ def _owner(taken: DataFrame) -> list[str]:
 
 
 def _blocking_topics(offers: DataFrame, taken: DataFrame) -> DataFrame:
-    """Distinct taken topics, once per grade that offers them, with the ``n_offers`` they cover."""
-    covered = offers.groupBy("grade", "topic_id").agg(F.sum("copies").alias("n_offers"))
+    """Distinct taken topics, once per grade that offers them, with the ``n_items`` they cover."""
+    covered = offers.groupBy("grade", "topic_id").agg(F.expr("count(*) AS n_items"))
     return taken.distinct().join(covered, "topic_id")
 
 
-def _with_taken_topics(
-    starts: DataFrame, offers: DataFrame, taken: DataFrame
-) -> tuple[DataFrame, DataFrame | None]:
-    """The lists that carry their ``taken_topics`` with them, and the others if there are any.
-
-    ``n_blocked`` is the number of offers that a list's taken topics cover.
-    """
+def _with_taken_topics(starts: DataFrame, offers: DataFrame, taken: DataFrame) -> DataFrame:
+    """Add ``n_blocked``, the items a list may lose, and ``taken_topics``, null if too many."""
     owner = _owner(taken)
-    is_packed = F.col("n_blocked") <= MAX_PACKED_OFFERS
+    fit = f"n_topics <= {MAX_CARRIED_TOPICS}"
     blocked = (
         _blocking_topics(offers, taken)
-        .withColumn("n_blocked", F.sum("n_offers").over(Window.partitionBy(*owner)))
-        .groupBy(*owner, "n_blocked")
-        .agg(F.collect_list(F.when(is_packed, F.col("topic_id"))).alias("taken_topics"))
+        .withColumn("n_topics", F.count("*").over(Window.partitionBy(*owner)))
+        .groupBy(*owner, "n_topics")
+        .agg(
+            F.expr("sum(n_items) AS n_blocked"),
+            F.expr(f"collect_list(topic_id) FILTER (WHERE {fit}) AS topics"),
+        )
     )
-    requests = checkpoint(
+    return checkpoint(
         starts.join(blocked, owner, "left").selectExpr(
             *starts.columns,
-            "coalesce(n_blocked, 0L) AS n_blocked",
-            "coalesce(taken_topics, array()) AS taken_topics",
+            "coalesce(n_blocked, 0) AS n_blocked",
+            f"CASE WHEN topics IS NULL THEN array() WHEN {fit} THEN topics END AS taken_topics",
         )
     )
-    unpacked = requests.where(~is_packed)
-    return requests.where(is_packed), None if unpacked.isEmpty() else unpacked
-
-
-def _hand_out(lists: DataFrame, shared: DataFrame, ranking: Ranking) -> DataFrame:
-    return spread_join(lists, shared, Blocks(lists, ranking.key, JOIN_BLOCK_ROWS))
-
 
-def _without_taken(candidates: DataFrame, taken: DataFrame) -> DataFrame:
-    return candidates.join(taken.distinct(), taken.columns, "left_anti")
 
+def _untaken(
+    requests: DataFrame,
+    ranking: Ranking,
+    shared_rows: Callable[[DataFrame], DataFrame],
+    taken: DataFrame,
+) -> list[DataFrame]:
+    """Hand every list the ``shared_rows`` of its ranking whose topic its user has not taken.
 
-def _ranked_offers(starts: DataFrame, ranking: Ranking, offers: DataFrame) -> DataFrame:
-    offered = ranking.all_items(starts).join(
-        offers.withColumnRenamed("item_id", "reco_item"), ["grade", "reco_item"]
+    Returns the rows of the lists that carry their topics and, if there are any, of the others.
+    """
+    carrying = requests.where("taken_topics IS NOT NULL")
+    others = requests.where("taken_topics IS NULL")
+    blocks, all_carry = run_together(
+        requests.sparkSession, lambda: Blocks(requests, ranking.key, BLOCK_LISTS), others.isEmpty
     )
-    order = Window.partitionBy(*ranking.key).orderBy(
-        highest_first("reco_value"), "reco_item", "topic_id"
+    filtered = spread_join(carrying, shared_rows(carrying), blocks).where(
+        "NOT array_contains(taken_topics, topic_id)"
     )
-    return repeat_copies(offered).withColumn("candidate_rank", F.row_number().over(order))
+    if all_carry:
+        return [filtered]
+    joined = spread_join(others, shared_rows(others), blocks)
+    return [filtered, joined.join(taken.distinct(), taken.columns, "left_anti")]
 
 
-def _packed_lists(
-    requests: DataFrame, ranking: Ranking, offers: DataFrame, rules: ServingRules
-) -> DataFrame:
-    """Lists cut from arrays of places. A place is open while one of its topics is untaken."""
-    if rules.distinct_items:
-        places = offers.groupBy("grade", "reco_item").agg(F.expr("collect_list(topic_id) topics"))
-    else:
-        fitting = offers.withColumn("copies", F.least("copies", F.lit(rules.list_length)))
-        places = repeat_copies(fitting).selectExpr("grade", "reco_item", "array(topic_id) topics")
-    place = F.struct(highest_first("reco_value"), "reco_item", "reco_value", "topics")
-    shared = (
-        ranking.items_for(requests)
-        .join(places, ["grade", "reco_item"])
-        .groupBy(*ranking.key)
-        .agg(F.slice(F.sort_array(F.collect_list(place)), 1, F.max("depth")).alias("places"))
-    )
-    is_open = "exists(place.topics, topic -> NOT array_contains(taken_topics, topic))"
-    kept = f"slice(filter(slice(places, 1, depth), place -> {is_open}), 1, {rules.list_length})"
-    return (
-        _hand_out(requests, shared, ranking)
-        .selectExpr("*", f"posexplode({kept}) AS (position, place)")
-        .selectExpr("*", "place.reco_item", "place.reco_value", "position + 1 AS reco_rank")
-    )
+def _candidates(lists: DataFrame, ranking: Ranking, offers: DataFrame) -> DataFrame:
+    order = Window.partitionBy(*ranking.key).orderBy("item_rank", "topic_id")
+    offered = repeat_copies(ranking.offers_for(lists, offers))
+    return offered.withColumn("candidate_rank", F.row_number().over(order))
 
 
-def _row_lists(
-    requests: DataFrame, ranking: Ranking, offers: DataFrame, taken: DataFrame, rules: ServingRules
-) -> DataFrame:
-    """Lists made from one row per candidate, which holds for any number of taken topics."""
-    one_list = [name for name in requests.columns if name != "taken_topics"]
-    shared = ranking.items_for(requests).drop("depth").join(offers, ["grade", "reco_item"])
-    most_places = 1 if rules.distinct_items else rules.list_length
-    items = (
-        _without_taken(_hand_out(requests, shared, ranking), taken)
-        .groupBy(*one_list, "reco_item", "reco_value")
-        .agg(F.least(F.sum("copies"), F.lit(most_places)).alias("copies"))
+def _first_places(offered: DataFrame, one_list: list[str], rules: ServingRules) -> DataFrame:
+    """Number the places of each list in ``reco_rank`` and keep those that fit."""
+    order = f"PARTITION BY {', '.join(one_list)} ORDER BY item_rank"
+    length = rules.list_length
+    if rules.distinct_items:
+        return offered.selectExpr(
+            "*",
+            f"dense_rank() OVER ({order}) AS reco_rank",
+            f"rank() OVER ({order}) = row_number() OVER ({order}) AS is_first_offer",
+        ).where(f"is_first_offer AND reco_rank <= {length}")
+    # An offer's copies take consecutive places, and are written out only as far as they fit.
+    first, last = "last_place - copies + 1", f"least(last_place, {length})"
+    return (
+        offered.selectExpr("*", f"sum(copies) OVER ({order} ROWS UNBOUNDED PRECEDING) last_place")
+        .where(f"{first} <= {length}")
+        .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS reco_rank")
     )
-    order = [highest_first("reco_value"), "reco_item"]
-    return top_rows(repeat_copies(items), one_list, order, rules.list_length, "reco_rank")

@@ -11,18 +11,21 @@ from kinlist.operators.ratings import MEMBER, used_items
 from kinlist.operators.search import DOT_PRODUCT, best_matches
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.operators.similarity import directed
+from kinlist.operators.tiles import Grid
+from kinlist.settings import GRADES
 
-_MATCH = ["depth", "other_id AS reco_item", "score AS reco_value"]
+_MATCH = ["rank AS item_rank", "other_id AS reco_item", "score AS reco_value"]
 
 
 def by_similarity(item_vectors: DataFrame, offers: DataFrame, approximate: bool = False) -> Ranking:
     """Rank the other items by their cosine, if above zero, to the list's ``recent_item``."""
     vectors = directed(item_vectors, "item_id", ["segment_id"])
+    grid = Grid.within(vectors, ["segment_id"])
     search = approximate_matches if approximate else best_matches
 
     def best_items(wanted: DataFrame) -> DataFrame:
         queries = wanted.withColumnRenamed("recent_item", "id").join(vectors, ["segment_id", "id"])
-        matches = search(queries, _allowed(vectors, offers), WORK_ITEM)
+        matches = search(queries, _allowed(vectors, offers), WORK_ITEM, grid)
         return matches.selectExpr(*WORK_ITEM, "id AS recent_item", *_MATCH)
 
     return Ranking([*WORK_ITEM, "recent_item"], best_items)
@@ -32,13 +35,15 @@ def by_prediction(model: Model, ratings: DataFrame, offers: DataFrame) -> Rankin
     """Rank the items that a user has not rated by the rating that the model predicts."""
     users = model.users.select(*MEMBER, "features")
     items = model.items.selectExpr("segment_id", "item_id AS id", "features")
+    grid = Grid.between(users, items, ["segment_id"])
 
     def best_items(wanted: DataFrame) -> DataFrame:
         queries = wanted.join(users, MEMBER).withColumnRenamed("user_id", "id")
         rated = wanted.join(ratings, MEMBER).selectExpr(
             *WORK_ITEM, "user_id AS id", "item_id AS other_id"
         )
-        matches = best_matches(queries, _allowed(items, offers), WORK_ITEM, DOT_PRODUCT, rated)
+        targets = _allowed(items, offers)
+        matches = best_matches(queries, targets, WORK_ITEM, grid, DOT_PRODUCT, rated)
         return matches.selectExpr(*WORK_ITEM, "id AS user_id", *_MATCH)
 
     return Ranking(LIST, best_items)
@@ -46,8 +51,13 @@ def by_prediction(model: Model, ratings: DataFrame, offers: DataFrame) -> Rankin
 
 def by_popularity(popular: DataFrame) -> Ranking:
     """Rank the rows of ``popular_items`` by their number of users."""
-    items = popular.selectExpr(*WORK_ITEM, "item_id AS reco_item", "double(n_users) AS reco_value")
-    return Ranking(WORK_ITEM, lambda wanted: wanted.join(items, WORK_ITEM))
+    items = popular.selectExpr(
+        *WORK_ITEM,
+        "popularity_rank AS item_rank",
+        "item_id AS reco_item",
+        "double(n_users) AS reco_value",
+    )
+    return Ranking(WORK_ITEM, lambda _wanted: items)
 
 
 def popular_items(
@@ -67,4 +77,5 @@ def popular_items(
 
 def _allowed(items: DataFrame, offers: DataFrame) -> DataFrame:
     """Each item, given by its ``id``, once for every grade that allows it."""
-    return items.join(offers.selectExpr("grade", "item_id AS id").distinct(), "id")
+    graded = items.withColumn("grade", F.explode(F.lit(list(GRADES))))
+    return graded.join(offers.selectExpr("grade", "item_id AS id"), ["grade", "id"], "left_semi")

@@ -42,14 +42,15 @@ def implicit_ratings(
     reached = with_topics(pairs, item_topics, catalog, "left").withColumn(
         "ungrouped_item", F.expr("if(topic_group IS NULL, item_id, NULL)")
     )
-    scope = [*MEMBER, "topic_group", "ungrouped_item"]
+    # The user comes first because it tells most rows apart, which makes the sort cheap.
+    scope = ["user_id", "topic_group", "segment_id", "ungrouped_item"]
     group = Window.partitionBy(*scope)
-    n_topics = F.when(F.col("topic_group").isNotNull(), F.col("n_topics"))
+    n_topics = F.max(F.expr("if(topic_group IS NULL, NULL, topic_no)")).over(group)
     return (
         reached.withColumn("topic_no", F.dense_rank().over(group.orderBy("topic_id")))
-        .select(*scope, "item_id", F.max("topic_no").over(group).alias("n_topics"))
+        .select(*scope, "item_id", n_topics.alias("n_topics"))
         .distinct()
-        .select(*PAIR, breadth_rating(n_topics).alias("rating"))
+        .select(*PAIR, breadth_rating("n_topics").alias("rating"))
     )
 
 

@@ -20,16 +20,16 @@ def recency(passed_first: bool = False) -> Column:
     The order is latest period (as text, null last), passed before failed, lowest item, highest
     score. With ``passed_first`` any passed row beats every failed one.
     """
-    leading = [F.col("period"), pass_flag(F.col("score")).alias("passed")]
+    leading = ["period", pass_flag("score").alias("passed")]
     if passed_first:
         leading.reverse()
-    return F.struct(*leading, (-F.col("item_id")).alias("negated_item"), "score")
+    return F.struct(*leading, F.expr("-item_id AS negated_item"), "score")
 
 
-def recency_fields(name: str) -> list[Column]:
+def recency_fields(name: str) -> list[Column | str]:
     """Unpack a ``recency`` column into item_id, period, score and passed."""
-    item = (-F.col(f"{name}.negated_item")).alias("item_id")
-    return [item, *(F.col(f"{name}.{field}") for field in ("period", "score", "passed"))]
+    item = F.expr(f"-{name}.negated_item AS item_id")
+    return [item, *(f"{name}.{field}" for field in ("period", "score", "passed"))]
 
 
 def latest_items(usage: DataFrame, passed_first: bool = False) -> DataFrame:

@@ -46,6 +46,7 @@ def best_matches(
     queries: DataFrame,
     targets: DataFrame,
     keys: Sequence[str],
+    grid: Grid,
     measure: Measure = SIMILARITY,
     barred: DataFrame | None = None,
     carry: Sequence[str] = (),
@@ -56,19 +57,17 @@ def best_matches(
     targets span several tiles.
 
     Args:
+        grid: The tiling, with queries as rows and targets as columns.
         barred: (keys, id, other_id) pairs that must not match. They take up no rank.
         carry: Further query columns to repeat on every match.
     """
     carried = ["id", "depth", *carry]
     types = dict(queries.dtypes)
-    output = ", ".join(f"{name} {types[name]}" for name in carried)
     score_type = "float" if measure.single_precision else "double"
-    grid = Grid(queries, targets, keys)
-    matches = grid.map(
-        partial(_best_in_tile, measure=measure, carried=carried),
-        f"{output}, other_id bigint, score {score_type}, rank int",
-        barred,
-    )
+    output = ", ".join(f"{name} {types[name]}" for name in carried)
+    output += f", other_id bigint, score {score_type}, rank int"
+    kernel = partial(_best_in_tile, measure=measure, carried=carried)
+    matches = grid.map(queries, targets, keys, kernel, output, barred)
     return merge_matches(matches, keys) if grid.splits_columns else matches
 
 

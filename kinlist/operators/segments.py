@@ -7,7 +7,7 @@ it is never served, but it can be the largest. ``grades`` are distinct (user_id,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.runtime import lookup_table
+from kinlist.runtime import checkpoint, lookup_table
 from kinlist.settings import GRADES, ServingRules
 
 WORK_ITEM = ["segment_id", "grade"]
@@ -33,8 +33,7 @@ def is_eligible(rules: ServingRules) -> Column:
 
 def segment_sizes(memberships: DataFrame) -> DataFrame:
     """Users per segment, and whether it is the largest or tied for largest."""
-    sizes = memberships.groupBy("segment_id").agg(F.count("*").alias("n_users"))
-    return sizes.withColumn("is_largest", F.col("n_users") == _largest_size(memberships))
+    return _mark_largest(memberships.groupBy("segment_id").agg(F.expr("count(*) AS n_users")))
 
 
 def eligible_members(memberships: DataFrame, rules: ServingRules) -> DataFrame:
@@ -49,23 +48,26 @@ def work_items(memberships: DataFrame, grades: DataFrame, chosen: Column) -> Dat
     ``chosen`` is a condition on ``segment_id`` and ``is_largest``, such as ``is_eligible``.
     """
     labels = grades.groupBy("user_id").agg(
-        *(F.max(F.col("grade") == grade).alias(f"in_grade_{grade}") for grade in GRADES)
+        *(F.expr(f"any(grade = {grade}) AS in_grade_{grade}") for grade in GRADES)
     )
-    per_grade = (
-        F.struct(F.lit(grade).alias("grade"), F.count_if(f"in_grade_{grade}").alias("n_users"))
-        for grade in GRADES
+    sizes = (
+        memberships.join(labels, "user_id", "left")
+        .groupBy("segment_id")
+        .agg(
+            F.expr("count(*) AS n_users"),
+            *(F.expr(f"count_if(in_grade_{grade}) AS in_grade_{grade}") for grade in GRADES),
+        )
     )
+    per_grade = ", ".join(f"{grade}, in_grade_{grade}" for grade in GRADES)
     return (
-        memberships.where("segment_id IS NOT NULL")
-        .join(labels, "user_id", "left")
-        .groupBy("segment_id")
-        .agg(F.count("*").alias("n_members"), F.array(*per_grade).alias("grades"))
-        .withColumn("is_largest", F.col("n_members") == _largest_size(memberships))
+        _mark_largest(checkpoint(sizes))
+        .where("segment_id IS NOT NULL")
         .where(chosen)
-        .select("segment_id", F.inline("grades"))
+        .selectExpr("segment_id", f"stack({len(GRADES)}, {per_grade}) AS (grade, n_users)")
         .where("n_users > 0")
     )
 
 
-def _largest_size(memberships: DataFrame) -> Column:
-    return memberships.groupBy("segment_id").count().agg(F.max("count")).scalar()
+def _mark_largest(sizes: DataFrame) -> DataFrame:
+    most_users = sizes.select("n_users").orderBy(F.desc("n_users")).limit(1).scalar()
+    return sizes.withColumn("is_largest", F.col("n_users") == most_users)

@@ -16,7 +16,7 @@ from kinlist.functions.vectors import has_direction
 from kinlist.operators.approximate import approximate_matches
 from kinlist.operators.blocks import Blocks, map_blocks
 from kinlist.operators.search import best_matches
-from kinlist.operators.tiles import map_triangle
+from kinlist.operators.tiles import Grid, map_triangle
 
 PAIR_BLOCK_ROWS = 512
 QUANTILE_BLOCK_ROWS = 1_024
@@ -48,7 +48,8 @@ def top_neighbours(
 ) -> DataFrame:
     """(keys, id, neighbour_rank, other_id, cosine) for each vector's ``count`` most similar."""
     search = approximate_matches if approximate else best_matches
-    matches = search(vectors.withColumn("depth", F.lit(count)), vectors, keys)
+    queries = vectors.withColumn("depth", F.lit(count))
+    matches = search(queries, vectors, keys, Grid.within(vectors, keys))
     return matches.selectExpr(*keys, "id", "rank AS neighbour_rank", "other_id", "score AS cosine")
 
 

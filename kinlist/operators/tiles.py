@@ -5,96 +5,96 @@ one task as a tile. Only vectors are shuffled. Pairs exist only as cells of a bo
 inside the task, which emits just the cells that the caller wants.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.operators.blocks import (
-    Blocks,
-    Kernel,
-    block_of,
-    blocks_needed,
-    every_block,
-    map_blocks,
-)
-from kinlist.runtime import checkpoint, lookup_table, union_all
+from kinlist.operators.blocks import Blocks, Kernel, block_of, every_block, map_blocks
+from kinlist.runtime import lookup_table, union_all
 
 TILE_ROWS = 1_024
 TILE_COLUMNS = 4_096
 
-_ROW, _COLUMN, _CELL = range(3)
+_ROLES = ("row", "column", "cell")
 _TILE = ["row_block", "column_block"]
 
 
 class Grid:
-    """The tiles that cover ``rows`` x ``columns`` within each group of ``keys``.
+    """How each group's matrix is cut into tiles.
 
-    Both sides have the keys, an ``id`` and whatever the kernel needs. ``count`` measures a side
-    from its ids; pass a distinct count where an id has many rows.
+    Args:
+        sizes: Per group, upper bounds ``n_rows`` and ``n_columns`` on the ids of the two sides.
+
+    Attributes:
+        splits_columns: Whether some row meets the columns of its group in more than one tile.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        columns: DataFrame,
-        keys: Sequence[str],
-        count: Callable[[Column], Column] = F.count,
-    ):
-        self.keys = list(keys)
-        self._sides = checkpoint(union_all(_as_role(rows, _ROW), _as_role(columns, _COLUMN)))
-        n_rows, n_columns = (
-            F.greatest(count(F.expr(f"if(role = {role}, id, NULL)")), F.lit(1))
-            for role in (_ROW, _COLUMN)
-        )
-        shapes = self._sides.groupBy(*keys).agg(
-            blocks_needed(n_rows, TILE_ROWS).alias("n_row_blocks"),
-            blocks_needed(n_columns, TILE_COLUMNS).alias("n_column_blocks"),
+    def __init__(self, sizes: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        shapes = sizes.selectExpr(
+            *keys,
+            f"int(greatest(ceil(n_rows / {TILE_ROWS}), 1)) AS n_row_blocks",
+            f"int(greatest(ceil(n_columns / {TILE_COLUMNS}), 1)) AS n_column_blocks",
         )
         self._oversized = lookup_table(shapes.where("n_row_blocks > 1 OR n_column_blocks > 1"))
+        self._any_split = not self._oversized.isEmpty()
+        self.splits_columns = (
+            self._any_split and not self._oversized.where("n_column_blocks > 1").isEmpty()
+        )
+
+    @classmethod
+    def between(cls, rows: DataFrame, columns: DataFrame, keys: Sequence[str]) -> "Grid":
+        """The grid for two sides with one row per id, or for any subsets of them."""
+        sides = union_all(rows.selectExpr(*keys, "1 AS row"), columns.selectExpr(*keys, "1 AS col"))
+        counts = [F.expr("count(row) AS n_rows"), F.expr("count(col) AS n_columns")]
+        return cls(sides.groupBy(*keys).agg(*counts), keys)
 
-    @property
-    def splits_columns(self) -> bool:
-        """Whether some row meets the columns of its group in more than one tile."""
-        return not self._oversized.where("n_column_blocks > 1").isEmpty()
+    @classmethod
+    def within(cls, rows: DataFrame, keys: Sequence[str]) -> "Grid":
+        """The grid for two sides that are both drawn from ``rows``."""
+        counts = [F.expr("count(*) AS n_rows"), F.expr("count(*) AS n_columns")]
+        return cls(rows.groupBy(*keys).agg(*counts), keys)
 
-    def map(self, kernel: Kernel, output: str, cells: DataFrame | None = None) -> DataFrame:
+    def map(
+        self,
+        rows: DataFrame,
+        columns: DataFrame,
+        keys: Sequence[str],
+        kernel: Kernel,
+        output: str,
+        cells: DataFrame | None = None,
+    ) -> DataFrame:
         """Run ``kernel(rows, columns, cells)`` on every tile that has both rows and columns.
 
-        ``cells`` marks single pairs as (keys, id, other_id); each goes only to its own tile.
+        Args:
+            rows: The keys, an ``id``, and whatever the kernel needs; ``columns`` likewise.
+            keys: Those of the grid, and any that divide its groups further.
+            cells: Single pairs as (keys, id, other_id). Each goes only to its own tile.
         """
 
         def run(tile: pa.Table) -> Iterable[Sequence]:
-            rows, columns, marked = (_with(tile, "role", role) for role in (_ROW, _COLUMN, _CELL))
-            return kernel(rows, columns, marked) if rows.num_rows and columns.num_rows else ()
-
-        entries = self._sides if cells is None else union_all(self._sides, _as_role(cells, _CELL))
-        if self._oversized.isEmpty():
-            return map_blocks(entries, self.keys, [], run, output)
-        return map_blocks(self._placed(entries), self.keys, _TILE, run, output)
-
-    def _placed(self, entries: DataFrame) -> DataFrame:
-        """Copy a row across its band of tiles and a column down its own."""
-        role = F.col("role")
-        column_id = "coalesce(other_id, id)" if "other_id" in entries.columns else "id"
-        n_copies = f"CASE role WHEN {_ROW} THEN n_column_blocks WHEN {_COLUMN} THEN n_row_blocks"
-        copy = F.col("copy")
-        return (
-            entries.join(self._oversized, self.keys, "left")
-            .fillna(1, ["n_row_blocks", "n_column_blocks"])
-            .withColumn("copy", every_block(f"{n_copies} ELSE 1 END"))
-            .select(
-                *entries.columns,
-                F.when(role == _COLUMN, copy)
-                .otherwise(block_of("id", "n_row_blocks"))
-                .alias("row_block"),
-                F.when(role == _ROW, copy)
-                .otherwise(block_of(column_id, "n_column_blocks"))
-                .alias("column_block"),
-            )
-        )
+            sides = [_with(tile, "role", role) for role in _ROLES]
+            return kernel(*sides) if sides[0].num_rows and sides[1].num_rows else ()
+
+        entries = [self._placed(rows, "row", "id", None), self._placed(columns, "column", None, "id")]
+        if cells is not None:
+            entries.append(self._placed(cells, "cell", "id", "other_id"))
+        return map_blocks(union_all(*entries), keys, _TILE if self._any_split else [], run, output)
+
+    def _placed(
+        self, side: DataFrame, role: str, row_id: str | None, column_id: str | None
+    ) -> DataFrame:
+        """Along each axis, send an entry to the block of its id, or to all if it has none."""
+        side = side.withColumn("role", F.lit(role))
+        if self._any_split:
+            side = side.join(self._oversized, self._keys, "left")
+            for block, name in zip(_TILE, (row_id, column_id)):
+                count = f"coalesce(n_{block}s, 1)"
+                side = side.withColumn(block, block_of(name, count) if name else every_block(count))
+        return side.drop("n_row_blocks", "n_column_blocks")
 
 
 def map_triangle(rows: DataFrame, blocks: Blocks, kernel: Kernel, output: str) -> DataFrame:
@@ -123,9 +123,5 @@ def map_triangle(rows: DataFrame, blocks: Blocks, kernel: Kernel, output: str) -
     return map_blocks(placed, blocks.keys, _TILE, run, output)
 
 
-def _as_role(rows: DataFrame, role: int) -> DataFrame:
-    return rows.withColumn("role", F.lit(role))
-
-
 def _with(tile: pa.Table, name: str, value: int) -> pa.Table:
     return tile.filter(pc.equal(tile[name], value))

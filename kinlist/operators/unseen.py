@@ -20,41 +20,31 @@ _SEGMENT = ["segment_id"]
 _PAIR = "user_id bigint, item_id bigint"
 
 
-def rated_part(model: Model, ratings: DataFrame) -> Model:
-    """The vectors of just those users and items that occur in their segment's ratings."""
-    users, items = (
-        vectors.join(ratings.select(*key).distinct(), key, "left_semi")
-        for vectors, key in (
-            (model.users, ["segment_id", "user_id"]),
-            (model.items, ["segment_id", "item_id"]),
-        )
-    )
-    return Model(users, items)
-
-
 def unseen_pairs(ratings: DataFrame) -> DataFrame:
     """Every (segment_id, user_id, item_id) of a segment's rated users and items with no rating."""
     users, items = (
         ratings.selectExpr("segment_id", f"{name} AS id").distinct()
         for name in ("user_id", "item_id")
     )
-    return Grid(users, items, _SEGMENT).map(_empty_cells, _PAIR, _cells(ratings))
+    grid = Grid.between(users, items, _SEGMENT)
+    return grid.map(users, items, _SEGMENT, _empty_cells, _PAIR, _cells(ratings))
 
 
 def unseen_scores(model: Model, ratings: DataFrame) -> DataFrame:
-    """The ``prediction`` for every pair of the model's users and items that has no rating."""
-    grid = Grid(*_sides(model), _SEGMENT)
-    return grid.map(_scored_empty_cells, f"{_PAIR}, prediction double", _cells(ratings))
+    """The ``prediction`` for each of the ``unseen_pairs`` whose two vectors the model has."""
+    users, items, grid = _rated_sides(model, ratings)
+    output = f"{_PAIR}, prediction double"
+    return grid.map(users, items, _SEGMENT, _scored_empty_cells, output, _cells(ratings))
 
 
 def top_unseen(
     model: Model, ratings: DataFrame, length: int, single_precision: bool = False
 ) -> DataFrame:
     """Each user's ``length`` unrated items with the highest prediction, by ``reco_rank``."""
-    users, items = _sides(model)
+    users, items, grid = _rated_sides(model, ratings)
     queries = users.withColumn("depth", F.lit(length))
     measure = Measure(single_precision=single_precision)
-    return best_matches(queries, items, _SEGMENT, measure, _cells(ratings)).selectExpr(
+    return best_matches(queries, items, _SEGMENT, grid, measure, _cells(ratings)).selectExpr(
         "segment_id",
         "id AS user_id",
         "rank AS reco_rank",
@@ -63,11 +53,15 @@ def top_unseen(
     )
 
 
-def _sides(model: Model) -> tuple[DataFrame, DataFrame]:
-    return (
-        model.users.selectExpr("segment_id", "user_id AS id", "features"),
-        model.items.selectExpr("segment_id", "item_id AS id", "features"),
+def _rated_sides(model: Model, ratings: DataFrame) -> tuple[DataFrame, DataFrame, Grid]:
+    """The vectors of the users and of the items that occur in the ratings, and their tiling."""
+    users, items = (
+        vectors.join(
+            ratings.select("segment_id", name).distinct(), ["segment_id", name], "left_semi"
+        ).selectExpr("segment_id", f"{name} AS id", "features")
+        for vectors, name in ((model.users, "user_id"), (model.items, "item_id"))
     )
+    return users, items, Grid.between(model.users, model.items, _SEGMENT)
 
 
 def _cells(ratings: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def segment_usage(usage: DataFrame, members: DataFrame) -> DataFrame:
     Nothing downstream depends on the join's partitioning, which leaves adaptive execution free
     to split the rows of a shared account over many tasks.
     """
-    passed = pass_flag(F.col("score")).alias("passed")
+    passed = pass_flag("score").alias("passed")
     return usage.join(members, "user_id").select(*PAIR, "period", "score", passed, "logged_at")
 
 

@@ -37,7 +37,7 @@ def take_in(extracts: Mapping[str, DataFrame], rules: ServingRules) -> tuple[Inp
         .select(
             F.expr("if(is_valid, try_cast(user_id AS bigint), NULL) AS user_id"),
             F.expr("if(is_valid, try_cast(item_id AS bigint), NULL) AS item_id"),
-            text_or_null("period"),
+            text_or_null("period").alias("period"),
             parsed_score("score_rate").alias("score"),
         )
         .groupBy("user_id", "item_id")

@@ -51,6 +51,7 @@ class NightlyRun:
             inputs, rejected = take_in(read_extracts(spark, folders), rules)
             self.log.record_rejected(self.attempt, rejected)
         self.serving = Serving(inputs, rules, chosen)
+        self.serving.prepare()
         self._params = params
         self._item_vectors = item_vectors
 

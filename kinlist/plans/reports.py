@@ -48,10 +48,9 @@ def unserved_users(serving: Serving) -> DataFrame:
     Each stage lists the users who reached it, and a user's furthest stage names the reason.
     """
     inputs = serving.inputs
-    latest = checkpoint(latest_items(inputs.usage, serving.rules.passed_first))
-    starts = checkpoint(serving.starts(latest))
+    starts = checkpoint(serving.starts())
     counts = lists.candidate_counts(starts, serving.similarity(), serving.offers, serving.taken)
-    known = (rows.select("user_id") for rows in (latest, inputs.memberships, inputs.grades))
+    known = (rows.select("user_id") for rows in (serving.latest, inputs.memberships, inputs.grades))
     reached = {
         "no_segment": union_all(*known),
         "not_eligible": inputs.members,

@@ -1,6 +1,6 @@
 """One night's recommendations, from the inputs to the lists, with nothing written."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from kinlist.operators import catalog, lists, rankings, segments
 from kinlist.operators.als import RatingMatrix
 from kinlist.operators.recency import latest_items
 from kinlist.plans.inputs import Inputs
-from kinlist.runtime import checkpoint, lookup_table
+from kinlist.runtime import checkpoint, lookup_table, run_together
 from kinlist.settings import AlsParams, ServingRules
 
 
@@ -30,9 +30,15 @@ class Serving:
     def only(self, work_items: DataFrame) -> "Serving":
         """The same night, limited to some of its work items."""
         part = Serving(self.inputs, self.rules, self._chosen)
-        part.work_items, part.offers = work_items, self.offers
+        self.prepare()
+        part.work_items, part.offers, part.latest = work_items, self.offers, self.latest
         return part
 
+    def prepare(self) -> None:
+        """Compute the three independent steps that all lists need side by side."""
+        steps = (partial(getattr, self, step) for step in ("work_items", "offers", "latest"))
+        run_together(self.inputs.usage.sparkSession, *steps)
+
     @cached_property
     def work_items(self) -> DataFrame:
         """(segment_id, grade, n_users)."""
@@ -47,6 +53,11 @@ class Serving:
             catalog.offers(inputs.item_topics, inputs.catalog, self.rules.grade_codes)
         )
 
+    @cached_property
+    def latest(self) -> DataFrame:
+        """Every user's latest item, checkpointed."""
+        return checkpoint(latest_items(self.inputs.usage, self.rules.passed_first))
+
     @cached_property
     def audience(self) -> DataFrame:
         """(segment_id, grade, user_id) of every list that is asked for."""
@@ -73,7 +84,8 @@ class Serving:
     def starts(self, latest: DataFrame | None = None) -> DataFrame:
         """The audience with each user's ``recent_item``, from the usage log or from ``latest``."""
         if latest is None:
-            latest = latest_items(self.inputs.usage, self.rules.passed_first)
+            self.prepare()
+            latest = self.latest
         return self.audience.join(latest, "user_id").selectExpr(*lists.LIST, "item_id recent_item")
 
     def train(self, params: AlsParams = AlsParams()) -> DataFrame:

@@ -27,8 +27,7 @@ EXCEPT SELECT segment_id, user_id, item_id FROM rated
 def unseen_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored models' prediction for every unseen pair whose two vectors they hold."""
     inputs = Inputs.from_parquet(spark, data_dir)
-    ratings = Serving(inputs).ratings
-    return unseen.unseen_scores(unseen.rated_part(inputs.stored_model(), ratings), ratings)
+    return unseen.unseen_scores(inputs.stored_model(), Serving(inputs).ratings)
 
 
 UNSEEN_SCORES_SQL = f"""
@@ -42,8 +41,7 @@ JOIN ({ITEM_VECTORS_SQL}) i USING (segment_id, item_id)
 def top_unseen_items(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
     """Each user's unseen items with the highest prediction under the stored models."""
     inputs = Inputs.from_parquet(spark, data_dir)
-    ratings = Serving(inputs).ratings
-    return unseen.top_unseen(unseen.rated_part(inputs.stored_model(), ratings), ratings, length)
+    return unseen.top_unseen(inputs.stored_model(), Serving(inputs).ratings, length)
 
 
 TOP_UNSEEN_ITEMS_SQL = f"""

@@ -90,7 +90,7 @@ class SegmentActivity(StreamJob):
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("n_rows"),
-                F.count_if(pass_flag(F.col("score")) == "Y").alias("n_passed"),
+                F.count_if(pass_flag("score") == "Y").alias("n_passed"),
                 F.count_if(is_late).alias("n_late"),
             )
         )
@@ -137,7 +137,7 @@ class GroupRatings(StreamJob):
             .join(topics, "item_id")
             .groupBy(*self.keys)
             .agg(F.size(F.collect_set("topic_id")).alias("n_topics"))
-            .withColumn("rating", breadth_rating(F.col("n_topics")))
+            .withColumn("rating", breadth_rating("n_topics"))
         )
         return publish_updates(ratings, self.table.upsert, **self._progress)
 
