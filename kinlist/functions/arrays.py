@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from kinlist.functions.columns import RANK_SCALE
 
 # Rows of a score matrix that are in memory at once.
-STRIP_ROWS = 256
+STRIP_ROWS = 128
 
 
 def to_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -20,8 +20,12 @@ def to_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of vectors."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive values as a column of lists with the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)
 
 
 def strips(n_rows: int) -> Iterator[slice]:
@@ -35,25 +39,30 @@ def positions_in(values: pa.ChunkedArray, ids: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(values, value_set=ids).fill_null(-1).to_numpy()
 
 
+def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of a matrix's true cells, row by row. Faster than ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
 def contenders(scores: np.ndarray, depth: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """Cells above ``floor`` that may be among their row's ``depth`` best, near ties included."""
     if depth < scores.shape[1]:
         last = np.partition(scores, -depth, axis=1)[:, -depth, None]
         floor = np.maximum(last - (2 + np.abs(last)) / RANK_SCALE, floor)
-    return np.nonzero(scores > floor)
+    return true_cells(scores > floor)
 
 
-def rank_in_rows(
-    rows: np.ndarray, scores: np.ndarray, ids: np.ndarray, depths: np.ndarray, floor: float
+def best_in_rows(
+    rows: np.ndarray, scores: np.ndarray, depths: np.ndarray, floor: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pick each row's best entries above ``floor``, by score at nine decimals, then lowest id.
+    """Pick each row's ``depths`` best entries above ``floor``, by score at nine decimals.
 
-    Returns the indexes of the entries that rank within their row's depth, and their ranks.
+    Of equal entries, the earlier wins. Returns the indexes of the picked entries, row by row and
+    best first, and how many of them each row has.
     """
-    order = np.lexsort((ids, -np.rint(scores * RANK_SCALE), rows))
+    order = np.lexsort((-np.rint(scores * RANK_SCALE), rows.astype(np.min_scalar_type(len(depths)))))
     order = order[scores[order] > floor]
     rows = rows[order]
-    counts = np.bincount(rows)
-    ranks = np.arange(1, len(rows) + 1) - (np.cumsum(counts) - counts)[rows]
-    kept = ranks <= depths[rows]
-    return order[kept], ranks[kept]
+    counts = np.bincount(rows, minlength=len(depths))
+    places = np.arange(len(rows)) - (counts.cumsum() - counts)[rows]
+    return order[places < depths[rows]], np.minimum(counts, depths)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kinlist.settings import PASS_MARK, TOPICS_FOR_RATING
 
-# An id is a positive number of up to 18 digits, without padding of any kind.
-ID_PATTERN = r"\A[1-9][0-9]{0,17}\z"
+# An id is a positive number of up to this many digits, without padding of any kind.
+ID_DIGITS = 18
 # A score is a plain decimal number, possibly padded with spaces.
 SCORE_PATTERN = r"\A *-?[0-9]+(?:[.][0-9]+)? *\z"
 
@@ -17,8 +17,17 @@ RANK_SCALE = 1e9
 
 
 def valid_ids(*names: str) -> Column:
-    """Whether each of the text columns holds a valid id. Never null."""
-    checks = [f"{name} IS NOT NULL AND {name} RLIKE r'{ID_PATTERN}'" for name in names]
+    """True if each of the text columns holds a valid id, otherwise false or null.
+
+    This runs on every row of the logs, and is much cheaper than the pattern ``[1-9][0-9]{0,17}``.
+    The text must begin with a digit from 1 to 9, and its number must be as long as the text.
+    """
+    least_by_length = ", ".join(f"{10**zeros}L" for zeros in range(ID_DIGITS))
+    checks = (
+        f"{name} >= '1' AND {name} < ':' AND "
+        f"get(array({least_by_length}), octet_length({name}) - 1) <= try_cast({name} AS bigint)"
+        for name in names
+    )
     return F.expr(" AND ".join(checks) or "true")
 
 

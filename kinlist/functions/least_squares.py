@@ -9,6 +9,9 @@ from itertools import pairwise
 
 import numpy as np
 
+# Shifts and multipliers of the SplitMix64 hash.
+_SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
 
 def equation_size(width: int) -> int:
     """Length of the flat normal equations for vectors of ``width`` numbers."""
@@ -33,3 +36,15 @@ def solve(equations: np.ndarray, width: int, penalty: float) -> np.ndarray:
     gram[:, rows, columns] = gram[:, columns, rows] = equations[:, : len(rows)]
     gram[:, range(width), range(width)] += penalty * equations[:, -1:]
     return np.linalg.solve(gram, equations[:, len(rows) : -1, None])[:, :, 0]
+
+
+def seeded_vectors(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Random-looking vectors in (0, 1] that depend only on each id and the seed.
+
+    Unlike draws from a generator, they are the same under any partitioning and after any retry.
+    """
+    offsets = np.random.default_rng(seed).integers(2**64, size=width, dtype=np.uint64)
+    bits = ids.astype(np.uint64)[:, None] + offsets
+    for shift, factor in _SPLITMIX_STEPS:
+        bits = (bits ^ (bits >> shift)) * factor
+    return ((bits >> 11) + 1) / 2**53

@@ -30,14 +30,3 @@ def dot(left: str, right: str, max_width: int) -> Column:
         for index in range(max_width)
     )
     return F.when(F.col(left).isNotNull() & F.col(right).isNotNull(), F.expr(" + ".join(products)))
-
-
-def seeded_vector(name: str, width: int, seed: int) -> Column:
-    """A random-looking positive vector that depends only on the id in ``name`` and the seed.
-
-    Unlike ``rand``, it is the same under any partitioning and after any task retry.
-    """
-    elements = (
-        f"(pmod(xxhash64({seed}L, {name}, {index}), 1000000) + 1) / 1e6" for index in range(width)
-    )
-    return F.expr(f"array({', '.join(elements)})")

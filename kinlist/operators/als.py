@@ -26,13 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlist.functions.arrays import positions_in, to_matrix, to_vectors
-from kinlist.functions.least_squares import equation_size, normal_equations, solve
-from kinlist.functions.vectors import seeded_vector
-from kinlist.operators.blocks import Blocks, zip_blocks
+from kinlist.functions.least_squares import equation_size, normal_equations, seeded_vectors, solve
+from kinlist.operators.blocks import Blocks, Kernel, map_blocks, zip_blocks
 from kinlist.runtime import checkpoint, spread, union_all
 from kinlist.settings import AlsParams
 
-BLOCK_RATINGS = 500_000
+BLOCK_RATINGS = 400_000
 # Iterations between checkpoints of the item vectors, which bounds what a lost executor costs.
 CHECKPOINT_INTERVAL = 2
 
@@ -89,8 +88,7 @@ class RatingMatrix:
         """
         whole = self._ratings.where("n_blocks = 1").drop("n_blocks")
         kernel = partial(_factorize_block, params=params)
-        routed = _route(_routes(whole), start, params)
-        factors = zip_blocks(spread(whole, *_BLOCK), routed, _SEGMENT, kernel, _FACTORS)
+        factors = _on_blocks(whole, _routes(whole), start, kernel, _FACTORS)
         if not self._any_split:
             return factors
         split = self._ratings.where("n_blocks > 1").drop("n_blocks")
@@ -98,22 +96,23 @@ class RatingMatrix:
 
     def solve_users(self, items: DataFrame, params: AlsParams) -> DataFrame:
         """The best user vectors for fixed item vectors, in the shape of ``factorize``."""
-        routed = _route(_routes(self._ratings), items, params)
         kernel = partial(_users_of_block, params=params)
-        return zip_blocks(spread(self._ratings, *_BLOCK), routed, _SEGMENT, kernel, _FACTORS)
+        return _on_blocks(self._ratings, _routes(self._ratings), items, kernel, _FACTORS)
 
 
 def _routes(ratings: DataFrame) -> DataFrame:
+    """Which block needs which item's vector."""
     return ratings.select(*_BLOCK, "item_id").distinct()
 
 
-def _route(routes: DataFrame, items: DataFrame | None, params: AlsParams) -> DataFrame:
-    """Send every block the vectors of its items: those given, or else the seeded start."""
+def _on_blocks(
+    ratings: DataFrame, routes: DataFrame, items: DataFrame | None, kernel: Kernel, output: str
+) -> DataFrame:
+    """Run ``kernel`` on each block's ratings and, unless it starts from the seed, its vectors."""
     if items is None:
-        routed = routes.withColumn("features", seeded_vector("item_id", params.width, params.seed))
-    else:
-        routed = routes.join(items.select(*_ITEM, "features"), _ITEM)
-    return spread(routed, *_BLOCK)
+        return map_blocks(ratings, _SEGMENT, ["block"], kernel, output)
+    routed = routes.join(items.select(*_ITEM, "features"), _ITEM)
+    return zip_blocks(ratings, routed, _SEGMENT, kernel, output)
 
 
 def _factorize_across_blocks(
@@ -127,10 +126,9 @@ def _factorize_across_blocks(
         for remaining in reversed(range(params.iterations)):
             if items is not None and remaining % CHECKPOINT_INTERVAL == 0:
                 items = checkpoint(items)
-            routed = _route(routes, items, params)
-            shares = zip_blocks(blocks, routed, _SEGMENT, sum_equations, _EQUATIONS)
-            items = _solve_items(shares, params)
-        users = zip_blocks(blocks, routed, _SEGMENT, solve_users, _FACTORS)
+            on_blocks = partial(_on_blocks, blocks, routes, items)
+            items = _solve_items(on_blocks(sum_equations, _EQUATIONS), params)
+        users = on_blocks(solve_users, _FACTORS)
         items = items.withColumnRenamed("item_id", "vector_id").withColumn("side", F.lit("item"))
         return checkpoint(union_all(users, items))
     finally:
@@ -154,17 +152,19 @@ def _solve_items(shares: DataFrame, params: AlsParams) -> DataFrame:
 class _Block:
     """One block's ratings as index arrays, with the current vectors of its items."""
 
-    def __init__(self, ratings: pa.Table, items: pa.Table, params: AlsParams):
+    def __init__(self, ratings: pa.Table, items: pa.Table | None = None, *, params: AlsParams):
+        if items is None:
+            self.item_ids = pc.unique(ratings["item_id"])
+            self.item_vectors = seeded_vectors(self.item_ids.to_numpy(), params.width, params.seed)
+        else:
+            self.item_ids, self.item_vectors = items["item_id"], to_matrix(items["features"])
+            ratings = ratings.filter(pc.is_in(ratings["item_id"], self.item_ids))
         # A fixed order makes the floating-point sums independent of the order of arrival.
-        ratings = ratings.filter(pc.is_in(ratings["item_id"], items["item_id"])).sort_by(
-            [(name, "ascending") for name in ("user_id", "item_id", "rating")]
-        )
+        ratings = ratings.sort_by([(name, "ascending") for name in ("user_id", "item_id", "rating")])
         self.user_ids, self._users = np.unique(ratings["user_id"], return_inverse=True)
-        self.item_ids = items["item_id"]
         self._items = positions_in(ratings["item_id"], self.item_ids)
         self._by_item = np.argsort(self._items, kind="stable")
         self._ratings = ratings["rating"].to_numpy()
-        self.item_vectors = to_matrix(items["features"])
         self.solve = partial(solve, width=params.width, penalty=params.penalty)
 
     def user_equations(self) -> np.ndarray:
@@ -180,8 +180,8 @@ class _Block:
         return pa.repeat(side, len(ids)), ids, n_ratings, to_vectors(self.solve(equations))
 
 
-def _factorize_block(ratings: pa.Table, items: pa.Table, params: AlsParams) -> Iterator[Sequence]:
-    block = _Block(ratings, items, params)
+def _factorize_block(*tables: pa.Table, params: AlsParams) -> Iterator[Sequence]:
+    block = _Block(*tables, params=params)
     for _ in range(params.iterations):
         user_equations = block.user_equations()
         item_equations = block.item_equations(block.solve(user_equations))
@@ -190,13 +190,11 @@ def _factorize_block(ratings: pa.Table, items: pa.Table, params: AlsParams) -> I
     yield block.factor_rows("item", block.item_ids, item_equations)
 
 
-def _users_of_block(ratings: pa.Table, items: pa.Table, params: AlsParams) -> Iterator[Sequence]:
-    block = _Block(ratings, items, params)
+def _users_of_block(*tables: pa.Table, params: AlsParams) -> Iterator[Sequence]:
+    block = _Block(*tables, params=params)
     yield block.factor_rows("user", block.user_ids, block.user_equations())
 
 
-def _item_equations_of_block(
-    ratings: pa.Table, items: pa.Table, params: AlsParams
-) -> Iterator[Sequence]:
-    block = _Block(ratings, items, params)
+def _item_equations_of_block(*tables: pa.Table, params: AlsParams) -> Iterator[Sequence]:
+    block = _Block(*tables, params=params)
     yield block.item_ids, to_vectors(block.item_equations(block.solve(block.user_equations())))

@@ -1,9 +1,12 @@
 """Approximate similarity search for groups too large to compare all pairs.
 
-This is an inverted-file index built by Spark. Some targets, picked by hash, act as pivots. Every
-target is filed in the cell of its nearest pivot, and a query searches only the cells of its
-nearest few pivots. Pivots follow the density of the data, so cells stay about equally full. With
-about sqrt(n) targets to a cell, the work grows as n^1.5 instead of n^2.
+This is an inverted-file index built by Spark. About one target in ``CELL_TARGETS``, picked by
+hash, acts as a pivot. Every target is filed in the cell of its nearest pivot, and a query
+searches only the cells of its nearest few. Pivots follow the density of the data, so cells stay
+about equally full.
+
+Finding the nearest pivots is the same problem on a much smaller set of targets, and is solved in
+the same way. Each level costs a fixed amount per vector, so the work grows as n log n.
 """
 
 from collections.abc import Sequence
@@ -12,77 +15,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlist.operators.numbering import top_rows
-from kinlist.operators.search import COSINE, best_matches, merge_matches
+from kinlist.operators.search import COSINE, SIMILARITY, Measure, best_matches, merge_matches
 from kinlist.operators.tiles import Grid
 from kinlist.runtime import checkpoint, lookup_table, union_all
 
 # Up to this many targets, building an index costs more than searching them all.
-EXACT_TARGETS = 8_192
-MIN_CELL_TARGETS = 128
-MIN_PROBES = 16
-# A query probes enough cells to see about this many targets per match that it wants.
-TARGETS_PER_MATCH = 16
+EXACT_TARGETS = 32_768
+CELL_TARGETS = 512
+# Cells that a query searches. This finds about 95% of the best matches among a million vectors
+# that are spread evenly over ten dimensions, and more where they cluster.
+N_PROBES = "int(ceil(8 + 3 * sqrt(depth)))"
 
 
 def approximate_matches(
-    queries: DataFrame, targets: DataFrame, keys: Sequence[str], grid: Grid
+    queries: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    grid: Grid,
+    measure: Measure = SIMILARITY,
 ) -> DataFrame:
-    """Like ``best_matches`` by similarity, but a few of the best targets may be missed.
+    """Like ``best_matches`` by a normalised measure, but a few of the best targets may be missed.
 
-    Scores are true cosines, small groups are searched exactly, and nothing depends on chance or
-    on partitioning.
+    An id must stand for the same vector on both sides. Scores are true cosines, small groups are
+    searched exactly, and nothing depends on chance or on partitioning.
     """
     if not grid.splits_columns:
-        return best_matches(queries, targets, keys, grid)
+        return best_matches(queries, targets, keys, grid, measure)
     keys = list(keys)
-    cell_size = F.greatest(F.ceil(F.sqrt("n_targets")), F.lit(MIN_CELL_TARGETS))
     indexed = lookup_table(
         targets.groupBy(*keys)
         .agg(F.count("*").alias("n_targets"), F.min("id").alias("lowest_id"))
         .where(F.col("n_targets") > EXACT_TARGETS)
-        .select(*keys, "lowest_id", cell_size.alias("cell_size"))
     )
     if indexed.isEmpty():
-        return best_matches(queries, targets, keys, grid)
+        return best_matches(queries, targets, keys, grid, measure)
 
     queries = checkpoint(queries)
-    filed = _file_in_cells(queries.join(indexed, keys), targets.join(indexed, keys), keys)
-
-    def in_cells(side: DataFrame, is_query: bool) -> DataFrame:
-        unindexed = side.join(indexed, keys, "left_anti").withColumn("cell", F.lit(0))
-        own = filed.where(F.col("is_query") == is_query).select(*side.columns, "cell")
-        return union_all(own, unindexed)
-
-    search = in_cells(queries, True), in_cells(targets, False), [*keys, "cell"]
-    matches = best_matches(*search, Grid.between(*search))
-    return merge_matches(matches.drop("cell"), keys)
-
-
-def _file_in_cells(queries: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """Each target with its one ``cell`` and each query with the cells that it probes."""
     # Equal vectors tie and ties go to the lowest ids, so further copies can never be a match.
     # Leaving them out keeps a much-copied vector from filling one cell.
     deepest = queries.agg(F.max("depth")).first()[0] or 0
-    targets = top_rows(targets, [*keys, "features"], ["id"], deepest + 1, "copy_no")
-    targets = checkpoint(targets)
+    targets = checkpoint(top_rows(targets, [*keys, "features"], ["id"], deepest + 1, "copy_no"))
+    cells = _nearest_cells(queries.join(indexed, keys), targets.join(indexed, keys), keys)
 
-    vectors = union_all(
-        queries.withColumnRenamed("depth", "wanted").withColumn("is_query", F.lit(True)),
-        targets.drop("copy_no").withColumn("is_query", F.lit(False)),
-    )
-    n_probes = F.ceil(F.col("wanted") / F.col("cell_size") * TARGETS_PER_MATCH)
-    n_cells = F.when(F.col("is_query"), F.greatest(n_probes, F.lit(MIN_PROBES))).otherwise(1)
-    # The lowest id is always a pivot, so that no group is left without one.
-    pivots = targets.where(
-        "copy_no = 1 AND (id = lowest_id OR pmod(xxhash64('pivot', id), cell_size) = 0)"
+    def in_cells(side: DataFrame, cell: str) -> DataFrame:
+        """A group without an index is one single cell."""
+        located = side.join(cells, [*keys, "id"], "left").fillna(0, "own_cell")
+        return located.selectExpr(*side.columns, f"{cell} AS cell")
+
+    search = (
+        in_cells(queries, "explode(coalesce(probed_cells, array(own_cell)))"),
+        in_cells(targets.drop("copy_no"), "own_cell"),
+        [*keys, "cell"],
     )
-    nearest = best_matches(
-        vectors.withColumn("depth", n_cells).drop("cell_size", "lowest_id"),
-        pivots.select(*keys, "id", "features"),
-        keys,
-        Grid.between(vectors, pivots, keys),
-        COSINE,
-        carry=["features", "is_query", "wanted"],
+    return merge_matches(best_matches(*search, Grid.between(*search), measure), keys)
+
+
+def _nearest_cells(queries: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    """For every id, its ``own_cell`` and the ``probed_cells`` that it searches as a query."""
+    vectors = checkpoint(
+        union_all(queries.withColumn("depth", F.expr(N_PROBES)), targets)
+        .groupBy(*keys, "id")
+        .agg(F.expr("first(features) AS features"), F.expr("coalesce(max(depth), 1) AS depth"))
     )
-    filed = ["id", "features", "is_query", "wanted AS depth", "other_id AS cell"]
-    return checkpoint(nearest.selectExpr(*keys, *filed))
+    # The lowest id is always a pivot, so that no group is left without one. The group's size
+    # enters the hash, so that the next level picks independently of this one.
+    is_picked = f"pmod(xxhash64(n_targets, id), {CELL_TARGETS}) = 0"
+    pivots = targets.where(f"copy_no = 1 AND (id = lowest_id OR {is_picked})")
+    pivots = pivots.select(*keys, "id", "features")
+    nearest = approximate_matches(vectors, pivots, keys, Grid.between(vectors, pivots, keys), COSINE)
+    cells = ["matches[0].other_id AS own_cell", "matches.other_id AS probed_cells"]
+    return checkpoint(nearest.selectExpr(*keys, "id", *cells))

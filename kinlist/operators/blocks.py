@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from kinlist.runtime import lookup_table, spread
+from kinlist.runtime import BROADCAST_ROWS, checkpoint, literal_table, spread
 
 # A kernel takes the tables of one block and yields batches, each a sequence of columns.
 Kernel = Callable[..., Iterable[Sequence]]
@@ -25,8 +25,8 @@ class Blocks:
     def __init__(self, rows: DataFrame, keys: Sequence[str], block_rows: int):
         self.keys = list(keys)
         counts = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS n_blocks"))
-        self._oversized = lookup_table(counts.where("n_blocks > 1"))
-        self.any_split = not self._oversized.isEmpty()
+        self._oversized = oversized_groups(counts.where("n_blocks > 1"))
+        self.any_split = self._oversized is not None
 
     def assign(self, rows: DataFrame, by: str) -> DataFrame:
         """Add the group's ``n_blocks``, and the ``block`` to which column ``by`` hashes."""
@@ -43,6 +43,19 @@ class Blocks:
         return rows.join(self._oversized, self.keys, "left").fillna(1, "n_blocks")
 
 
+def oversized_groups(block_counts: DataFrame) -> DataFrame | None:
+    """The block counts of the groups that need splitting, ready to be joined; None without any.
+
+    There are usually few such groups, and their counts are then broadcast.
+    """
+    head = block_counts.take(BROADCAST_ROWS + 1)
+    if len(head) > BROADCAST_ROWS:
+        return checkpoint(block_counts)
+    if not head:
+        return None
+    return F.broadcast(literal_table(block_counts.sparkSession, head, block_counts.schema))
+
+
 def block_of(name: str, n_blocks: str) -> Column:
     """The block, counted from 0, to which the value in ``name`` belongs."""
     return F.expr(f"int(pmod(xxhash64({name}), {n_blocks}))")
@@ -54,16 +67,15 @@ def every_block(n_blocks: str) -> Column:
 
 
 def spread_join(users: DataFrame, shared: DataFrame, blocks: Blocks) -> DataFrame:
-    """Give each user row the rows that all users of its key share.
+    """Give each user row what all users of its key share.
 
-    The output is hundreds of times the size of ``users``, so skew hurts long before adaptive
-    execution notices it in the input. Hot keys are salted by ``blocks`` instead. The result is
-    partitioned by the keys and its ``block`` column.
+    The work that follows is hundreds of times the size of ``users``, so skew hurts long before
+    adaptive execution notices it in the input. Hot keys are salted by ``blocks`` instead.
     """
-    users, on = blocks.assign(users, "user_id"), blocks.keys
+    on = blocks.keys
     if blocks.any_split:
-        shared, on = blocks.replicate(shared), [*on, "block"]
-    return spread(users, *on).join(shared.hint("merge"), on)
+        users, shared, on = blocks.assign(users, "user_id"), blocks.replicate(shared), [*on, "block"]
+    return spread(users, *on).join(shared.hint("merge"), on).drop("n_blocks", "block")
 
 
 def map_blocks(
@@ -85,7 +97,7 @@ def zip_blocks(
 ) -> DataFrame:
     """Run ``kernel`` on the two sides of each ``block`` in which both have rows.
 
-    ``left`` stays where it is if it has been ``spread`` by the keys and the block.
+    A side stays where it is if it has already been ``spread`` by the keys and the block.
     """
     schema = _result_schema(left, keys, output)
     arrow_schema = to_arrow_schema(schema)
@@ -98,7 +110,7 @@ def zip_blocks(
 
     block = [*keys, "block"]
     # Fresh aliases keep the sides apart when one is derived from the other.
-    right = right.toDF(*right.columns)
+    left, right = spread(left, *block), spread(right.toDF(*right.columns), *block)
     return left.groupBy(*block).cogroup(right.groupBy(*block)).applyInArrow(run, schema)
 
 

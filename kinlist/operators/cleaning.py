@@ -26,7 +26,7 @@ def id_columns(rows: DataFrame) -> list[str]:
 
 
 def has_valid_ids(rows: DataFrame) -> Column:
-    """Whether all of a row's ids are valid."""
+    """True if all of a row's ids are valid, otherwise false or null."""
     return columns.valid_ids(*id_columns(rows))
 
 
@@ -45,7 +45,7 @@ def verdict(rows: DataFrame) -> Column:
 
     def is_faulty(name: str) -> Column:
         if name in ID_COLUMNS:
-            return ~columns.valid_ids(name)
+            return ~columns.valid_ids(name).eqNullSafe(True)
         return F.isnull(columns.text_or_null(name))
 
     checked = [name for name in FAULTS if name in rows.columns]

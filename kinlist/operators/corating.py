@@ -13,15 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.functions.arrays import contenders, rank_in_rows, strips
+from kinlist.functions import arrays
 from kinlist.functions.columns import highest_first
 from kinlist.operators.blocks import Blocks
 from kinlist.operators.numbering import top_rows
 from kinlist.operators.ratings import highest_ratings
 from kinlist.operators.tiles import Grid
-from kinlist.runtime import checkpoint
+from kinlist.runtime import checkpoint, run_together, union_all
 
-USER_BLOCK_RATINGS = 1_000_000
+USER_BLOCK_RATINGS = 500_000
+# Products of two ratings that are in memory at once.
+BATCH_PRODUCTS = 1_000_000
+
+_SEGMENT = ["segment_id"]
+_ITEM = ["segment_id", "id"]
+_BLOCK = ["segment_id", "block"]
 
 
 def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:
@@ -31,26 +37,26 @@ def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:
     rated both items; items without any are not neighbours.
     """
     matrix = checkpoint(highest_ratings(ratings).withColumnRenamed("item_id", "id"))
-    norms = checkpoint(
-        matrix.groupBy("segment_id", "id").agg(F.expr("sqrt(sum(rating * rating)) AS norm"))
-    )
-    blocked = Blocks(matrix, ["segment_id"], USER_BLOCK_RATINGS).assign(matrix, "user_id")
-    partial_sums = Grid.within(norms, ["segment_id"]).map(
-        blocked,
-        blocked,
-        ["segment_id", "block"],
-        partial(_pair_sums, count=count),
-        "id bigint, other_id bigint, dot double, n_common bigint",
-    )
-    cosines = (
-        partial_sums.groupBy("segment_id", "id", "other_id")
-        .agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
-        .join(norms.toDF("segment_id", "other_id", "other_norm"), ["segment_id", "other_id"])
-        .join(norms, ["segment_id", "id"])
-        .withColumn("cosine", F.expr("dot / (norm * other_norm)"))
+    norms = matrix.groupBy(*_ITEM).agg(F.expr("sqrt(sum(rating * rating)) AS norm"))
+    blocks, grid = run_together(
+        ratings.sparkSession,
+        lambda: Blocks(matrix, _SEGMENT, USER_BLOCK_RATINGS),
+        lambda: Grid.within(norms, _SEGMENT),
     )
-    order = [highest_first("cosine"), "other_id"]
-    return top_rows(cosines, ["segment_id", "id"], order, count, "neighbour_rank").selectExpr(
+    blocked = blocks.assign(matrix, "user_id")
+
+    whole = blocked.where("n_blocks = 1").drop("n_blocks")
+    ranked = "id bigint, neighbour_rank int, other_id bigint, cosine double, n_common bigint"
+    neighbours = grid.map(whole, whole, _BLOCK, partial(_best_pairs, count=count), ranked)
+    if blocks.any_split:
+        split = blocked.where("n_blocks > 1").drop("n_blocks")
+        sums = "id bigint, other_id bigint, dot double, n_common bigint"
+        cosines = _cosines(grid.map(split, split, _BLOCK, _partial_sums, sums), norms)
+        neighbours = union_all(neighbours, cosines)
+    if blocks.any_split or grid.splits_columns:
+        order = [highest_first("cosine"), "other_id"]
+        neighbours = top_rows(neighbours, _ITEM, order, count, "neighbour_rank")
+    return neighbours.selectExpr(
         "segment_id",
         "id AS item_id",
         "neighbour_rank",
@@ -60,42 +66,63 @@ def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _pair_sums(left: pa.Table, right: pa.Table, _: pa.Table, count: int) -> Iterator[Sequence]:
-    """Dot products and common users of a tile's item pairs.
-
-    If the tile has all the segment's users, the sums are final and only the best can matter.
-    """
-    has_all_users = left["n_blocks"][0].as_py() == 1
-    left, right = left.sort_by("id"), right.sort_by("user_id")
-    left_ratings, right_ratings = left["rating"].to_numpy(), right["rating"].to_numpy()
-    left_ids, item_starts = np.unique(left["id"], return_index=True)
-    raters = [slice(*span) for span in zip(item_starts, [*item_starts[1:], left.num_rows])]
-    right_ids, right_items = np.unique(right["id"], return_inverse=True)
-    left_norms = np.sqrt(np.add.reduceat(left_ratings**2.0, item_starts))
-    right_norms = np.sqrt(np.bincount(right_items, right_ratings**2.0))
-    starts, stops = (
-        np.searchsorted(right["user_id"], left["user_id"], side) for side in ("left", "right")
+def _cosines(partial_sums: DataFrame, norms: DataFrame) -> DataFrame:
+    return (
+        partial_sums.groupBy(*_ITEM, "other_id")
+        .agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
+        .join(norms.toDF("segment_id", "other_id", "other_norm"), ["segment_id", "other_id"])
+        .join(norms, _ITEM)
+        .selectExpr(*_ITEM, "other_id", "dot / (norm * other_norm) AS cosine", "n_common")
     )
 
-    def sums_of(item: slice) -> tuple[np.ndarray, np.ndarray]:
-        lengths = stops[item] - starts[item]
-        entries = np.arange(lengths.sum()) + np.repeat(stops[item] - lengths.cumsum(), lengths)
-        products = np.repeat(left_ratings[item], lengths) * right_ratings[entries]
-        others = right_items[entries]
-        return (
-            np.bincount(others, products, len(right_ids)),
-            np.bincount(others, None, len(right_ids)),
-        )
-
-    for strip in strips(len(left_ids)):
-        dots, common = map(np.stack, zip(*map(sums_of, raters[strip])))
-        dots[left_ids[strip, None] == right_ids] = 0
-        if has_all_users:
-            cosines = dots / np.outer(left_norms[strip], right_norms)
-            rows, columns = contenders(cosines, count, 0.0)
-            depths = np.full(len(dots), count)
-            best, _ranks = rank_in_rows(rows, cosines[rows, columns], columns, depths, 0.0)
-            rows, columns = rows[best], columns[best]
-        else:
-            rows, columns = np.nonzero(dots)
-        yield left_ids[strip][rows], right_ids[columns], dots[rows, columns], common[rows, columns]
+
+class _Side:
+    """The ratings of a tile's row or column items, with the items numbered by ascending id."""
+
+    def __init__(self, ratings: pa.Table, order: str):
+        ratings = ratings.sort_by(order)
+        self.ids, self.items = np.unique(ratings["id"], return_inverse=True)
+        self.users, self.ratings = ratings["user_id"].to_numpy(), ratings["rating"].to_numpy()
+        self.norms = np.sqrt(np.bincount(self.items, self.ratings**2))
+
+
+def _pair_sums(left: _Side, right: _Side) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Per strip of left items, its dot products and common users with all right items."""
+    starts = np.searchsorted(right.users, left.users)
+    n_partners = np.searchsorted(right.users, left.users, "right") - starts
+    for strip in arrays.strips(len(left.ids)):
+        shape = strip.stop - strip.start, len(right.ids)
+        dots, common = np.zeros(np.prod(shape)), np.zeros(np.prod(shape), dtype=np.int64)
+        entries = np.arange(*np.searchsorted(left.items, [strip.start, strip.stop]))
+        batch_nos = n_partners[entries].cumsum() // BATCH_PRODUCTS
+        for batch in np.split(entries, np.flatnonzero(np.diff(batch_nos)) + 1):
+            repeats = n_partners[batch]
+            skips = starts[batch] - (repeats.cumsum() - repeats)
+            partners = np.arange(repeats.sum()) + skips.repeat(repeats)
+            cells = ((left.items[batch] - strip.start) * shape[1]).repeat(repeats)
+            cells += right.items[partners]
+            products = left.ratings[batch].repeat(repeats) * right.ratings[partners]
+            dots += np.bincount(cells, products, len(dots))
+            common += np.bincount(cells, None, len(dots))
+        dots, common = dots.reshape(shape), common.reshape(shape)
+        dots[left.ids[strip, None] == right.ids] = 0
+        yield strip, dots, common
+
+
+def _best_pairs(rows: pa.Table, columns: pa.Table, _: pa.Table, count: int) -> Iterator[Sequence]:
+    """With all of a segment's users in the tile, the sums are final and only the best matter."""
+    left, right = _Side(rows, "id"), _Side(columns, "user_id")
+    for strip, dots, common in _pair_sums(left, right):
+        cosines = dots / np.outer(left.norms[strip], right.norms)
+        cells = arrays.contenders(cosines, count, 0.0)
+        best, lengths = arrays.best_in_rows(cells[0], cosines[cells], np.full(len(dots), count), 0.0)
+        row, column = cells = cells[0][best], cells[1][best]
+        ranks = np.arange(1, len(best) + 1) - (lengths.cumsum() - lengths)[row]
+        yield left.ids[strip][row], ranks, right.ids[column], cosines[cells], common[cells]
+
+
+def _partial_sums(rows: pa.Table, columns: pa.Table, _: pa.Table) -> Iterator[Sequence]:
+    left, right = _Side(rows, "id"), _Side(columns, "user_id")
+    for strip, dots, common in _pair_sums(left, right):
+        row, column = cells = arrays.true_cells(dots > 0)
+        yield left.ids[strip][row], right.ids[column], dots[cells], common[cells]

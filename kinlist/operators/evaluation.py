@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from kinlist.functions.columns import logged_before
 from kinlist.functions.vectors import dot
 from kinlist.operators.als import Model
-from kinlist.operators.lists import LIST
+from kinlist.operators.lists import LIST, list_rows
+from kinlist.runtime import spread
 
 HOLDOUT_FOLDS = 5
 
@@ -81,16 +82,21 @@ def new_items(usage: DataFrame, cutoff: date) -> DataFrame:
 
 
 def list_hits(lists: DataFrame, taken_up: DataFrame) -> DataFrame:
-    """Per list: the best rank of an item in ``taken_up``, and how many of its rows hold one."""
-    wanted = taken_up.selectExpr("user_id", "item_id AS reco_item", "true AS is_hit")
+    """How each list fares against its user's new items. Users without any are left out.
+
+    Returns the list's ``length``, the user's ``n_new`` items, the ``n_hits`` among them that the
+    list holds, and the rank of the ``first_hit``.
+    """
+    rank = "nullif(array_position(reco_items, item_id), 0)"
     return (
-        # A list's first row stands for it in case it has no hit.
-        lists.join(wanted, ["user_id", "reco_item"], "left")
-        .where("is_hit OR reco_rank = 1")
+        lists.join(taken_up, "user_id")
+        .selectExpr(*LIST, "size(reco_items) AS length", f"{rank} AS rank")
         .groupBy(*LIST)
         .agg(
-            F.expr("min(reco_rank) FILTER (WHERE is_hit) AS first_hit"),
-            F.expr("count(is_hit) AS n_hits"),
+            F.expr("max(length) AS length"),
+            F.expr("count(*) AS n_new"),
+            F.expr("count(rank) AS n_hits"),
+            F.expr("min(rank) AS first_hit"),
         )
     )
 
@@ -106,7 +112,9 @@ def hit_measures(depths: Sequence[int]) -> list[Column]:
 
 def item_exposure(lists: DataFrame, offers: DataFrame) -> DataFrame:
     """How often, to how many users and how high each allowed item of a grade is recommended."""
-    shown = lists.groupBy("grade", F.col("reco_item").alias("item_id")).agg(
+    # With a user's lists together in one task, distinct users are counted without a shuffle.
+    rows = list_rows(spread(lists, "grade", "user_id")).withColumnRenamed("reco_item", "item_id")
+    shown = rows.groupBy("grade", "item_id").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT user_id) AS n_users"),
         F.expr("min(reco_rank) AS best_rank"),
@@ -118,13 +126,19 @@ def item_exposure(lists: DataFrame, offers: DataFrame) -> DataFrame:
 
 def rank_changes(lists: DataFrame) -> DataFrame:
     """The items whose best rank differs between a list's two versions, told apart by ``is_new``."""
+    versions = {"old": "NOT is_new", "new": "is_new"}
+    pairs = lists.groupBy(*LIST).agg(
+        *(
+            F.expr(f"coalesce(first(reco_items) FILTER (WHERE {which}), array()) AS {version}")
+            for version, which in versions.items()
+        )
+    )
+    ranks = (f"int(nullif(array_position({name}, reco_item), 0)) AS {name}_rank" for name in versions)
     kind = "CASE WHEN old_rank IS NULL THEN 'added' WHEN new_rank IS NULL THEN 'dropped'"
     return (
-        lists.groupBy(*LIST, "reco_item")
-        .agg(
-            F.expr("min(reco_rank) FILTER (WHERE NOT is_new) AS old_rank"),
-            F.expr("min(reco_rank) FILTER (WHERE is_new) AS new_rank"),
-        )
+        pairs.where("old != new")
+        .selectExpr("*", "explode(array_union(old, new)) AS reco_item")
+        .selectExpr(*LIST, "reco_item", *ranks)
         .where("old_rank IS DISTINCT FROM new_rank")
         .selectExpr("*", f"{kind} ELSE 'moved' END AS change_kind")
     )

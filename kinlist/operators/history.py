@@ -12,18 +12,17 @@ from kinlist.runtime import spread
 def history_lists(ratings: DataFrame, neighbours: DataFrame, length: int) -> DataFrame:
     """Each member's best unrated items, scored by the sum of rating x cosine over their history.
 
-    ``neighbours`` are the ``top_neighbours`` of each segment's items. They travel as one short
-    array per rated item and are exploded only after the last shuffle.
+    ``neighbours`` are the ``nearest`` of each segment's items. They travel as one short array per
+    rated item and are exploded only after the last shuffle.
     """
-    packed = neighbours.groupBy("segment_id", F.col("id").alias("item_id")).agg(
-        F.expr("collect_list(struct(other_id AS reco_item, cosine)) AS neighbours")
-    )
-    sources = spread(highest_ratings(ratings).join(packed, ["segment_id", "item_id"]), *MEMBER)
+    neighbours = neighbours.withColumnRenamed("id", "item_id")
+    sources = spread(highest_ratings(ratings).join(neighbours, ["segment_id", "item_id"]), *MEMBER)
     # A rated item also names itself, without a cosine, which spares an anti join. An item with
-    # no neighbours is missing from the join, but then it is nobody's neighbour either.
-    itself = "struct(item_id AS reco_item, double(NULL) AS cosine)"
+    # no vector is missing from the join, but then it is nobody's neighbour either.
+    itself = "struct(item_id AS other_id, double(NULL) AS score)"
+    supported = f"inline_outer(array_append(matches, {itself})) AS (reco_item, cosine)"
     scores = (
-        sources.selectExpr(*MEMBER, "rating", f"inline_outer(array_append(neighbours, {itself}))")
+        sources.selectExpr(*MEMBER, "rating", supported)
         .groupBy(*MEMBER, "reco_item")
         .agg(
             F.expr("sum(rating * cosine) AS score"),

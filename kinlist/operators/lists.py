@@ -1,13 +1,12 @@
 """Personal lists: a ranking that many users share, minus the topics that each one has taken.
 
 All users of a segment and grade who start from the same item share one ranking, so it is worked
-out once. It need not be complete either. A user whose taken topics cover n items can lose at
-most n of them, so the first ``list_length + n`` items are certain to hold their whole list.
+out once. It need not be complete either. A user whose taken topics cover n places can lose at
+most n of them, so the first ``list_length + n`` places are certain to hold their whole list.
 
-The output is hundreds of times larger than the user table, and it is never shuffled. Each list
-carries its user's taken topics to the ranking as a short array, and is filtered and numbered in
-the task that joins the two. The few users who have taken too many topics for a bounded array get
-the same result from an anti join.
+A finished list is a single row with the parallel arrays ``reco_items`` and ``reco_values``.
+Joins, shuffles and stored tables handle that one row, and ``list_rows`` unpacks it at the very
+end. No array here grows with the logs: each is bounded by what the catalog offers to one grade.
 
 The tables involved:
 
@@ -19,20 +18,26 @@ The tables involved:
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlist.operators.blocks import Blocks, spread_join
-from kinlist.operators.catalog import repeat_copies
 from kinlist.operators.search import ALL_MATCHES
-from kinlist.runtime import checkpoint, run_together, union_all
+from kinlist.runtime import checkpoint, run_together
 from kinlist.settings import ServingRules
 
 LIST = ["segment_id", "grade", "user_id"]
+PACKED_SCHEMA = (
+    "segment_id string, grade int, user_id bigint, recent_item bigint, "
+    "reco_items array<bigint>, reco_values array<double>"
+)
 
 # The lists of one ranking are salted into blocks of about this many.
 BLOCK_LISTS = 2_000
-MAX_CARRIED_TOPICS = 1_000
+
+# A place is an item with the topics through which it is offered. It is open to a user who has
+# not taken all of them.
+_IS_OPEN = "place -> exists(place.topics, topic -> NOT array_contains(taken_topics, topic))"
 
 
 @dataclass(frozen=True)
@@ -41,158 +46,118 @@ class Ranking:
 
     Attributes:
         key: Columns of ``starts`` that determine the ranking; includes segment_id and grade.
-        best_items: Takes one (key, depth) row per ranking. Returns (key, item_rank, reco_item,
-            reco_value) for at least the ``depth`` best of the items that the grade allows.
+        best_items: Takes one (key, depth) row per ranking, and the (grade, id, places) rows of
+            the allowed items. Returns (key, matches), the ``depth`` best allowed items as an
+            array of (other_id, score, places) structs, best first.
     """
 
     key: Sequence[str]
-    best_items: Callable[[DataFrame], DataFrame]
-
-    def offers_for(self, lists: DataFrame, offers: DataFrame) -> DataFrame:
-        """The offers of the ranked items: down to the lists' greatest ``depth``, or all."""
-        depth = "max(depth)" if "depth" in lists.columns else ALL_MATCHES
-        items = self.best_items(lists.groupBy(*self.key).agg(F.expr(f"{depth} AS depth")))
-        return items.join(offers.withColumnRenamed("item_id", "reco_item"), ["grade", "reco_item"])
+    best_items: Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def personal_lists(
     starts: DataFrame, ranking: Ranking, offers: DataFrame, taken: DataFrame, rules: ServingRules
 ) -> DataFrame:
-    """The columns of ``starts`` with reco_item, reco_value and reco_rank, for each list's best.
+    """The columns of ``starts`` with ``reco_items`` and ``reco_values``, which may be empty.
 
     An item fills one place for each of its offers whose topic the user has not taken, or a
-    single place under ``rules.distinct_items``.
+    single place under ``rules.distinct_items``. A start without a ranking gets no row.
     """
-    depth = F.expr(f"int(least(n_blocked + {rules.list_length}, {ALL_MATCHES}))")
+    length = rules.list_length
+    allowed = _place_per_item(offers) if rules.distinct_items else _place_per_offer(offers, length)
+    depth = F.expr(f"int(least(n_blocked + {length}, {ALL_MATCHES}))")
     requests = _with_taken_topics(starts, offers, taken).withColumn("depth", depth)
-    parts = _untaken(requests, ranking, lambda lists: ranking.offers_for(lists, offers), taken)
-    # These include the keys of the join, so the window needs no shuffle of its own.
-    one_list = list(dict.fromkeys(["user_id", *starts.columns, "block"]))
-    numbered = (_first_places(part.where("item_rank <= depth"), one_list, rules) for part in parts)
-    return union_all(*numbered).select(*starts.columns, "reco_item", "reco_value", "reco_rank")
+    kept = f"slice(filter(slice(places, 1, depth), {_IS_OPEN}), 1, {length}) AS kept"
+    return (
+        _with_ranked_places(requests, ranking, allowed)
+        .selectExpr(*starts.columns, kept)
+        .selectExpr(*starts.columns, "kept.reco_item AS reco_items", "kept.reco_value AS reco_values")
+    )
 
 
-def all_candidates(starts: DataFrame, ranking: Ranking, offers: DataFrame) -> DataFrame:
-    """Every offer of every ranked item for every list, numbered in ``candidate_rank``."""
-    starts = checkpoint(starts)
-    blocks = Blocks(starts, ranking.key, BLOCK_LISTS)
-    return spread_join(starts, _candidates(starts, ranking, offers), blocks)
+def list_rows(lists: DataFrame) -> DataFrame:
+    """One row per place: the lists' other columns, then reco_item, reco_value and reco_rank."""
+    others = [name for name in lists.columns if name not in ("reco_items", "reco_values")]
+    # For an inner explode, Spark would compute the array a second time to filter out empty ones.
+    places = lists.selectExpr("*", "posexplode_outer(reco_items) AS (position, reco_item)")
+    return places.where("position IS NOT NULL").selectExpr(
+        *others, "reco_item", "reco_values[position] AS reco_value", "position + 1 AS reco_rank"
+    )
 
 
-def untaken_candidates(
-    starts: DataFrame, ranking: Ranking, offers: DataFrame, taken: DataFrame
+def candidates(
+    starts: DataFrame, ranking: Ranking, offers: DataFrame, taken: DataFrame | None = None
 ) -> DataFrame:
-    """``all_candidates`` without those whose topic the user has taken. Ranks keep their gaps."""
-    requests = _with_taken_topics(starts, offers, taken)
-    parts = _untaken(requests, ranking, lambda lists: _candidates(lists, ranking, offers), taken)
-    return union_all(*parts)
+    """Every offer of every ranked item for every list, numbered in ``candidate_rank``.
+
+    With ``taken``, the candidates of taken topics are left out, and the ranks keep their gaps.
+    """
+    requests = starts if taken is None else _with_taken_topics(starts, offers, taken)
+    rows = (
+        _with_ranked_places(requests, ranking, _place_per_offer(offers))
+        .selectExpr("*", "posexplode_outer(places) AS (position, place)")
+        .withColumn("topic_id", F.expr("place.topics[0]"))
+        .where("position IS NOT NULL")
+    )
+    if taken is not None:
+        rows = rows.where("NOT array_contains(taken_topics, topic_id)")
+    candidate = ["position + 1 AS candidate_rank", "place.reco_item", "place.reco_value", "topic_id"]
+    return rows.selectExpr(*starts.columns, *candidate)
 
 
 def candidate_counts(
     starts: DataFrame, ranking: Ranking, offers: DataFrame, taken: DataFrame
 ) -> DataFrame:
-    """``n_candidates`` and ``n_untaken`` of every list with candidates, without listing them.
-
-    Candidates are counted once per ranking, in total and by topic. A list looks up the total
-    and the counts of its user's taken topics. ``starts`` is read several times.
-    """
-    key = list(ranking.key)
-    counts = (
-        ranking.offers_for(starts, offers)
-        .groupingSets([key, [*key, "topic_id"]], *key, "topic_id")
-        .agg(F.expr("sum(copies) AS n_offers"))
-    )
-    lookups = union_all(starts, starts.join(_blocking_topics(offers, taken), _owner(taken)))
-    # A null topic stands for the total. Inside a struct it matches itself.
-    topic = "struct(topic_id) AS topic"
-    return (
-        lookups.selectExpr(*starts.columns, topic)
-        .join(counts.selectExpr(*key, topic, "n_offers"), [*key, "topic"])
-        .groupBy(*starts.columns)
-        .agg(
-            F.expr("sum(n_offers) FILTER (WHERE topic.topic_id IS NULL) AS n_candidates"),
-            F.expr("sum(if(topic.topic_id IS NULL, n_offers, -n_offers)) AS n_untaken"),
-        )
+    """``n_candidates`` and ``n_untaken`` of every list with a ranking, without listing them."""
+    requests = _with_taken_topics(starts, offers, taken)
+    return _with_ranked_places(requests, ranking, _place_per_offer(offers)).selectExpr(
+        *starts.columns,
+        "size(places) AS n_candidates",
+        f"size(filter(places, {_IS_OPEN})) AS n_untaken",
     )
 
 
-def _owner(taken: DataFrame) -> list[str]:
-    """The columns by which a list finds its taken topics."""
-    return [*(name for name in taken.columns if name != "topic_id"), "grade"]
+def _place_per_item(offers: DataFrame) -> DataFrame:
+    """(grade, id, places), with one place that holds all the item's topics."""
+    item = offers.groupBy("grade", F.col("item_id").alias("id"))
+    return item.agg(F.expr("array(collect_list(topic_id)) AS places"))
 
 
-def _blocking_topics(offers: DataFrame, taken: DataFrame) -> DataFrame:
-    """Distinct taken topics, once per grade that offers them, with the ``n_items`` they cover."""
-    covered = offers.groupBy("grade", "topic_id").agg(F.expr("count(*) AS n_items"))
-    return taken.distinct().join(covered, "topic_id")
+def _place_per_offer(offers: DataFrame, list_length: int = ALL_MATCHES) -> DataFrame:
+    """(grade, id, places), with a place for each copy of an offer that a list has room for."""
+    copies = f"array_repeat(array(topic_id), int(least(copies, {list_length})))"
+    item = offers.groupBy("grade", F.col("item_id").alias("id"))
+    return item.agg(F.expr(f"sort_array(flatten(collect_list({copies}))) AS places"))
 
 
 def _with_taken_topics(starts: DataFrame, offers: DataFrame, taken: DataFrame) -> DataFrame:
-    """Add ``n_blocked``, the items a list may lose, and ``taken_topics``, null if too many."""
-    owner = _owner(taken)
-    fit = f"n_topics <= {MAX_CARRIED_TOPICS}"
+    """Add the user's ``taken_topics`` of the list's grade, and the ``n_blocked`` places at stake."""
+    owner = [*(name for name in taken.columns if name != "topic_id"), "grade"]
+    offered = offers.groupBy("grade", "topic_id").agg(F.expr("sum(copies) AS n_places"))
     blocked = (
-        _blocking_topics(offers, taken)
-        .withColumn("n_topics", F.count("*").over(Window.partitionBy(*owner)))
-        .groupBy(*owner, "n_topics")
-        .agg(
-            F.expr("sum(n_items) AS n_blocked"),
-            F.expr(f"collect_list(topic_id) FILTER (WHERE {fit}) AS topics"),
-        )
+        taken.distinct()
+        .join(offered, "topic_id")
+        .repartition(*owner)
+        .groupBy(*owner)
+        .agg(F.expr("collect_list(topic_id) AS topics"), F.expr("sum(n_places) AS n_places"))
     )
-    return checkpoint(
-        starts.join(blocked, owner, "left").selectExpr(
-            *starts.columns,
-            "coalesce(n_blocked, 0) AS n_blocked",
-            f"CASE WHEN topics IS NULL THEN array() WHEN {fit} THEN topics END AS taken_topics",
-        )
+    return starts.join(blocked, owner, "left").selectExpr(
+        *starts.columns,
+        "coalesce(topics, array()) AS taken_topics",
+        "coalesce(n_places, 0) AS n_blocked",
     )
 
 
-def _untaken(
-    requests: DataFrame,
-    ranking: Ranking,
-    shared_rows: Callable[[DataFrame], DataFrame],
-    taken: DataFrame,
-) -> list[DataFrame]:
-    """Hand every list the ``shared_rows`` of its ranking whose topic its user has not taken.
-
-    Returns the rows of the lists that carry their topics and, if there are any, of the others.
-    """
-    carrying = requests.where("taken_topics IS NOT NULL")
-    others = requests.where("taken_topics IS NULL")
-    blocks, all_carry = run_together(
-        requests.sparkSession, lambda: Blocks(requests, ranking.key, BLOCK_LISTS), others.isEmpty
-    )
-    filtered = spread_join(carrying, shared_rows(carrying), blocks).where(
-        "NOT array_contains(taken_topics, topic_id)"
-    )
-    if all_carry:
-        return [filtered]
-    joined = spread_join(others, shared_rows(others), blocks)
-    return [filtered, joined.join(taken.distinct(), taken.columns, "left_anti")]
-
-
-def _candidates(lists: DataFrame, ranking: Ranking, offers: DataFrame) -> DataFrame:
-    order = Window.partitionBy(*ranking.key).orderBy("item_rank", "topic_id")
-    offered = repeat_copies(ranking.offers_for(lists, offers))
-    return offered.withColumn("candidate_rank", F.row_number().over(order))
-
-
-def _first_places(offered: DataFrame, one_list: list[str], rules: ServingRules) -> DataFrame:
-    """Number the places of each list in ``reco_rank`` and keep those that fit."""
-    order = f"PARTITION BY {', '.join(one_list)} ORDER BY item_rank"
-    length = rules.list_length
-    if rules.distinct_items:
-        return offered.selectExpr(
-            "*",
-            f"dense_rank() OVER ({order}) AS reco_rank",
-            f"rank() OVER ({order}) = row_number() OVER ({order}) AS is_first_offer",
-        ).where(f"is_first_offer AND reco_rank <= {length}")
-    # An offer's copies take consecutive places, and are written out only as far as they fit.
-    first, last = "last_place - copies + 1", f"least(last_place, {length})"
-    return (
-        offered.selectExpr("*", f"sum(copies) OVER ({order} ROWS UNBOUNDED PRECEDING) last_place")
-        .where(f"{first} <= {length}")
-        .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS reco_rank")
+def _with_ranked_places(requests: DataFrame, ranking: Ranking, allowed: DataFrame) -> DataFrame:
+    """Add ``places``, each list's ranking: down to its ``depth`` if it has one, or else whole."""
+    requests = checkpoint(requests)
+    depth = "max(depth)" if "depth" in requests.columns else ALL_MATCHES
+    wanted = requests.groupBy(*ranking.key).agg(F.expr(f"{depth} AS depth"))
+    blocks, ranked = run_together(
+        requests.sparkSession,
+        lambda: Blocks(requests, ranking.key, BLOCK_LISTS),
+        lambda: ranking.best_items(wanted, allowed),
     )
+    place = "struct(item.other_id AS reco_item, item.score AS reco_value, topics)"
+    places = f"flatten(transform(matches, item -> transform(item.places, topics -> {place})))"
+    return spread_join(requests, ranked.selectExpr(*ranking.key, f"{places} AS places"), blocks)

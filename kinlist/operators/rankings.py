@@ -1,4 +1,4 @@
-"""The three ways to rank items for a list: by similarity, by popularity and by prediction."""
+"""The three ways to rank items for a list: by similarity, by prediction and by popularity."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,52 +12,51 @@ from kinlist.operators.search import DOT_PRODUCT, best_matches
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.operators.similarity import directed
 from kinlist.operators.tiles import Grid
-from kinlist.settings import GRADES
 
-_MATCH = ["rank AS item_rank", "other_id AS reco_item", "score AS reco_value"]
+_SEGMENT = ["segment_id"]
 
 
-def by_similarity(item_vectors: DataFrame, offers: DataFrame, approximate: bool = False) -> Ranking:
+def by_similarity(item_vectors: DataFrame, approximate: bool = False) -> Ranking:
     """Rank the other items by their cosine, if above zero, to the list's ``recent_item``."""
-    vectors = directed(item_vectors, "item_id", ["segment_id"])
-    grid = Grid.within(vectors, ["segment_id"])
+    vectors = directed(item_vectors, "item_id", _SEGMENT)
     search = approximate_matches if approximate else best_matches
 
-    def best_items(wanted: DataFrame) -> DataFrame:
-        queries = wanted.withColumnRenamed("recent_item", "id").join(vectors, ["segment_id", "id"])
-        matches = search(queries, _allowed(vectors, offers), WORK_ITEM, grid)
-        return matches.selectExpr(*WORK_ITEM, "id AS recent_item", *_MATCH)
+    def best_items(wanted: DataFrame, allowed: DataFrame) -> DataFrame:
+        queries = wanted.withColumnRenamed("recent_item", "id").join(vectors, [*_SEGMENT, "id"])
+        grid = Grid.within(vectors, _SEGMENT)
+        found = search(queries, vectors.join(allowed, "id"), WORK_ITEM, grid)
+        return found.withColumnRenamed("id", "recent_item")
 
     return Ranking([*WORK_ITEM, "recent_item"], best_items)
 
 
-def by_prediction(model: Model, ratings: DataFrame, offers: DataFrame) -> Ranking:
+def by_prediction(model: Model, ratings: DataFrame) -> Ranking:
     """Rank the items that a user has not rated by the rating that the model predicts."""
     users = model.users.select(*MEMBER, "features")
     items = model.items.selectExpr("segment_id", "item_id AS id", "features")
-    grid = Grid.between(users, items, ["segment_id"])
 
-    def best_items(wanted: DataFrame) -> DataFrame:
+    def best_items(wanted: DataFrame, allowed: DataFrame) -> DataFrame:
         queries = wanted.join(users, MEMBER).withColumnRenamed("user_id", "id")
         rated = wanted.join(ratings, MEMBER).selectExpr(
             *WORK_ITEM, "user_id AS id", "item_id AS other_id"
         )
-        targets = _allowed(items, offers)
-        matches = best_matches(queries, targets, WORK_ITEM, grid, DOT_PRODUCT, rated)
-        return matches.selectExpr(*WORK_ITEM, "id AS user_id", *_MATCH)
+        grid = Grid.between(users, items, _SEGMENT)
+        found = best_matches(queries, items.join(allowed, "id"), WORK_ITEM, grid, DOT_PRODUCT, rated)
+        return found.withColumnRenamed("id", "user_id")
 
     return Ranking(LIST, best_items)
 
 
 def by_popularity(popular: DataFrame) -> Ranking:
     """Rank the rows of ``popular_items`` by their number of users."""
-    items = popular.selectExpr(
-        *WORK_ITEM,
-        "popularity_rank AS item_rank",
-        "item_id AS reco_item",
-        "double(n_users) AS reco_value",
-    )
-    return Ranking(WORK_ITEM, lambda _wanted: items)
+    match = "struct(id AS other_id, double(n_users) AS score, places) AS match"
+    matches = f"sort_array(collect_list(struct(popularity_rank, {match}))).match AS matches"
+
+    def best_items(_wanted: DataFrame, allowed: DataFrame) -> DataFrame:
+        items = popular.withColumnRenamed("item_id", "id").join(allowed, ["grade", "id"])
+        return items.groupBy(*WORK_ITEM).agg(F.expr(matches))
+
+    return Ranking(WORK_ITEM, best_items)
 
 
 def popular_items(
@@ -67,15 +66,10 @@ def popular_items(
     audiences = (
         used_items(usage)
         .join(members, "user_id")
-        .groupBy("segment_id", F.col("item_id").alias("id"))
+        .groupBy("segment_id", "item_id")
         .agg(F.count("*").alias("n_users"))
+        .join(offers.select("grade", "item_id").distinct(), "item_id")
     )
-    order = [F.desc("n_users"), "id"]
-    ranked = top_rows(_allowed(audiences, offers), WORK_ITEM, order, length, "popularity_rank")
-    return ranked.selectExpr(*WORK_ITEM, "popularity_rank", "id AS item_id", "n_users")
-
-
-def _allowed(items: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each item, given by its ``id``, once for every grade that allows it."""
-    graded = items.withColumn("grade", F.explode(F.lit(list(GRADES))))
-    return graded.join(offers.selectExpr("grade", "item_id AS id"), ["grade", "id"], "left_semi")
+    order = [F.desc("n_users"), "item_id"]
+    ranked = top_rows(audiences, WORK_ITEM, order, length, "popularity_rank")
+    return ranked.select(*WORK_ITEM, "popularity_rank", "item_id", "n_users")

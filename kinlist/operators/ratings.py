@@ -4,7 +4,7 @@ Usage is reduced to distinct (user, item) pairs before anything else. However ma
 account has, it then brings at most one row per item.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlist.functions.columns import breadth_rating
@@ -38,19 +38,22 @@ def implicit_ratings(
     without a catalogued topic, gets the lowest rating.
     """
     pairs = used_items(usage).join(members, "user_id")
-    # Items outside every group need no breadth, so each gets a window of its own.
+    # The catalog bounds the sets gathered for a group. It does not bound the items outside every
+    # group, so each of those stands alone.
     reached = with_topics(pairs, item_topics, catalog, "left").withColumn(
         "ungrouped_item", F.expr("if(topic_group IS NULL, item_id, NULL)")
     )
-    # The user comes first because it tells most rows apart, which makes the sort cheap.
     scope = ["user_id", "topic_group", "segment_id", "ungrouped_item"]
-    group = Window.partitionBy(*scope)
-    n_topics = F.max(F.expr("if(topic_group IS NULL, NULL, topic_no)")).over(group)
     return (
-        reached.withColumn("topic_no", F.dense_rank().over(group.orderBy("topic_id")))
-        .select(*scope, "item_id", n_topics.alias("n_topics"))
-        .distinct()
-        .select(*PAIR, breadth_rating("n_topics").alias("rating"))
+        reached.repartition(*scope)
+        .groupBy(*scope)
+        .agg(
+            F.expr("size(collect_set(topic_id) FILTER (WHERE topic_group IS NOT NULL)) n_topics"),
+            F.expr("collect_set(item_id) AS items"),
+        )
+        .select(
+            *MEMBER, F.explode("items").alias("item_id"), breadth_rating("n_topics").alias("rating")
+        )
     )
 
 

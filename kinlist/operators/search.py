@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.functions.arrays import contenders, positions_in, rank_in_rows, strips, to_matrix
-from kinlist.functions.columns import highest_first
-from kinlist.operators.numbering import top_rows
+from kinlist.functions import arrays
+from kinlist.functions.columns import RANK_SCALE
 from kinlist.operators.tiles import Grid
 
 ALL_MATCHES = 2**31 - 1
@@ -29,7 +28,7 @@ class Measure:
     Attributes:
         normalised: Divide the dot product by both lengths. No vector may then be all zero.
         neighbours_only: Match only other ids, and only with a score above zero.
-        single_precision: Round scores to floats before ranking, and return them as floats.
+        single_precision: Round scores to floats before they are ranked.
     """
 
     normalised: bool = False
@@ -49,71 +48,82 @@ def best_matches(
     grid: Grid,
     measure: Measure = SIMILARITY,
     barred: DataFrame | None = None,
-    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Each query's best targets in its group, as (keys, id, depth, other_id, score, rank).
+    """One (keys, id, depth, matches) row per query whose group has targets.
 
-    A tile emits at most ``depth`` rows per query, and those are shuffled again only if a group's
-    targets span several tiles.
+    ``matches`` is an array of up to ``depth`` structs, best first. Each holds the target's id as
+    ``other_id``, its ``score``, and any further columns of ``targets``. The arrays are shuffled
+    again only if a group's targets span several tiles.
 
     Args:
         grid: The tiling, with queries as rows and targets as columns.
         barred: (keys, id, other_id) pairs that must not match. They take up no rank.
-        carry: Further query columns to repeat on every match.
     """
-    carried = ["id", "depth", *carry]
-    types = dict(queries.dtypes)
-    score_type = "float" if measure.single_precision else "double"
-    output = ", ".join(f"{name} {types[name]}" for name in carried)
-    output += f", other_id bigint, score {score_type}, rank int"
-    kernel = partial(_best_in_tile, measure=measure, carried=carried)
-    matches = grid.map(queries, targets, keys, kernel, output, barred)
-    return merge_matches(matches, keys) if grid.splits_columns else matches
-
-
-def merge_matches(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rank together the matches that a query found among disjoint sets of targets."""
-    order = [highest_first("score"), "other_id"]
-    return top_rows(matches, [*keys, "id"], order, F.col("depth"), "rank")
+    details = {name: kind for name, kind in targets.dtypes if name not in (*keys, "id", "features")}
+    fields = ", ".join(["other_id bigint", "score double", *map(" ".join, details.items())])
+    output = f"id bigint, depth int, matches array<struct<{fields}>>"
+    kernel = partial(_best_in_tile, measure=measure, details=list(details))
+    found = grid.map(queries, targets, keys, kernel, output, barred)
+    return merge_matches(found, keys) if grid.splits_columns else found
+
+
+def merge_matches(found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the best of the matches that a query found among disjoint sets of targets."""
+    sortable = f"transform(found, m -> struct(-rint(m.score * {RANK_SCALE}D) AS sort_key, m))"
+    best = f"slice(sort_array({sortable}).m, 1, depth) AS matches"
+    query = [*keys, "id", "depth"]
+    gathered = found.groupBy(*query).agg(F.expr("flatten(collect_list(matches)) AS found"))
+    return gathered.selectExpr(*query, best)
+
+
+def match_rows(found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One (keys, id, rank, other_id, score) row per match, with ranks from 1."""
+    exploded = found.selectExpr(*keys, "id", "posexplode_outer(matches) AS (position, match)")
+    return exploded.where("position IS NOT NULL").selectExpr(
+        *keys, "id", "position + 1 AS rank", "match.*"
+    )
 
 
 def marked_cells(rows: pa.Table, columns: pa.Table, cells: pa.Table) -> np.ndarray:
     """The cells of a tile as a boolean matrix."""
     marked = np.zeros((rows.num_rows, columns.num_rows), dtype=bool)
     if cells.num_rows:
-        row = positions_in(cells["id"], rows["id"])
-        column = positions_in(cells["other_id"], columns["id"])
+        row = arrays.positions_in(cells["id"], rows["id"])
+        column = arrays.positions_in(cells["other_id"], columns["id"])
         known = (row >= 0) & (column >= 0)
         marked[row[known], column[known]] = True
     return marked
 
 
 def _best_in_tile(
-    queries: pa.Table, targets: pa.Table, barred: pa.Table, measure: Measure, carried: list[str]
+    queries: pa.Table, targets: pa.Table, barred: pa.Table, measure: Measure, details: list[str]
 ) -> Iterator[Sequence]:
-    left, right = to_matrix(queries["features"]), to_matrix(targets["features"])
+    targets = targets.sort_by("id").combine_chunks()
+    left, right = arrays.to_matrix(queries["features"]), arrays.to_matrix(targets["features"])
     left_scale, right_scale = (
         np.linalg.norm(side, axis=1) if measure.normalised else np.ones(len(side))
         for side in (left, right)
     )
-    depths, target_ids = queries["depth"].to_numpy(), targets["id"].to_numpy()
+    ids, depths = queries["id"].to_numpy(), queries["depth"].to_numpy()
     excluded = marked_cells(queries, targets, barred)
     if measure.neighbours_only:
-        excluded |= queries["id"].to_numpy()[:, None] == target_ids
+        excluded |= ids[:, None] == targets["id"].to_numpy()
     floor = 0.0 if measure.neighbours_only else -np.inf
     scaled_left, scaled_right = left / left_scale[:, None], (right / right_scale[:, None]).T
 
-    for strip in strips(len(left)):
+    for strip in arrays.strips(len(left)):
         rough = scaled_left[strip] @ scaled_right
         rough[excluded[strip]] = -np.inf
-        rows, columns = contenders(rough, int(depths[strip].max()), floor - 1e-12)
-        rows += strip.start
+        rows, columns = arrays.contenders(rough, int(depths[strip].max()), floor - 1e-12)
         # A matrix product's last bit depends on the tile's shape. Summing the few contenders
         # again in a fixed order gives a pair the same score wherever it is computed.
-        scores = (left[rows] * right[columns]).sum(axis=1)
-        scores /= left_scale[rows] * right_scale[columns]
+        scores = (left[strip].take(rows, axis=0) * right.take(columns, axis=0)).sum(axis=1)
+        scores /= left_scale[strip][rows] * right_scale[columns]
         if measure.single_precision:
             scores[:] = scores.astype(np.float32)
-        kept, ranks = rank_in_rows(rows, scores, target_ids[columns], depths, floor)
-        found = queries.select(carried).take(rows[kept])
-        yield *found.columns, target_ids[columns[kept]], scores[kept], ranks
+        best, lengths = arrays.best_in_rows(rows, scores, depths[strip], floor)
+        other_ids, *rest = (targets[name].chunk(0).take(columns[best]) for name in ["id", *details])
+        matches = pa.StructArray.from_arrays(
+            [other_ids, scores[best], *rest], ["other_id", "score", *details]
+        )
+        yield ids[strip], depths[strip], arrays.to_lists(matches, lengths)

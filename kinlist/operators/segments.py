@@ -7,7 +7,7 @@ it is never served, but it can be the largest. ``grades`` are distinct (user_id,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.runtime import checkpoint, lookup_table
+from kinlist.runtime import broadcast_if_small, checkpoint, lookup_table
 from kinlist.settings import GRADES, ServingRules
 
 WORK_ITEM = ["segment_id", "grade"]
@@ -33,7 +33,9 @@ def is_eligible(rules: ServingRules) -> Column:
 
 def segment_sizes(memberships: DataFrame) -> DataFrame:
     """Users per segment, and whether it is the largest or tied for largest."""
-    return _mark_largest(memberships.groupBy("segment_id").agg(F.expr("count(*) AS n_users")))
+    sizes = memberships.groupBy("segment_id").agg(F.expr("count(*) AS n_users"))
+    most_users = sizes.select("n_users").orderBy(F.desc("n_users")).limit(1).scalar()
+    return sizes.withColumn("is_largest", F.col("n_users") == most_users)
 
 
 def eligible_members(memberships: DataFrame, rules: ServingRules) -> DataFrame:
@@ -45,12 +47,13 @@ def eligible_members(memberships: DataFrame, rules: ServingRules) -> DataFrame:
 def work_items(memberships: DataFrame, grades: DataFrame, chosen: Column) -> DataFrame:
     """One (segment_id, grade, n_users) row per grade present in a chosen segment.
 
-    ``chosen`` is a condition on ``segment_id`` and ``is_largest``, such as ``is_eligible``.
+    ``chosen`` is a condition on ``segment_id`` and ``is_largest``, such as ``is_eligible``. The
+    result has been computed, and is ready to be joined to large tables.
     """
     labels = grades.groupBy("user_id").agg(
         *(F.expr(f"any(grade = {grade}) AS in_grade_{grade}") for grade in GRADES)
     )
-    sizes = (
+    sizes = checkpoint(
         memberships.join(labels, "user_id", "left")
         .groupBy("segment_id")
         .agg(
@@ -58,16 +61,12 @@ def work_items(memberships: DataFrame, grades: DataFrame, chosen: Column) -> Dat
             *(F.expr(f"count_if(in_grade_{grade}) AS in_grade_{grade}") for grade in GRADES),
         )
     )
+    [(n_segments, most_users)] = sizes.selectExpr("count(*)", "max(n_users)").collect()
     per_grade = ", ".join(f"{grade}, in_grade_{grade}" for grade in GRADES)
-    return (
-        _mark_largest(checkpoint(sizes))
-        .where("segment_id IS NOT NULL")
-        .where(chosen)
+    present = (
+        sizes.withColumn("is_largest", F.col("n_users") == most_users)
+        .where(F.col("segment_id").isNotNull() & chosen)
         .selectExpr("segment_id", f"stack({len(GRADES)}, {per_grade}) AS (grade, n_users)")
         .where("n_users > 0")
     )
-
-
-def _mark_largest(sizes: DataFrame) -> DataFrame:
-    most_users = sizes.select("n_users").orderBy(F.desc("n_users")).limit(1).scalar()
-    return sizes.withColumn("is_largest", F.col("n_users") == most_users)
+    return broadcast_if_small(present, n_segments * len(GRADES))

@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.functions.arrays import strips, to_matrix
+from kinlist.functions.arrays import strips, to_matrix, true_cells
 from kinlist.functions.vectors import has_direction
 from kinlist.operators.approximate import approximate_matches
 from kinlist.operators.blocks import Blocks, map_blocks
-from kinlist.operators.search import best_matches
+from kinlist.operators.search import best_matches, match_rows
 from kinlist.operators.tiles import Grid, map_triangle
 
 PAIR_BLOCK_ROWS = 512
@@ -43,14 +43,21 @@ def positive_pairs(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     return map_triangle(vectors, blocks, _both_ways, "id bigint, other_id bigint, cosine double")
 
 
-def top_neighbours(
+def nearest(
     vectors: DataFrame, keys: Sequence[str], count: int, approximate: bool = False
 ) -> DataFrame:
-    """(keys, id, neighbour_rank, other_id, cosine) for each vector's ``count`` most similar."""
+    """One (keys, id, matches) row per vector, with its ``count`` most similar as an array."""
     search = approximate_matches if approximate else best_matches
     queries = vectors.withColumn("depth", F.lit(count))
-    matches = search(queries, vectors, keys, Grid.within(vectors, keys))
-    return matches.selectExpr(*keys, "id", "rank AS neighbour_rank", "other_id", "score AS cosine")
+    return search(queries, vectors, keys, Grid.within(vectors, keys)).drop("depth")
+
+
+def top_neighbours(
+    vectors: DataFrame, keys: Sequence[str], count: int, approximate: bool = False
+) -> DataFrame:
+    """(keys, id, neighbour_rank, other_id, cosine) for each vector's ``count`` most similar."""
+    matches = match_rows(nearest(vectors, keys, count, approximate), keys)
+    return matches.withColumnsRenamed({"rank": "neighbour_rank", "score": "cosine"})
 
 
 def similarity_quantiles(
@@ -88,7 +95,7 @@ def pairs_above(
         wanted = cosines > floor
         if first is second:
             wanted &= left_ids[strip, None] < right_ids
-        rows, columns = np.nonzero(wanted)
+        rows, columns = true_cells(wanted)
         yield left_ids[strip][rows], right_ids[columns], cosines[wanted]
 
 

@@ -12,13 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.operators.blocks import Blocks, Kernel, block_of, every_block, map_blocks
-from kinlist.runtime import lookup_table, union_all
-
-TILE_ROWS = 1_024
-TILE_COLUMNS = 4_096
-
-_ROLES = ("row", "column", "cell")
+from kinlist.operators.blocks import (
+    Blocks,
+    Kernel,
+    block_of,
+    every_block,
+    map_blocks,
+    oversized_groups,
+)
+from kinlist.runtime import union_all
+
+TILE_ROWS = 512
+TILE_COLUMNS = 8_192
+
+_ROLES = _ROW, _COLUMN, _CELL = range(3)
 _TILE = ["row_block", "column_block"]
 
 
@@ -39,8 +46,8 @@ class Grid:
             f"int(greatest(ceil(n_rows / {TILE_ROWS}), 1)) AS n_row_blocks",
             f"int(greatest(ceil(n_columns / {TILE_COLUMNS}), 1)) AS n_column_blocks",
         )
-        self._oversized = lookup_table(shapes.where("n_row_blocks > 1 OR n_column_blocks > 1"))
-        self._any_split = not self._oversized.isEmpty()
+        self._oversized = oversized_groups(shapes.where("n_row_blocks > 1 OR n_column_blocks > 1"))
+        self._any_split = self._oversized is not None
         self.splits_columns = (
             self._any_split and not self._oversized.where("n_column_blocks > 1").isEmpty()
         )
@@ -79,13 +86,13 @@ class Grid:
             sides = [_with(tile, "role", role) for role in _ROLES]
             return kernel(*sides) if sides[0].num_rows and sides[1].num_rows else ()
 
-        entries = [self._placed(rows, "row", "id", None), self._placed(columns, "column", None, "id")]
+        entries = [self._placed(rows, _ROW, "id", None), self._placed(columns, _COLUMN, None, "id")]
         if cells is not None:
-            entries.append(self._placed(cells, "cell", "id", "other_id"))
+            entries.append(self._placed(cells, _CELL, "id", "other_id"))
         return map_blocks(union_all(*entries), keys, _TILE if self._any_split else [], run, output)
 
     def _placed(
-        self, side: DataFrame, role: str, row_id: str | None, column_id: str | None
+        self, side: DataFrame, role: int, row_id: str | None, column_id: str | None
     ) -> DataFrame:
         """Along each axis, send an entry to the block of its id, or to all if it has none."""
         side = side.withColumn("role", F.lit(role))

@@ -5,16 +5,18 @@ items product is never joined or shuffled.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.functions.arrays import strips, to_matrix
+from kinlist.functions.arrays import strips, to_matrix, true_cells
 from kinlist.operators.als import Model
-from kinlist.operators.search import Measure, best_matches, marked_cells
+from kinlist.operators.ratings import MEMBER
+from kinlist.operators.search import Measure, best_matches, marked_cells, match_rows
 from kinlist.operators.tiles import Grid
+from kinlist.runtime import checkpoint, run_together
 
 _SEGMENT = ["segment_id"]
 _PAIR = "user_id bigint, item_id bigint"
@@ -30,9 +32,18 @@ def unseen_pairs(ratings: DataFrame) -> DataFrame:
     return grid.map(users, items, _SEGMENT, _empty_cells, _PAIR, _cells(ratings))
 
 
+def rated_part(model: Model, ratings: DataFrame) -> Model:
+    """The vectors of only those users and items that occur in the ratings."""
+    sides = (
+        partial(checkpoint, vectors.join(ratings.select(*key).distinct(), key, "left_semi"))
+        for vectors, key in ((model.users, MEMBER), (model.items, ["segment_id", "item_id"]))
+    )
+    return Model(*run_together(ratings.sparkSession, *sides))
+
+
 def unseen_scores(model: Model, ratings: DataFrame) -> DataFrame:
-    """The ``prediction`` for each of the ``unseen_pairs`` whose two vectors the model has."""
-    users, items, grid = _rated_sides(model, ratings)
+    """The ``prediction`` for every pair of a model's users and items that has no rating."""
+    users, items, grid = _sides(model)
     output = f"{_PAIR}, prediction double"
     return grid.map(users, items, _SEGMENT, _scored_empty_cells, output, _cells(ratings))
 
@@ -40,28 +51,28 @@ def unseen_scores(model: Model, ratings: DataFrame) -> DataFrame:
 def top_unseen(
     model: Model, ratings: DataFrame, length: int, single_precision: bool = False
 ) -> DataFrame:
-    """Each user's ``length`` unrated items with the highest prediction, by ``reco_rank``."""
-    users, items, grid = _rated_sides(model, ratings)
+    """Each user's ``length`` best ``unseen_scores``, numbered in ``reco_rank``.
+
+    Args:
+        single_precision: Rank and return the predictions as floats, like the vectors.
+    """
+    users, items, grid = _sides(model)
     queries = users.withColumn("depth", F.lit(length))
     measure = Measure(single_precision=single_precision)
-    return best_matches(queries, items, _SEGMENT, grid, measure, _cells(ratings)).selectExpr(
+    found = best_matches(queries, items, _SEGMENT, grid, measure, _cells(ratings))
+    return match_rows(found, _SEGMENT).selectExpr(
         "segment_id",
         "id AS user_id",
         "rank AS reco_rank",
         "other_id AS item_id",
-        "score AS prediction",
+        "float(score) AS prediction" if single_precision else "score AS prediction",
     )
 
 
-def _rated_sides(model: Model, ratings: DataFrame) -> tuple[DataFrame, DataFrame, Grid]:
-    """The vectors of the users and of the items that occur in the ratings, and their tiling."""
-    users, items = (
-        vectors.join(
-            ratings.select("segment_id", name).distinct(), ["segment_id", name], "left_semi"
-        ).selectExpr("segment_id", f"{name} AS id", "features")
-        for vectors, name in ((model.users, "user_id"), (model.items, "item_id"))
-    )
-    return users, items, Grid.between(model.users, model.items, _SEGMENT)
+def _sides(model: Model) -> tuple[DataFrame, DataFrame, Grid]:
+    users = model.users.selectExpr("segment_id", "user_id AS id", "features")
+    items = model.items.selectExpr("segment_id", "item_id AS id", "features")
+    return users, items, Grid.between(users, items, _SEGMENT)
 
 
 def _cells(ratings: DataFrame) -> DataFrame:
@@ -72,7 +83,7 @@ def _empty_cells(users: pa.Table, items: pa.Table, rated: pa.Table) -> Iterator[
     empty = ~marked_cells(users, items, rated)
     user_ids, item_ids = users["id"].to_numpy(), items["id"].to_numpy()
     for strip in strips(users.num_rows):
-        rows, columns = np.nonzero(empty[strip])
+        rows, columns = true_cells(empty[strip])
         yield user_ids[strip][rows], item_ids[columns]
 
 
@@ -81,6 +92,6 @@ def _scored_empty_cells(users: pa.Table, items: pa.Table, rated: pa.Table) -> It
     user_ids, item_ids = users["id"].to_numpy(), items["id"].to_numpy()
     user_vectors, item_vectors = to_matrix(users["features"]), to_matrix(items["features"])
     for strip in strips(users.num_rows):
-        rows, columns = np.nonzero(empty[strip])
+        rows, columns = true_cells(empty[strip])
         predictions = user_vectors[strip] @ item_vectors.T
         yield user_ids[strip][rows], item_ids[columns], predictions[empty[strip]]

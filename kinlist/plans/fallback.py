@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlist.operators import rankings
-from kinlist.operators.lists import LIST
+from kinlist.operators.lists import LIST, list_rows
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
 from kinlist.runtime import checkpoint, union_all
@@ -20,14 +20,12 @@ def lists_with_fallback(inputs: Inputs, rules: ServingRules = ServingRules()) ->
     'popular': the segment's most used items, minus those whose topics the user has all taken.
     """
     serving = Serving(inputs, replace(rules, own_grade_only=True, distinct_items=True))
-    columns = [*LIST, "reco_rank", "reco_item"]
-    similar = checkpoint(serving.lists().select(*columns))
-    unserved = inputs.members.join(inputs.grades, "user_id").join(
-        similar.where("reco_rank = 1"), LIST, "left_anti"
-    )
+    similar = checkpoint(serving.lists().drop("recent_item")).where("size(reco_items) > 0")
+    unserved = inputs.members.join(inputs.grades, "user_id").join(similar, LIST, "left_anti")
     items = rankings.popular_items(inputs.usage, inputs.members, serving.offers, rules.list_length)
     popular = serving.lists(rankings.by_popularity(items), unserved)
-    return union_all(
+    lists = union_all(
         similar.withColumn("source", F.lit("similar")),
-        popular.select(*columns, F.lit("popular").alias("source")),
+        popular.withColumn("source", F.lit("popular")),
     )
+    return list_rows(lists).select(*LIST, "reco_rank", "reco_item", "source")

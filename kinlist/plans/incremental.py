@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlist.operators import cleaning, recency, usage
+from kinlist.operators.lists import PACKED_SCHEMA, list_rows
 from kinlist.operators.ratings import MEMBER
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
 from kinlist.runtime import lookup_table, scratch_folder, union_all
 from kinlist.sources.keyed_table import KeyedTable
-from kinlist.sources.published import LIST_SCHEMA
 
 
 def affected_users(*new_rows: DataFrame) -> DataFrame:
@@ -64,9 +64,14 @@ class StoredLists:
     """Lists from stored vectors. ``refreshed`` marks the rows that a merge has written."""
 
     def __init__(self, spark: SparkSession, path: str, serving: Serving):
-        self.table = KeyedTable(spark, path, f"{LIST_SCHEMA}, refreshed boolean", ["user_id"])
+        self.table = KeyedTable(spark, path, f"{PACKED_SCHEMA}, refreshed boolean", ["user_id"])
         self._serving = serving
 
+    def read(self) -> DataFrame:
+        """One row per place. The table itself has one row per list."""
+        rows = list_rows(self.table.read())
+        return rows.select(*rows.drop("refreshed").columns, "refreshed")
+
     def rebuild(self, inputs: Inputs) -> None:
         """Store the lists that the logs of ``inputs`` give."""
         lists = self._lists(inputs.usage, inputs.taken)

@@ -24,11 +24,11 @@ FIRST_PAGE = 10
 def serving_funnel(serving: Serving) -> DataFrame:
     """Per work item, the users and candidates that survive each stage of the night."""
     length = serving.rules.list_length
-    starts = checkpoint(serving.starts())
-    counts = lists.candidate_counts(starts, serving.similarity(), serving.offers, serving.taken)
+    counts = serving.candidate_counts()
     stages = union_all(
-        serving.audience.selectExpr(*WORK_ITEM, "1 AS n_members"),
-        starts.selectExpr(*WORK_ITEM, "1 AS n_with_usage"),
+        serving.audience.join(serving.latest, "user_id", "left").selectExpr(
+            *WORK_ITEM, "1 AS n_members", "int(item_id IS NOT NULL) AS n_with_usage"
+        ),
         counts.selectExpr(
             *WORK_ITEM,
             "n_candidates",
@@ -48,19 +48,19 @@ def unserved_users(serving: Serving) -> DataFrame:
     Each stage lists the users who reached it, and a user's furthest stage names the reason.
     """
     inputs = serving.inputs
-    starts = checkpoint(serving.starts())
-    counts = lists.candidate_counts(starts, serving.similarity(), serving.offers, serving.taken)
+    counts = serving.candidate_counts()
     known = (rows.select("user_id") for rows in (serving.latest, inputs.memberships, inputs.grades))
     reached = {
         "no_segment": union_all(*known),
         "not_eligible": inputs.members,
         "no_work_item": segments.eligible_members(inputs.memberships, serving.rules),
         "no_usage": serving.audience,
-        "no_candidates": starts,
+        "no_candidates": serving.starts(),
     }
+    last_stage = f"{len(reached) - 1} + int(n_candidates > 0) + int(n_untaken > 0) AS stage"
     stages = union_all(
         *(rows.selectExpr("user_id", f"{no} AS stage") for no, rows in enumerate(reached.values())),
-        counts.selectExpr("user_id", f"{len(reached)} + int(n_untaken > 0) AS stage"),
+        counts.selectExpr("user_id", last_stage),
     )
     reason = F.get(F.lit([*reached, "all_taken"]), F.max("stage"))
     return stages.groupBy("user_id").agg(reason.alias("reason")).where("reason IS NOT NULL")
@@ -94,10 +94,10 @@ def stored_model_backtest(
     Only the lists of users who took up something new are judged, so only those are made.
     """
     serving = Serving(inputs.before(cutoff), rules)
-    taken_up = checkpoint(evaluation.new_items(inputs.usage, cutoff))
-    judged = serving.lists(starts=serving.starts().join(taken_up, "user_id", "left_semi"))
+    taken_up, starts = _judged_starts(serving, inputs.usage, cutoff)
+    hits = evaluation.list_hits(serving.lists(starts=starts), taken_up).where("length > 0")
     measures = evaluation.hit_measures(sorted({FIRST_PAGE, rules.list_length}))
-    return evaluation.list_hits(judged, taken_up).groupBy(*WORK_ITEM).agg(*measures)
+    return hits.groupBy(*WORK_ITEM).agg(*measures)
 
 
 def method_backtest(
@@ -121,16 +121,15 @@ def method_backtest(
     rules = replace(rules, own_grade_only=True, distinct_items=True)
     past = inputs.before(cutoff)
     serving = Serving(past, rules)
-    taken_up = checkpoint(evaluation.new_items(inputs.usage, cutoff))
-    n_new = taken_up.groupBy("user_id").agg(F.count("*").alias("n_new"))
-    starts = checkpoint(serving.starts().join(n_new, "user_id"))
+    taken_up, starts = _judged_starts(serving, inputs.usage, cutoff)
+    starts = checkpoint(starts)
 
     model = Model.from_factors(serving.train(params))
     members = serving.served(past.members)
     popular = rankings.popular_items(serving.ratings, members, serving.offers, rules.list_length)
     methods = {
         "similar_items": serving.similarity(model.items),
-        "predicted_rating": rankings.by_prediction(model, serving.ratings, serving.offers),
+        "predicted_rating": rankings.by_prediction(model, serving.ratings),
         "popular_items": rankings.by_popularity(popular),
     }
 
@@ -144,7 +143,15 @@ def method_backtest(
         .groupBy("segment_id", "method")
         .agg(
             *evaluation.hit_measures(sorted({FIRST_PAGE, rules.list_length})),
-            F.expr("count(n_hits) AS n_served"),
-            F.expr("avg(coalesce(n_hits, 0) / n_new) AS mean_recall"),
+            F.expr("count_if(length > 0) AS n_served"),
+            F.expr("avg(coalesce(n_hits / n_new, 0D)) AS mean_recall"),
         )
     )
+
+
+def _judged_starts(serving: Serving, usage: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The items that users took up from ``cutoff`` on, and the starts of those users' lists."""
+    taken_up, starts = run_together(
+        usage.sparkSession, lambda: checkpoint(evaluation.new_items(usage, cutoff)), serving.starts
+    )
+    return taken_up, starts.join(taken_up.select("user_id").distinct(), "user_id")

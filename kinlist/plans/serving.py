@@ -43,7 +43,7 @@ class Serving:
     def work_items(self) -> DataFrame:
         """(segment_id, grade, n_users)."""
         inputs = self.inputs
-        return lookup_table(segments.work_items(inputs.memberships, inputs.grades, self._chosen))
+        return segments.work_items(inputs.memberships, inputs.grades, self._chosen)
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -97,7 +97,7 @@ class Serving:
         """The ranking by similarity under ``item_vectors``, by default the stored ones."""
         if item_vectors is None:
             item_vectors = self.inputs.item_vectors(self.rules.vector_width)
-        return rankings.by_similarity(self.served(item_vectors), self.offers, self.rules.approximate)
+        return rankings.by_similarity(self.served(item_vectors), self.rules.approximate)
 
     def lists(
         self,
@@ -105,7 +105,7 @@ class Serving:
         starts: DataFrame | None = None,
         taken: DataFrame | None = None,
     ) -> DataFrame:
-        """The final lists. Each argument replaces what the night's own inputs would give."""
+        """The final lists, one row each. An argument replaces what the night's inputs give."""
         return lists.personal_lists(
             self.starts() if starts is None else starts,
             ranking or self.similarity(),
@@ -113,3 +113,12 @@ class Serving:
             self.taken if taken is None else taken,
             self.rules,
         )
+
+    def candidates(self, untaken_only: bool = False) -> DataFrame:
+        """Everything that the stored vectors offer to each list, before it is cut to length."""
+        taken = self.taken if untaken_only else None
+        return lists.candidates(self.starts(), self.similarity(), self.offers, taken)
+
+    def candidate_counts(self) -> DataFrame:
+        """Per list, the number of ``candidates`` and of those whose topic is not taken."""
+        return lists.candidate_counts(self.starts(), self.similarity(), self.offers, self.taken)

@@ -99,7 +99,7 @@ def lists_incremental_refresh(
     stored = incremental.StoredLists(spark, base or scratch_folder(spark, "lists"), Serving(inputs))
     stored.rebuild(inputs.before(last_run))
     stored.merge(inputs, incremental.affected_users(arrived.usage, arrived.taken))
-    return stored.table.read()
+    return stored.read()
 
 
 LISTS_INCREMENTAL_REFRESH_SQL = f"""

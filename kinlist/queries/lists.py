@@ -30,9 +30,7 @@ def _top_150_sql(candidates_sql: str) -> str:
 
 def recent_item_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All allowed items similar to each served user's latest item, ranked, once per topic."""
-    serving = Serving(Inputs.from_parquet(spark, data_dir))
-    candidates = lists.all_candidates(serving.starts(), serving.similarity(), serving.offers)
-    return candidates.select(*_CANDIDATE)
+    return Serving(Inputs.from_parquet(spark, data_dir)).candidates().select(*_CANDIDATE)
 
 
 RECENT_ITEM_CANDIDATES_SQL = f"""
@@ -54,10 +52,7 @@ USING (grade, reco_item)
 def untaken_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates whose topic the user has not taken. Their ranks keep the gaps."""
     serving = Serving(Inputs.from_parquet(spark, data_dir))
-    candidates = lists.untaken_candidates(
-        serving.starts(), serving.similarity(), serving.offers, serving.taken
-    )
-    return candidates.select(*_CANDIDATE)
+    return serving.candidates(untaken_only=True).select(*_CANDIDATE)
 
 
 UNTAKEN_CANDIDATES_SQL = f"""
@@ -69,7 +64,7 @@ def stored_vector_lists(
     spark: SparkSession, data_dir: str, rules: ServingRules = ServingRules()
 ) -> DataFrame:
     """The lists that the nightly job would publish from the stored vectors, as a dry run."""
-    return Serving(Inputs.from_parquet(spark, data_dir), rules).lists()
+    return lists.list_rows(Serving(Inputs.from_parquet(spark, data_dir), rules).lists())
 
 
 STORED_VECTOR_LISTS_SQL = _top_150_sql(UNTAKEN_CANDIDATES_SQL)
@@ -140,7 +135,7 @@ def history_based_lists(spark: SparkSession, data_dir: str, length: int = LIST_L
     serving = Serving(Inputs.from_parquet(spark, data_dir))
     stored = serving.served(serving.inputs.item_vectors())
     items = similarity.directed(stored, "item_id", ["segment_id"])
-    neighbours = similarity.top_neighbours(items, ["segment_id"], ITEM_NEIGHBOURS)
+    neighbours = similarity.nearest(items, ["segment_id"], ITEM_NEIGHBOURS)
     return history_lists(serving.ratings, neighbours, length)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinlist.operators import evaluation, unseen
+from kinlist.operators.als import Model
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
 from kinlist.queries.common import ITEM_VECTORS_SQL, USER_VECTORS_SQL
@@ -10,6 +11,12 @@ from kinlist.queries.ratings import IMPLICIT_RATINGS_SQL, SERVED_RATINGS_SQL
 from kinlist.settings import LIST_LENGTH, VECTOR_WIDTH
 
 
+def _stored_model_and_ratings(spark: SparkSession, data_dir: str) -> tuple[Model, DataFrame]:
+    inputs = Inputs.from_parquet(spark, data_dir)
+    ratings = Serving(inputs).ratings
+    return unseen.rated_part(inputs.stored_model(), ratings), ratings
+
+
 def unseen_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a served segment's rated users and rated items that have no rating yet."""
     return unseen.unseen_pairs(Serving(Inputs.from_parquet(spark, data_dir)).ratings)
@@ -26,8 +33,7 @@ EXCEPT SELECT segment_id, user_id, item_id FROM rated
 
 def unseen_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored models' prediction for every unseen pair whose two vectors they hold."""
-    inputs = Inputs.from_parquet(spark, data_dir)
-    return unseen.unseen_scores(inputs.stored_model(), Serving(inputs).ratings)
+    return unseen.unseen_scores(*_stored_model_and_ratings(spark, data_dir))
 
 
 UNSEEN_SCORES_SQL = f"""
@@ -40,8 +46,7 @@ JOIN ({ITEM_VECTORS_SQL}) i USING (segment_id, item_id)
 
 def top_unseen_items(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH) -> DataFrame:
     """Each user's unseen items with the highest prediction under the stored models."""
-    inputs = Inputs.from_parquet(spark, data_dir)
-    return unseen.top_unseen(inputs.stored_model(), Serving(inputs).ratings, length)
+    return unseen.top_unseen(*_stored_model_and_ratings(spark, data_dir), length)
 
 
 TOP_UNSEEN_ITEMS_SQL = f"""

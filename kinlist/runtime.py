@@ -53,16 +53,19 @@ def literal_table(
     return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a summary once, to be joined to a large table.
+def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a narrow table that is known to have at most ``n_rows`` rows, if those are few.
 
-    A summary of at most ``BROADCAST_ROWS`` rows is broadcast, so the large table is not shuffled
-    on a key that may be hot. A longer one is checkpointed and joined by an ordinary shuffle.
+    The table that it joins is then not shuffled on a key that may be hot. A longer one is joined
+    by a shuffle, whose skewed partitions adaptive execution splits.
     """
-    head = rows.take(BROADCAST_ROWS + 1)
-    if len(head) > BROADCAST_ROWS:
-        return checkpoint(rows)
-    return F.broadcast(literal_table(rows.sparkSession, head, rows.schema))
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute and count a narrow summary once, to be joined to large tables."""
+    stored = checkpoint(rows)
+    return broadcast_if_small(stored, stored.count())
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kinlist.operators.lists import list_rows
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.runtime import literal_table
 from kinlist.sources import files
@@ -44,8 +45,8 @@ def write_work_items(lists: DataFrame, work_items: DataFrame, folders: RunFolder
 
 
 def _by_work_item(lists: DataFrame) -> DataFrame:
-    """Gather small work items into one file each, and split large ones over many tasks."""
-    return lists.hint("rebalance", *WORK_ITEM)
+    """Gather small work items into one file each, split large ones, and only then unpack."""
+    return list_rows(lists.hint("rebalance", *WORK_ITEM))
 
 
 def _sample_files(spark: SparkSession, folders: RunFolders) -> DataFrame:

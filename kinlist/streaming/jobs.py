@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from kinlist.functions.columns import breadth_rating, pass_flag
 from kinlist.operators import cleaning
 from kinlist.operators.catalog import catalogued
+from kinlist.operators.lists import PACKED_SCHEMA, list_rows
 from kinlist.operators.recency import latest_items, recency, recency_fields
 from kinlist.operators.usage import USAGE_KEY
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
 from kinlist.runtime import checkpoint, lookup_table, union_all
 from kinlist.sources.keyed_table import KeyedTable
-from kinlist.sources.published import LIST_SCHEMA
 from kinlist.streaming.updates import publish_updates
 
 
@@ -149,7 +149,7 @@ class LiveLists(StreamJob):
     have taken. That is all a list depends on, so a batch never reads the history of either log.
     """
 
-    schema = LIST_SCHEMA
+    schema = PACKED_SCHEMA
     keys = ("user_id",)
 
     def start(self, usage_log: DataFrame, taken_log: DataFrame, serving: Serving) -> StreamingQuery:
@@ -169,3 +169,6 @@ class LiveLists(StreamJob):
             self.table.upsert(serving.lists(ranking, serving.starts(latest), taken), clear=users)
 
         return publish_updates(states, replace_lists, **self._progress)
+
+    def read(self) -> DataFrame:
+        return list_rows(self.table.read())
