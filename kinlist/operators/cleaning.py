@@ -21,8 +21,8 @@ FAULTS = {
 
 
 def id_columns(rows: DataFrame) -> list[str]:
-    """The id columns that a table has."""
-    return [name for name in ID_COLUMNS if name in rows.columns]
+    """The id columns that a table has as text. Ids that are numbers have been checked before."""
+    return [name for name, kind in rows.dtypes if name in ID_COLUMNS and kind == "string"]
 
 
 def has_valid_ids(rows: DataFrame) -> Column:

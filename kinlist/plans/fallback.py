@@ -23,7 +23,7 @@ def lists_with_fallback(inputs: Inputs, rules: ServingRules = ServingRules()) ->
     similar = checkpoint(serving.lists().drop("recent_item")).where("size(reco_items) > 0")
     unserved = inputs.members.join(inputs.grades, "user_id").join(similar, LIST, "left_anti")
     items = rankings.popular_items(inputs.usage, inputs.members, serving.offers, rules.list_length)
-    popular = serving.lists(rankings.by_popularity(items), unserved)
+    popular = serving.lists(unserved, ranking=rankings.by_popularity(items))
     lists = union_all(
         similar.withColumn("source", F.lit("similar")),
         popular.withColumn("source", F.lit("popular")),

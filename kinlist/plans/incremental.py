@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinlist.operators import cleaning, recency, usage
 from kinlist.operators.lists import PACKED_SCHEMA, list_rows
-from kinlist.operators.ratings import MEMBER
+from kinlist.operators.ratings import MEMBER, used_items
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
 from kinlist.runtime import lookup_table, scratch_folder, union_all
@@ -21,6 +21,21 @@ def affected_users(*new_rows: DataFrame) -> DataFrame:
     return lookup_table(union_all(*(rows.select("user_id") for rows in new_rows)).distinct())
 
 
+def list_inputs(
+    serving: Serving, logs: Inputs, users: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The starts and taken topics that ``logs`` give, for everyone or only for ``users``.
+
+    The logs are reduced before they meet ``users``, so a shared account's rows never travel to
+    one task. Spark moves that join down to the scan when it is a broadcast.
+    """
+    latest = recency.latest_items(logs.usage, serving.rules.passed_first)
+    taken = logs.taken.select("user_id", "topic_id").distinct()
+    if users is not None:
+        latest, taken = (rows.join(users, "user_id", "left_semi") for rows in (latest, taken))
+    return serving.starts(latest), taken
+
+
 class StoredRatings:
     """Implicit ratings. ``refreshed`` marks the rows that a merge has written."""
 
@@ -34,7 +49,7 @@ class StoredRatings:
 
     def merge(self, inputs: Inputs, users: DataFrame) -> None:
         """Rate ``users`` again from their whole history, since new breadth raises old ratings."""
-        history = inputs.usage.join(users, "user_id", "left_semi")
+        history = used_items(inputs.usage).join(users, "user_id", "left_semi")
         ratings = inputs.replace(usage=history).ratings()
         self.table.upsert(ratings.withColumn("refreshed", F.lit(True)), clear=users)
 
@@ -74,18 +89,13 @@ class StoredLists:
 
     def rebuild(self, inputs: Inputs) -> None:
         """Store the lists that the logs of ``inputs`` give."""
-        lists = self._lists(inputs.usage, inputs.taken)
+        lists = self._serving.lists(*list_inputs(self._serving, inputs))
         self.table.overwrite(lists.withColumn("refreshed", F.lit(False)))
 
     def merge(self, inputs: Inputs, users: DataFrame) -> None:
         """Replace all lists of ``users``, which may make a list appear, shrink or vanish."""
-        logs = (log.join(users, "user_id", "left_semi") for log in (inputs.usage, inputs.taken))
-        self.table.upsert(self._lists(*logs).withColumn("refreshed", F.lit(True)), clear=users)
-
-    def _lists(self, usage_rows: DataFrame, taken: DataFrame) -> DataFrame:
-        serving = self._serving
-        latest = recency.latest_items(usage_rows, serving.rules.passed_first)
-        return serving.lists(starts=serving.starts(latest), taken=taken.select("user_id", "topic_id"))
+        lists = self._serving.lists(*list_inputs(self._serving, inputs, users))
+        self.table.upsert(lists.withColumn("refreshed", F.lit(True)), clear=users)
 
 
 class StoredUsage:
@@ -128,7 +138,7 @@ class StoredUsage:
 
         self.quarantine.upsert(judged.where("verdict != 'ok'"))
         fit = cleaning.typed(judged.where("verdict = 'ok'"))
-        for night in sorted((row.night for row in judged.select("night").distinct().collect()), key=str):
+        for (night,) in judged.select("night").distinct().orderBy("night").collect():
             self._merge_night(fit.where(F.col("night").eqNullSafe(night)))
 
     def _merge_night(self, rows: DataFrame) -> None:

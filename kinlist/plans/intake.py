@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinlist.functions.columns import parsed_score, text_or_null
+from kinlist.functions.columns import id_number, parsed_score, text_or_null
 from kinlist.operators import audits, cleaning
-from kinlist.operators.recency import recency
+from kinlist.operators.recency import recency, recency_fields
 from kinlist.plans.inputs import Inputs
 from kinlist.runtime import checkpoint, run_together, union_all
 from kinlist.settings import ServingRules
@@ -21,41 +21,43 @@ def arrival_report(spark: SparkSession, folders: RunFolders) -> DataFrame:
     """Rows, filled values, distinct values and characters per column of a run date's extracts."""
     profile = audits.column_profile(read_extracts(spark, folders))
     table_name, column_name, *counts = profile.columns
-    return profile.select(table_name, column_name, F.lit(folders.run_date).alias("run_date"), *counts)
+    run_date = F.lit(folders.run_date).alias("run_date")
+    return profile.select(table_name, column_name, run_date, *counts)
 
 
-def take_in(extracts: Mapping[str, DataFrame], rules: ServingRules) -> tuple[Inputs, DataFrame]:
+def take_in(
+    extracts: Mapping[str, DataFrame], rules: ServingRules, for_training: bool
+) -> tuple[Inputs, DataFrame]:
     """Inputs for serving, and (table_name, n_rows, n_rejected) counts of rows with invalid ids.
 
     The usage extract is by far the largest, and it is parsed only once. One pass reduces it to
-    the best row of each user and item, which is all that ratings and latest items depend on.
-    Rejected rows are gathered under a null user, so the same pass counts them.
+    the latest row of each user or, ``for_training``, of each user and item. Rejected rows are
+    gathered under a null user, so the same pass counts them.
     """
     usage_log = extracts["usage_log"]
-    pairs = checkpoint(
-        usage_log.withColumn("is_valid", cleaning.has_valid_ids(usage_log))
-        .select(
-            F.expr("if(is_valid, try_cast(user_id AS bigint), NULL) AS user_id"),
-            F.expr("if(is_valid, try_cast(item_id AS bigint), NULL) AS item_id"),
+    is_valid = cleaning.has_valid_ids(usage_log)
+    reduced = checkpoint(
+        usage_log.select(
+            *(F.when(is_valid, id_number(name)).alias(name) for name in cleaning.ID_COLUMNS),
             text_or_null("period").alias("period"),
             parsed_score("score_rate").alias("score"),
         )
-        .groupBy("user_id", "item_id")
-        .agg(F.max(recency(rules.passed_first)).alias("best"), F.count("*").alias("n_rows"))
-        .select("user_id", "item_id", "best.period", "best.score", "n_rows")
+        .groupBy("user_id", *(["item_id"] if for_training else []))
+        .agg(F.max(recency(rules.passed_first)).alias("latest"), F.count("*").alias("n_rows"))
+        .select("user_id", *recency_fields("latest"), "n_rows")
     )
     weighed = {
         table: rows.select(cleaning.has_valid_ids(rows).alias("is_valid"), F.lit(1).alias("n_rows"))
         for table, rows in extracts.items()
         if cleaning.id_columns(rows)
     }
-    weighed["usage_log"] = pairs.selectExpr("user_id IS NOT NULL AS is_valid", "n_rows")
+    weighed["usage_log"] = reduced.selectExpr("user_id IS NOT NULL AS is_valid", "n_rows")
     rejected = (
         union_all(*(rows.withColumn("table_name", F.lit(table)) for table, rows in weighed.items()))
         .groupBy("table_name")
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(if(is_valid, 0, n_rows)) AS n_rejected"))
     )
-    usage = pairs.where("user_id IS NOT NULL").drop("n_rows")
+    usage = reduced.where("user_id IS NOT NULL").drop("passed", "n_rows")
     return Inputs(extracts.__getitem__).replace(usage=usage), rejected
 
 
@@ -66,19 +68,23 @@ def validate_tables(
 
     Returns (table_name, verdict, n_rows), counted from what was written.
     """
-    judged = {name: rows.withColumn("verdict", cleaning.verdict(rows)) for name, rows in tables.items()}
+    judged = {
+        table: rows.withColumns({"table_name": F.lit(table), "verdict": cleaning.verdict(rows)})
+        for table, rows in tables.items()
+    }
 
     def store_good_rows(table: str) -> DataFrame:
-        good = cleaning.typed(judged[table].where("verdict = 'ok'").drop("verdict"))
+        good = cleaning.typed(judged[table].where("verdict = 'ok'").drop("table_name", "verdict"))
         path = f"{folders.validated}/{table}"
         good.write.parquet(path, mode="overwrite")
         stored = spark.read.schema(good.schema).parquet(path)
         return stored.select(F.lit(table).alias("table_name"), F.lit("ok").alias("verdict"))
 
     def store_bad_rows() -> DataFrame:
-        bad = union_all(*(rows.withColumn("table_name", F.lit(name)) for name, rows in judged.items()))
-        replacing(bad.where("verdict != 'ok'"), "table_name").parquet(folders.quarantine)
+        bad = union_all(*judged.values()).where("verdict != 'ok'")
+        replacing(bad, "table_name").parquet(folders.quarantine)
         return spark.read.schema("table_name string, verdict string").parquet(folders.quarantine)
 
-    written = run_together(spark, store_bad_rows, *(partial(store_good_rows, name) for name in tables))
-    return union_all(*written).groupBy("table_name", "verdict").agg(F.count("*").alias("n_rows"))
+    writers = (partial(store_good_rows, table) for table in tables)
+    written = union_all(*run_together(spark, store_bad_rows, *writers))
+    return written.groupBy("table_name", "verdict").agg(F.count("*").alias("n_rows"))

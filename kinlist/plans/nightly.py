@@ -1,6 +1,7 @@
 """The nightly job: read a run date's extracts, make the lists and publish them."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from kinlist.operators.segments import WORK_ITEM
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.intake import take_in
 from kinlist.plans.serving import Serving
-from kinlist.runtime import literal_table, lookup_table
+from kinlist.runtime import literal_table, lookup_table, run_together
 from kinlist.settings import GRADES, AlsParams, ServingRules
 from kinlist.sources import published
 from kinlist.sources.extracts import read_extracts
@@ -47,11 +48,13 @@ class NightlyRun:
         self.folders = folders
         self.log = RunLog(spark, folders)
         self.attempt = self.log.start_next_attempt() if resume else self.log.start_over()
+        side_steps = []
         if inputs is None:
-            inputs, rejected = take_in(read_extracts(spark, folders), rules)
-            self.log.record_rejected(self.attempt, rejected)
+            extracts = read_extracts(spark, folders)
+            inputs, rejected = take_in(extracts, rules, for_training=item_vectors is None)
+            side_steps.append(partial(self.log.record_rejected, self.attempt, rejected))
         self.serving = Serving(inputs, rules, chosen)
-        self.serving.prepare()
+        run_together(spark, self.serving.prepare, *side_steps)
         self._params = params
         self._item_vectors = item_vectors
 
@@ -72,7 +75,7 @@ class NightlyRun:
             vectors = Model.from_factors(part.train(self._params)).items
         else:
             vectors = cleaning.clean_vectors(self._item_vectors, part.rules.vector_width)
-        return part.lists(part.similarity(vectors))
+        return part.lists(ranking=part.similarity(vectors))
 
     def publish(self, work_items: DataFrame) -> None:
         """Write the lists of ``work_items`` and only then record them as complete.

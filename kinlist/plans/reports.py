@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from kinlist.operators import evaluation, lists, rankings, segments
 from kinlist.operators.als import Model
-from kinlist.operators.recency import latest_items
 from kinlist.operators.segments import WORK_ITEM
-from kinlist.plans.incremental import affected_users
+from kinlist.plans.incremental import affected_users, list_inputs
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
 from kinlist.runtime import checkpoint, run_together, union_all
@@ -75,15 +74,12 @@ def list_changes(serving: Serving, last_run: date) -> DataFrame:
     inputs = serving.inputs
     arrived = inputs.since(last_run)
     users = affected_users(arrived.usage, arrived.taken)
-    starts, taken = [], []
-    for is_new, known in ((False, inputs.before(last_run)), (True, inputs)):
-        version = F.lit(is_new).alias("is_new")
-        usage = known.usage.join(users, "user_id", "left_semi")
-        latest = latest_items(usage, serving.rules.passed_first)
-        starts.append(serving.starts(latest).select("*", version))
-        taken.append(known.taken.join(users, "user_id").select("user_id", "topic_id", version))
-    both = serving.lists(starts=union_all(*starts), taken=union_all(*taken))
-    return evaluation.rank_changes(both)
+    old, new = (list_inputs(serving, logs, users) for logs in (inputs.before(last_run), inputs))
+    starts, taken = (
+        union_all(before.selectExpr("*", "false AS is_new"), now.selectExpr("*", "true AS is_new"))
+        for before, now in zip(old, new)
+    )
+    return evaluation.rank_changes(serving.lists(starts, taken))
 
 
 def stored_model_backtest(
@@ -95,7 +91,7 @@ def stored_model_backtest(
     """
     serving = Serving(inputs.before(cutoff), rules)
     taken_up, starts = _judged_starts(serving, inputs.usage, cutoff)
-    hits = evaluation.list_hits(serving.lists(starts=starts), taken_up).where("length > 0")
+    hits = evaluation.list_hits(serving.lists(starts), taken_up).where("length > 0")
     measures = evaluation.hit_measures(sorted({FIRST_PAGE, rules.list_length}))
     return hits.groupBy(*WORK_ITEM).agg(*measures)
 
@@ -134,7 +130,7 @@ def method_backtest(
     }
 
     def hits_of(method: str) -> DataFrame:
-        hits = evaluation.list_hits(serving.lists(methods[method], starts), taken_up)
+        hits = evaluation.list_hits(serving.lists(starts, ranking=methods[method]), taken_up)
         return starts.join(hits, lists.LIST, "left").withColumn("method", F.lit(method))
 
     hits = run_together(spark, *(partial(hits_of, method) for method in methods))

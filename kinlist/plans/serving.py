@@ -1,5 +1,6 @@
 """One night's recommendations, from the inputs to the lists, with nothing written."""
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -34,10 +35,10 @@ class Serving:
         part.work_items, part.offers, part.latest = work_items, self.offers, self.latest
         return part
 
-    def prepare(self) -> None:
-        """Compute the three independent steps that all lists need side by side."""
-        steps = (partial(getattr, self, step) for step in ("work_items", "offers", "latest"))
-        run_together(self.inputs.usage.sparkSession, *steps)
+    def prepare(self, steps: Sequence[str] = ("work_items", "offers", "latest")) -> None:
+        """Compute the independent steps that all lists need side by side."""
+        if pending := [partial(getattr, self, step) for step in steps if step not in vars(self)]:
+            run_together(self.inputs.memberships.sparkSession, *pending)
 
     @cached_property
     def work_items(self) -> DataFrame:
@@ -86,6 +87,7 @@ class Serving:
         if latest is None:
             self.prepare()
             latest = self.latest
+        self.prepare(["work_items", "offers"])
         return self.audience.join(latest, "user_id").selectExpr(*lists.LIST, "item_id recent_item")
 
     def train(self, params: AlsParams = AlsParams()) -> DataFrame:
@@ -101,9 +103,9 @@ class Serving:
 
     def lists(
         self,
-        ranking: lists.Ranking | None = None,
         starts: DataFrame | None = None,
         taken: DataFrame | None = None,
+        ranking: lists.Ranking | None = None,
     ) -> DataFrame:
         """The final lists, one row each. An argument replaces what the night's inputs give."""
         return lists.personal_lists(

@@ -4,6 +4,7 @@ import csv
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kinlist.runtime import run_together
@@ -14,7 +15,7 @@ from kinlist.sources.tables import EXTRACT_COLUMNS
 # RFC 4180: a quote inside a quoted value is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
-# An extract up to this size is read one file per task without asking whether it could be split.
+# Files up to this size are read one per task, without asking whether they could be split.
 UNSPLIT_BYTES = 256 * 2**20
 
 
@@ -25,9 +26,9 @@ class ExtractError(Exception):
 def read_extracts(spark: SparkSession, folders: RunFolders, *tables: str) -> dict[str, DataFrame]:
     """The named extracts of a run date, by default all six, checked before any work starts."""
     paths = {table: folders.extract(table) for table in tables or EXTRACT_COLUMNS}
-    missing = [f"{table} at {path}" for table, path in paths.items() if not files.exists(spark, path)]
-    if missing:
-        raise ExtractError(f"Run date {folders.run_date} has no extract of {', '.join(missing)}")
+    if missing := [table for table, path in paths.items() if not files.exists(spark, path)]:
+        places = ", ".join(f"{table} at {paths[table]}" for table in missing)
+        raise ExtractError(f"Run date {folders.run_date} has no extract of {places}")
     readers = (partial(read_extract, spark, path, table) for table, path in paths.items())
     return dict(zip(paths, run_together(spark, *readers)))
 
@@ -42,12 +43,11 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     header = next(csv.reader([first.value])) if first else []
     if absent := [column for column in EXTRACT_COLUMNS[table] if column not in header]:
         raise ExtractError(f"The {table} extract at {path} has no column {', '.join(absent)}")
-    # Spark cannot split a file whose records may span lines, so a large extract is checked for
+    # Spark cannot split a file whose records may span lines, so large files are checked for
     # them. A record that does leaves an odd number of quotes on its first line.
-    spans_lines = (
-        files.size_in_bytes(spark, path) <= UNSPLIT_BYTES
-        or not lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").isEmpty()
-    )
+    large_files = lines.where(F.col("_metadata.file_size") > UNSPLIT_BYTES)
+    open_quotes = lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
+    spans_lines = large_files.isEmpty() or not open_quotes.isEmpty()
     schema = StructType([StructField(column, StringType()) for column in header])
     rows = spark.read.csv(path, schema, multiLine=spans_lines, enforceSchema=False, **CSV_DIALECT)
     return rows.select(*EXTRACT_COLUMNS[table])

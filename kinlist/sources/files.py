@@ -3,10 +3,10 @@
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -21,12 +21,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,14 +1,15 @@
-"""Published lists: tab-separated files with a header, one folder per segment and grade."""
+"""Published lists: tab-separated files with a header, one folder per segment and grade.
 
-import re
-from urllib.parse import unquote
+The writers take one row per list, and the files hold one row per place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinlist.operators.lists import list_rows
 from kinlist.operators.segments import WORK_ITEM
-from kinlist.runtime import literal_table
+from kinlist.runtime import checkpoint, literal_table
 from kinlist.sources import files
 from kinlist.sources.layout import RunFolders
 from kinlist.sources.stores import replacing
@@ -19,6 +20,11 @@ LIST_SCHEMA = (
 )
 TSV_DIALECT = {"header": True, "sep": "\t"}
 
+_LISTING_SCHEMA = (
+    "path string, modificationTime timestamp, length bigint, content binary, "
+    "segment_id string, grade int"
+)
+
 
 def read_lists(spark: SparkSession, folders: RunFolders) -> DataFrame:
     """Everything in a run date's output, complete or not."""
@@ -34,14 +40,16 @@ def write_all_lists(lists: DataFrame, folders: RunFolders) -> None:
 def write_work_items(lists: DataFrame, work_items: DataFrame, folders: RunFolders) -> None:
     """Make ``lists`` the output of ``work_items``, and touch no other work item's files."""
     spark = lists.sparkSession
-    earlier = _sample_files(spark, folders).join(work_items, WORK_ITEM, "left_semi").collect()
+    lists = checkpoint(lists)
+    if files.exists(spark, f"{folders.lists}/segment_id=*/grade=*/part-*"):
+        # A dynamic overwrite skips the folder of a work item that has no rows this time.
+        filled = lists.where("size(reco_items) > 0").select(*WORK_ITEM).distinct()
+        stale = _work_item_folders(spark, folders).join(work_items, WORK_ITEM, "left_semi")
+        no_rows = literal_table(spark, [], LIST_SCHEMA).drop(*WORK_ITEM)
+        for emptied in stale.join(filled, WORK_ITEM, "left_anti").toLocalIterator():
+            no_rows.write.csv(emptied.folder, mode="overwrite", **TSV_DIALECT)
     writer = _by_work_item(lists).write.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*WORK_ITEM).csv(folders.lists, mode="overwrite", **TSV_DIALECT)
-    # A dynamic overwrite skips the folder of a work item that has no rows this time.
-    no_rows = literal_table(spark, [], LIST_SCHEMA).drop(*WORK_ITEM)
-    for sample in earlier:
-        if files.exists(spark, f"{sample.folder}/{sample.file}"):
-            no_rows.write.csv(sample.folder, mode="overwrite", **TSV_DIALECT)
 
 
 def _by_work_item(lists: DataFrame) -> DataFrame:
@@ -49,11 +57,8 @@ def _by_work_item(lists: DataFrame) -> DataFrame:
     return list_rows(lists.hint("rebalance", *WORK_ITEM))
 
 
-def _sample_files(spark: SparkSession, folders: RunFolders) -> DataFrame:
-    """The folder and one file of every work item that has output."""
-    paths = files.glob(spark, f"{folders.lists}/segment_id=*/grade=*/[^_.]*")
-    rows = []
-    for folder, file in dict(path.rsplit("/", 1) for path in paths).items():
-        segment, grade = re.search(r"/segment_id=([^/]*)/grade=([0-9]+)\Z", folder).groups()
-        rows.append((unquote(segment), int(grade), folder, file))
-    return literal_table(spark, rows, "segment_id string, grade int, folder string, file string")
+def _work_item_folders(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The ``folder`` of every work item that has files. No file is opened."""
+    listing = spark.read.format("binaryFile").schema(_LISTING_SCHEMA)
+    folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+    return listing.load(folders.lists).select(*WORK_ITEM, folder).distinct()

@@ -54,7 +54,7 @@ class RunLog:
 
     def has(self, event: str) -> bool:
         """Whether an entry of this kind has been committed."""
-        return bool(files.glob(self.spark, f"{self._folder(event)}/part-*"))
+        return files.exists(self.spark, f"{self._folder(event)}/part-*")
 
     def entries(self, event: str) -> DataFrame:
         """All entries of one kind."""

@@ -37,11 +37,10 @@ def load_factors(spark: SparkSession, folders: RunFolders) -> DataFrame:
 def save_ratings(ratings: DataFrame, folders: RunFolders) -> None:
     """Store ratings by segment, numbered and ordered by user, item and rating.
 
-    A large segment is written by many tasks; its files, taken in name order, are in row order.
+    A large segment is written by many tasks, each of which holds a run of consecutive rows.
     """
     numbered = number_rows(ratings, "segment_id", ["user_id", "item_id", "rating"], "row_no")
-    order = ["segment_id", "row_no"]
-    ordered = numbered.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = numbered.sortWithinPartitions("segment_id", "row_no")
     replacing(ordered, "segment_id").parquet(folders.ratings)
 
 

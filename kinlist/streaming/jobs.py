@@ -161,12 +161,11 @@ class LiveLists(StreamJob):
         states = events.groupBy("user_id").agg(
             F.max("used").alias("latest"), F.collect_set("topic_id").alias("topics")
         )
-        ranking = serving.similarity()
 
         def replace_lists(users: DataFrame) -> None:
             latest = users.where("latest IS NOT NULL").select("user_id", *recency_fields("latest"))
             taken = users.selectExpr("user_id", "explode(topics) AS topic_id")
-            self.table.upsert(serving.lists(ranking, serving.starts(latest), taken), clear=users)
+            self.table.upsert(serving.lists(serving.starts(latest), taken), clear=users)
 
         return publish_updates(states, replace_lists, **self._progress)
 

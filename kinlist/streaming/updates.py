@@ -13,12 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinlist.runtime import checkpoint, literal_table, union_all
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
+    f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A change log makes frequent batches cheaper, but a restart has to replay it.
+CONTINUOUS_SETTINGS = {f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def publish_updates(
@@ -43,7 +46,7 @@ def publish_updates(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = totals.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _defaults(spark, STATE_SETTINGS):
+    with _defaults(spark, STATE_SETTINGS | (CONTINUOUS_SETTINGS if interval else {})):
         return writer.option("checkpointLocation", progress_folder).start()
 
 

@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame
 from kinlist.sources.tables import SCHEMAS
 
 
-def database(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with the tables of ``data_dir``, and Spark results under their names."""
-    connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
-    for name, rows in results.items():
-        connection.register(name, rows.toArrow())
-    return connection
-
-
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def run_sql(statement: str, data_dir: str, **results: DataFrame) -> pa.Table:
+    """Run ``statement`` over the tables of ``data_dir``, and Spark results under their names."""
+    with duckdb.connect() as connection:
+        for table in SCHEMAS.keys() - results.keys():
+            connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
+        for name, rows in results.items():
+            connection.register(name, rows.toArrow())
+        return connection.sql(statement).to_arrow_table()
+
+
+def assert_matches_sql(
+    result: DataFrame, statement: str, data_dir: str, tolerance: float = 1e-9, **results: DataFrame
+) -> None:
     """The same columns, types and rows, repeats included."""
-    assert_same_tables(result.toArrow(), database(data_dir).sql(statement).to_arrow_table())
+    assert_same_tables(result.toArrow(), run_sql(statement, data_dir, **results), tolerance)
 
 
 def assert_same_rows(result: DataFrame, expected: DataFrame, tolerance: float = 1e-9) -> None:
@@ -48,3 +47,14 @@ def assert_same_tables(result: pa.Table, expected: pa.Table, tolerance: float =
     for name in inexact:
         assert result[name].is_null().equals(expected[name].is_null()), f"nulls of {name} differ"
         np.testing.assert_allclose(result[name], expected[name], rtol=tolerance, atol=tolerance)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, with nulls first."""
+    rows = [tuple(row) for row in result.select(*columns or "*").collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return result._jdf.queryExecution().executedPlan().toString()
