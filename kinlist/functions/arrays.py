@@ -44,6 +44,16 @@ def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(mask), mask.shape[1])
 
 
+def first_copies(matrix: np.ndarray, most: int) -> np.ndarray:
+    """Which rows have fewer than ``most`` equal rows before them."""
+    order = np.lexsort(matrix.T)
+    is_new = np.append(True, (matrix[order[1:]] != matrix[order[:-1]]).any(axis=1))
+    positions = np.arange(len(matrix))
+    kept = np.empty(len(matrix), dtype=bool)
+    kept[order] = positions - np.maximum.accumulate(positions * is_new) < most
+    return kept
+
+
 def contenders(scores: np.ndarray, depth: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """Cells above ``floor`` that may be among their row's ``depth`` best, near ties included."""
     if depth < scores.shape[1]:
@@ -60,7 +70,8 @@ def best_in_rows(
     Of equal entries, the earlier wins. Returns the indexes of the picked entries, row by row and
     best first, and how many of them each row has.
     """
-    order = np.lexsort((-np.rint(scores * RANK_SCALE), rows.astype(np.min_scalar_type(len(depths)))))
+    narrow_rows = rows.astype(np.min_scalar_type(len(depths)))
+    order = np.lexsort((-np.rint(scores * RANK_SCALE), narrow_rows))
     order = order[scores[order] > floor]
     rows = rows[order]
     counts = np.bincount(rows, minlength=len(depths))

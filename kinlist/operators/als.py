@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from kinlist.functions.arrays import positions_in, to_matrix, to_vectors
 from kinlist.functions.least_squares import equation_size, normal_equations, seeded_vectors, solve
 from kinlist.operators.blocks import Blocks, Kernel, map_blocks, zip_blocks
-from kinlist.runtime import checkpoint, spread, union_all
+from kinlist.runtime import checkpoint, run_together, spread, union_all
 from kinlist.settings import AlsParams
 
 BLOCK_RATINGS = 400_000
@@ -86,13 +86,27 @@ class RatingMatrix:
             start: (segment_id, item_id, features) rows to start from instead of seeded random
                 vectors. Ratings of items that are not among them are left out.
         """
+        [factors] = self.factorize_each([params], start)
+        return factors
+
+    def factorize_each(
+        self, grid: Sequence[AlsParams], start: DataFrame | None = None
+    ) -> list[DataFrame]:
+        """``factorize`` under several settings, side by side on the same blocks."""
         whole = self._ratings.where("n_blocks = 1").drop("n_blocks")
-        kernel = partial(_factorize_block, params=params)
-        factors = _on_blocks(whole, _routes(whole), start, kernel, _FACTORS)
+        kernels = (partial(_factorize_block, params=params) for params in grid)
+        small = [_on_blocks(whole, _routes(whole), start, kernel, _FACTORS) for kernel in kernels]
         if not self._any_split:
-            return factors
+            return small
+
         split = self._ratings.where("n_blocks > 1").drop("n_blocks")
-        return union_all(factors, _factorize_across_blocks(split, start, params))
+        blocks = spread(split, *_BLOCK).sortWithinPartitions(*_BLOCK).persist()
+        try:
+            routes = checkpoint(_routes(blocks))
+            fits = (partial(_factorize_across, blocks, routes, start, params) for params in grid)
+            return list(map(union_all, small, run_together(blocks.sparkSession, *fits)))
+        finally:
+            blocks.unpersist()
 
     def solve_users(self, items: DataFrame, params: AlsParams) -> DataFrame:
         """The best user vectors for fixed item vectors, in the shape of ``factorize``."""
@@ -115,24 +129,19 @@ def _on_blocks(
     return zip_blocks(ratings, routed, _SEGMENT, kernel, output)
 
 
-def _factorize_across_blocks(
-    ratings: DataFrame, items: DataFrame | None, params: AlsParams
+def _factorize_across(
+    blocks: DataFrame, routes: DataFrame, items: DataFrame | None, params: AlsParams
 ) -> DataFrame:
-    solve_users = partial(_users_of_block, params=params)
+    """Train the segments that span several blocks, with one exchange of vectors per iteration."""
     sum_equations = partial(_item_equations_of_block, params=params)
-    blocks = spread(ratings, *_BLOCK).sortWithinPartitions(*_BLOCK).persist()
-    try:
-        routes = checkpoint(_routes(blocks))
-        for remaining in reversed(range(params.iterations)):
-            if items is not None and remaining % CHECKPOINT_INTERVAL == 0:
-                items = checkpoint(items)
-            on_blocks = partial(_on_blocks, blocks, routes, items)
-            items = _solve_items(on_blocks(sum_equations, _EQUATIONS), params)
-        users = on_blocks(solve_users, _FACTORS)
-        items = items.withColumnRenamed("item_id", "vector_id").withColumn("side", F.lit("item"))
-        return checkpoint(union_all(users, items))
-    finally:
-        blocks.unpersist()
+    for remaining in reversed(range(params.iterations)):
+        if items is not None and remaining % CHECKPOINT_INTERVAL == 0:
+            items = checkpoint(items)
+        on_blocks = partial(_on_blocks, blocks, routes, items)
+        items = _solve_items(on_blocks(sum_equations, _EQUATIONS), params)
+    users = on_blocks(partial(_users_of_block, params=params), _FACTORS)
+    items = items.withColumnRenamed("item_id", "vector_id").withColumn("side", F.lit("item"))
+    return checkpoint(union_all(users, items))
 
 
 def _solve_items(shares: DataFrame, params: AlsParams) -> DataFrame:

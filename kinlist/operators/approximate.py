@@ -1,9 +1,9 @@
 """Approximate similarity search for groups too large to compare all pairs.
 
-This is an inverted-file index built by Spark. About one target in ``CELL_TARGETS``, picked by
-hash, acts as a pivot. Every target is filed in the cell of its nearest pivot, and a query
-searches only the cells of its nearest few. Pivots follow the density of the data, so cells stay
-about equally full.
+This is an inverted-file index built by Spark. About one target in ``TARGETS_PER_PIVOT``, picked by
+hash, acts as a pivot. Every target is filed in the cells of its nearest few pivots, and a query
+searches only the cells of its own nearest few. Pivots follow the density of the data, so cells
+stay about equally full.
 
 Finding the nearest pivots is the same problem on a much smaller set of targets, and is solved in
 the same way. Each level costs a fixed amount per vector, so the work grows as n log n.
@@ -15,16 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlist.operators.numbering import top_rows
-from kinlist.operators.search import COSINE, SIMILARITY, Measure, best_matches, merge_matches
+from kinlist.operators.search import (
+    COSINE,
+    SIMILARITY,
+    Measure,
+    best_matches,
+    matches_per_tile,
+    merge_matches,
+)
 from kinlist.operators.tiles import Grid
 from kinlist.runtime import checkpoint, lookup_table, union_all
 
 # Up to this many targets, building an index costs more than searching them all.
 EXACT_TARGETS = 32_768
-CELL_TARGETS = 512
-# Cells that a query searches. This finds about 95% of the best matches among a million vectors
-# that are spread evenly over ten dimensions, and more where they cluster.
-N_PROBES = "int(ceil(8 + 3 * sqrt(depth)))"
+TARGETS_PER_PIVOT = 512
+# The cells in which a target is filed, and those that a query searches. Together they find about
+# 95% of the best matches among millions of vectors spread evenly over ten dimensions.
+TARGET_CELLS = 4
+QUERY_CELLS = "int(ceil(4 + 0.6 * sqrt(depth)))"
 
 
 def approximate_matches(
@@ -57,31 +65,32 @@ def approximate_matches(
     targets = checkpoint(top_rows(targets, [*keys, "features"], ["id"], deepest + 1, "copy_no"))
     cells = _nearest_cells(queries.join(indexed, keys), targets.join(indexed, keys), keys)
 
-    def in_cells(side: DataFrame, cell: str) -> DataFrame:
+    def in_cells(side: DataFrame, n_cells: str | int) -> DataFrame:
         """A group without an index is one single cell."""
-        located = side.join(cells, [*keys, "id"], "left").fillna(0, "own_cell")
-        return located.selectExpr(*side.columns, f"{cell} AS cell")
+        nearest = f"coalesce(slice(cells, 1, {n_cells}), array(0L))"
+        located = side.join(cells, [*keys, "id"], "left")
+        return located.selectExpr(*side.columns, f"explode({nearest}) AS cell")
 
-    search = (
-        in_cells(queries, "explode(coalesce(probed_cells, array(own_cell)))"),
-        in_cells(targets.drop("copy_no"), "own_cell"),
-        [*keys, "cell"],
-    )
-    return merge_matches(best_matches(*search, Grid.between(*search), measure), keys)
+    sides = in_cells(queries, QUERY_CELLS), in_cells(targets.drop("copy_no"), TARGET_CELLS)
+    search = *sides, [*keys, "cell"]
+    return merge_matches(matches_per_tile(*search, Grid.between(*search), measure), keys)
 
 
 def _nearest_cells(queries: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """For every id, its ``own_cell`` and the ``probed_cells`` that it searches as a query."""
+    """For every id, as many of the nearest ``cells`` as it needs on either side."""
+    sides = union_all(
+        queries.withColumn("depth", F.expr(QUERY_CELLS)),
+        targets.withColumn("depth", F.lit(TARGET_CELLS)),
+    )
     vectors = checkpoint(
-        union_all(queries.withColumn("depth", F.expr(N_PROBES)), targets)
-        .groupBy(*keys, "id")
-        .agg(F.expr("first(features) AS features"), F.expr("coalesce(max(depth), 1) AS depth"))
+        sides.groupBy(*keys, "id").agg(
+            F.first("features").alias("features"), F.max("depth").alias("depth")
+        )
     )
     # The lowest id is always a pivot, so that no group is left without one. The group's size
     # enters the hash, so that the next level picks independently of this one.
-    is_picked = f"pmod(xxhash64(n_targets, id), {CELL_TARGETS}) = 0"
+    is_picked = f"pmod(xxhash64(n_targets, id), {TARGETS_PER_PIVOT}) = 0"
     pivots = targets.where(f"copy_no = 1 AND (id = lowest_id OR {is_picked})")
-    pivots = pivots.select(*keys, "id", "features")
-    nearest = approximate_matches(vectors, pivots, keys, Grid.between(vectors, pivots, keys), COSINE)
-    cells = ["matches[0].other_id AS own_cell", "matches.other_id AS probed_cells"]
-    return checkpoint(nearest.selectExpr(*keys, "id", *cells))
+    search = vectors, pivots.select(*keys, "id", "features"), keys
+    nearest = approximate_matches(*search, Grid.between(*search), COSINE)
+    return checkpoint(nearest.selectExpr(*keys, "id", "matches.other_id AS cells"))

@@ -41,7 +41,7 @@ def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:
     blocks, grid = run_together(
         ratings.sparkSession,
         lambda: Blocks(matrix, _SEGMENT, USER_BLOCK_RATINGS),
-        lambda: Grid.within(norms, _SEGMENT),
+        lambda: Grid.within(norms, _SEGMENT, heavy_rows=True),
     )
     blocked = blocks.assign(matrix, "user_id")
 

@@ -40,8 +40,9 @@ def by_prediction(model: Model, ratings: DataFrame) -> Ranking:
         rated = wanted.join(ratings, MEMBER).selectExpr(
             *WORK_ITEM, "user_id AS id", "item_id AS other_id"
         )
-        grid = Grid.between(users, items, _SEGMENT)
-        found = best_matches(queries, items.join(allowed, "id"), WORK_ITEM, grid, DOT_PRODUCT, rated)
+        targets = items.join(allowed, "id")
+        grid = Grid.between(users, items, _SEGMENT, heavy_rows=True)
+        found = best_matches(queries, targets, WORK_ITEM, grid, DOT_PRODUCT, rated)
         return found.withColumnRenamed("id", "user_id")
 
     return Ranking(LIST, best_items)

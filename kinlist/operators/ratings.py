@@ -37,16 +37,15 @@ def implicit_ratings(
     An item in several groups is rated once for each. A topic without a group, or an item
     without a catalogued topic, gets the lowest rating.
     """
-    pairs = used_items(usage).join(members, "user_id")
+    # One partitioning serves both the join and the grouping.
+    pairs = used_items(usage).join(members, "user_id").repartition("user_id")
     # The catalog bounds the sets gathered for a group. It does not bound the items outside every
     # group, so each of those stands alone.
     reached = with_topics(pairs, item_topics, catalog, "left").withColumn(
         "ungrouped_item", F.expr("if(topic_group IS NULL, item_id, NULL)")
     )
-    scope = ["user_id", "topic_group", "segment_id", "ungrouped_item"]
     return (
-        reached.repartition(*scope)
-        .groupBy(*scope)
+        reached.groupBy("user_id", "topic_group", "segment_id", "ungrouped_item")
         .agg(
             F.expr("size(collect_set(topic_id) FILTER (WHERE topic_group IS NOT NULL)) n_topics"),
             F.expr("collect_set(item_id) AS items"),

@@ -59,21 +59,38 @@ def best_matches(
         grid: The tiling, with queries as rows and targets as columns.
         barred: (keys, id, other_id) pairs that must not match. They take up no rank.
     """
+    found = matches_per_tile(queries, targets, keys, grid, measure, barred)
+    return merge_matches(found, keys) if grid.splits_columns else found
+
+
+def matches_per_tile(
+    queries: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    grid: Grid,
+    measure: Measure,
+    barred: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``best_matches``, but with a row for each tile in which a query meets targets."""
     details = {name: kind for name, kind in targets.dtypes if name not in (*keys, "id", "features")}
     fields = ", ".join(["other_id bigint", "score double", *map(" ".join, details.items())])
     output = f"id bigint, depth int, matches array<struct<{fields}>>"
     kernel = partial(_best_in_tile, measure=measure, details=list(details))
-    found = grid.map(queries, targets, keys, kernel, output, barred)
-    return merge_matches(found, keys) if grid.splits_columns else found
+    return grid.map(queries, targets, keys, kernel, output, barred)
 
 
 def merge_matches(found: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the best of the matches that a query found among disjoint sets of targets."""
-    sortable = f"transform(found, m -> struct(-rint(m.score * {RANK_SCALE}D) AS sort_key, m))"
-    best = f"slice(sort_array({sortable}).m, 1, depth) AS matches"
+    """Keep the best of the matches that a query found in several tiles, each target once."""
     query = [*keys, "id", "depth"]
-    gathered = found.groupBy(*query).agg(F.expr("flatten(collect_list(matches)) AS found"))
-    return gathered.selectExpr(*query, best)
+    sortable = f"transform(found, m -> struct(-rint(m.score * {RANK_SCALE}D) AS sort_key, m))"
+    is_first = "(m, position) -> NOT m.other_id <=> get(ranked, position - 1).other_id"
+    return (
+        found.repartition(*query)
+        .groupBy(*query)
+        .agg(F.expr("flatten(collect_list(matches)) AS found"))
+        .selectExpr(*query, f"sort_array({sortable}).m AS ranked")
+        .selectExpr(*query, f"slice(filter(ranked, {is_first}), 1, depth) AS matches")
+    )
 
 
 def match_rows(found: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,16 +115,21 @@ def marked_cells(rows: pa.Table, columns: pa.Table, cells: pa.Table) -> np.ndarr
 def _best_in_tile(
     queries: pa.Table, targets: pa.Table, barred: pa.Table, measure: Measure, details: list[str]
 ) -> Iterator[Sequence]:
-    targets = targets.sort_by("id").combine_chunks()
+    targets = targets.sort_by("id")
+    ids, depths = queries["id"].to_numpy(), queries["depth"].to_numpy()
+    excluded = marked_cells(queries, targets, barred)
+    if measure.neighbours_only:
+        excluded |= ids[:, None] == targets["id"].to_numpy()
+    # Equal targets tie and ties go to the lowest ids, so only so many copies can be matches.
+    most_copies = int(depths.max()) + int(np.count_nonzero(excluded, axis=1).max())
+    useful = arrays.first_copies(arrays.to_matrix(targets["features"]), most_copies)
+    targets, excluded = targets.filter(useful).combine_chunks(), excluded.compress(useful, axis=1)
+
     left, right = arrays.to_matrix(queries["features"]), arrays.to_matrix(targets["features"])
     left_scale, right_scale = (
         np.linalg.norm(side, axis=1) if measure.normalised else np.ones(len(side))
         for side in (left, right)
     )
-    ids, depths = queries["id"].to_numpy(), queries["depth"].to_numpy()
-    excluded = marked_cells(queries, targets, barred)
-    if measure.neighbours_only:
-        excluded |= ids[:, None] == targets["id"].to_numpy()
     floor = 0.0 if measure.neighbours_only else -np.inf
     scaled_left, scaled_right = left / left_scale[:, None], (right / right_scale[:, None]).T
 

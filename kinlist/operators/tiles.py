@@ -22,7 +22,8 @@ from kinlist.operators.blocks import (
 )
 from kinlist.runtime import union_all
 
-TILE_ROWS = 512
+TILE_ROWS = 4_096
+HEAVY_TILE_ROWS = 512
 TILE_COLUMNS = 8_192
 
 _ROLES = _ROW, _COLUMN, _CELL = range(3)
@@ -34,16 +35,18 @@ class Grid:
 
     Args:
         sizes: Per group, upper bounds ``n_rows`` and ``n_columns`` on the ids of the two sides.
+        heavy_rows: Each row brings or yields many cells, so a tile takes fewer of them.
 
     Attributes:
         splits_columns: Whether some row meets the columns of its group in more than one tile.
     """
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str]):
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], heavy_rows: bool = False):
         self._keys = list(keys)
+        tile_rows = HEAVY_TILE_ROWS if heavy_rows else TILE_ROWS
         shapes = sizes.selectExpr(
             *keys,
-            f"int(greatest(ceil(n_rows / {TILE_ROWS}), 1)) AS n_row_blocks",
+            f"int(greatest(ceil(n_rows / {tile_rows}), 1)) AS n_row_blocks",
             f"int(greatest(ceil(n_columns / {TILE_COLUMNS}), 1)) AS n_column_blocks",
         )
         self._oversized = oversized_groups(shapes.where("n_row_blocks > 1 OR n_column_blocks > 1"))
@@ -53,17 +56,19 @@ class Grid:
         )
 
     @classmethod
-    def between(cls, rows: DataFrame, columns: DataFrame, keys: Sequence[str]) -> "Grid":
+    def between(
+        cls, rows: DataFrame, columns: DataFrame, keys: Sequence[str], heavy_rows: bool = False
+    ) -> "Grid":
         """The grid for two sides with one row per id, or for any subsets of them."""
         sides = union_all(rows.selectExpr(*keys, "1 AS row"), columns.selectExpr(*keys, "1 AS col"))
         counts = [F.expr("count(row) AS n_rows"), F.expr("count(col) AS n_columns")]
-        return cls(sides.groupBy(*keys).agg(*counts), keys)
+        return cls(sides.groupBy(*keys).agg(*counts), keys, heavy_rows)
 
     @classmethod
-    def within(cls, rows: DataFrame, keys: Sequence[str]) -> "Grid":
+    def within(cls, rows: DataFrame, keys: Sequence[str], heavy_rows: bool = False) -> "Grid":
         """The grid for two sides that are both drawn from ``rows``."""
         counts = [F.expr("count(*) AS n_rows"), F.expr("count(*) AS n_columns")]
-        return cls(rows.groupBy(*keys).agg(*counts), keys)
+        return cls(rows.groupBy(*keys).agg(*counts), keys, heavy_rows)
 
     def map(
         self,

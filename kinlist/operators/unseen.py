@@ -28,7 +28,7 @@ def unseen_pairs(ratings: DataFrame) -> DataFrame:
         ratings.selectExpr("segment_id", f"{name} AS id").distinct()
         for name in ("user_id", "item_id")
     )
-    grid = Grid.between(users, items, _SEGMENT)
+    grid = Grid.between(users, items, _SEGMENT, heavy_rows=True)
     return grid.map(users, items, _SEGMENT, _empty_cells, _PAIR, _cells(ratings))
 
 
@@ -72,7 +72,7 @@ def top_unseen(
 def _sides(model: Model) -> tuple[DataFrame, DataFrame, Grid]:
     users = model.users.selectExpr("segment_id", "user_id AS id", "features")
     items = model.items.selectExpr("segment_id", "item_id AS id", "features")
-    return users, items, Grid.between(users, items, _SEGMENT)
+    return users, items, Grid.between(users, items, _SEGMENT, heavy_rows=True)
 
 
 def _cells(ratings: DataFrame) -> DataFrame:

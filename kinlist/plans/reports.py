@@ -23,9 +23,9 @@ FIRST_PAGE = 10
 def serving_funnel(serving: Serving) -> DataFrame:
     """Per work item, the users and candidates that survive each stage of the night."""
     length = serving.rules.list_length
-    counts = serving.candidate_counts()
+    latest, counts = _latest_and_counts(serving)
     stages = union_all(
-        serving.audience.join(serving.latest, "user_id", "left").selectExpr(
+        serving.audience.join(latest, "user_id", "left").selectExpr(
             *WORK_ITEM, "1 AS n_members", "int(item_id IS NOT NULL) AS n_with_usage"
         ),
         counts.selectExpr(
@@ -47,14 +47,14 @@ def unserved_users(serving: Serving) -> DataFrame:
     Each stage lists the users who reached it, and a user's furthest stage names the reason.
     """
     inputs = serving.inputs
-    counts = serving.candidate_counts()
-    known = (rows.select("user_id") for rows in (serving.latest, inputs.memberships, inputs.grades))
+    latest, counts = _latest_and_counts(serving)
+    known = (rows.select("user_id") for rows in (latest, inputs.memberships, inputs.grades))
     reached = {
         "no_segment": union_all(*known),
         "not_eligible": inputs.members,
         "no_work_item": segments.eligible_members(inputs.memberships, serving.rules),
         "no_usage": serving.audience,
-        "no_candidates": serving.starts(),
+        "no_candidates": serving.starts(latest),
     }
     last_stage = f"{len(reached) - 1} + int(n_candidates > 0) + int(n_untaken > 0) AS stage"
     stages = union_all(
@@ -145,9 +145,20 @@ def method_backtest(
     )
 
 
+def _latest_and_counts(serving: Serving) -> tuple[DataFrame, DataFrame]:
+    """Every user's latest item, and the candidates of each list before and after exclusion."""
+    latest = serving.latest.select("user_id", "item_id")
+    latest, _ = run_together(latest.sparkSession, partial(checkpoint, latest), serving.prepare)
+    starts, ranking = serving.starts(latest), serving.similarity()
+    return latest, lists.candidate_counts(starts, ranking, serving.offers, serving.taken)
+
+
 def _judged_starts(serving: Serving, usage: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The items that users took up from ``cutoff`` on, and the starts of those users' lists."""
-    taken_up, starts = run_together(
-        usage.sparkSession, lambda: checkpoint(evaluation.new_items(usage, cutoff)), serving.starts
+    taken_up, latest, _ = run_together(
+        usage.sparkSession,
+        partial(checkpoint, evaluation.new_items(usage, cutoff)),
+        partial(checkpoint, serving.latest.select("user_id", "item_id")),
+        serving.prepare,
     )
-    return taken_up, starts.join(taken_up.select("user_id").distinct(), "user_id")
+    return taken_up, serving.starts(latest.join(taken_up, "user_id", "left_semi"))

@@ -1,7 +1,6 @@
-"""One night's recommendations, from the inputs to the lists, with nothing written."""
+"""One night's recommendations, from the inputs to the lists, with nothing published."""
 
-from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from kinlist.settings import AlsParams, ServingRules
 
 
 class Serving:
-    """The steps of a night for a set of work items, each step computed at most once.
+    """The steps of a night for a set of work items. Steps that several others need are kept.
 
     A work item is a (segment_id, grade) pair. By default these are the grades present in the
     eligible segments; ``chosen`` picks other segments by ``segment_id`` and ``is_largest``.
@@ -31,48 +30,45 @@ class Serving:
     def only(self, work_items: DataFrame) -> "Serving":
         """The same night, limited to some of its work items."""
         part = Serving(self.inputs, self.rules, self._chosen)
-        self.prepare()
-        part.work_items, part.offers, part.latest = work_items, self.offers, self.latest
+        part.work_items, part.offers = work_items, self.offers
         return part
 
-    def prepare(self, steps: Sequence[str] = ("work_items", "offers", "latest")) -> None:
-        """Compute the independent steps that all lists need side by side."""
-        if pending := [partial(getattr, self, step) for step in steps if step not in vars(self)]:
-            run_together(self.inputs.memberships.sparkSession, *pending)
+    def prepare(self) -> None:
+        """Compute the two summaries that all lists need, side by side."""
+        spark = self.inputs.memberships.sparkSession
+        run_together(spark, lambda: self.work_items, lambda: self.offers)
 
     @cached_property
     def work_items(self) -> DataFrame:
         """(segment_id, grade, n_users)."""
-        inputs = self.inputs
-        return segments.work_items(inputs.memberships, inputs.grades, self._chosen)
+        return segments.work_items(self.inputs.memberships, self.inputs.grades, self._chosen)
 
     @cached_property
     def offers(self) -> DataFrame:
         """(item_id, topic_id, grade, copies), what each grade allows."""
-        inputs = self.inputs
-        return lookup_table(
-            catalog.offers(inputs.item_topics, inputs.catalog, self.rules.grade_codes)
-        )
-
-    @cached_property
-    def latest(self) -> DataFrame:
-        """Every user's latest item, checkpointed."""
-        return checkpoint(latest_items(self.inputs.usage, self.rules.passed_first))
+        inputs, codes = self.inputs, self.rules.grade_codes
+        return lookup_table(catalog.offers(inputs.item_topics, inputs.catalog, codes))
 
     @cached_property
     def audience(self) -> DataFrame:
         """(segment_id, grade, user_id) of every list that is asked for."""
-        members, work_items = self.inputs.members, self.work_items
+        self.prepare()
+        members = self.inputs.members
         if self.rules.own_grade_only:
             graded = members.join(self.inputs.grades, "user_id")
-            return graded.join(work_items, segments.WORK_ITEM).select(*lists.LIST)
-        return members.join(work_items, "segment_id").select(*lists.LIST)
+            return graded.join(self.work_items, segments.WORK_ITEM).select(*lists.LIST)
+        return members.join(self.work_items, "segment_id").select(*lists.LIST)
 
     @cached_property
     def ratings(self) -> DataFrame:
         """The implicit ratings of the served segments, checkpointed."""
         return checkpoint(self.inputs.replace(members=self.served(self.inputs.members)).ratings())
 
+    @property
+    def latest(self) -> DataFrame:
+        """Every user's latest item."""
+        return latest_items(self.inputs.usage, self.rules.passed_first)
+
     @property
     def taken(self) -> DataFrame:
         """(user_id, topic_id), with repeats."""
@@ -84,11 +80,8 @@ class Serving:
 
     def starts(self, latest: DataFrame | None = None) -> DataFrame:
         """The audience with each user's ``recent_item``, from the usage log or from ``latest``."""
-        if latest is None:
-            self.prepare()
-            latest = self.latest
-        self.prepare(["work_items", "offers"])
-        return self.audience.join(latest, "user_id").selectExpr(*lists.LIST, "item_id recent_item")
+        started = self.audience.join(self.latest if latest is None else latest, "user_id")
+        return started.selectExpr(*lists.LIST, "item_id AS recent_item")
 
     def train(self, params: AlsParams = AlsParams()) -> DataFrame:
         """Factors of one model per served segment, in the single precision of stored models."""
@@ -120,7 +113,3 @@ class Serving:
         """Everything that the stored vectors offer to each list, before it is cut to length."""
         taken = self.taken if untaken_only else None
         return lists.candidates(self.starts(), self.similarity(), self.offers, taken)
-
-    def candidate_counts(self) -> DataFrame:
-        """Per list, the number of ``candidates`` and of those whose topic is not taken."""
-        return lists.candidate_counts(self.starts(), self.similarity(), self.offers, self.taken)

@@ -56,18 +56,16 @@ def grid_search(ratings: DataFrame, grid: Sequence[AlsParams]) -> DataFrame:
     ``is_best`` marks a segment's lowest test error; ties go to the simpler model. Segments with
     nothing to test on are left out. The ratings are blocked once, and scored in a single pass.
     """
-    matrix = RatingMatrix(ratings.where(~evaluation.is_held_out()))
-    trials = list(enumerate(grid))
-    factors = union_all(
-        *(matrix.factorize(params).withColumn("trial", F.lit(trial)) for trial, params in trials)
-    )
+    fits = RatingMatrix(ratings.where(~evaluation.is_held_out())).factorize_each(grid)
+    factors = union_all(*(fit.withColumn("trial", F.lit(no)) for no, fit in enumerate(fits)))
     errors = evaluation.holdout_errors(
-        ratings.withColumn("trial", F.explode(F.lit([trial for trial, _ in trials]))),
+        ratings.withColumn("trial", F.explode(F.lit(list(range(len(grid)))))),
         Model.from_factors(checkpoint(factors)),
         max(params.width for params in grid),
         ["segment_id", "trial"],
     )
-    order = Window.partitionBy("segment_id").orderBy("test_rmse", "width", F.desc("penalty"), "trial")
+    simplest_first = ["width", F.desc("penalty"), "trial"]
+    order = Window.partitionBy("segment_id").orderBy("test_rmse", *simplest_first)
     return (
         errors.where("n_test > 0")
         .withColumn("width", F.get(F.lit([params.width for params in grid]), "trial"))

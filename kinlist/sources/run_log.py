@@ -73,7 +73,7 @@ class RunLog:
     def _write(
         self, event: str, attempt: int, details: DataFrame | None = None, mode: str = "append"
     ) -> None:
-        details = self.spark.range(1).drop("id") if details is None else details
+        details = self.spark.range(1, numPartitions=1).drop("id") if details is None else details
         entries = details.select(
             F.lit(self.folders.run_date).alias("run_date"),
             F.lit(attempt).alias("attempt"),
@@ -81,7 +81,7 @@ class RunLog:
             "*",
             F.lit(event).alias("event"),
         )
-        entries.coalesce(1).write.option("partitionOverwriteMode", "static").partitionBy("event").csv(
+        entries.write.option("partitionOverwriteMode", "static").partitionBy("event").csv(
             self.folders.run_log,
             mode=mode,
             ignoreLeadingWhiteSpace=False,

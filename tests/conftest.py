@@ -59,6 +59,7 @@ def small_blocks(monkeypatch) -> None:
     """Shrink every block, so that small tables take the paths meant for oversized groups."""
     monkeypatch.setattr(arrays, "STRIP_ROWS", 16)
     monkeypatch.setattr(tiles, "TILE_ROWS", 100)
+    monkeypatch.setattr(tiles, "HEAVY_TILE_ROWS", 20)
     monkeypatch.setattr(tiles, "TILE_COLUMNS", 150)
     monkeypatch.setattr(lists, "BLOCK_LISTS", 3)
     monkeypatch.setattr(als, "BLOCK_RATINGS", 500)

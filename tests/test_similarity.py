@@ -31,7 +31,7 @@ def small_index(monkeypatch) -> None:
     """Index even small groups."""
     monkeypatch.setattr(tiles, "TILE_COLUMNS", 60)
     monkeypatch.setattr(approximate, "EXACT_TARGETS", 60)
-    monkeypatch.setattr(approximate, "CELL_TARGETS", 24)
+    monkeypatch.setattr(approximate, "TARGETS_PER_PIVOT", 24)
 
 
 def test_only_positive_cosines_of_different_items_are_pairs(spark):
