@@ -4,7 +4,7 @@ Usage is reduced to distinct (user, item) pairs before anything else. However ma
 account has, it then brings at most one row per item.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlist.functions.columns import breadth_rating
@@ -37,22 +37,18 @@ def implicit_ratings(
     An item in several groups is rated once for each. A topic without a group, or an item
     without a catalogued topic, gets the lowest rating.
     """
-    # One partitioning serves both the join and the grouping.
-    pairs = used_items(usage).join(members, "user_id").repartition("user_id")
-    # The catalog bounds the sets gathered for a group. It does not bound the items outside every
-    # group, so each of those stands alone.
-    reached = with_topics(pairs, item_topics, catalog, "left").withColumn(
-        "ungrouped_item", F.expr("if(topic_group IS NULL, item_id, NULL)")
-    )
+    reached = with_topics(used_items(usage).join(members, "user_id"), item_topics, catalog, "left")
+    # The catalog bounds a user's rows in one group. It does not bound the items outside every
+    # group, so each of those is a window of its own.
+    group = Window.partitionBy("user_id", "topic_group", "segment_id", "ungrouped_item")
+    topic_no = F.dense_rank().over(group.orderBy("topic_id"))
     return (
-        reached.groupBy("user_id", "topic_group", "segment_id", "ungrouped_item")
-        .agg(
-            F.expr("size(collect_set(topic_id) FILTER (WHERE topic_group IS NOT NULL)) n_topics"),
-            F.expr("collect_set(item_id) AS items"),
-        )
-        .select(
-            *MEMBER, F.explode("items").alias("item_id"), breadth_rating("n_topics").alias("rating")
-        )
+        reached.withColumn("ungrouped_item", F.expr("if(topic_group IS NULL, item_id, NULL)"))
+        .withColumn("topic_no", F.when(F.isnotnull("topic_group"), topic_no))
+        .withColumn("n_topics", F.max("topic_no").over(group))
+        .drop("topic_id", "topic_no")
+        .distinct()
+        .select(*PAIR, breadth_rating("n_topics").alias("rating"))
     )
 
 
