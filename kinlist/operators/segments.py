@@ -7,7 +7,7 @@ it is never served, but it can be the largest. ``grades`` are distinct (user_id,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.runtime import broadcast_if_small, checkpoint, lookup_table
+from kinlist.runtime import broadcast_if_small, checkpoint, lookup_table, table_size
 from kinlist.settings import GRADES, ServingRules
 
 WORK_ITEM = ["segment_id", "grade"]
@@ -61,7 +61,7 @@ def work_items(memberships: DataFrame, grades: DataFrame, chosen: Column) -> Dat
             *(F.expr(f"count_if(in_grade_{grade}) AS in_grade_{grade}") for grade in GRADES),
         )
     )
-    [(n_segments, most_users)] = sizes.selectExpr("count(*)", "max(n_users)").collect()
+    [(most_users, n_segments, n_bytes)] = sizes.agg(F.max("n_users"), *table_size(sizes)).collect()
     per_grade = ", ".join(f"{grade}, in_grade_{grade}" for grade in GRADES)
     present = (
         sizes.withColumn("is_largest", F.col("n_users") == most_users)
@@ -69,4 +69,4 @@ def work_items(memberships: DataFrame, grades: DataFrame, chosen: Column) -> Dat
         .selectExpr("segment_id", f"stack({len(GRADES)}, {per_grade}) AS (grade, n_users)")
         .where("n_users > 0")
     )
-    return broadcast_if_small(present, n_segments * len(GRADES))
+    return broadcast_if_small(present, n_segments * len(GRADES), n_bytes * len(GRADES))

@@ -8,12 +8,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 16 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,19 +54,31 @@ def literal_table(
     return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a narrow table that is known to have at most ``n_rows`` rows, if those are few.
+def table_size(rows: DataFrame) -> list[Column]:
+    """Aggregates for the rows and the bytes of a table of text, numbers and arrays of numbers."""
+    widths = [f"8L * {len(rows.columns)}"]
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            widths.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.startswith("array"):
+            widths.append(f"8L * coalesce(array_size({name}), 0)")
+    return [F.expr("count(*)"), F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")]
 
-    The table that it joins is then not shuffled on a key that may be hot. A longer one is joined
+
+def broadcast_if_small(rows: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
+    """Broadcast a table that is known to be at most this large, if that is small.
+
+    The table that it joins is then not shuffled on a key that may be hot. A larger one is joined
     by a shuffle, whose skewed partitions adaptive execution splits.
     """
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute and count a narrow summary once, to be joined to large tables."""
+    """Compute and measure a summary once, to be joined to large tables."""
     stored = checkpoint(rows)
-    return broadcast_if_small(stored, stored.count())
+    [size] = stored.agg(*table_size(stored)).collect()
+    return broadcast_if_small(stored, *size)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
