@@ -1,9 +1,13 @@
 """Personal lists: a ranking that many users share, minus the topics that each one has taken.
 
 All users of a segment and grade who start from the same item share one ranking, so it is worked
-out once. It need not be complete either. A user whose taken topics cover n places can lose at
+out once. It need not be complete either. A user whose taken topics close n places can lose at
 most n of them, so the first ``list_length + n`` places are certain to hold their whole list.
 
+Every place has a *gate*, which a user may have closed. Normally an item has one place per offer,
+and the gate is the offer's topic. Where items are listed only once, the gate is the item itself,
+and it closes when all of the item's topics are taken.
+
 A finished list is a single row with the parallel arrays ``reco_items`` and ``reco_values``.
 Joins, shuffles and stored tables handle that one row, and ``list_rows`` unpacks it at the very
 end. No array here grows with the logs: each is bounded by what the catalog offers to one grade.
@@ -18,7 +22,7 @@ The tables involved:
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlist.operators.blocks import Blocks, spread_join
@@ -35,9 +39,8 @@ PACKED_SCHEMA = (
 # The lists of one ranking are salted into blocks of about this many.
 BLOCK_LISTS = 2_000
 
-# A place is an item with the topics through which it is offered. It is open to a user who has
-# not taken all of them.
-_IS_OPEN = "place -> exists(place.topics, topic -> NOT array_contains(taken_topics, topic))"
+_PACKED = ("reco_items", "reco_values")
+_IS_OPEN = "(value, place) -> NOT array_contains(closed_gates, gates[place])"
 
 
 @dataclass(frozen=True)
@@ -46,9 +49,9 @@ class Ranking:
 
     Attributes:
         key: Columns of ``starts`` that determine the ranking; includes segment_id and grade.
-        best_items: Takes one (key, depth) row per ranking, and the (grade, id, places) rows of
+        best_items: Takes one (key, depth) row per ranking, and the (grade, id, gates) rows of
             the allowed items. Returns (key, matches), the ``depth`` best allowed items as an
-            array of (other_id, score, places) structs, best first.
+            array of (other_id, score, gates) structs, best first.
     """
 
     key: Sequence[str]
@@ -64,20 +67,24 @@ def personal_lists(
     single place under ``rules.distinct_items``. A start without a ranking gets no row.
     """
     length = rules.list_length
-    allowed = _place_per_item(offers) if rules.distinct_items else _place_per_offer(offers, length)
-    depth = F.expr(f"int(least(n_blocked + {length}, {ALL_MATCHES}))")
-    requests = _with_taken_topics(starts, offers, taken).withColumn("depth", depth)
-    kept = f"slice(filter(slice(places, 1, depth), {_IS_OPEN}), 1, {length}) AS kept"
+    if rules.distinct_items:
+        allowed, closed = _place_per_item(offers), closed_items(offers, taken)
+    else:
+        allowed, closed = _place_per_offer(offers, length), closed_topics(offers, taken)
+    depth = F.expr(f"int(least(n_closed + {length}, {ALL_MATCHES}))")
+    requests = with_closed_gates(starts, closed).withColumn("depth", depth)
+    kept = f"slice(filter(arrays_zip(reco_items, reco_values), {_IS_OPEN}), 1, {length}) AS kept"
     return (
         _with_ranked_places(requests, ranking, allowed)
+        .withColumns({name: F.slice(name, 1, F.col("depth")) for name in _PACKED})
         .selectExpr(*starts.columns, kept)
-        .selectExpr(*starts.columns, "kept.reco_item AS reco_items", "kept.reco_value AS reco_values")
+        .select(*starts.columns, "kept.reco_items", "kept.reco_values")
     )
 
 
 def list_rows(lists: DataFrame) -> DataFrame:
     """One row per place: the lists' other columns, then reco_item, reco_value and reco_rank."""
-    others = [name for name in lists.columns if name not in ("reco_items", "reco_values")]
+    others = [name for name in lists.columns if name not in _PACKED]
     # For an inner explode, Spark would compute the array a second time to filter out empty ones.
     places = lists.selectExpr("*", "posexplode_outer(reco_items) AS (position, reco_item)")
     return places.where("position IS NOT NULL").selectExpr(
@@ -92,16 +99,12 @@ def candidates(
 
     With ``taken``, the candidates of taken topics are left out, and the ranks keep their gaps.
     """
-    requests = starts if taken is None else _with_taken_topics(starts, offers, taken)
-    rows = (
-        _with_ranked_places(requests, ranking, _place_per_offer(offers))
-        .selectExpr("*", "posexplode_outer(places) AS (position, place)")
-        .withColumn("topic_id", F.expr("place.topics[0]"))
-        .where("position IS NOT NULL")
-    )
+    requests = starts if taken is None else with_closed_gates(starts, closed_topics(offers, taken))
+    ranked = _with_ranked_places(requests, ranking, _place_per_offer(offers))
+    rows = list_rows(ranked).withColumn("topic_id", F.expr("gates[reco_rank - 1]"))
     if taken is not None:
-        rows = rows.where("NOT array_contains(taken_topics, topic_id)")
-    candidate = ["position + 1 AS candidate_rank", "place.reco_item", "place.reco_value", "topic_id"]
+        rows = rows.where("NOT array_contains(closed_gates, topic_id)")
+    candidate = ["reco_rank AS candidate_rank", "reco_item", "reco_value", "topic_id"]
     return rows.selectExpr(*starts.columns, *candidate)
 
 
@@ -109,47 +112,69 @@ def candidate_counts(
     starts: DataFrame, ranking: Ranking, offers: DataFrame, taken: DataFrame
 ) -> DataFrame:
     """``n_candidates`` and ``n_untaken`` of every list with a ranking, without listing them."""
-    requests = _with_taken_topics(starts, offers, taken)
+    requests = with_closed_gates(starts, closed_topics(offers, taken))
     return _with_ranked_places(requests, ranking, _place_per_offer(offers)).selectExpr(
         *starts.columns,
-        "size(places) AS n_candidates",
-        f"size(filter(places, {_IS_OPEN})) AS n_untaken",
+        "size(gates) AS n_candidates",
+        f"size(if(n_closed = 0, gates, filter(gates, {_IS_OPEN}))) AS n_untaken",
     )
 
 
-def _place_per_item(offers: DataFrame) -> DataFrame:
-    """(grade, id, places), with one place that holds all the item's topics."""
-    item = offers.groupBy("grade", F.col("item_id").alias("id"))
-    return item.agg(F.expr("array(collect_list(topic_id)) AS places"))
+def closed_topics(offers: DataFrame, taken: DataFrame) -> DataFrame:
+    """Per user and grade, each taken topic as a ``gate``, with the ``n_places`` behind it."""
+    offered = offers.groupBy("grade", "topic_id").agg(F.expr("sum(copies) AS n_places"))
+    return _taken_offers(offered, taken).withColumnRenamed("topic_id", "gate")
 
 
-def _place_per_offer(offers: DataFrame, list_length: int = ALL_MATCHES) -> DataFrame:
-    """(grade, id, places), with a place for each copy of an offer that a list has room for."""
-    copies = f"array_repeat(array(topic_id), int(least(copies, {list_length})))"
-    item = offers.groupBy("grade", F.col("item_id").alias("id"))
-    return item.agg(F.expr(f"sort_array(flatten(collect_list({copies}))) AS places"))
+def closed_items(offers: DataFrame, taken: DataFrame) -> DataFrame:
+    """Like ``closed_topics``, for the items that are left without any untaken topic."""
+    n_topics = F.count("*").over(Window.partitionBy("grade", "item_id")).alias("n_topics")
+    rows = _taken_offers(offers.select("grade", "item_id", "topic_id", n_topics), taken)
+    owner = rows.drop("item_id", "topic_id", "n_topics").columns
+    return (
+        rows.groupBy(*owner, "item_id", "n_topics")
+        .agg(F.expr("count(*) AS n_taken"))
+        .where("n_taken = n_topics")
+        .selectExpr(*owner, "item_id AS gate", "1 AS n_places")
+    )
 
 
-def _with_taken_topics(starts: DataFrame, offers: DataFrame, taken: DataFrame) -> DataFrame:
-    """Add the user's ``taken_topics`` of the list's grade, and the ``n_blocked`` places at stake."""
-    owner = [*(name for name in taken.columns if name != "topic_id"), "grade"]
-    offered = offers.groupBy("grade", "topic_id").agg(F.expr("sum(copies) AS n_places"))
-    blocked = (
-        taken.distinct()
-        .join(offered, "topic_id")
-        .repartition(*owner)
-        .groupBy(*owner)
-        .agg(F.expr("collect_list(topic_id) AS topics"), F.expr("sum(n_places) AS n_places"))
+def with_closed_gates(lists: DataFrame, closed: DataFrame) -> DataFrame:
+    """Add the user's ``closed_gates`` of the list's grade, and the ``n_closed`` places at stake."""
+    owner = closed.drop("gate", "n_places").columns
+    per_owner = closed.groupBy(*owner).agg(
+        F.expr("collect_list(gate) AS closed_gates"), F.expr("sum(n_places) AS n_closed")
     )
-    return starts.join(blocked, owner, "left").selectExpr(
-        *starts.columns,
-        "coalesce(topics, array()) AS taken_topics",
-        "coalesce(n_places, 0) AS n_blocked",
+    return lists.join(per_owner, owner, "left").selectExpr(
+        *lists.columns,
+        "coalesce(closed_gates, array()) AS closed_gates",
+        "coalesce(n_closed, 0) AS n_closed",
     )
 
 
+def _taken_offers(offers: DataFrame, taken: DataFrame) -> DataFrame:
+    """The offers of each user's distinct taken topics, partitioned once for all that follows."""
+    return taken.distinct().join(offers, "topic_id").repartition("user_id", "grade")
+
+
+def _place_per_item(offers: DataFrame) -> DataFrame:
+    """(grade, id, gates), with a single place."""
+    items = offers.selectExpr("grade", "item_id AS id").distinct()
+    return items.withColumn("gates", F.array("id"))
+
+
+def _place_per_offer(offers: DataFrame, list_length: int = ALL_MATCHES) -> DataFrame:
+    """(grade, id, gates), with a place for each copy of an offer that a list has room for."""
+    copies = f"array_repeat(topic_id, int(least(copies, {list_length})))"
+    item = offers.groupBy("grade", F.col("item_id").alias("id"))
+    return item.agg(F.expr(f"sort_array(flatten(collect_list({copies}))) AS gates"))
+
+
 def _with_ranked_places(requests: DataFrame, ranking: Ranking, allowed: DataFrame) -> DataFrame:
-    """Add ``places``, each list's ranking: down to its ``depth`` if it has one, or else whole."""
+    """Add each list's ranking as ``reco_items``, ``reco_values`` and ``gates``, place by place.
+
+    The ranking reaches at least down to the list's ``depth``. Without that column it is whole.
+    """
     requests = checkpoint(requests)
     depth = "max(depth)" if "depth" in requests.columns else ALL_MATCHES
     wanted = requests.groupBy(*ranking.key).agg(F.expr(f"{depth} AS depth"))
@@ -158,6 +183,9 @@ def _with_ranked_places(requests: DataFrame, ranking: Ranking, allowed: DataFram
         lambda: Blocks(requests, ranking.key, BLOCK_LISTS),
         lambda: ranking.best_items(wanted, allowed),
     )
-    place = "struct(item.other_id AS reco_item, item.score AS reco_value, topics)"
-    places = f"flatten(transform(matches, item -> transform(item.places, topics -> {place})))"
-    return spread_join(requests, ranked.selectExpr(*ranking.key, f"{places} AS places"), blocks)
+    per_place = (
+        f"flatten(transform(matches, item -> array_repeat(item.{field}, size(item.gates)))) {name}"
+        for field, name in zip(("other_id", "score"), _PACKED)
+    )
+    places = ranked.selectExpr(*ranking.key, *per_place, "flatten(matches.gates) AS gates")
+    return spread_join(requests, places, blocks)

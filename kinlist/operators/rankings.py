@@ -50,7 +50,7 @@ def by_prediction(model: Model, ratings: DataFrame) -> Ranking:
 
 def by_popularity(popular: DataFrame) -> Ranking:
     """Rank the rows of ``popular_items`` by their number of users."""
-    match = "struct(id AS other_id, double(n_users) AS score, places) AS match"
+    match = "struct(id AS other_id, double(n_users) AS score, gates) AS match"
     matches = f"sort_array(collect_list(struct(popularity_rank, {match}))).match AS matches"
 
     def best_items(_wanted: DataFrame, allowed: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def test_rows_are_unpacked_after_the_last_shuffle(inputs):
     rows = list_rows(Serving(inputs, ServingRules(vector_width=2)).lists())
     plan = plan_of(rows)
     assert plan.index("Generate posexplode") < plan.index("Exchange")
-    assert plan.count("array_contains(taken_topics") == 1
+    assert plan.count("array_contains(closed_gates") == 1
     second_user = rows.where("user_id = 2 AND grade = 1")
     assert rows_of(second_user, "reco_rank", "reco_item", "reco_value") == [
         (1, 2, pytest.approx(4 / 17**0.5)),
