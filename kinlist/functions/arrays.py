@@ -10,6 +10,8 @@ from kinlist.functions.columns import RANK_SCALE
 
 # Rows of a score matrix that are in memory at once.
 STRIP_ROWS = 128
+# To find a row's n best cells, it is first folded to the maxima of this many times n sets of cells.
+MAXIMA_PER_MATCH = 8
 
 
 def to_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -55,24 +57,34 @@ def first_copies(matrix: np.ndarray, most: int) -> np.ndarray:
 
 
 def contenders(scores: np.ndarray, depth: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """Cells above ``floor`` that may be among their row's ``depth`` best, near ties included."""
-    if depth < scores.shape[1]:
-        last = np.partition(scores, -depth, axis=1)[:, -depth, None]
+    """Cells above ``floor`` that may be among their row's ``depth`` best, near ties included.
+
+    The ``depth``-th best of any subset of a row is a lower bound on that of the whole row. Taken
+    among maxima it is a tight one, and far cheaper than partitioning the row.
+    """
+    n_rows, n_columns = scores.shape
+    if depth < n_columns:
+        n_folds = max(1, n_columns // (MAXIMA_PER_MATCH * depth))
+        folded = scores[:, : n_columns - n_columns % n_folds].reshape(n_rows, n_folds, -1)
+        last = np.partition(folded.max(axis=1), -depth, axis=1)[:, -depth, None]
         floor = np.maximum(last - (2 + np.abs(last)) / RANK_SCALE, floor)
     return true_cells(scores > floor)
 
 
+def rank_values(scores: np.ndarray) -> np.ndarray:
+    """Scores as they are compared: those equal at nine decimals get the same value."""
+    return np.rint(scores * RANK_SCALE)
+
+
 def best_in_rows(
-    rows: np.ndarray, scores: np.ndarray, depths: np.ndarray, floor: float
+    rows: np.ndarray, values: np.ndarray, depths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pick each row's ``depths`` best entries above ``floor``, by score at nine decimals.
+    """Pick each row's ``depths`` entries with the highest values. Of equal ones, the earlier wins.
 
-    Of equal entries, the earlier wins. Returns the indexes of the picked entries, row by row and
-    best first, and how many of them each row has.
+    Returns the indexes of the picked entries, row by row and best first, and how many of them
+    each row has.
     """
-    narrow_rows = rows.astype(np.min_scalar_type(len(depths)))
-    order = np.lexsort((-np.rint(scores * RANK_SCALE), narrow_rows))
-    order = order[scores[order] > floor]
+    order = np.lexsort((-values, rows.astype(np.min_scalar_type(len(depths)))))
     rows = rows[order]
     counts = np.bincount(rows, minlength=len(depths))
     places = np.arange(len(rows)) - (counts.cumsum() - counts)[rows]

@@ -73,7 +73,7 @@ def approximate_matches(
 
     sides = in_cells(queries, QUERY_CELLS), in_cells(targets.drop("copy_no"), TARGET_CELLS)
     search = *sides, [*keys, "cell"]
-    return merge_matches(matches_per_tile(*search, Grid.between(*search), measure), keys)
+    return merge_matches(matches_per_tile(*search, Grid.between(*search), measure), keys, measure)
 
 
 def _nearest_cells(queries: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinlist.functions.arrays import strips, to_matrix, true_cells
 from kinlist.functions.columns import RANK_SCALE
 from kinlist.operators.blocks import Blocks, map_blocks
-from kinlist.operators.similarity import pairs_above
 from kinlist.operators.tiles import map_triangle
 from kinlist.runtime import checkpoint, lookup_table, union_all
 
@@ -28,9 +28,11 @@ def similarity_clusters(vectors: DataFrame, keys: Sequence[str], min_cosine: flo
     """(keys, id, cluster_id, cluster_size) for every vector; a cluster bears its lowest id.
 
     Two vectors are linked if their cosine, at nine decimals, reaches ``min_cosine``. A tile
-    reduces its links to stars before emitting them, so a clique of n vectors leaves it as n - 1
-    edges.
+    compares only one of several equal vectors and reduces its links to stars before emitting
+    them, so a clique of n vectors leaves it as n - 1 edges.
     """
+    if min_cosine > 1:
+        raise ValueError(f"min_cosine must be at most 1, got {min_cosine}")
     keys = list(keys)
     blocks = Blocks(vectors, keys, LINK_BLOCK_ROWS)
     kernel = partial(_stars_of_tile, floor=min_cosine - 0.5 / RANK_SCALE)
@@ -92,9 +94,24 @@ def _are_stars(edges: DataFrame, keys: list[str]) -> bool:
     return degrees.where("is_inner").isEmpty()
 
 
+class _Directions:
+    """A block's distinct unit ``vectors`` with one of the ``ids`` of each, and links to the rest."""
+
+    def __init__(self, block: pa.Table):
+        ids, matrix = block["id"].to_numpy(), to_matrix(block["features"])
+        distinct, first, copy_of = np.unique(matrix, return_index=True, return_inverse=True, axis=0)
+        self.vectors = distinct / np.linalg.norm(distinct, axis=1, keepdims=True)
+        self.ids = ids[first]
+        self.links_to_copies = ids, self.ids[copy_of]
+
+
 def _stars_of_tile(first: pa.Table, second: pa.Table, floor: float) -> Iterator[Sequence]:
-    stars = [_stars(ids, other_ids) for ids, other_ids, _ in pairs_above(first, second, floor)]
-    yield _stars(*map(np.concatenate, zip(*stars)))
+    left, right = _Directions(first), _Directions(second)
+    links = [left.links_to_copies] if first is second else []
+    for strip in strips(len(left.ids)):
+        rows, columns = true_cells(left.vectors[strip] @ right.vectors.T > floor)
+        links.append(_stars(left.ids[strip][rows], right.ids[columns]))
+    yield _stars(*map(np.concatenate, zip(*links)))
 
 
 def _stars_of_edges(edges: pa.Table) -> Iterator[Sequence]:

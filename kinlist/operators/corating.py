@@ -115,7 +115,8 @@ def _best_pairs(rows: pa.Table, columns: pa.Table, _: pa.Table, count: int) -> I
     for strip, dots, common in _pair_sums(left, right):
         cosines = dots / np.outer(left.norms[strip], right.norms)
         cells = arrays.contenders(cosines, count, 0.0)
-        best, lengths = arrays.best_in_rows(cells[0], cosines[cells], np.full(len(dots), count), 0.0)
+        values = arrays.rank_values(cosines[cells])
+        best, lengths = arrays.best_in_rows(cells[0], values, np.full(len(dots), count))
         row, column = cells = cells[0][best], cells[1][best]
         ranks = np.arange(1, len(best) + 1) - (lengths.cumsum() - lengths)[row]
         yield left.ids[strip][row], ranks, right.ids[column], cosines[cells], common[cells]

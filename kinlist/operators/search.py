@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kinlist.functions import arrays
 from kinlist.functions.columns import RANK_SCALE
-from kinlist.operators.tiles import Grid
+from kinlist.operators.tiles import Grid, TileCells
 
 ALL_MATCHES = 2**31 - 1
 
@@ -28,7 +28,7 @@ class Measure:
     Attributes:
         normalised: Divide the dot product by both lengths. No vector may then be all zero.
         neighbours_only: Match only other ids, and only with a score above zero.
-        single_precision: Round scores to floats before they are ranked.
+        single_precision: Round scores to floats, and rank them exactly as those.
     """
 
     normalised: bool = False
@@ -60,7 +60,7 @@ def best_matches(
         barred: (keys, id, other_id) pairs that must not match. They take up no rank.
     """
     found = matches_per_tile(queries, targets, keys, grid, measure, barred)
-    return merge_matches(found, keys) if grid.splits_columns else found
+    return merge_matches(found, keys, measure) if grid.splits_columns else found
 
 
 def matches_per_tile(
@@ -79,10 +79,11 @@ def matches_per_tile(
     return grid.map(queries, targets, keys, kernel, output, barred)
 
 
-def merge_matches(found: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_matches(found: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
     """Keep the best of the matches that a query found in several tiles, each target once."""
     query = [*keys, "id", "depth"]
-    sortable = f"transform(found, m -> struct(-rint(m.score * {RANK_SCALE}D) AS sort_key, m))"
+    value = "m.score" if measure.single_precision else f"rint(m.score * {RANK_SCALE}D)"
+    sortable = f"transform(found, m -> struct(-{value} AS sort_key, m))"
     is_first = "(m, position) -> NOT m.other_id <=> get(ranked, position - 1).other_id"
     return (
         found.repartition(*query)
@@ -101,31 +102,22 @@ def match_rows(found: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def marked_cells(rows: pa.Table, columns: pa.Table, cells: pa.Table) -> np.ndarray:
-    """The cells of a tile as a boolean matrix."""
-    marked = np.zeros((rows.num_rows, columns.num_rows), dtype=bool)
-    if cells.num_rows:
-        row = arrays.positions_in(cells["id"], rows["id"])
-        column = arrays.positions_in(cells["other_id"], columns["id"])
-        known = (row >= 0) & (column >= 0)
-        marked[row[known], column[known]] = True
-    return marked
-
-
 def _best_in_tile(
     queries: pa.Table, targets: pa.Table, barred: pa.Table, measure: Measure, details: list[str]
 ) -> Iterator[Sequence]:
-    targets = targets.sort_by("id")
     ids, depths = queries["id"].to_numpy(), queries["depth"].to_numpy()
-    excluded = marked_cells(queries, targets, barred)
+    pairs = [barred.select(["id", "other_id"])] if barred.num_rows else []
     if measure.neighbours_only:
-        excluded |= ids[:, None] == targets["id"].to_numpy()
+        pairs.append(pa.table({"id": ids, "other_id": ids}))
     # Equal targets tie and ties go to the lowest ids, so only so many copies can be matches.
-    most_copies = int(depths.max()) + int(np.count_nonzero(excluded, axis=1).max())
-    useful = arrays.first_copies(arrays.to_matrix(targets["features"]), most_copies)
-    targets, excluded = targets.filter(useful).combine_chunks(), excluded.compress(useful, axis=1)
+    most_barred = sum(np.unique_counts(table["id"]).counts.max() for table in pairs)
+    targets = targets.sort_by("id")
+    right = arrays.to_matrix(targets["features"])
+    useful = arrays.first_copies(right, int(depths.max()) + most_barred)
+    targets, right = targets.filter(useful).combine_chunks(), right[useful]
+    excluded = [TileCells(queries, targets, table) for table in pairs]
 
-    left, right = arrays.to_matrix(queries["features"]), arrays.to_matrix(targets["features"])
+    left = arrays.to_matrix(queries["features"])
     left_scale, right_scale = (
         np.linalg.norm(side, axis=1) if measure.normalised else np.ones(len(side))
         for side in (left, right)
@@ -135,15 +127,19 @@ def _best_in_tile(
 
     for strip in arrays.strips(len(left)):
         rough = scaled_left[strip] @ scaled_right
-        rough[excluded[strip]] = -np.inf
+        for cells in excluded:
+            rough[cells.within(strip)] = -np.inf
         rows, columns = arrays.contenders(rough, int(depths[strip].max()), floor - 1e-12)
         # A matrix product's last bit depends on the tile's shape. Summing the few contenders
         # again in a fixed order gives a pair the same score wherever it is computed.
         scores = (left[strip].take(rows, axis=0) * right.take(columns, axis=0)).sum(axis=1)
         scores /= left_scale[strip][rows] * right_scale[columns]
+        rows, columns, scores = (entries[scores > floor] for entries in (rows, columns, scores))
         if measure.single_precision:
-            scores[:] = scores.astype(np.float32)
-        best, lengths = arrays.best_in_rows(rows, scores, depths[strip], floor)
+            scores = values = scores.astype(np.float32).astype(np.float64)
+        else:
+            values = arrays.rank_values(scores)
+        best, lengths = arrays.best_in_rows(rows, values, depths[strip])
         other_ids, *rest = (targets[name].chunk(0).take(columns[best]) for name in ["id", *details])
         matches = pa.StructArray.from_arrays(
             [other_ids, scores[best], *rest], ["other_id", "score", *details]

@@ -82,17 +82,15 @@ def similarity_quantiles(
     )
 
 
-def pairs_above(
-    first: pa.Table, second: pa.Table, floor: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids and cosines of the unordered pairs in a triangle's tile with a cosine above ``floor``."""
+def _positive_in_tile(first: pa.Table, second: pa.Table) -> Iterator[Sequence]:
+    """Ids and cosines of the unordered pairs in a triangle's tile with a cosine above zero."""
     left, right = to_matrix(first["features"]), to_matrix(second["features"])
     left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
     left_ids, right_ids = first["id"].to_numpy(), second["id"].to_numpy()
     for strip in strips(len(left)):
         # Dividing after the product keeps the cosine of orthogonal vectors at exactly zero.
         cosines = left[strip] @ right.T / np.outer(left_norms[strip], right_norms)
-        wanted = cosines > floor
+        wanted = cosines > 0
         if first is second:
             wanted &= left_ids[strip, None] < right_ids
         rows, columns = true_cells(wanted)
@@ -100,13 +98,13 @@ def pairs_above(
 
 
 def _both_ways(first: pa.Table, second: pa.Table) -> Iterator[Sequence]:
-    for ids, other_ids, cosines in pairs_above(first, second, 0.0):
+    for ids, other_ids, cosines in _positive_in_tile(first, second):
         yield ids, other_ids, cosines
         yield other_ids, ids, cosines
 
 
 def _evenly_spaced_cosines(block: pa.Table) -> Iterator[Sequence]:
-    cosines = np.sort(np.concatenate([found for _, _, found in pairs_above(block, block, 0.0)]))
+    cosines = np.sort(np.concatenate([found for _, _, found in _positive_in_tile(block, block)]))
     is_split = block["n_blocks"][0].as_py() > 1
     spacing = SPLIT_GROUP_SPACING if is_split else max(1, len(cosines) // MIN_POINTS)
     yield (cosines[spacing // 2 :: spacing],)

@@ -7,11 +7,13 @@ inside the task, which emits just the cells that the caller wants.
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinlist.functions.arrays import positions_in
 from kinlist.operators.blocks import (
     Blocks,
     Kernel,
@@ -109,6 +111,23 @@ class Grid:
         return side.drop("n_row_blocks", "n_column_blocks")
 
 
+class TileCells:
+    """Where (id, other_id) pairs lie among a tile's rows and columns. Unknown ids are ignored."""
+
+    def __init__(self, rows: pa.Table, columns: pa.Table, pairs: pa.Table):
+        places = np.empty((2, 0), dtype=np.int32)
+        if pairs.num_rows:
+            row = positions_in(pairs["id"], rows["id"])
+            column = positions_in(pairs["other_id"], columns["id"])
+            places = np.stack([row, column])[:, (row >= 0) & (column >= 0)]
+        self._rows, self._columns = places[:, np.argsort(places[0])]
+
+    def within(self, strip: slice) -> tuple[np.ndarray, np.ndarray]:
+        """An index that selects the pairs in the matrix of one strip of rows."""
+        start, stop = np.searchsorted(self._rows, [strip.start, strip.stop])
+        return self._rows[start:stop] - strip.start, self._columns[start:stop]
+
+
 def map_triangle(rows: DataFrame, blocks: Blocks, kernel: Kernel, output: str) -> DataFrame:
     """Run ``kernel(first, second)`` once per unordered pair of a group's blocks.
 

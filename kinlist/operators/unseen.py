@@ -7,6 +7,7 @@ items product is never joined or shuffled.
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from kinlist.functions.arrays import strips, to_matrix, true_cells
 from kinlist.operators.als import Model
 from kinlist.operators.ratings import MEMBER
-from kinlist.operators.search import Measure, best_matches, marked_cells, match_rows
-from kinlist.operators.tiles import Grid
+from kinlist.operators.search import Measure, best_matches, match_rows
+from kinlist.operators.tiles import Grid, TileCells
 from kinlist.runtime import checkpoint, run_together
 
 _SEGMENT = ["segment_id"]
@@ -79,19 +80,24 @@ def _cells(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("segment_id", "user_id AS id", "item_id AS other_id")
 
 
-def _empty_cells(users: pa.Table, items: pa.Table, rated: pa.Table) -> Iterator[Sequence]:
-    empty = ~marked_cells(users, items, rated)
+def _empty_strips(
+    users: pa.Table, items: pa.Table, rated: pa.Table
+) -> Iterator[tuple[slice, np.ndarray, Sequence]]:
+    """Per strip of users: which of its cells have no rating, and the two ids of each of those."""
+    filled = TileCells(users, items, rated)
     user_ids, item_ids = users["id"].to_numpy(), items["id"].to_numpy()
     for strip in strips(users.num_rows):
-        rows, columns = true_cells(empty[strip])
-        yield user_ids[strip][rows], item_ids[columns]
+        is_empty = np.ones((strip.stop - strip.start, items.num_rows), dtype=bool)
+        is_empty[filled.within(strip)] = False
+        rows, columns = true_cells(is_empty)
+        yield strip, is_empty, (user_ids[strip][rows], item_ids[columns])
+
+
+def _empty_cells(users: pa.Table, items: pa.Table, rated: pa.Table) -> Iterator[Sequence]:
+    return (ids for _, _, ids in _empty_strips(users, items, rated))
 
 
 def _scored_empty_cells(users: pa.Table, items: pa.Table, rated: pa.Table) -> Iterator[Sequence]:
-    empty = ~marked_cells(users, items, rated)
-    user_ids, item_ids = users["id"].to_numpy(), items["id"].to_numpy()
     user_vectors, item_vectors = to_matrix(users["features"]), to_matrix(items["features"])
-    for strip in strips(users.num_rows):
-        rows, columns = true_cells(empty[strip])
-        predictions = user_vectors[strip] @ item_vectors.T
-        yield user_ids[strip][rows], item_ids[columns], predictions[empty[strip]]
+    for strip, is_empty, ids in _empty_strips(users, items, rated):
+        yield *ids, (user_vectors[strip] @ item_vectors.T)[is_empty]
