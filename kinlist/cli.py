@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from kinlist import queries
 from kinlist.operators.als import Model
-from kinlist.plans import intake, nightly, training
+from kinlist.operators.segmentation import N_SEGMENTS
+from kinlist.plans import incremental, intake, nightly, reports, training
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
+from kinlist.runtime import SESSION_SETTINGS, checkpoint
 from kinlist.settings import AlsParams, ServingRules
-from kinlist.sources import stores
+from kinlist.sources import published, stores
 from kinlist.sources.extracts import ExtractError, read_extracts
 from kinlist.sources.layout import RunFolders, run_date_after
-from kinlist.sources.tables import SCHEMAS, stream_table
+from kinlist.sources.run_log import RunLog
+from kinlist.sources.tables import SCHEMAS, read_table, stream_table
 from kinlist.streaming import jobs
 
 SHOWN_ROWS = 50
@@ -32,16 +35,22 @@ RULE_FLAGS = {
     "approximate": "search large models approximately",
 }
 STREAMS = ("distinct-usage", "segment-activity", "latest-items", "group-ratings", "lists")
+MERGES = ("ratings", "latest-items", "lists")
+
+
+class CheckFailed(Exception):
+    """A command that inspects a run has found it unfinished or faulty."""
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     parser = _parser()
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"kinlist {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"kinlist {args.command}").config(map=SESSION_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
         args.run(spark, args)
-    except (ExtractError, ValueError) as error:
+    except (CheckFailed, ExtractError, ValueError) as error:
         parser.exit(1, f"kinlist: {error}\n")
 
 
@@ -60,31 +69,86 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
-    folders = RunFolders(args.base, args.run_date)
-    chosen = F.col("is_largest") if args.largest else None
-    options = _run_options(spark, args)
-    run = nightly.NightlyRun(spark, folders, chosen=chosen, resume=args.resume, **options)
+    run = nightly.NightlyRun(spark, _folders(args), resume=args.resume, **_run_options(spark, args))
     run.complete(args.wave_size)
     run.log.entries("rejected").show(SHOWN_ROWS)
 
 
+def _largest(spark: SparkSession, args: argparse.Namespace) -> None:
+    nightly.serve_largest(spark, args.base, args.run_date, **_run_options(spark, args))
+
+
 def _rerun(spark: SparkSession, args: argparse.Namespace) -> None:
     target = args.base, args.run_date, args.segment
     nightly.rerun_segment(spark, *target, args.list_length, **_run_options(spark, args))
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    log = RunLog(spark, _folders(args))
+    log.history().orderBy("attempt").show(SHOWN_ROWS, truncate=False)
+    _require_finished(log)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    folders = _folders(args)
+    _require_finished(RunLog(spark, folders))
+    inputs = Inputs.from_extracts(spark, RunFolders(args.base, args.against or args.run_date))
+    lists = published.read_packed_lists(spark, folders)
+    report = reports.audit_lists(lists, Serving(inputs, _rules(args), chosen=F.lit(True)))
+    faulty = checkpoint(report.where("n_outdated + n_taken + n_not_allowed > 0"))
+    if n_faulty := faulty.count():
+        faulty.orderBy("segment_id", "grade").show(SHOWN_ROWS)
+        raise CheckFailed(f"The lists of {n_faulty} work items break the rules")
+
+
+def _require_finished(log: RunLog) -> None:
+    if not log.has("finished"):
+        raise CheckFailed(f"Run date {log.folders.run_date} has not finished")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    folders = RunFolders(args.base, args.run_date)
-    serving = Serving(Inputs(read_extracts(spark, folders).__getitem__), _rules(args))
+    folders = _folders(args)
+    serving = Serving(Inputs.from_extracts(spark, folders), _rules(args))
     training.train_and_store(serving, folders, _params(args)).show(SHOWN_ROWS)
 
 
+def _segment(spark: SparkSession, args: argparse.Namespace) -> None:
+    folders = _folders(args)
+    inputs = Inputs.from_extracts(spark, folders, "usage_log", "item_topic", "topic_catalog")
+    users = training.deliver_segments(inputs, folders, args.segments)
+    users.groupBy("segment_no").count().orderBy("segment_no").show(SHOWN_ROWS)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    folders = RunFolders(args.base, args.run_date)
+    folders = _folders(args)
     verdicts = intake.validate_tables(spark, read_extracts(spark, folders), folders)
     verdicts.orderBy("table_name", "verdict").show(SHOWN_ROWS)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = Inputs.from_parquet(spark, args.data_dir)
+    match args.table:
+        case "ratings":
+            stored = incremental.StoredRatings(spark, args.folder)
+        case "latest-items":
+            stored = incremental.StoredLatestItems(spark, args.folder)
+        case "lists":
+            stored = incremental.StoredLists(spark, args.folder, Serving(inputs, _rules(args)))
+    if args.since is None:
+        stored.rebuild(inputs)
+    elif stored.table.exists():
+        stored.catch_up(inputs, args.since)
+    else:
+        raise ValueError(f"There is no table at {args.folder}; build it first, without --since")
+
+
+def _merge_usage(spark: SparkSession, args: argparse.Namespace) -> None:
+    stored = incremental.StoredUsage(spark, args.folder)
+    if not stored.table.exists():
+        stored.rebuild(read_table(spark, args.data_dir, "usage_log"))
+    stored.merge(read_table(spark, args.data_dir, "usage_lines"))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = Inputs.from_parquet(spark, args.data_dir)
     usage_log = stream_table(spark, f"{args.inbox}/usage_log", "usage_log")
@@ -113,6 +177,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(SHOWN_ROWS)
 
 
+def _folders(args: argparse.Namespace) -> RunFolders:
+    return RunFolders(args.base, args.run_date)
+
+
 def _rules(args: argparse.Namespace) -> ServingRules:
     flags = {name: getattr(args, name) for name in RULE_FLAGS}
     return ServingRules(args.list_length, args.segment_bound, vector_width=args.width, **flags)
@@ -162,12 +230,28 @@ def _parser() -> argparse.ArgumentParser:
     night = command("nightly", _nightly, "publish a run date's lists from its extracts", *serving)
     night.add_argument("--resume", action="store_true", help="keep what a stopped run completed")
     night.add_argument("--wave-size", type=int, help="publish this many work items at a time")
-    night.add_argument("--largest", action="store_true", help="serve only the largest segment")
+    command("largest", _largest, "add the largest segment, which a night skips", *serving)
     rerun = command("rerun", _rerun, "replace the published lists of one segment", *serving)
     rerun.add_argument("segment")
+    command("status", _status, "show a run date's attempts; fail unless it finished", dated)
+    audit = command("audit", _audit, "fail if published lists break the rules", dated, rules)
+    audit.add_argument("--against", metavar="DATE", help="judge by the extracts of this run date")
+
     command("train", _train, "train and save a run date's models", dated, rules, fitting)
+    segment = command("segment", _segment, "cluster users and deliver the segment extract", dated)
+    segment.add_argument("--segments", type=int, default=N_SEGMENTS, help="how many to form")
     command("validate", _validate, "store good extract rows and quarantine the others", dated)
 
+    merge = command("merge", _merge, "build a stored table, or apply newer log rows to it", rules)
+    merge.add_argument("table", choices=MERGES)
+    merge.add_argument(
+        "--since", type=date.fromisoformat, help="day of the last run; default: build anew"
+    )
+    usage = command("merge-usage", _merge_usage, "merge raw usage lines into a stored table")
+    for merging in (merge, usage):
+        merging.add_argument("data_dir", help="folder of the Parquet tables")
+        merging.add_argument("folder", help="where the table is stored")
+
     stream = command("stream", _stream, "keep a stored table current as log files arrive", rules)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("data_dir", help="folder of the static Parquet tables")

@@ -169,7 +169,8 @@ class _Block:
             self.item_ids, self.item_vectors = items["item_id"], to_matrix(items["features"])
             ratings = ratings.filter(pc.is_in(ratings["item_id"], self.item_ids))
         # A fixed order makes the floating-point sums independent of the order of arrival.
-        ratings = ratings.sort_by([(name, "ascending") for name in ("user_id", "item_id", "rating")])
+        order = [(name, "ascending") for name in ("user_id", "item_id", "rating")]
+        ratings = ratings.sort_by(order)
         self.user_ids, self._users = np.unique(ratings["user_id"], return_inverse=True)
         self._items = positions_in(ratings["item_id"], self.item_ids)
         self._by_item = np.argsort(self._items, kind="stable")

@@ -74,7 +74,8 @@ def spread_join(users: DataFrame, shared: DataFrame, blocks: Blocks) -> DataFram
     """
     on = blocks.keys
     if blocks.any_split:
-        users, shared, on = blocks.assign(users, "user_id"), blocks.replicate(shared), [*on, "block"]
+        users, shared = blocks.assign(users, "user_id"), blocks.replicate(shared)
+        on = [*on, "block"]
     return spread(users, *on).join(shared.hint("merge"), on).drop("n_blocks", "block")
 
 

@@ -95,7 +95,7 @@ def _are_stars(edges: DataFrame, keys: list[str]) -> bool:
 
 
 class _Directions:
-    """A block's distinct unit ``vectors`` with one of the ``ids`` of each, and links to the rest."""
+    """A block's distinct unit ``vectors``, an id for each, and links to the ids of its copies."""
 
     def __init__(self, block: pa.Table):
         ids, matrix = block["id"].to_numpy(), to_matrix(block["features"])

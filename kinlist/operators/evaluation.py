@@ -133,7 +133,10 @@ def rank_changes(lists: DataFrame) -> DataFrame:
             for version, which in versions.items()
         )
     )
-    ranks = (f"int(nullif(array_position({name}, reco_item), 0)) AS {name}_rank" for name in versions)
+    ranks = (
+        f"int(nullif(array_position({version}, reco_item), 0)) AS {version}_rank"
+        for version in versions
+    )
     kind = "CASE WHEN old_rank IS NULL THEN 'added' WHEN new_rank IS NULL THEN 'dropped'"
     return (
         pairs.where("old != new")

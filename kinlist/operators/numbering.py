@@ -45,3 +45,11 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) ->
     )
     number = (F.col("position") + F.col("shift")).alias(name)
     return ranged.join(shifts, [group, "range_no"]).select(*rows.columns, number)
+
+
+def with_dense_id(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``dense_id``, a 32-bit number that counts each group's rows from 0."""
+    too_many = "raise_error('More distinct ids than 32 bits can number')"
+    return number_rows(rows, group, order, "row_no").selectExpr(
+        *rows.columns, f"coalesce(try_cast(row_no - 1 AS int), {too_many}) AS dense_id"
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinlist.functions import csv_fields
 from kinlist.functions.columns import pass_flag
 from kinlist.operators.cleaning import verdict
-from kinlist.operators.numbering import number_rows
+from kinlist.operators.numbering import with_dense_id
 from kinlist.operators.ratings import PAIR
 from kinlist.sources.tables import EXTRACT_COLUMNS
 
@@ -65,10 +65,5 @@ def dense_ids(usage: DataFrame) -> DataFrame:
         .groupBy("side", "source_id")
         .agg(F.count("*").alias("n_rows"))
     )
-    too_many = "raise_error('More distinct ids than 32 bits can number')"
-    return number_rows(ids, "side", ["source_id"], "row_no").selectExpr(
-        "side",
-        "source_id",
-        f"coalesce(try_cast(row_no - 1 AS int), {too_many}) AS dense_id",
-        "n_rows",
-    )
+    numbered = with_dense_id(ids, "side", ["source_id"])
+    return numbered.select("side", "source_id", "dense_id", "n_rows")

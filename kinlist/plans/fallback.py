@@ -9,7 +9,7 @@ from kinlist.operators import rankings
 from kinlist.operators.lists import LIST, list_rows
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
-from kinlist.runtime import checkpoint, union_all
+from kinlist.runtime import checkpoint, run_together, union_all
 from kinlist.settings import ServingRules
 
 
@@ -20,9 +20,16 @@ def lists_with_fallback(inputs: Inputs, rules: ServingRules = ServingRules()) ->
     'popular': the segment's most used items, minus those whose topics the user has all taken.
     """
     serving = Serving(inputs, replace(rules, own_grade_only=True, distinct_items=True))
-    similar = checkpoint(serving.lists().drop("recent_item")).where("size(reco_items) > 0")
+    serving.prepare()
+    most_used = rankings.popular_items(
+        inputs.usage, inputs.members, serving.offers, rules.list_length
+    )
+    similar, items = run_together(
+        serving.spark,
+        lambda: checkpoint(serving.lists().drop("recent_item")).where("size(reco_items) > 0"),
+        lambda: checkpoint(most_used),
+    )
     unserved = inputs.members.join(inputs.grades, "user_id").join(similar, LIST, "left_anti")
-    items = rankings.popular_items(inputs.usage, inputs.members, serving.offers, rules.list_length)
     popular = serving.lists(unserved, ranking=rankings.by_popularity(items))
     lists = union_all(
         similar.withColumn("source", F.lit("similar")),

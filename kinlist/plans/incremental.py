@@ -1,9 +1,12 @@
 """Keeping stored tables current by recomputing only what new rows have changed.
 
 Every merge is one commit to a ``KeyedTable``: if it fails, the table stays as it was, and if it
-is repeated, nothing changes.
+is repeated, nothing changes. A table is filled once by ``rebuild``. After that, ``catch_up``
+applies the log rows that have arrived since the last run.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +50,10 @@ class StoredRatings:
         """Store the ratings of all members."""
         self.table.overwrite(inputs.ratings().withColumn("refreshed", F.lit(False)))
 
+    def catch_up(self, inputs: Inputs, last_run: date) -> None:
+        """Merge the users with usage logged since ``last_run``."""
+        self.merge(inputs, affected_users(inputs.since(last_run).usage))
+
     def merge(self, inputs: Inputs, users: DataFrame) -> None:
         """Rate ``users`` again from their whole history, since new breadth raises old ratings."""
         history = used_items(inputs.usage).join(users, "user_id", "left_semi")
@@ -69,6 +76,10 @@ class StoredLatestItems:
         latest = recency.members_latest_items(inputs.usage, inputs.members)
         self.table.overwrite(latest.withColumn("outcome", F.lit("kept")))
 
+    def catch_up(self, inputs: Inputs, last_run: date) -> None:
+        """Merge the usage logged since ``last_run``."""
+        self.merge(inputs.since(last_run).usage, inputs.members)
+
     def merge(self, new_usage: DataFrame, members: DataFrame) -> None:
         """Apply new usage without the older log. A late row never displaces a newer one."""
         arrived = recency.members_latest_items(new_usage, members)
@@ -92,6 +103,11 @@ class StoredLists:
         lists = self._serving.lists(*list_inputs(self._serving, inputs))
         self.table.overwrite(lists.withColumn("refreshed", F.lit(False)))
 
+    def catch_up(self, inputs: Inputs, last_run: date) -> None:
+        """Merge the users with a row in either log since ``last_run``."""
+        arrived = inputs.since(last_run)
+        self.merge(inputs, affected_users(arrived.usage, arrived.taken))
+
     def merge(self, inputs: Inputs, users: DataFrame) -> None:
         """Replace all lists of ``users``, which may make a list appear, shrink or vanish."""
         lists = self._serving.lists(*list_inputs(self._serving, inputs, users))

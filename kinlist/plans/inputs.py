@@ -12,6 +12,8 @@ from kinlist.operators import cleaning
 from kinlist.operators.als import Model
 from kinlist.operators.ratings import implicit_ratings
 from kinlist.settings import VECTOR_WIDTH
+from kinlist.sources.extracts import read_extracts
+from kinlist.sources.layout import RunFolders
 from kinlist.sources.tables import LOGS, read_table
 
 
@@ -29,6 +31,11 @@ class Inputs:
         """Tables stored as ``<data_dir>/<table>.parquet``."""
         return cls(partial(read_table, spark, data_dir))
 
+    @classmethod
+    def from_extracts(cls, spark: SparkSession, folders: RunFolders, *tables: str) -> "Inputs":
+        """The named CSV extracts of a run date, by default all six."""
+        return cls(read_extracts(spark, folders, *tables).__getitem__)
+
     def typed(self, table: str) -> DataFrame:
         """A table's rows with valid ids, the ids as numbers and empty text as null."""
         return cleaning.typed(self.raw(table))
@@ -87,7 +94,10 @@ class Inputs:
     def replace(self, **views: DataFrame) -> "Inputs":
         """The same inputs with some of the typed views exchanged."""
         other = copy.copy(self)
-        vars(other).update(views)
+        for name, rows in views.items():
+            if not isinstance(getattr(Inputs, name, None), cached_property):
+                raise TypeError(f"Inputs have no view named {name!r}")
+            setattr(other, name, rows)
         return other
 
     def before(self, day: date) -> "Inputs":

@@ -15,6 +15,7 @@ from kinlist.settings import ServingRules
 from kinlist.sources.extracts import read_extracts
 from kinlist.sources.layout import RunFolders
 from kinlist.sources.stores import replacing
+from kinlist.sources.tables import EXTRACT_COLUMNS
 
 
 def arrival_report(spark: SparkSession, folders: RunFolders) -> DataFrame:
@@ -25,40 +26,38 @@ def arrival_report(spark: SparkSession, folders: RunFolders) -> DataFrame:
     return profile.select(table_name, column_name, run_date, *counts)
 
 
-def take_in(
-    extracts: Mapping[str, DataFrame], rules: ServingRules, for_training: bool
-) -> tuple[Inputs, DataFrame]:
-    """Inputs for serving, and (table_name, n_rows, n_rejected) counts of rows with invalid ids.
+def take_in(inputs: Inputs, rules: ServingRules) -> tuple[DataFrame, DataFrame]:
+    """Each user's latest item, and (table_name, n_rows, n_rejected) counts of invalid ids.
 
-    The usage extract is by far the largest, and it is parsed only once. One pass reduces it to
-    the latest row of each user or, ``for_training``, of each user and item. Rejected rows are
-    gathered under a null user, so the same pass counts them.
+    The usage extract is by far the largest, so one pass over it serves both: rejected rows are
+    gathered under a null user, and every user's rows are counted along with their latest.
     """
-    usage_log = extracts["usage_log"]
+    usage_log = inputs.raw("usage_log")
     is_valid = cleaning.has_valid_ids(usage_log)
-    reduced = checkpoint(
+    per_user = checkpoint(
         usage_log.select(
             *(F.when(is_valid, id_number(name)).alias(name) for name in cleaning.ID_COLUMNS),
             text_or_null("period").alias("period"),
             parsed_score("score_rate").alias("score"),
         )
-        .groupBy("user_id", *(["item_id"] if for_training else []))
+        .groupBy("user_id")
         .agg(F.max(recency(rules.passed_first)).alias("latest"), F.count("*").alias("n_rows"))
         .select("user_id", *recency_fields("latest"), "n_rows")
+        .select("user_id", "item_id", "n_rows")
     )
+    extracts = {table: inputs.raw(table) for table in EXTRACT_COLUMNS}
     weighed = {
         table: rows.select(cleaning.has_valid_ids(rows).alias("is_valid"), F.lit(1).alias("n_rows"))
         for table, rows in extracts.items()
         if cleaning.id_columns(rows)
     }
-    weighed["usage_log"] = reduced.selectExpr("user_id IS NOT NULL AS is_valid", "n_rows")
+    weighed["usage_log"] = per_user.selectExpr("user_id IS NOT NULL AS is_valid", "n_rows")
     rejected = (
         union_all(*(rows.withColumn("table_name", F.lit(table)) for table, rows in weighed.items()))
         .groupBy("table_name")
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(if(is_valid, 0, n_rows)) AS n_rejected"))
     )
-    usage = reduced.where("user_id IS NOT NULL").drop("passed", "n_rows")
-    return Inputs(extracts.__getitem__).replace(usage=usage), rejected
+    return per_user.where("user_id IS NOT NULL").drop("n_rows"), rejected
 
 
 def validate_tables(

@@ -12,7 +12,7 @@ from kinlist.operators.segments import WORK_ITEM
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.intake import take_in
 from kinlist.plans.serving import Serving
-from kinlist.runtime import literal_table, lookup_table, run_together
+from kinlist.runtime import checkpoint, literal_table, lookup_table, run_together
 from kinlist.settings import GRADES, AlsParams, ServingRules
 from kinlist.sources import published
 from kinlist.sources.extracts import read_extracts
@@ -21,7 +21,10 @@ from kinlist.sources.run_log import RunLog
 
 
 class NightlyRun:
-    """One attempt at publishing a run date. Creating it writes the start marker.
+    """One attempt at publishing a run date.
+
+    Creating it writes the start marker and does all the work that reads the usage log: it finds
+    the users' latest items and, side by side with that, trains the models that are needed.
 
     Args:
         folders: The base folder and the run date.
@@ -30,7 +33,9 @@ class NightlyRun:
             one model per segment is trained under ``params``.
         inputs: Tables to use instead of the run date's CSV extracts.
         chosen: Which segments to serve instead of the eligible ones; see ``Serving``.
-        resume: Keep what earlier attempts completed. Otherwise the date starts over.
+        resume: Keep what earlier attempts completed, and do the rest.
+        redo: Do the chosen segments again, and keep all others. Without this or ``resume``,
+            the date starts over.
     """
 
     def __init__(
@@ -44,38 +49,34 @@ class NightlyRun:
         inputs: Inputs | None = None,
         chosen: Column | None = None,
         resume: bool = False,
+        redo: bool = False,
     ):
         self.folders = folders
         self.log = RunLog(spark, folders)
-        self.attempt = self.log.start_next_attempt() if resume else self.log.start_over()
-        side_steps = []
-        if inputs is None:
-            extracts = read_extracts(spark, folders)
-            inputs, rejected = take_in(extracts, rules, for_training=item_vectors is None)
-            side_steps.append(partial(self.log.record_rejected, self.attempt, rejected))
-        self.serving = Serving(inputs, rules, chosen)
-        run_together(spark, self.serving.prepare, *side_steps)
-        self._params = params
-        self._item_vectors = item_vectors
+        self.attempt = self.log.start_next_attempt() if resume or redo else self.log.start_over()
+        self.serving = Serving(inputs or Inputs.from_extracts(spark, folders), rules, chosen)
+        self._first_kept_attempt = self.attempt if redo else 1
+        self._latest, self._vectors = run_together(
+            spark,
+            partial(self._latest_items, count_rejected=inputs is None),
+            partial(self._item_vectors, item_vectors, params),
+        )
 
     def pending(self) -> DataFrame:
         """The work items that the log does not record as complete."""
         if not self.log.has("completed"):
             return self.serving.work_items
-        return lookup_table(self.serving.work_items.join(self.log.completed(), WORK_ITEM, "anti"))
+        done = self.log.completed().where(F.col("attempt") >= self._first_kept_attempt)
+        return lookup_table(self.serving.work_items.join(done, WORK_ITEM, "left_anti"))
 
     def next_wave(self, size: int) -> DataFrame:
         """The first ``size`` pending work items, by segment and grade."""
         return lookup_table(self.pending().orderBy(*WORK_ITEM).limit(size))
 
     def lists_of(self, work_items: DataFrame) -> DataFrame:
-        """The lists of some work items, from the stored vectors or from models trained now."""
+        """The lists of some of the pending work items."""
         part = self.serving.only(work_items)
-        if self._item_vectors is None:
-            vectors = Model.from_factors(part.train(self._params)).items
-        else:
-            vectors = cleaning.clean_vectors(self._item_vectors, part.rules.vector_width)
-        return part.lists(ranking=part.similarity(vectors))
+        return part.lists(part.starts(self._latest), ranking=part.similarity(self._vectors))
 
     def publish(self, work_items: DataFrame) -> None:
         """Write the lists of ``work_items`` and only then record them as complete.
@@ -94,8 +95,8 @@ class NightlyRun:
         """Publish all pending work items, then write the finish marker.
 
         Args:
-            wave_size: Publish this many work items at a time instead of all at once. Each wave
-                reads the inputs again, and a stop loses no more than one wave.
+            wave_size: Publish this many work items at a time instead of all at once. A stop then
+                loses the output of no more than one wave.
         """
         if wave_size is not None:
             if wave_size < 1:
@@ -105,6 +106,19 @@ class NightlyRun:
         self.publish(self.pending())
         self.log.finish(self.attempt)
 
+    def _latest_items(self, count_rejected: bool) -> DataFrame:
+        if not count_rejected:
+            return checkpoint(self.serving.latest)
+        latest, rejected = take_in(self.serving.inputs, self.serving.rules)
+        self.log.record_rejected(self.attempt, rejected)
+        return latest
+
+    def _item_vectors(self, stored: DataFrame | None, params: AlsParams) -> DataFrame:
+        self.serving.prepare()
+        if stored is None:
+            return Model.from_factors(self.serving.only(self.pending()).train(params)).items
+        return cleaning.clean_vectors(stored, self.serving.rules.vector_width)
+
 
 def run_nightly(
     spark: SparkSession, base: str, run_date: str, wave_size: int | None = None, **options
@@ -136,7 +150,7 @@ def rerun_segment(
         RunFolders(base, run_date),
         rules=replace(rules, list_length=list_length),
         chosen=F.col("segment_id") == segment_id,
-        resume=True,
+        redo=True,
         **options,
     )
     work_items = run.serving.work_items
@@ -147,6 +161,18 @@ def rerun_segment(
     run.log.record_completed(run.attempt, work_items)
 
 
+def serve_largest(spark: SparkSession, base: str, run_date: str, **options) -> DataFrame:
+    """Publish the largest segments, which a night skips, and return the rows written.
+
+    They are added to whatever the run date has published already. The finish marker stays a
+    statement about the regular night alone. ``options`` are those of ``NightlyRun``.
+    """
+    folders = RunFolders(base, run_date)
+    run = NightlyRun(spark, folders, chosen=F.col("is_largest"), redo=True, **options)
+    run.publish(run.serving.work_items)
+    return run.serving.served(published.read_lists(spark, folders))
+
+
 def completed_lists(spark: SparkSession, folders: RunFolders) -> DataFrame:
     """The published rows of complete work items. Safe to read after a run has stopped halfway."""
     log = RunLog(spark, folders)

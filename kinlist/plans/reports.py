@@ -7,17 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.operators import evaluation, lists, rankings, segments
+from kinlist.operators import evaluation, lists, monitoring, rankings, segments
 from kinlist.operators.als import Model
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.plans.incremental import affected_users, list_inputs
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
 from kinlist.runtime import checkpoint, run_together, union_all
-from kinlist.settings import AlsParams, ServingRules
-
-# A hit within this many places is one that the user sees without scrolling.
-FIRST_PAGE = 10
+from kinlist.settings import FIRST_PAGE, AlsParams, ServingRules
 
 
 def serving_funnel(serving: Serving) -> DataFrame:
@@ -82,6 +79,11 @@ def list_changes(serving: Serving, last_run: date) -> DataFrame:
     return evaluation.rank_changes(serving.lists(starts, taken))
 
 
+def audit_lists(earlier: DataFrame, serving: Serving) -> DataFrame:
+    """Hold lists that were made ``earlier``, by any model, to the inputs of ``serving``."""
+    return monitoring.list_faults(earlier, serving.starts(), serving.offers, serving.taken)
+
+
 def stored_model_backtest(
     inputs: Inputs, cutoff: date, rules: ServingRules = ServingRules()
 ) -> DataFrame:
@@ -113,14 +115,15 @@ def method_backtest(
     hits on the first page and anywhere, the mean reciprocal rank of the first hit, and the mean
     share of a user's new items that their list held (``mean_recall``).
     """
-    spark = inputs.usage.sparkSession
     rules = replace(rules, own_grade_only=True, distinct_items=True)
     past = inputs.before(cutoff)
     serving = Serving(past, rules)
     taken_up, starts = _judged_starts(serving, inputs.usage, cutoff)
-    starts = checkpoint(starts)
+    starts, factors = run_together(
+        serving.spark, partial(checkpoint, starts), partial(serving.train, params)
+    )
 
-    model = Model.from_factors(serving.train(params))
+    model = Model.from_factors(factors)
     members = serving.served(past.members)
     popular = rankings.popular_items(serving.ratings, members, serving.offers, rules.list_length)
     methods = {
@@ -133,7 +136,7 @@ def method_backtest(
         hits = evaluation.list_hits(serving.lists(starts, ranking=methods[method]), taken_up)
         return starts.join(hits, lists.LIST, "left").withColumn("method", F.lit(method))
 
-    hits = run_together(spark, *(partial(hits_of, method) for method in methods))
+    hits = run_together(serving.spark, *(partial(hits_of, method) for method in methods))
     return (
         union_all(*hits)
         .groupBy("segment_id", "method")
@@ -147,8 +150,7 @@ def method_backtest(
 
 def _latest_and_counts(serving: Serving) -> tuple[DataFrame, DataFrame]:
     """Every user's latest item, and the candidates of each list before and after exclusion."""
-    latest = serving.latest.select("user_id", "item_id")
-    latest, _ = run_together(latest.sparkSession, partial(checkpoint, latest), serving.prepare)
+    latest, _ = run_together(serving.spark, partial(checkpoint, serving.latest), serving.prepare)
     starts, ranking = serving.starts(latest), serving.similarity()
     return latest, lists.candidate_counts(starts, ranking, serving.offers, serving.taken)
 
@@ -156,9 +158,9 @@ def _latest_and_counts(serving: Serving) -> tuple[DataFrame, DataFrame]:
 def _judged_starts(serving: Serving, usage: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The items that users took up from ``cutoff`` on, and the starts of those users' lists."""
     taken_up, latest, _ = run_together(
-        usage.sparkSession,
+        serving.spark,
         partial(checkpoint, evaluation.new_items(usage, cutoff)),
-        partial(checkpoint, serving.latest.select("user_id", "item_id")),
+        partial(checkpoint, serving.latest),
         serving.prepare,
     )
     return taken_up, serving.starts(latest.join(taken_up, "user_id", "left_semi"))

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlist.operators import catalog, lists, rankings, segments
@@ -35,8 +35,12 @@ class Serving:
 
     def prepare(self) -> None:
         """Compute the two summaries that all lists need, side by side."""
-        spark = self.inputs.memberships.sparkSession
-        run_together(spark, lambda: self.work_items, lambda: self.offers)
+        run_together(self.spark, lambda: self.work_items, lambda: self.offers)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session in which the inputs were read."""
+        return self.inputs.memberships.sparkSession
 
     @cached_property
     def work_items(self) -> DataFrame:
@@ -66,8 +70,8 @@ class Serving:
 
     @property
     def latest(self) -> DataFrame:
-        """Every user's latest item."""
-        return latest_items(self.inputs.usage, self.rules.passed_first)
+        """(user_id, item_id) of every user's latest item."""
+        return latest_items(self.inputs.usage, self.rules.passed_first).select("user_id", "item_id")
 
     @property
     def taken(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Model jobs beside the nightly run: storing, testing, tuning and extending models."""
+"""Model jobs beside the nightly run: storing, testing, tuning, extending and segmenting."""
 
 from collections.abc import Sequence
 
@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlist.functions.vectors import has_direction
-from kinlist.operators import evaluation
+from kinlist.operators import evaluation, monitoring
 from kinlist.operators.als import Model, RatingMatrix
-from kinlist.operators.ratings import MEMBER
+from kinlist.operators.mllib import mllib_factors
+from kinlist.operators.ratings import MEMBER, group_breadth
+from kinlist.operators.segmentation import N_SEGMENTS, learn_segments
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
-from kinlist.runtime import checkpoint, union_all
+from kinlist.runtime import checkpoint, run_together, union_all
 from kinlist.settings import AlsParams
 from kinlist.sources import stores
+from kinlist.sources.extracts import write_extract
 from kinlist.sources.layout import RunFolders
 
 
@@ -57,13 +60,7 @@ def grid_search(ratings: DataFrame, grid: Sequence[AlsParams]) -> DataFrame:
     nothing to test on are left out. The ratings are blocked once, and scored in a single pass.
     """
     fits = RatingMatrix(ratings.where(~evaluation.is_held_out())).factorize_each(grid)
-    factors = union_all(*(fit.withColumn("trial", F.lit(no)) for no, fit in enumerate(fits)))
-    errors = evaluation.holdout_errors(
-        ratings.withColumn("trial", F.explode(F.lit(list(range(len(grid)))))),
-        Model.from_factors(checkpoint(factors)),
-        max(params.width for params in grid),
-        ["segment_id", "trial"],
-    )
+    errors = _errors_per_trial(ratings, fits, max(params.width for params in grid))
     simplest_first = ["width", F.desc("penalty"), "trial"]
     order = Window.partitionBy("segment_id").orderBy("test_rmse", *simplest_first)
     return (
@@ -74,6 +71,24 @@ def grid_search(ratings: DataFrame, grid: Sequence[AlsParams]) -> DataFrame:
     )
 
 
+def solver_comparison(ratings: DataFrame, params: AlsParams = AlsParams()) -> DataFrame:
+    """``holdout_report`` under each ``solver``: the library's own 'blocks', and 'mllib'."""
+    known = ratings.where(~evaluation.is_held_out())
+    solvers = {
+        "blocks": lambda: RatingMatrix(known).factorize(params),
+        "mllib": lambda: mllib_factors(known, params),
+    }
+    fits = run_together(ratings.sparkSession, *solvers.values())
+    errors = _errors_per_trial(ratings, fits, params.width).withColumnRenamed("trial", "solver")
+    return errors.withColumn("solver", F.get(F.lit(list(solvers)), "solver"))
+
+
+def stored_model_drift(serving: Serving, params: AlsParams = AlsParams()) -> DataFrame:
+    """Train tonight's models and measure how far each segment's stored one has drifted from it."""
+    stored = serving.served(serving.inputs.item_vectors(params.width))
+    return monitoring.neighbour_overlap(stored, Model.from_factors(serving.train(params)).items)
+
+
 def warm_start(serving: Serving, params: AlsParams = AlsParams()) -> Model:
     """Retrain the served segments from their stored item vectors instead of a random start.
 
@@ -90,3 +105,24 @@ def fold_in_new_users(inputs: Inputs, params: AlsParams = AlsParams()) -> DataFr
     newcomers = inputs.members.join(stored.users, MEMBER, "left_anti")
     ratings = checkpoint(inputs.replace(members=newcomers).ratings())
     return Model.from_factors(RatingMatrix(ratings).solve_users(stored.items, params)).users
+
+
+def deliver_segments(
+    inputs: Inputs, folders: RunFolders, n_segments: int = N_SEGMENTS
+) -> DataFrame:
+    """Cluster the users anew, write that as the run date's segment extract, and return it."""
+    breadth = group_breadth(inputs.usage, inputs.item_topics, inputs.catalog)
+    users = learn_segments(breadth, n_segments)
+    write_extract(users.selectExpr("user_id", "segment_no AS segment_id"), folders, "segment_map")
+    return users
+
+
+def _errors_per_trial(ratings: DataFrame, fits: Sequence[DataFrame], max_width: int) -> DataFrame:
+    """The ``holdout_errors`` of several fits, numbered in ``trial``, from one pass."""
+    factors = union_all(*(fit.withColumn("trial", F.lit(no)) for no, fit in enumerate(fits)))
+    return evaluation.holdout_errors(
+        ratings.withColumn("trial", F.explode(F.lit(list(range(len(fits)))))),
+        Model.from_factors(checkpoint(factors)),
+        max_width,
+        ["segment_id", "trial"],
+    )

@@ -59,7 +59,7 @@ def ratings_incremental_merge(
     inputs = Inputs.from_parquet(spark, data_dir)
     stored = incremental.StoredRatings(spark, base or scratch_folder(spark, "ratings"))
     stored.rebuild(inputs.before(last_run))
-    stored.merge(inputs, incremental.affected_users(inputs.since(last_run).usage))
+    stored.catch_up(inputs, last_run)
     return stored.table.read()
 
 
@@ -75,7 +75,7 @@ def recent_item_upsert(
     inputs = Inputs.from_parquet(spark, data_dir)
     stored = incremental.StoredLatestItems(spark, base or scratch_folder(spark, "latest-items"))
     stored.rebuild(inputs.before(last_run))
-    stored.merge(inputs.since(last_run).usage, inputs.members)
+    stored.catch_up(inputs, last_run)
     return stored.table.read()
 
 
@@ -95,10 +95,9 @@ def lists_incremental_refresh(
 ) -> DataFrame:
     """The lists stored at ``last_run``, remade for users who have used or taken something since."""
     inputs = Inputs.from_parquet(spark, data_dir)
-    arrived = inputs.since(last_run)
     stored = incremental.StoredLists(spark, base or scratch_folder(spark, "lists"), Serving(inputs))
     stored.rebuild(inputs.before(last_run))
-    stored.merge(inputs, incremental.affected_users(arrived.usage, arrived.taken))
+    stored.catch_up(inputs, last_run)
     return stored.read()
 
 

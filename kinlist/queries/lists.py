@@ -17,7 +17,9 @@ from kinlist.queries.similarity import ITEM_COSINE_SQL, ITEM_TOP_NEIGHBOURS_SQL
 from kinlist.settings import ITEM_NEIGHBOURS, LIST_LENGTH, ServingRules
 
 _CANDIDATE = [*lists.LIST, "candidate_rank", "recent_item", "reco_item", "reco_value", "topic_id"]
-_LIST_ORDER = "PARTITION BY segment_id, grade, user_id ORDER BY round(reco_value, 9) DESC, reco_item"
+_LIST_ORDER = (
+    "PARTITION BY segment_id, grade, user_id ORDER BY round(reco_value, 9) DESC, reco_item"
+)
 
 
 def _top_150_sql(candidates_sql: str) -> str:

@@ -12,13 +12,9 @@ from kinlist.queries.lists import STORED_VECTOR_LISTS_SQL
 def largest_segment_recommendations(
     spark: SparkSession, data_dir: str, base: str | None = None, run_date: str = RUN_DATE
 ) -> DataFrame:
-    """Train and publish the largest segment, which the nightly job skips.
-
-    This is a run of its own, so ``base`` should not be the folder of the nightly job.
-    """
-    inputs = Inputs.from_parquet(spark, data_dir)
+    """Train and publish the largest segment, which the nightly job skips."""
     base = run_folders(spark, base, run_date).base
-    return nightly.run_nightly(spark, base, run_date, inputs=inputs, chosen=F.col("is_largest"))
+    return nightly.serve_largest(spark, base, run_date, inputs=Inputs.from_parquet(spark, data_dir))
 
 
 def segment_rerun_overwrite(
@@ -32,8 +28,8 @@ def segment_rerun_overwrite(
     inputs = Inputs.from_parquet(spark, data_dir)
     folders = run_folders(spark, base, run_date)
     sources = {"inputs": inputs, "item_vectors": inputs.raw("item_vectors")}
-    sizes = nightly.run_nightly(spark, folders.base, run_date, **sources).groupBy("segment_id").count()
-    fullest = sizes.orderBy(F.desc("count"), "segment_id").first()
+    written = nightly.run_nightly(spark, folders.base, run_date, **sources)
+    fullest = written.groupBy("segment_id").count().orderBy(F.desc("count"), "segment_id").first()
     segment_id = fullest.segment_id if fullest else None
     if segment_id is not None:
         nightly.rerun_segment(spark, folders.base, run_date, segment_id, list_length, **sources)

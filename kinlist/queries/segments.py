@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinlist.operators import segments
-from kinlist.operators.ratings import group_breadth
-from kinlist.operators.segmentation import learn_segments
 from kinlist.plans.inputs import Inputs
+from kinlist.plans.training import deliver_segments
 from kinlist.queries.common import GRADES_SQL, MEMBERSHIPS_SQL, RUN_DATE, run_folders
 from kinlist.settings import ServingRules
-from kinlist.sources.extracts import write_extract
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +74,4 @@ def learn_user_segments(
 ) -> DataFrame:
     """Cluster users on the topic groups they work in, and deliver that as the segment extract."""
     inputs = Inputs.from_parquet(spark, data_dir)
-    users = learn_segments(group_breadth(inputs.usage, inputs.item_topics, inputs.catalog))
-    segment_map = users.selectExpr("user_id", "segment_no AS segment_id")
-    write_extract(segment_map, run_folders(spark, base, run_date), "segment_map")
-    return users
+    return deliver_segments(inputs, run_folders(spark, base, run_date))

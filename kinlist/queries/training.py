@@ -76,6 +76,11 @@ def als_grid_search(
     )
 
 
+def als_solver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served segment's held-out error under this library's solver and under MLlib's."""
+    return training.solver_comparison(_serving(spark, data_dir).ratings)
+
+
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item vectors retrained from the stored ones on tonight's ratings, one row per element."""
     return _one_row_per_element(training.warm_start(_serving(spark, data_dir)).items, "item_id")

@@ -16,6 +16,14 @@ from pyspark.sql.types import StructType
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 * 2**20
 
+# Settings for a session that runs these jobs. Neither can be changed once it has started.
+SESSION_SETTINGS = {
+    # Spark removes a checkpoint that is no longer in use, or a stream would leave some per batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more generated classes than the default of 100, and repeats them batch by batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -81,15 +89,19 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, *size)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a heavy step should have: the shuffle partitions, and at least one a core."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step whose work is far larger than its input.
 
     Adaptive execution sizes tasks by input bytes and would give such a step too few of them;
     it leaves an explicit partition count alone.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -18,6 +18,8 @@ RATINGS = (1, *TOPICS_FOR_RATING)
 PASS_MARK = 70.0
 SEGMENT_BOUND = 2000
 LIST_LENGTH = 150
+# The places of a list that a user sees without scrolling.
+FIRST_PAGE = 10
 ITEM_NEIGHBOURS = 20
 VECTOR_WIDTH = 10
 

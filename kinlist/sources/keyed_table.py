@@ -32,6 +32,10 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
 
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self._live_versions())
+
     def read(self) -> DataFrame:
         """The current rows. The result stays valid while further changes are written."""
         versions = self._live_versions()
@@ -71,7 +75,8 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, marker: str) -> None:
         version = max(map(_version, self._folders()), default=0) + 1
         folder = f"{self.path}/version={version}"
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        fields = StructType.fromDDL(self.schema)
+        columns = [F.col(field.name).cast(field.dataType) for field in fields]
         rows.select(*columns, "is_removal").write.parquet(folder)
         files.touch(self.spark, f"{folder}/{marker}")
 

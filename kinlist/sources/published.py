@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinlist.operators.lists import list_rows
+from kinlist.operators.lists import LIST, list_rows
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.runtime import checkpoint, literal_table
 from kinlist.sources import files
@@ -32,6 +32,14 @@ def read_lists(spark: SparkSession, folders: RunFolders) -> DataFrame:
     return rows.select(*StructType.fromDDL(LIST_SCHEMA).names)
 
 
+def read_packed_lists(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """``read_lists`` with one row per list again."""
+    places = "sort_array(collect_list(struct(reco_rank, reco_item, reco_value))) AS places"
+    arrays = ["places.reco_item AS reco_items", "places.reco_value AS reco_values"]
+    lists = read_lists(spark, folders).groupBy(*LIST, "recent_item").agg(F.expr(places))
+    return lists.selectExpr(*LIST, "recent_item", *arrays)
+
+
 def write_all_lists(lists: DataFrame, folders: RunFolders) -> None:
     """Make ``lists`` the run date's whole output."""
     replacing(_by_work_item(lists), *WORK_ITEM).csv(folders.lists, **TSV_DIALECT)

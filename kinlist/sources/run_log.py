@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlist.operators.segments import WORK_ITEM
-from kinlist.runtime import literal_table
+from kinlist.runtime import literal_table, union_all
 from kinlist.sources import files
 from kinlist.sources.extracts import CSV_DIALECT
 from kinlist.sources.layout import RunFolders
@@ -67,6 +67,21 @@ class RunLog:
         """(segment_id, grade, attempt) of the complete work items, with the last to write each."""
         return self.entries("completed").groupBy(*WORK_ITEM).agg(F.max("attempt").alias("attempt"))
 
+    def history(self) -> DataFrame:
+        """Per attempt: its start, the rows it checked and rejected, its work items, and its end."""
+        events = (self.entries(event).withColumn("event", F.lit(event)) for event in EVENT_SCHEMAS)
+        return (
+            union_all(*events)
+            .groupBy("run_date", "attempt")
+            .agg(
+                F.expr("min(logged_at) FILTER (WHERE event = 'started') AS started_at"),
+                F.expr("coalesce(sum(n_rows), 0) AS n_checked"),
+                F.expr("coalesce(sum(n_rejected), 0) AS n_rejected"),
+                F.expr("count_if(event = 'completed') AS n_work_items"),
+                F.expr("max(logged_at) FILTER (WHERE event = 'finished') AS finished_at"),
+            )
+        )
+
     def _folder(self, event: str) -> str:
         return f"{self.folders.run_log}/event={event}"
 
