@@ -11,8 +11,9 @@ A segment's users are hashed into blocks of about ``BLOCK_RATINGS`` ratings. In
 3. Spark adds the shares per item, and the new item vectors are solved.
 
 Ratings and user vectors never move. A segment that fits into one block needs no exchange between
-iterations and runs them back to back. Both ways give the same model, and no segment's model
-depends on which other segments are trained with it.
+iterations and runs them back to back. A user who alone would overfill a block is scattered over
+all blocks and solved from shares, like an item. All these ways give the same model, and no
+segment's model depends on which other segments are trained with it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,17 +29,16 @@ from pyspark.sql import functions as F
 from kinlist.functions.arrays import positions_in, to_matrix, to_vectors
 from kinlist.functions.least_squares import equation_size, normal_equations, seeded_vectors, solve
 from kinlist.operators.blocks import Blocks, Kernel, map_blocks, zip_blocks
+from kinlist.operators.ratings import MEMBER, PAIR
 from kinlist.runtime import checkpoint, run_together, spread, union_all
 from kinlist.settings import AlsParams
 
 BLOCK_RATINGS = 400_000
-# Iterations between checkpoints of the item vectors, which bounds what a lost executor costs.
-CHECKPOINT_INTERVAL = 2
 
 _SEGMENT = ["segment_id"]
 _BLOCK = ["segment_id", "block"]
-_ITEM = ["segment_id", "item_id"]
-_EQUATIONS = "item_id bigint, equations array<double>"
+_VECTOR = ["segment_id", "vector_id"]
+_EQUATIONS = "vector_id bigint, equations array<double>"
 _FACTORS = "side string, vector_id bigint, n_ratings bigint, features array<double>"
 
 
@@ -74,10 +74,13 @@ class RatingMatrix:
     """
 
     def __init__(self, ratings: DataFrame):
-        ratings = ratings.select("segment_id", "user_id", "item_id", "rating")
-        blocks = Blocks(ratings, _SEGMENT, BLOCK_RATINGS)
-        self._any_split = blocks.any_split
-        self._ratings = blocks.assign(ratings, "user_id")
+        ratings, scattered = ratings.select(*PAIR, "rating"), None
+        segments = Blocks(ratings, _SEGMENT, BLOCK_RATINGS)
+        if segments.any_split:
+            ratings, scattered = Blocks(ratings, MEMBER, BLOCK_RATINGS).separate(ratings)
+        self._any_split = segments.any_split
+        self._ratings = segments.assign(ratings, "user_id")
+        self._scattered = None if scattered is None else _ScatteredUsers(scattered, segments)
 
     def factorize(self, params: AlsParams, start: DataFrame | None = None) -> DataFrame:
         """Train and return (segment_id, side, vector_id, n_ratings, features) rows.
@@ -93,66 +96,97 @@ class RatingMatrix:
         self, grid: Sequence[AlsParams], start: DataFrame | None = None
     ) -> list[DataFrame]:
         """``factorize`` under several settings, side by side on the same blocks."""
-        whole = self._ratings.where("n_blocks = 1").drop("n_blocks")
-        kernels = (partial(_factorize_block, params=params) for params in grid)
-        small = [_on_blocks(whole, _routes(whole), start, kernel, _FACTORS) for kernel in kernels]
+        if start is not None:
+            start = start.withColumnRenamed("item_id", "vector_id")
+        whole = _Routed(self._ratings.where("n_blocks = 1"))
+        small = [whole.map(start, _factorize_block, params, _FACTORS) for params in grid]
         if not self._any_split:
             return small
 
         split = self._ratings.where("n_blocks > 1").drop("n_blocks")
         blocks = spread(split, *_BLOCK).sortWithinPartitions(*_BLOCK).persist()
         try:
-            routes = checkpoint(_routes(blocks))
-            fits = (partial(_factorize_across, blocks, routes, start, params) for params in grid)
+            large = _Routed(blocks, reused=True)
+            fits = (partial(self._factorize_across, large, start, params) for params in grid)
             return list(map(union_all, small, run_together(blocks.sparkSession, *fits)))
         finally:
             blocks.unpersist()
 
     def solve_users(self, items: DataFrame, params: AlsParams) -> DataFrame:
         """The best user vectors for fixed item vectors, in the shape of ``factorize``."""
-        kernel = partial(_users_of_block, params=params)
-        return _on_blocks(self._ratings, _routes(self._ratings), items, kernel, _FACTORS)
+        items = items.withColumnRenamed("item_id", "vector_id")
+        return self._users(_Routed(self._ratings), items, params)
+
+    def _factorize_across(
+        self, blocks: "_Routed", items: DataFrame | None, params: AlsParams
+    ) -> DataFrame:
+        """Train the segments that span several blocks, exchanging vectors once per iteration."""
+        for _ in range(params.iterations):
+            shares = blocks.map(items, _item_equations_of_block, params, _EQUATIONS)
+            if self._scattered:
+                shares = union_all(shares, self._scattered.item_shares(items, params))
+            users = self._users(blocks, items, params)
+            items = checkpoint(_solve_shares(shares, "item", params))
+        return union_all(checkpoint(users), items)
+
+    def _users(self, blocks: "_Routed", items: DataFrame | None, params: AlsParams) -> DataFrame:
+        users = blocks.map(items, _users_of_block, params, _FACTORS)
+        return union_all(users, self._scattered.solve(items, params)) if self._scattered else users
+
+
+class _Routed:
+    """Blocks of ratings, and the routes that tell which block needs which item's vector."""
+
+    def __init__(self, ratings: DataFrame, reused: bool = False):
+        self._ratings = ratings.drop("n_blocks")
+        routes = ratings.selectExpr(*_BLOCK, "item_id AS vector_id").distinct()
+        self._routes = checkpoint(routes) if reused else routes
+
+    def map(
+        self, items: DataFrame | None, kernel: Kernel, params: AlsParams, output: str
+    ) -> DataFrame:
+        """Run ``kernel`` on each block's ratings and, unless it starts from the seed, its items."""
+        kernel = partial(kernel, params=params)
+        if items is None:
+            return map_blocks(self._ratings, _SEGMENT, ["block"], kernel, output)
+        routed = self._routes.join(items.select(*_VECTOR, "features"), _VECTOR)
+        return zip_blocks(self._ratings, routed, _SEGMENT, kernel, output)
 
 
-def _routes(ratings: DataFrame) -> DataFrame:
-    """Which block needs which item's vector."""
-    return ratings.select(*_BLOCK, "item_id").distinct()
+class _ScatteredUsers:
+    """Users whose ratings lie in many blocks, so that no block can solve them alone."""
 
+    def __init__(self, ratings: DataFrame, segments: Blocks):
+        ratings = checkpoint(segments.assign(ratings, "user_id", "item_id"))
+        self._matrix = _Routed(ratings)
+        self._transposed = _Routed(
+            ratings.selectExpr(*_BLOCK, "item_id AS user_id", "user_id AS item_id", "rating")
+        )
 
-def _on_blocks(
-    ratings: DataFrame, routes: DataFrame, items: DataFrame | None, kernel: Kernel, output: str
-) -> DataFrame:
-    """Run ``kernel`` on each block's ratings and, unless it starts from the seed, its vectors."""
-    if items is None:
-        return map_blocks(ratings, _SEGMENT, ["block"], kernel, output)
-    routed = routes.join(items.select(*_ITEM, "features"), _ITEM)
-    return zip_blocks(ratings, routed, _SEGMENT, kernel, output)
+    def solve(self, items: DataFrame | None, params: AlsParams) -> DataFrame:
+        """Their best vectors for fixed item vectors."""
+        shares = self._matrix.map(items, _user_equations_of_block, params, _EQUATIONS)
+        return _solve_shares(shares, "user", params)
 
+    def item_shares(self, items: DataFrame | None, params: AlsParams) -> DataFrame:
+        """Their shares of the items' next equations. In the transposed matrix, items are users."""
+        users = self.solve(items, params)
+        shares = self._transposed.map(users, _user_equations_of_block, params, _EQUATIONS)
+        return shares if items is None else shares.join(items, _VECTOR, "left_semi")
 
-def _factorize_across(
-    blocks: DataFrame, routes: DataFrame, items: DataFrame | None, params: AlsParams
-) -> DataFrame:
-    """Train the segments that span several blocks, with one exchange of vectors per iteration."""
-    sum_equations = partial(_item_equations_of_block, params=params)
-    for remaining in reversed(range(params.iterations)):
-        if items is not None and remaining % CHECKPOINT_INTERVAL == 0:
-            items = checkpoint(items)
-        on_blocks = partial(_on_blocks, blocks, routes, items)
-        items = _solve_items(on_blocks(sum_equations, _EQUATIONS), params)
-    users = on_blocks(partial(_users_of_block, params=params), _FACTORS)
-    items = items.withColumnRenamed("item_id", "vector_id").withColumn("side", F.lit("item"))
-    return checkpoint(union_all(users, items))
 
+def _solve_shares(shares: DataFrame, side: str, params: AlsParams) -> DataFrame:
+    """Add up the blocks' shares of each vector's equations, and solve them."""
 
-def _solve_items(shares: DataFrame, params: AlsParams) -> DataFrame:
     @F.arrow_udf("array<double>")
     def solved(equations: pa.Array) -> pa.Array:
         return to_vectors(solve(to_matrix(equations), params.width, params.penalty))
 
     sums = ", ".join(f"sum(equations[{index}])" for index in range(equation_size(params.width)))
-    totals = shares.groupBy(*_ITEM).agg(F.expr(f"array({sums}) AS equations"))
+    totals = shares.groupBy(*_VECTOR).agg(F.expr(f"array({sums}) AS equations"))
     return totals.select(
-        *_ITEM,
+        *_VECTOR,
+        F.lit(side).alias("side"),
         F.expr("bigint(element_at(equations, -1)) AS n_ratings"),
         solved("equations").alias("features"),
     )
@@ -166,7 +200,7 @@ class _Block:
             self.item_ids = pc.unique(ratings["item_id"])
             self.item_vectors = seeded_vectors(self.item_ids.to_numpy(), params.width, params.seed)
         else:
-            self.item_ids, self.item_vectors = items["item_id"], to_matrix(items["features"])
+            self.item_ids, self.item_vectors = items["vector_id"], to_matrix(items["features"])
             ratings = ratings.filter(pc.is_in(ratings["item_id"], self.item_ids))
         # A fixed order makes the floating-point sums independent of the order of arrival.
         order = [(name, "ascending") for name in ("user_id", "item_id", "rating")]
@@ -205,6 +239,11 @@ def _users_of_block(*tables: pa.Table, params: AlsParams) -> Iterator[Sequence]:
     yield block.factor_rows("user", block.user_ids, block.user_equations())
 
 
+def _user_equations_of_block(*tables: pa.Table, params: AlsParams) -> Iterator[Sequence]:
+    block = _Block(*tables, params=params)
+    yield block.user_ids, to_vectors(block.user_equations())
+
+
 def _item_equations_of_block(*tables: pa.Table, params: AlsParams) -> Iterator[Sequence]:
     block = _Block(*tables, params=params)
     yield block.item_ids, to_vectors(block.item_equations(block.solve(block.user_equations())))

@@ -28,11 +28,17 @@ class Blocks:
         self._oversized = oversized_groups(counts.where("n_blocks > 1"))
         self.any_split = self._oversized is not None
 
-    def assign(self, rows: DataFrame, by: str) -> DataFrame:
-        """Add the group's ``n_blocks``, and the ``block`` to which column ``by`` hashes."""
+    def assign(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Add the group's ``n_blocks``, and the ``block`` to which the columns ``by`` hash."""
         if not self.any_split:
             return rows.selectExpr("*", "1 AS n_blocks", "0 AS block")
-        return self._with_counts(rows).withColumn("block", block_of(by, "n_blocks"))
+        return self._with_counts(rows).withColumn("block", block_of("n_blocks", *by))
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the groups that fit into one block, and those of the others if any."""
+        if not self.any_split:
+            return rows, None
+        return tuple(rows.join(self._oversized, self.keys, how) for how in ("anti", "semi"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row into every ``block`` of its group."""
@@ -56,9 +62,9 @@ def oversized_groups(block_counts: DataFrame) -> DataFrame | None:
     return F.broadcast(literal_table(block_counts.sparkSession, head, block_counts.schema))
 
 
-def block_of(name: str, n_blocks: str) -> Column:
-    """The block, counted from 0, to which the value in ``name`` belongs."""
-    return F.expr(f"int(pmod(xxhash64({name}), {n_blocks}))")
+def block_of(n_blocks: str, *names: str) -> Column:
+    """The block, counted from 0, to which the values in the columns ``names`` belong."""
+    return F.expr(f"int(pmod(xxhash64({', '.join(names)}), {n_blocks}))")
 
 
 def every_block(n_blocks: str) -> Column:

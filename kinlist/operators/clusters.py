@@ -51,13 +51,9 @@ def similarity_clusters(vectors: DataFrame, keys: Sequence[str], min_cosine: flo
 
 def connected_components(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Turn each group's graph into stars: in one task if it is small, else by joins."""
-    blocks = Blocks(edges, keys, TASK_EDGES)
-    edges = blocks.assign(edges, "id")
-    small = map_blocks(edges.where("n_blocks = 1"), keys, [], _stars_of_edges, _EDGE)
-    if not blocks.any_split:
-        return small
-    large = edges.where("n_blocks > 1").select(*keys, "id", "parent")
-    return union_all(small, _contract_to_stars(large, keys))
+    small, large = Blocks(edges, keys, TASK_EDGES).separate(edges)
+    stars = map_blocks(small, keys, [], _stars_of_edges, _EDGE)
+    return stars if large is None else union_all(stars, _contract_to_stars(large, keys))
 
 
 def _contract_to_stars(edges: DataFrame, keys: list[str]) -> DataFrame:

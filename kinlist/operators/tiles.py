@@ -107,7 +107,7 @@ class Grid:
             side = side.join(self._oversized, self._keys, "left")
             for block, name in zip(_TILE, (row_id, column_id)):
                 count = f"coalesce(n_{block}s, 1)"
-                side = side.withColumn(block, block_of(name, count) if name else every_block(count))
+                side = side.withColumn(block, block_of(count, name) if name else every_block(count))
         return side.drop("n_row_blocks", "n_column_blocks")
 
 

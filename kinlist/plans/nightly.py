@@ -73,22 +73,22 @@ class NightlyRun:
         """The first ``size`` pending work items, by segment and grade."""
         return lookup_table(self.pending().orderBy(*WORK_ITEM).limit(size))
 
-    def lists_of(self, work_items: DataFrame) -> DataFrame:
-        """The lists of some of the pending work items."""
-        part = self.serving.only(work_items)
-        return part.lists(part.starts(self._latest), ranking=part.similarity(self._vectors))
-
-    def publish(self, work_items: DataFrame) -> None:
-        """Write the lists of ``work_items`` and only then record them as complete.
+    def publish(self, work_items: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Write the lists of some pending ``work_items`` and only then record them as complete.
 
         Whatever a stopped attempt left in their folders is replaced. The first write of a run
         also clears the output of any run before it.
+
+        Args:
+            replaced: The work items whose earlier output goes, if there are more than those given.
         """
-        lists = self.lists_of(work_items)
+        part = self.serving.only(work_items)
+        lists = part.lists(part.starts(self._latest), ranking=part.similarity(self._vectors))
         if self.log.has("completed"):
-            published.write_work_items(lists, work_items, self.folders)
+            replaced = work_items if replaced is None else replaced
+            published.write_work_items(lists, part.audience, replaced, self.folders)
         else:
-            published.write_all_lists(lists, self.folders)
+            published.write_all_lists(lists, part.audience, self.folders)
         self.log.record_completed(self.attempt, work_items)
 
     def complete(self, wave_size: int | None = None) -> None:
@@ -153,12 +153,10 @@ def rerun_segment(
         redo=True,
         **options,
     )
-    work_items = run.serving.work_items
     every_grade = literal_table(
         spark, [(segment_id, grade) for grade in GRADES], "segment_id string, grade int"
     )
-    published.write_work_items(run.lists_of(work_items), every_grade, run.folders)
-    run.log.record_completed(run.attempt, work_items)
+    run.publish(run.serving.work_items, replaced=every_grade)
 
 
 def serve_largest(spark: SparkSession, base: str, run_date: str, **options) -> DataFrame:

@@ -1,15 +1,18 @@
 """Published lists: tab-separated files with a header, one folder per segment and grade.
 
-The writers take one row per list, and the files hold one row per place.
+The writers take one row per list, and the files hold one row per place. They also take the
+``audience``, the (segment_id, grade, user_id) rows that the lists were made for, from which they
+tell how many files a work item needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinlist.operators.blocks import Blocks
 from kinlist.operators.lists import LIST, list_rows
 from kinlist.operators.segments import WORK_ITEM
-from kinlist.runtime import checkpoint, literal_table
+from kinlist.runtime import checkpoint, literal_table, spread
 from kinlist.sources import files
 from kinlist.sources.layout import RunFolders
 from kinlist.sources.stores import replacing
@@ -19,6 +22,8 @@ LIST_SCHEMA = (
     "reco_item bigint, reco_value double, reco_rank int"
 )
 TSV_DIALECT = {"header": True, "sep": "\t"}
+# A file holds about this many lists at most, some 35 MB at full length.
+FILE_LISTS = 5_000
 
 _LISTING_SCHEMA = (
     "path string, modificationTime timestamp, length bigint, content binary, "
@@ -40,12 +45,14 @@ def read_packed_lists(spark: SparkSession, folders: RunFolders) -> DataFrame:
     return lists.selectExpr(*LIST, "recent_item", *arrays)
 
 
-def write_all_lists(lists: DataFrame, folders: RunFolders) -> None:
+def write_all_lists(lists: DataFrame, audience: DataFrame, folders: RunFolders) -> None:
     """Make ``lists`` the run date's whole output."""
-    replacing(_by_work_item(lists), *WORK_ITEM).csv(folders.lists, **TSV_DIALECT)
+    replacing(_by_file(lists, audience), *WORK_ITEM).csv(folders.lists, **TSV_DIALECT)
 
 
-def write_work_items(lists: DataFrame, work_items: DataFrame, folders: RunFolders) -> None:
+def write_work_items(
+    lists: DataFrame, audience: DataFrame, work_items: DataFrame, folders: RunFolders
+) -> None:
     """Make ``lists`` the output of ``work_items``, and touch no other work item's files."""
     spark = lists.sparkSession
     lists = checkpoint(lists)
@@ -56,13 +63,18 @@ def write_work_items(lists: DataFrame, work_items: DataFrame, folders: RunFolder
         no_rows = literal_table(spark, [], LIST_SCHEMA).drop(*WORK_ITEM)
         for emptied in stale.join(filled, WORK_ITEM, "left_anti").toLocalIterator():
             no_rows.write.csv(emptied.folder, mode="overwrite", **TSV_DIALECT)
-    writer = _by_work_item(lists).write.option("partitionOverwriteMode", "dynamic")
+    writer = _by_file(lists, audience).write.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*WORK_ITEM).csv(folders.lists, mode="overwrite", **TSV_DIALECT)
 
 
-def _by_work_item(lists: DataFrame) -> DataFrame:
-    """Gather small work items into one file each, split large ones, and only then unpack."""
-    return list_rows(lists.hint("rebalance", *WORK_ITEM))
+def _by_file(lists: DataFrame, audience: DataFrame) -> DataFrame:
+    """Gather small work items into one file each, split large ones, and only then unpack.
+
+    Adaptive execution would split by the size of the packed lists, a small fraction of their text.
+    """
+    blocked = Blocks(audience, WORK_ITEM, FILE_LISTS).assign(lists, "user_id")
+    gathered = spread(blocked, *WORK_ITEM, "block").sortWithinPartitions(*LIST)
+    return list_rows(gathered.select(*lists.columns))
 
 
 def _work_item_folders(spark: SparkSession, folders: RunFolders) -> DataFrame:

@@ -11,6 +11,7 @@ from kinlist import runtime
 from kinlist.functions import arrays
 from kinlist.operators import als, blocks, clusters, corating, lists, similarity, tiles
 from kinlist.plans.inputs import Inputs
+from kinlist.sources import published
 from tests import made_up
 
 
@@ -63,6 +64,7 @@ def small_blocks(monkeypatch) -> None:
     monkeypatch.setattr(tiles, "HEAVY_TILE_ROWS", 20)
     monkeypatch.setattr(tiles, "TILE_COLUMNS", 150)
     monkeypatch.setattr(lists, "BLOCK_LISTS", 3)
+    monkeypatch.setattr(published, "FILE_LISTS", 5)
     monkeypatch.setattr(als, "BLOCK_RATINGS", 500)
     monkeypatch.setattr(similarity, "PAIR_BLOCK_ROWS", 100)
     monkeypatch.setattr(clusters, "LINK_BLOCK_ROWS", 100)

@@ -140,8 +140,9 @@ def _user_profile(random: Random, members: list[tuple]) -> list[tuple]:
 def _topic_catalog(random: Random, topics: list[str]) -> list[tuple]:
     groups = ("algebra", "algebra", "geometry", "reading", "Reading", "reading ", "art", None, "")
     codes = [f"{code:04}" for code in (0, 2, 3, 4, 6, 7, 8, 10, 11, 12, 14, 15)] * 3
+    codes += ["2", None]
     rows = [
-        (topic, random.choice(groups), random.choice(MEMOS[:-1]), random.choice([*codes, "2", None]))
+        (topic, random.choice(groups), random.choice(MEMOS[:-1]), random.choice(codes))
         for topic in [*topics[:60], *topics[:5], None, ""]
     ]
     return rows + rows[10:13]
@@ -158,7 +159,8 @@ def _usage_lines(random: Random, usage_log: list[tuple]) -> list[tuple]:
     header = "user_id,item_id,period,score_rate"
     damaged = [
         *("", " ", ",,,", "1,2", "1,2,3,4,5", "1,2,20250101,", '"1","2","",""', '1,2,3,"72,5"'),
-        *('1,2,3,"a""b"', '1,2,3,"open', '1,2"x,3,4', '1,"2"x,3,4', '1,2,3,4,"', "1,2,a\\,4", header),
+        *('1,2,3,"a""b"', '1,2,3,"open', '1,2"x,3,4', '1,"2"x,3,4', '1,2,3,4,"', "1,2,a\\,4"),
+        header,
         *("guest,2,20250101,80", "1,007,20250101,80", '1,2,3,"' + 'long ""' * 5_000 + '"'),
     ]
     resent = [row for row in usage_log if row[0] not in BAD_IDS and row[1] not in BAD_IDS][:60]
@@ -175,12 +177,11 @@ def _usage_lines(random: Random, usage_log: list[tuple]) -> list[tuple]:
 def _vectors(random: Random, segment: str, ids: Sequence[str]) -> list[tuple]:
     """Mostly similar vectors, a third of them equal, and some that cannot be served."""
     common = [1.0] * 10
-    unfit = [[0.0] * 10, [], common[1:], *([bad, *common[1:]] for bad in (math.nan, math.inf, None))]
+    unfit = [[0.0] * 10, [], common[1:]]
+    unfit += [[bad, *common[1:]] for bad in (math.nan, math.inf, None)]
     special = dict(enumerate([*unfit, [1.0] + [0.0] * 9, [0.0] * 9 + [1.0]], 10))
-    return [
-        (segment, id_, special.get(no, [random.gauss(0.7, 1) for _ in common] if no % 3 else common))
-        for no, id_ in enumerate(ids)
-    ]
+    usual = [[random.gauss(0.7, 1) for _ in common] if no % 3 else common for no in range(len(ids))]
+    return [(segment, id_, special.get(no, usual[no])) for no, id_ in enumerate(ids)]
 
 
 def _embeddings(random: Random) -> list[tuple]:

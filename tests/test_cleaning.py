@@ -7,6 +7,7 @@ from kinlist.functions import columns
 from kinlist.operators import cleaning
 from kinlist.operators.usage import parse_lines
 from kinlist.runtime import literal_table
+from kinlist.sources.tables import SCHEMAS
 from tests.comparing import plan_of, rows_of
 from tests.made_up import BAD_IDS, inputs_of
 
@@ -22,10 +23,9 @@ def test_id_check_agrees_with_the_pattern(spark):
 
 
 def test_only_plain_numbers_are_scores(spark):
-    expected = {
-        **{"70": (70.0, "Y"), " 85 ": (85.0, "Y"), "69.99": (69.99, "N"), "-1": (-1.0, "N")},
-        **dict.fromkeys([None, "", "85%", "72,5", "1e2", "NaN", "80.", "\t80", "80\n"], (None, "N")),
-    }
+    malformed = [None, "", "85%", "72,5", "1e2", "NaN", "80.", "\t80", "80\n"]
+    expected = {"70": (70.0, "Y"), " 85 ": (85.0, "Y"), "69.99": (69.99, "N"), "-1": (-1.0, "N")}
+    expected |= dict.fromkeys(malformed, (None, "N"))
     scores = (
         literal_table(spark, [(text,) for text in expected], "text string")
         .withColumn("score", columns.parsed_score("text"))
@@ -58,7 +58,7 @@ def test_lines_are_split_strictly(spark):
         '1,"2"x,3,4': (None, None, None, None, "bad_quote"),
     }
     rows = [("f", no, line) for no, line in enumerate(["header", "", *expected], 1)]
-    parsed = parse_lines(literal_table(spark, rows, "file_name string, line_no long, line_text string"))
+    parsed = parse_lines(literal_table(spark, rows, SCHEMAS["usage_lines"]))
     assert {row.line_text: tuple(row)[3:] for row in parsed.collect()} == expected
 
 

@@ -3,8 +3,12 @@
 import pytest
 
 from kinlist.cli import main
+from kinlist.plans.incremental import StoredRatings, StoredUsage
+from kinlist.plans.inputs import Inputs
+from kinlist.queries.incremental import RATINGS_INCREMENTAL_MERGE_SQL, USAGE_FILES_MERGE_SQL
 from kinlist.queries.recency import LATEST_ITEMS_SQL
 from kinlist.queries.segments import SEGMENT_SIZES_SQL
+from kinlist.sources.extracts import write_extract
 from kinlist.sources.layout import RunFolders
 from kinlist.sources.published import read_lists
 from kinlist.streaming.jobs import LatestItems
@@ -12,7 +16,15 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.stored import deliver_extracts
 
 
-def test_validate_train_serve_and_rerun(spark, odd_dir, tmp_path, capsys):
+def failure_of(arguments: list[str], capsys) -> str:
+    """The message of a command that must fail."""
+    with pytest.raises(SystemExit) as stop:
+        main(arguments)
+    assert stop.value.code == 1
+    return capsys.readouterr().err
+
+
+def test_validate_train_serve_rerun_and_audit(spark, odd_dir, odd_inputs, tmp_path, capsys):
     folders = RunFolders(str(tmp_path), "20250701")
     deliver_extracts(spark, odd_dir, folders)
     run = [folders.base, "--run-date", folders.run_date]
@@ -22,11 +34,43 @@ def test_validate_train_serve_and_rerun(spark, odd_dir, tmp_path, capsys):
     assert "bad_user" in capsys.readouterr().out
     main(["train", *run, "--width", "4"])
     assert "no_ratings" in capsys.readouterr().out
+    assert "has not finished" in failure_of(["status", *run], capsys)
     main(["nightly", *run, *saved_models, "--list-length", "5"])
     main(["rerun", *run, "007", *saved_models, "--list-length", "2"])
     longest = read_lists(spark, folders).groupBy("segment_id").max("reco_rank")
     assert rows_of(longest) == [("007", 2), ("1 a/b=%", 5), ("1101", 5)]
 
+    main(["status", *run])
+    main(["audit", *run])
+    moved = odd_inputs.taken.selectExpr("user_id + 1 AS user_id", "topic_id")
+    write_extract(moved, folders, "taken_log")
+    assert "break the rules" in failure_of(["audit", *run], capsys)
+
+
+def test_segment_delivers_the_extract_that_is_missing(spark, odd_inputs, tmp_path):
+    folders = RunFolders(str(tmp_path), "20250701")
+    for table in ("usage_log", "item_topic", "topic_catalog"):
+        write_extract(odd_inputs.raw(table), folders, table)
+    main(["segment", folders.base, "--run-date", folders.run_date, "--segments", "3"])
+    members = Inputs.from_extracts(spark, folders, "segment_map").members
+    assert rows_of(members.select("segment_id").distinct()) == [("0",), ("1",), ("2",)]
+
+
+def test_merge_builds_a_table_and_then_catches_up(spark, odd_dir, tmp_path, capsys):
+    merge = ["merge", "ratings", odd_dir, str(tmp_path)]
+    assert "build it first" in failure_of([*merge, "--since", "2025-06-30"], capsys)
+    main(merge)
+    main([*merge, "--since", "2025-06-30"])
+    table = StoredRatings(spark, str(tmp_path)).table.read()
+    assert_matches_sql(table, RATINGS_INCREMENTAL_MERGE_SQL, odd_dir)
+
+
+def test_merge_usage_starts_from_the_log(spark, odd_dir, tmp_path):
+    main(["merge-usage", odd_dir, str(tmp_path)])
+    table = StoredUsage(spark, str(tmp_path)).table.read().drop("line_no")
+    table = table.withColumnRenamed("file_name", "source_file")
+    assert_matches_sql(table, USAGE_FILES_MERGE_SQL, odd_dir)
+
 
 def test_query_writes_its_result(spark, odd_dir, tmp_path):
     main(["query", "segment_sizes", odd_dir, "--output", str(tmp_path / "sizes")])
@@ -40,7 +84,5 @@ def test_stream_catches_up_and_stops(spark, odd_dir, odd_inputs, tmp_path):
 
 
 def test_a_missing_extract_ends_with_a_message(spark, tmp_path, capsys):
-    with pytest.raises(SystemExit) as stop:
-        main(["nightly", str(tmp_path), "--run-date", "20250701"])
-    assert stop.value.code == 1
-    assert "has no extract of usage_log" in capsys.readouterr().err
+    message = failure_of(["nightly", str(tmp_path), "--run-date", "20250701"], capsys)
+    assert "has no extract of usage_log" in message

@@ -63,7 +63,8 @@ def test_a_refresh_makes_lists_appear_and_vanish(spark, tmp_path):
         item_topic=[("2", "A")],
         item_vectors=[("10", "1", [1.0]), ("10", "2", [1.0])],
     )
-    stored = incremental.StoredLists(spark, str(tmp_path), Serving(inputs, ServingRules(vector_width=1)))
+    serving = Serving(inputs, ServingRules(vector_width=1))
+    stored = incremental.StoredLists(spark, str(tmp_path), serving)
     stored.rebuild(inputs.before(LAST_DAY))
     assert rows_of(stored.read(), "user_id") == [(1,), (2,), (3,)]
     arrived = inputs.since(LAST_DAY)

@@ -36,11 +36,17 @@ def test_every_untaken_offer_fills_a_place_in_every_grade_of_the_segment(inputs)
 
 
 def test_taken_topics_go_before_the_cut(inputs):
-    assert listed(inputs, list_length=2) == {(1, 1): [2, 2], (1, 2): [2, 5], (2, 1): [4], (2, 2): [4]}
+    lists = listed(inputs, list_length=2)
+    assert lists == {(1, 1): [2, 2], (1, 2): [2, 5], (2, 1): [4], (2, 2): [4]}
 
 
 def test_own_grade_and_distinct_items(inputs):
-    assert listed(inputs, own_grade_only=True, distinct_items=True) == {(1, 1): [2, 3, 5], (2, 2): [4]}
+    lists = listed(inputs, own_grade_only=True, distinct_items=True)
+    assert lists == {(1, 1): [2, 3, 5], (2, 2): [4]}
+
+
+def test_a_distinct_item_stays_while_one_of_its_topics_is_untaken(inputs):
+    assert listed(inputs, distinct_items=True, list_length=2)[1, 2] == [2, 5]
 
 
 def test_grade_codes_are_a_setting(inputs):

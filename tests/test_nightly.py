@@ -49,8 +49,9 @@ def test_a_night_with_training_and_its_rerun_without(spark, odd_dir, odd_inputs,
     assert started.run_date == finished.run_date == "20250701"
     assert started.logged_at < finished.logged_at
     rejected = {row.table_name: row for row in log.entries("rejected").collect()}
-    assert rejected["usage_log"].n_rows == odd_inputs.raw("usage_log").count()
-    assert rejected["usage_log"].n_rows - rejected["usage_log"].n_rejected == odd_inputs.usage.count()
+    usage = rejected["usage_log"]
+    assert usage.n_rows == odd_inputs.raw("usage_log").count()
+    assert usage.n_rows - usage.n_rejected == odd_inputs.usage.count()
     assert rejected["segment_map"].n_rejected == len(BAD_IDS)
 
 
@@ -105,3 +106,17 @@ def test_the_largest_segment_is_served_on_request(spark, odd_dir, odd_inputs, fo
     assert rows_of(written.select("segment_id", "grade").distinct()) == [
         ("1000", grade) for grade in (1, 2, 3)
     ]
+
+
+def test_the_largest_segment_joins_a_published_night(spark, odd_dir, folders, stored, small_blocks):
+    nightly.run_nightly(spark, folders.base, folders.run_date, **stored)
+    regular = file_contents(folders.lists)
+    assert len(file_contents(Path(folders.lists, "segment_id=1101", "grade=1"))) > 1
+
+    largest = nightly.serve_largest(spark, folders.base, folders.run_date, **stored)
+    assert rows_of(largest.select("segment_id").distinct()) == [("1000",)]
+    assert regular.items() < file_contents(folders.lists).items()
+    others = nightly.completed_lists(spark, folders).where("segment_id != '1000'")
+    assert_matches_sql(others, STORED_VECTOR_LISTS_SQL, odd_dir)
+    history = RunLog(spark, folders).history().selectExpr("attempt", "finished_at IS NOT NULL")
+    assert rows_of(history) == [(1, True), (2, False)]

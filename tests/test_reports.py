@@ -44,8 +44,10 @@ def test_learned_segments_are_compact_and_delivered(spark, request, tables, tmp_
     to_all = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert np.mean(own <= to_all.min(axis=1) + 1e-9) >= 0.95
 
-    [delivered] = read_extracts(spark, RunFolders(str(tmp_path), "20250701"), "segment_map").values()
-    assert rows_of(delivered) == sorted((str(user), str(no)) for user, no in users.segment_no.items())
+    folders = RunFolders(str(tmp_path), "20250701")
+    [delivered] = read_extracts(spark, folders, "segment_map").values()
+    assigned = [(str(user), str(no)) for user, no in users.segment_no.items()]
+    assert rows_of(delivered) == sorted(assigned)
 
 
 def test_no_usage_gives_no_segments(spark, empty_dir):
@@ -73,8 +75,9 @@ def test_method_comparison_matches_lists_made_in_sql(spark, odd_dir, odd_inputs)
         SELECT 'popular_items', segment_id, grade, user_id, item_id, popularity_rank
         FROM open_items JOIN ({lists.SEGMENT_POPULAR_ITEMS_SQL}) USING (segment_id, grade, item_id)
     )
-    SELECT * FROM (SELECT *, unnest(['similar_items', 'predicted_rating', 'popular_items']) AS method
-                   FROM asked)
+    SELECT *
+    FROM (SELECT *, unnest(['similar_items', 'predicted_rating', 'popular_items']) AS method
+          FROM asked)
     LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY method, segment_id, grade, user_id
                                             ORDER BY position, item_id) AS rank
                FROM ordered QUALIFY rank <= {length}) USING (method, segment_id, grade, user_id)
@@ -84,8 +87,8 @@ def test_method_comparison_matches_lists_made_in_sql(spark, odd_dir, odd_inputs)
         SELECT user_id, item_id, true AS is_hit FROM ({USAGE_SQL})
         GROUP BY user_id, item_id HAVING min(logged_at) >= TIMESTAMP '{LAST_MONTH}'
     ), judged AS (
-        SELECT segment_id, method, grade, user_id, count(rank) AS length, count(is_hit) / n_new recall,
-               min(rank) FILTER (is_hit) AS first_hit
+        SELECT segment_id, method, grade, user_id, count(rank) AS length,
+               count(is_hit) / n_new AS recall, min(rank) FILTER (is_hit) AS first_hit
         FROM ({as_of_sql(past, LAST_MONTH)}) LEFT JOIN taken_up USING (user_id, item_id)
         JOIN (SELECT user_id, count(*) AS n_new FROM taken_up GROUP BY ALL) USING (user_id)
         GROUP BY segment_id, method, grade, user_id, n_new
@@ -96,4 +99,5 @@ def test_method_comparison_matches_lists_made_in_sql(spark, odd_dir, odd_inputs)
     FROM judged GROUP BY ALL
     """
     vectors = as_stored_vectors(Serving(odd_inputs.before(LAST_MONTH)).train())
-    assert_matches_sql(reports.learned_lists_backtest(spark, odd_dir), statement, odd_dir, **vectors)
+    result = reports.learned_lists_backtest(spark, odd_dir)
+    assert_matches_sql(result, statement, odd_dir, **vectors)

@@ -42,6 +42,13 @@ def test_only_short_tables_are_broadcast(spark, no_broadcasts, monkeypatch, n_ro
     assert joined.count() == n_rows
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 2000)", "array_repeat(1D, 250)"])
+def test_a_short_table_of_wide_rows_is_not_broadcast(spark, no_broadcasts, monkeypatch, value):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 5_000)
+    wide = runtime.lookup_table(spark.range(3).withColumn("value", F.expr(value)))
+    assert "BroadcastHashJoin" not in plan_of(spark.range(100).join(wide, "id"))
+
+
 def test_only_the_hot_group_is_split_and_no_row_is_lost(skewed):
     sizes = Blocks(skewed, ["key"], 100).assign(skewed, "id").groupBy("key", "block").count()
     by_key = sizes.groupBy("key").agg(F.count("*"), F.sum("count"), F.max("count"))

@@ -48,7 +48,8 @@ def test_index_of_two_levels_finds_most_true_neighbours(spark, small_index):
     small_group = vector_table(spark, matrix[:30], "b")
     vectors = vector_table(spark, matrix).union(small_group)
     found = similarity.top_neighbours(vectors, GROUP, 10, approximate=True).cache()
-    assert_same_rows(found.where("segment_id = 'b'"), similarity.top_neighbours(small_group, GROUP, 10))
+    exact = similarity.top_neighbours(small_group, GROUP, 10)
+    assert_same_rows(found.where("segment_id = 'b'"), exact)
 
     indexed = found.where("segment_id = 'a'").orderBy("id", "neighbour_rank").toPandas()
     found.unpersist()

@@ -7,8 +7,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from kinlist import AlsParams
-from kinlist.operators import evaluation
+from kinlist.operators import als, evaluation
 from kinlist.operators.als import Model, RatingMatrix
+from kinlist.operators.mllib import mllib_factors
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
 from kinlist.queries import scoring, similarity, training
@@ -38,7 +39,8 @@ def keyed(vectors: pd.DataFrame, name: str) -> Vectors:
 
 
 def with_vector(ratings: pd.DataFrame, name: str, vectors: Vectors) -> pd.Series:
-    return pd.Series([key in vectors for key in zip(ratings.segment_id, ratings[name])], ratings.index)
+    keys = zip(ratings.segment_id, ratings[name])
+    return pd.Series([key in vectors for key in keys], ratings.index)
 
 
 def best_vectors(ratings: pd.DataFrame, side: str, other: str, fixed: Vectors) -> Vectors:
@@ -97,6 +99,35 @@ def test_fold_in_solves_only_unknown_users(spark, odd_dir):
     assert_elements(training.new_user_fold_in(spark, odd_dir), "user_id", expected, rated)
 
 
+def test_a_user_larger_than_a_block_is_solved_from_shares(spark, factors, ratings, small_blocks):
+    assert ratings.groupby(["segment_id", "user_id"]).size().max() > als.BLOCK_RATINGS
+    items = Model.from_factors(factors).items
+    solved = RatingMatrix(spark.createDataFrame(ratings)).solve_users(items, AlsParams()).toPandas()
+    expected = best_vectors(ratings, "user_id", "item_id", keyed(items.toPandas(), "item_id"))
+    assert len(solved) == len(expected)
+    for key, vector in keyed(solved, "vector_id").items():
+        np.testing.assert_allclose(vector, expected[key], atol=1e-7)
+
+
+def test_one_mllib_fit_keeps_segments_and_long_ids_apart(spark, ratings):
+    model = Model.from_factors(mllib_factors(spark.createDataFrame(ratings), AlsParams()))
+    users = keyed(model.users.toPandas(), "user_id")
+    expected = best_vectors(ratings, "user_id", "item_id", keyed(model.items.toPandas(), "item_id"))
+    assert users.keys() == expected.keys()
+    for key, best in expected.items():
+        assert np.linalg.norm(users[key] - best) <= 1e-4 * np.linalg.norm(best)
+
+
+def test_solvers_are_compared_on_the_same_split(spark, odd_dir):
+    compared = checkpoint(training.als_solver_comparison(spark, odd_dir))
+    own, mllib = (compared.where(f"solver = '{name}'") for name in ("blocks", "mllib"))
+    assert_same_rows(own.drop("solver"), training.als_holdout_error(spark, odd_dir))
+    split = ["segment_id", "n_train", "n_test", "n_cold", "baseline_rmse"]
+    assert_same_rows(mllib.select(*split), own.select(*split))
+    largest = mllib.orderBy(F.desc("n_train")).first()
+    assert largest.train_rmse < largest.baseline_rmse
+
+
 def test_fit_is_as_good_as_that_of_mllib(spark):
     truth = "3 + sin(user_id) * cos(item_id) + cos(user_id * 2) * sin(item_id * 3)"
     rows = checkpoint(
@@ -120,7 +151,9 @@ def test_neighbours_are_those_of_the_learned_vectors(spark, odd_dir, factors):
 
 
 def test_predictions_are_those_of_the_learned_vectors(spark, odd_dir, factors):
-    scores = f"SELECT * REPLACE (prediction::FLOAT AS prediction) FROM ({scoring.UNSEEN_SCORES_SQL})"
+    scores = f"""
+    SELECT * REPLACE (prediction::FLOAT AS prediction) FROM ({scoring.UNSEEN_SCORES_SQL})
+    """
     best = f"""
     SELECT segment_id, user_id, (row_number() OVER (PARTITION BY segment_id, user_id
            ORDER BY prediction DESC, item_id))::INTEGER AS reco_rank, item_id, prediction
@@ -157,7 +190,8 @@ def test_holdout_and_grid_measure_a_model_that_never_saw_the_test_rows(spark, od
             assert row.test_rmse is None and row.baseline_rmse is None
             continue
         assert row.test_rmse == pytest.approx(rmse(test))
-        assert row.baseline_rmse**2 == pytest.approx(np.mean((test.rating - train.rating.mean()) ** 2))
+        misses_of_mean = test.rating - train.rating.mean()
+        assert row.baseline_rmse**2 == pytest.approx(np.mean(misses_of_mean**2))
         trials = grid[grid.segment_id == row.segment_id].set_index(["width", "penalty_percent"])
         assert sorted(trials.index) == [(5, 1), (5, 10), (10, 1), (10, 10)]
         assert trials.test_rmse[10, 1] == pytest.approx(row.test_rmse)
@@ -197,3 +231,4 @@ def test_learned_neighbours_share_topic_groups_more_often_than_chance(spark, sam
 
 def test_no_ratings_give_no_model(spark, empty_dir):
     assert Serving(Inputs.from_parquet(spark, empty_dir)).train().isEmpty()
+    assert training.als_solver_comparison(spark, empty_dir).isEmpty()
