@@ -55,7 +55,7 @@ class NightlyRun:
         self.log = RunLog(spark, folders)
         self.attempt = self.log.start_next_attempt() if resume or redo else self.log.start_over()
         self.serving = Serving(inputs or Inputs.from_extracts(spark, folders), rules, chosen)
-        self._first_kept_attempt = self.attempt if redo else 1
+        self._redo = redo
         self._latest, self._vectors = run_together(
             spark,
             partial(self._latest_items, count_rejected=inputs is None),
@@ -66,7 +66,9 @@ class NightlyRun:
         """The work items that the log does not record as complete."""
         if not self.log.has("completed"):
             return self.serving.work_items
-        done = self.log.completed().where(F.col("attempt") >= self._first_kept_attempt)
+        done = self.log.completed()
+        if self._redo:
+            done = done.where(F.col("attempt") == self.attempt)
         return lookup_table(self.serving.work_items.join(done, WORK_ITEM, "left_anti"))
 
     def next_wave(self, size: int) -> DataFrame:
@@ -76,15 +78,15 @@ class NightlyRun:
     def publish(self, work_items: DataFrame, replaced: DataFrame | None = None) -> None:
         """Write the lists of some pending ``work_items`` and only then record them as complete.
 
-        Whatever a stopped attempt left in their folders is replaced. The first write of a run
-        also clears the output of any run before it.
+        Whatever a stopped attempt left in their folders is replaced. The first write of a whole
+        night also clears the output of any run before it.
 
         Args:
             replaced: The work items whose earlier output goes, if there are more than those given.
         """
         part = self.serving.only(work_items)
         lists = part.lists(part.starts(self._latest), ranking=part.similarity(self._vectors))
-        if self.log.has("completed"):
+        if self._redo or self.log.has("completed"):
             replaced = work_items if replaced is None else replaced
             published.write_work_items(lists, part.audience, replaced, self.folders)
         else:

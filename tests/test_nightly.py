@@ -98,6 +98,20 @@ def test_a_rerun_that_yields_nothing_empties_only_its_segment(spark, folders, st
     assert_same_rows(published.read_lists(spark, folders), others)
 
 
+def test_a_rerun_without_a_log_keeps_the_other_segments(spark, folders, stored):
+    # A list whose run left no log, made up for the test.
+    other = Path(folders.lists, "segment_id=1101", "grade=1", "part-unlogged.csv")
+    other.parent.mkdir(parents=True)
+    other.write_text("user_id\trecent_item\treco_item\treco_value\treco_rank\n1\t2\t3\t0.5\t1\n")
+    nightly.rerun_segment(spark, folders.base, folders.run_date, "007", 2, **stored)
+    longest = published.read_lists(spark, folders).groupBy("segment_id").max("reco_rank")
+    assert rows_of(longest) == [("007", 2), ("1101", 1)]
+
+
+def test_without_members_there_is_no_largest_segment(spark, empty_dir):
+    assert largest_segment_recommendations(spark, empty_dir).isEmpty()
+
+
 def test_the_largest_segment_is_served_on_request(spark, odd_dir, odd_inputs, folders):
     written = largest_segment_recommendations(spark, odd_dir, folders.base)
     serving = Serving(odd_inputs, chosen=F.col("segment_id") == "1000")
