@@ -17,7 +17,7 @@ from kinlist.plans import incremental, intake, nightly, reports, training
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
 from kinlist.runtime import SESSION_SETTINGS, checkpoint
-from kinlist.settings import AlsParams, ServingRules
+from kinlist.settings import GRADE_CODES, AlsParams, ServingRules
 from kinlist.sources import published, stores
 from kinlist.sources.extracts import ExtractError, read_extracts
 from kinlist.sources.layout import RunFolders, run_date_after
@@ -131,7 +131,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
         case "ratings":
             stored = incremental.StoredRatings(spark, args.folder)
         case "latest-items":
-            stored = incremental.StoredLatestItems(spark, args.folder)
+            stored = incremental.StoredLatestItems(spark, args.folder, args.passed_first)
         case "lists":
             stored = incremental.StoredLists(spark, args.folder, Serving(inputs, _rules(args)))
     if args.since is None:
@@ -182,8 +182,13 @@ def _folders(args: argparse.Namespace) -> RunFolders:
 
 
 def _rules(args: argparse.Namespace) -> ServingRules:
-    flags = {name: getattr(args, name) for name in RULE_FLAGS}
-    return ServingRules(args.list_length, args.segment_bound, vector_width=args.width, **flags)
+    return ServingRules(
+        list_length=args.list_length,
+        segment_bound=args.segment_bound,
+        vector_width=args.width,
+        grade_codes={grade: getattr(args, f"grade_{grade}_codes") for grade in GRADE_CODES},
+        **{name: getattr(args, name) for name in RULE_FLAGS},
+    )
 
 
 def _params(args: argparse.Namespace) -> AlsParams:
@@ -200,6 +205,12 @@ def _run_options(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"rules": _rules(args), "params": _params(args), "item_vectors": item_vectors}
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number of at least 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     dated, rules, fitting, models = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     dated.add_argument("base", help="folder below which a run finds its inputs and puts its output")
@@ -211,6 +222,14 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--width", type=int, default=AlsParams.width, help="numbers per vector")
     for name, meaning in RULE_FLAGS.items():
         rules.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
+    for grade, codes in GRADE_CODES.items():
+        rules.add_argument(
+            f"--grade-{grade}-codes",
+            type=lambda text: tuple(text.split(",")),
+            default=codes,
+            metavar="CODES",
+            help=f"catalog codes that grade {grade} allows; default: {','.join(codes)}",
+        )
     fitting.add_argument("--iterations", type=int, default=AlsParams.iterations)
     fitting.add_argument("--penalty", type=float, default=AlsParams.penalty)
     fitting.add_argument("--seed", type=int, default=AlsParams.seed)
@@ -229,7 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     serving = dated, rules, fitting, models
     night = command("nightly", _nightly, "publish a run date's lists from its extracts", *serving)
     night.add_argument("--resume", action="store_true", help="keep what a stopped run completed")
-    night.add_argument("--wave-size", type=int, help="publish this many work items at a time")
+    night.add_argument("--wave-size", type=_count, help="publish this many work items at a time")
     command("largest", _largest, "add the largest segment, which a night skips", *serving)
     rerun = command("rerun", _rerun, "replace the published lists of one segment", *serving)
     rerun.add_argument("segment")
@@ -239,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("train", _train, "train and save a run date's models", dated, rules, fitting)
     segment = command("segment", _segment, "cluster users and deliver the segment extract", dated)
-    segment.add_argument("--segments", type=int, default=N_SEGMENTS, help="how many to form")
+    segment.add_argument("--segments", type=_count, default=N_SEGMENTS, help="how many to form")
     command("validate", _validate, "store good extract rows and quarantine the others", dated)
 
     merge = command("merge", _merge, "build a stored table, or apply newer log rows to it", rules)

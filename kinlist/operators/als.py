@@ -82,22 +82,35 @@ class RatingMatrix:
         self._ratings = segments.assign(ratings, "user_id")
         self._scattered = None if scattered is None else _ScatteredUsers(scattered, segments)
 
-    def factorize(self, params: AlsParams, start: DataFrame | None = None) -> DataFrame:
-        """Train and return (segment_id, side, vector_id, n_ratings, features) rows.
+    def factorize(self, params: AlsParams) -> DataFrame:
+        """Train and return (segment_id, side, vector_id, n_ratings, features) rows."""
+        [factors] = self.factorize_each([params])
+        return factors
+
+    def factorize_each(self, grid: Sequence[AlsParams]) -> list[DataFrame]:
+        """``factorize`` under several settings, side by side on the same blocks."""
+        return self._fit(grid, None, needs_users=True)
+
+    def learn_items(self, params: AlsParams, start: DataFrame | None = None) -> DataFrame:
+        """Train and return only the item side, which spares a last pass over the ratings.
 
         Args:
             start: (segment_id, item_id, features) rows to start from instead of seeded random
                 vectors. Ratings of items that are not among them are left out.
         """
-        [factors] = self.factorize_each([params], start)
-        return factors
-
-    def factorize_each(
-        self, grid: Sequence[AlsParams], start: DataFrame | None = None
-    ) -> list[DataFrame]:
-        """``factorize`` under several settings, side by side on the same blocks."""
         if start is not None:
             start = start.withColumnRenamed("item_id", "vector_id")
+        [factors] = self._fit([params], start, needs_users=False)
+        return Model.from_factors(factors).items
+
+    def solve_users(self, items: DataFrame, params: AlsParams) -> DataFrame:
+        """The best user vectors for fixed item vectors, in the shape of ``factorize``."""
+        items = items.withColumnRenamed("item_id", "vector_id")
+        return self._users(_Routed(self._ratings), items, params)
+
+    def _fit(
+        self, grid: Sequence[AlsParams], start: DataFrame | None, needs_users: bool
+    ) -> list[DataFrame]:
         whole = _Routed(self._ratings.where("n_blocks = 1"))
         small = [whole.map(start, _factorize_block, params, _FACTORS) for params in grid]
         if not self._any_split:
@@ -106,28 +119,24 @@ class RatingMatrix:
         split = self._ratings.where("n_blocks > 1").drop("n_blocks")
         blocks = spread(split, *_BLOCK).sortWithinPartitions(*_BLOCK).persist()
         try:
-            large = _Routed(blocks, reused=True)
-            fits = (partial(self._factorize_across, large, start, params) for params in grid)
-            return list(map(union_all, small, run_together(blocks.sparkSession, *fits)))
+            fit = partial(self._fit_across, _Routed(blocks, reused=True), start, needs_users)
+            large = run_together(blocks.sparkSession, *(partial(fit, params) for params in grid))
+            return list(map(union_all, small, large))
         finally:
             blocks.unpersist()
 
-    def solve_users(self, items: DataFrame, params: AlsParams) -> DataFrame:
-        """The best user vectors for fixed item vectors, in the shape of ``factorize``."""
-        items = items.withColumnRenamed("item_id", "vector_id")
-        return self._users(_Routed(self._ratings), items, params)
-
-    def _factorize_across(
-        self, blocks: "_Routed", items: DataFrame | None, params: AlsParams
+    def _fit_across(
+        self, blocks: "_Routed", items: DataFrame | None, needs_users: bool, params: AlsParams
     ) -> DataFrame:
         """Train the segments that span several blocks, exchanging vectors once per iteration."""
         for _ in range(params.iterations):
             shares = blocks.map(items, _item_equations_of_block, params, _EQUATIONS)
             if self._scattered:
                 shares = union_all(shares, self._scattered.item_shares(items, params))
-            users = self._users(blocks, items, params)
-            items = checkpoint(_solve_shares(shares, "item", params))
-        return union_all(checkpoint(users), items)
+            previous, items = items, checkpoint(_solve_shares(shares, "item", params))
+        if not needs_users:
+            return items
+        return union_all(checkpoint(self._users(blocks, previous, params)), items)
 
     def _users(self, blocks: "_Routed", items: DataFrame | None, params: AlsParams) -> DataFrame:
         users = blocks.map(items, _users_of_block, params, _FACTORS)

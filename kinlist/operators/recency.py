@@ -46,15 +46,15 @@ def members_latest_items(
     return latest.select(*MEMBER, "item_id", "period", "score", "passed")
 
 
-def displacing(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def displacing(stored: DataFrame, arrived: DataFrame, passed_first: bool = False) -> DataFrame:
     """The rows of ``arrived`` that beat their member's stored latest item, or have none to beat.
 
     Both tables are ``members_latest_items``. ``outcome`` is 'updated' or 'inserted'.
     """
-    current = stored.select(*MEMBER, recency().alias("stored"))
+    current = stored.select(*MEMBER, recency(passed_first).alias("stored"))
     return (
         arrived.join(current, MEMBER, "left")
-        .where(F.col("stored").isNull() | (recency() > F.col("stored")))
+        .where(F.col("stored").isNull() | (recency(passed_first) > F.col("stored")))
         .withColumn("outcome", F.expr("if(stored IS NULL, 'inserted', 'updated')"))
         .drop("stored")
     )

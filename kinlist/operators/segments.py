@@ -7,7 +7,7 @@ it is never served, but it can be the largest. ``grades`` are distinct (user_id,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.runtime import broadcast_if_small, checkpoint, lookup_table, table_size
+from kinlist.runtime import checkpoint, is_small, lookup_table, table_size
 from kinlist.settings import GRADES, ServingRules
 
 WORK_ITEM = ["segment_id", "grade"]
@@ -69,4 +69,5 @@ def work_items(memberships: DataFrame, grades: DataFrame, chosen: Column) -> Dat
         .selectExpr("segment_id", f"stack({len(GRADES)}, {per_grade}) AS (grade, n_users)")
         .where("n_users > 0")
     )
-    return broadcast_if_small(present, n_segments * len(GRADES), n_bytes * len(GRADES))
+    most_rows, most_bytes = n_segments * len(GRADES), n_bytes * len(GRADES)
+    return F.broadcast(present) if is_small(most_rows, most_bytes) else present

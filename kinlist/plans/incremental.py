@@ -64,16 +64,17 @@ class StoredRatings:
 class StoredLatestItems:
     """Each member's latest item. ``outcome`` tells how the row came to be since the rebuild."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, passed_first: bool = False):
         schema = (
             "segment_id string, user_id bigint, item_id bigint, period string, score double, "
             "passed string, outcome string"
         )
         self.table = KeyedTable(spark, path, schema, MEMBER)
+        self._passed_first = passed_first
 
     def rebuild(self, inputs: Inputs) -> None:
         """Store the latest item of all members."""
-        latest = recency.members_latest_items(inputs.usage, inputs.members)
+        latest = recency.members_latest_items(inputs.usage, inputs.members, self._passed_first)
         self.table.overwrite(latest.withColumn("outcome", F.lit("kept")))
 
     def catch_up(self, inputs: Inputs, last_run: date) -> None:
@@ -82,8 +83,8 @@ class StoredLatestItems:
 
     def merge(self, new_usage: DataFrame, members: DataFrame) -> None:
         """Apply new usage without the older log. A late row never displaces a newer one."""
-        arrived = recency.members_latest_items(new_usage, members)
-        self.table.upsert(recency.displacing(self.table.read(), arrived))
+        arrived = recency.members_latest_items(new_usage, members, self._passed_first)
+        self.table.upsert(recency.displacing(self.table.read(), arrived, self._passed_first))
 
 
 class StoredLists:

@@ -5,12 +5,14 @@ from collections.abc import Callable
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinlist.functions.columns import logged_before
 from kinlist.operators import cleaning
 from kinlist.operators.als import Model
 from kinlist.operators.ratings import implicit_ratings
+from kinlist.runtime import checkpoint, fits_broadcast
 from kinlist.settings import VECTOR_WIDTH
 from kinlist.sources.extracts import read_extracts
 from kinlist.sources.layout import RunFolders
@@ -100,17 +102,33 @@ class Inputs:
             setattr(other, name, rows)
         return other
 
+    def for_members(self, members: DataFrame) -> "Inputs":
+        """The inputs of a job on only some (segment_id, user_id) pairs.
+
+        If they are few, all other users' log rows are dropped right at the scan. Otherwise the
+        logs stay whole until they have been reduced, which is cheaper than shuffling them.
+        """
+        members = checkpoint(members)
+        users = members.select("user_id")
+        if not fits_broadcast(users):
+            return self.replace(members=members)
+
+        def of_users(log: DataFrame) -> DataFrame:
+            return cleaning.typed(log).join(F.broadcast(users), "user_id", "left_semi")
+
+        return self._with_logs(of_users).replace(members=members)
+
     def before(self, day: date) -> "Inputs":
         """The inputs as they were at 00:00 of ``day``: both logs end there."""
-        return self._with_log_rows(logged_before(day))
+        return self._with_logs(lambda log: log.where(logged_before(day)))
 
     def since(self, day: date) -> "Inputs":
         """The inputs with only the log rows that arrived from 00:00 of ``day`` on."""
-        return self._with_log_rows(~logged_before(day))
+        return self._with_logs(lambda log: log.where(~logged_before(day)))
 
-    def _with_log_rows(self, condition: Column) -> "Inputs":
+    def _with_logs(self, narrowed: Callable[[DataFrame], DataFrame]) -> "Inputs":
         def raw(table: str) -> DataFrame:
             rows = self.raw(table)
-            return rows.where(condition) if table in LOGS else rows
+            return narrowed(rows) if table in LOGS else rows
 
         return Inputs(raw)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlist.operators import cleaning
-from kinlist.operators.als import Model
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.intake import take_in
@@ -15,7 +14,6 @@ from kinlist.plans.serving import Serving
 from kinlist.runtime import checkpoint, literal_table, lookup_table, run_together
 from kinlist.settings import GRADES, AlsParams, ServingRules
 from kinlist.sources import published
-from kinlist.sources.extracts import read_extracts
 from kinlist.sources.layout import RunFolders
 from kinlist.sources.run_log import RunLog
 
@@ -118,7 +116,7 @@ class NightlyRun:
     def _item_vectors(self, stored: DataFrame | None, params: AlsParams) -> DataFrame:
         self.serving.prepare()
         if stored is None:
-            return Model.from_factors(self.serving.only(self.pending()).train(params)).items
+            return self.serving.only(self.pending()).train_items(params)
         return cleaning.clean_vectors(stored, self.serving.rules.vector_width)
 
 
@@ -141,17 +139,22 @@ def rerun_segment(
     segment_id: str,
     list_length: int,
     rules: ServingRules = ServingRules(),
+    inputs: Inputs | None = None,
     **options,
 ) -> None:
     """Replace one segment's published lists, in all grades, and leave the others as they are.
 
     The segment need not be an eligible one. ``options`` are those of ``NightlyRun``.
     """
+    folders = RunFolders(base, run_date)
+    inputs = inputs or Inputs.from_extracts(spark, folders)
+    is_rerun = F.col("segment_id") == segment_id
     run = NightlyRun(
         spark,
-        RunFolders(base, run_date),
+        folders,
         rules=replace(rules, list_length=list_length),
-        chosen=F.col("segment_id") == segment_id,
+        inputs=inputs.for_members(inputs.members.where(is_rerun)),
+        chosen=is_rerun,
         redo=True,
         **options,
     )

@@ -89,8 +89,11 @@ class Serving:
 
     def train(self, params: AlsParams = AlsParams()) -> DataFrame:
         """Factors of one model per served segment, in the single precision of stored models."""
-        factors = RatingMatrix(self.ratings).factorize(params)
-        return checkpoint(factors.withColumn("features", F.col("features").cast("array<float>")))
+        return _as_stored(RatingMatrix(self.ratings).factorize(params))
+
+    def train_items(self, params: AlsParams = AlsParams()) -> DataFrame:
+        """The item vectors of ``train``, which are all that similarity needs."""
+        return _as_stored(RatingMatrix(self.ratings).learn_items(params))
 
     def similarity(self, item_vectors: DataFrame | None = None) -> lists.Ranking:
         """The ranking by similarity under ``item_vectors``, by default the stored ones."""
@@ -117,3 +120,7 @@ class Serving:
         """Everything that the stored vectors offer to each list, before it is cut to length."""
         taken = self.taken if untaken_only else None
         return lists.candidates(self.starts(), self.similarity(), self.offers, taken)
+
+
+def _as_stored(vectors: DataFrame) -> DataFrame:
+    return checkpoint(vectors.withColumn("features", F.col("features").cast("array<float>")))

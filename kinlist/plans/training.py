@@ -86,24 +86,24 @@ def solver_comparison(ratings: DataFrame, params: AlsParams = AlsParams()) -> Da
 def stored_model_drift(serving: Serving, params: AlsParams = AlsParams()) -> DataFrame:
     """Train tonight's models and measure how far each segment's stored one has drifted from it."""
     stored = serving.served(serving.inputs.item_vectors(params.width))
-    return monitoring.neighbour_overlap(stored, Model.from_factors(serving.train(params)).items)
+    return monitoring.neighbour_overlap(stored, serving.train_items(params))
 
 
-def warm_start(serving: Serving, params: AlsParams = AlsParams()) -> Model:
-    """Retrain the served segments from their stored item vectors instead of a random start.
+def warm_start(serving: Serving, params: AlsParams = AlsParams()) -> DataFrame:
+    """The served segments' item vectors, retrained from the stored ones and not from chance.
 
     Only items with a stored vector that is not all zero take part. Tonight's vectors then stay
     comparable with the stored ones.
     """
     start = serving.inputs.item_vectors(params.width).where(has_direction("features"))
-    return Model.from_factors(RatingMatrix(serving.ratings).factorize(params, start))
+    return RatingMatrix(serving.ratings).learn_items(params, start)
 
 
 def fold_in_new_users(inputs: Inputs, params: AlsParams = AlsParams()) -> DataFrame:
     """Vectors for the members whom their segment's stored model lacks, with items held fixed."""
     stored = inputs.stored_model(params.width)
     newcomers = inputs.members.join(stored.users, MEMBER, "left_anti")
-    ratings = checkpoint(inputs.replace(members=newcomers).ratings())
+    ratings = checkpoint(inputs.for_members(newcomers).ratings())
     return Model.from_factors(RatingMatrix(ratings).solve_users(stored.items, params)).users
 
 

@@ -35,8 +35,7 @@ def als_item_neighbours(
     spark: SparkSession, data_dir: str, count: int = ITEM_NEIGHBOURS
 ) -> DataFrame:
     """The most similar items of every item under freshly learned models."""
-    model = Model.from_factors(als_factors(spark, data_dir))
-    items = similarity.directed(model.items, "item_id", ["segment_id"])
+    items = similarity.directed(_serving(spark, data_dir).train_items(), "item_id", ["segment_id"])
     neighbours = similarity.top_neighbours(items, ["segment_id"], count)
     return neighbours.withColumnsRenamed(ITEM_PAIR_NAMES)
 
@@ -83,7 +82,7 @@ def als_solver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item vectors retrained from the stored ones on tonight's ratings, one row per element."""
-    return _one_row_per_element(training.warm_start(_serving(spark, data_dir)).items, "item_id")
+    return _one_row_per_element(training.warm_start(_serving(spark, data_dir)), "item_id")
 
 
 def new_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,20 +73,25 @@ def table_size(rows: DataFrame) -> list[Column]:
     return [F.expr("count(*)"), F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")]
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
-    """Broadcast a table that is known to be at most this large, if that is small.
+def is_small(n_rows: int, n_bytes: int) -> bool:
+    """Whether a table of this size may be broadcast."""
+    return n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES
 
-    The table that it joins is then not shuffled on a key that may be hot. A larger one is joined
-    by a shuffle, whose skewed partitions adaptive execution splits.
-    """
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES else rows
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a table that is cheap to read again, such as a checkpoint."""
+    [size] = stored.agg(*table_size(stored)).collect()
+    return is_small(*size)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute and measure a summary once, to be joined to large tables."""
+    """Compute a summary once, to be joined to large tables, and broadcast it if it is small.
+
+    The table that it joins is then not shuffled on a key that may be hot. A larger one is joined
+    by a shuffle, whose skewed partitions adaptive execution splits.
+    """
     stored = checkpoint(rows)
-    [size] = stored.agg(*table_size(stored)).collect()
-    return broadcast_if_small(stored, *size)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def task_count(spark: SparkSession) -> int:

@@ -42,6 +42,7 @@ def test_validate_train_serve_rerun_and_audit(spark, odd_dir, odd_inputs, tmp_pa
 
     main(["status", *run])
     main(["audit", *run])
+    assert "break the rules" in failure_of(["audit", *run, "--grade-1-codes", "0002"], capsys)
     moved = odd_inputs.taken.selectExpr("user_id + 1 AS user_id", "topic_id")
     write_extract(moved, folders, "taken_log")
     assert "break the rules" in failure_of(["audit", *run], capsys)

@@ -5,11 +5,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
-from kinlist.operators.als import Model
+from kinlist import runtime
 from kinlist.operators.lists import list_rows
 from kinlist.operators.usage import segment_usage
 from kinlist.plans.serving import Serving
-from tests.comparing import assert_same_tables
+from tests.comparing import assert_same_rows, assert_same_tables
 
 # The sizes from which adaptive execution splits a partition, shrunk to those of a test.
 SMALL_PARTITIONS = {
@@ -53,9 +53,17 @@ def test_a_shared_accounts_rows_are_joined_by_many_tasks(spark, no_broadcasts, s
     assert per_task.max() < 120_000 / 10
 
 
+@pytest.mark.parametrize("most_rows, is_narrowed", [(1_000, True), (1, False)])
+def test_logs_are_narrowed_only_for_few_members(odd_inputs, monkeypatch, most_rows, is_narrowed):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", most_rows)
+    part = odd_inputs.for_members(odd_inputs.members.where("segment_id = '007'"))
+    assert (part.usage.count() < odd_inputs.usage.count()) == is_narrowed
+    assert_same_rows(part.ratings(), odd_inputs.ratings().where("segment_id = '007'"))
+
+
 def test_learned_lists_are_the_same_after_an_executor_is_lost(spark, odd_inputs):
     serving = Serving(odd_inputs)
-    items = Model.from_factors(serving.train()).items
+    items = serving.train_items()
     rows = list_rows(serving.lists(ranking=serving.similarity(items)))
     before = rows.toArrow()
     lose_executor(spark)

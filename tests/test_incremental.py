@@ -11,6 +11,7 @@ from kinlist.queries.incremental import (
     RECENT_ITEM_UPSERT_SQL,
     USAGE_FILES_MERGE_SQL,
 )
+from kinlist.queries.recency import MOST_RECENT_PASSED_ITEM_SQL
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import inputs_of
 
@@ -33,6 +34,13 @@ def test_replaying_new_or_old_usage_displaces_no_latest_item(spark, odd_dir, odd
     assert_matches_sql(stored.table.read(), RECENT_ITEM_UPSERT_SQL, odd_dir)
 
 
+def test_a_newer_failed_item_does_not_displace_a_passed_one(spark, odd_dir, odd_inputs, tmp_path):
+    stored = incremental.StoredLatestItems(spark, str(tmp_path), passed_first=True)
+    stored.rebuild(odd_inputs.before(LAST_MONTH))
+    stored.catch_up(odd_inputs, LAST_MONTH)
+    assert_matches_sql(stored.table.read().drop("outcome"), MOST_RECENT_PASSED_ITEM_SQL, odd_dir)
+
+
 def test_usage_files_may_come_late_and_again(spark, odd_dir, odd_inputs, tmp_path):
     stored = incremental.StoredUsage(spark, str(tmp_path))
     stored.rebuild(odd_inputs.raw("usage_log"))

@@ -65,6 +65,8 @@ def test_without_any_broadcast(spark, odd_dir, small_blocks, no_broadcasts, name
         "top_unseen_items",
         "segment_rerun_overwrite",
         "usage_files_merge",
+        "stale_list_audit",
+        "list_composition",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):
