@@ -21,6 +21,7 @@ The tables involved:
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ BLOCK_LISTS = 2_000
 _PACKED = ("reco_items", "reco_values")
 _IS_OPEN = "(value, place) -> NOT array_contains(closed_gates, gates[place])"
 
+# Takes one (key, depth) row per ranking. Returns (key, matches), the ``depth`` best items as an
+# array of (other_id, score, gates) structs, best first.
+Search = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -49,13 +54,12 @@ class Ranking:
 
     Attributes:
         key: Columns of ``starts`` that determine the ranking; includes segment_id and grade.
-        best_items: Takes one (key, depth) row per ranking, and the (grade, id, gates) rows of
-            the allowed items. Returns (key, matches), the ``depth`` best allowed items as an
-            array of (other_id, score, gates) structs, best first.
+        among: Takes the (grade, id, gates) rows of the allowed items, does all that needs no
+            lists, and returns the ``Search`` among those items.
     """
 
     key: Sequence[str]
-    best_items: Callable[[DataFrame, DataFrame], DataFrame]
+    among: Callable[[DataFrame], Search]
 
 
 def personal_lists(
@@ -175,13 +179,15 @@ def _with_ranked_places(requests: DataFrame, ranking: Ranking, allowed: DataFram
 
     The ranking reaches at least down to the list's ``depth``. Without that column it is whole.
     """
-    requests = checkpoint(requests)
+    requests, search = run_together(
+        requests.sparkSession, partial(checkpoint, requests), partial(ranking.among, allowed)
+    )
     depth = "max(depth)" if "depth" in requests.columns else ALL_MATCHES
     wanted = requests.groupBy(*ranking.key).agg(F.expr(f"{depth} AS depth"))
     blocks, ranked = run_together(
         requests.sparkSession,
-        lambda: Blocks(requests, ranking.key, BLOCK_LISTS),
-        lambda: ranking.best_items(wanted, allowed),
+        partial(Blocks, requests, ranking.key, BLOCK_LISTS),
+        partial(search, wanted),
     )
     per_place = (
         f"flatten(transform(matches, item -> array_repeat(item.{field}, size(item.gates)))) {name}"

@@ -5,29 +5,33 @@ from pyspark.sql import functions as F
 
 from kinlist.operators.als import Model
 from kinlist.operators.approximate import approximate_matches
-from kinlist.operators.lists import LIST, Ranking
+from kinlist.operators.lists import LIST, Ranking, Search
 from kinlist.operators.numbering import top_rows
 from kinlist.operators.ratings import MEMBER, used_items
 from kinlist.operators.search import DOT_PRODUCT, best_matches
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.operators.similarity import directed
 from kinlist.operators.tiles import Grid
+from kinlist.runtime import checkpoint
 
 _SEGMENT = ["segment_id"]
 
 
 def by_similarity(item_vectors: DataFrame, approximate: bool = False) -> Ranking:
     """Rank the other items by their cosine, if above zero, to the list's ``recent_item``."""
-    vectors = directed(item_vectors, "item_id", _SEGMENT)
-    search = approximate_matches if approximate else best_matches
+    matches = approximate_matches if approximate else best_matches
 
-    def best_items(wanted: DataFrame, allowed: DataFrame) -> DataFrame:
-        queries = wanted.withColumnRenamed("recent_item", "id").join(vectors, [*_SEGMENT, "id"])
-        grid = Grid.within(vectors, _SEGMENT)
-        found = search(queries, vectors.join(allowed, "id"), WORK_ITEM, grid)
-        return found.withColumnRenamed("id", "recent_item")
+    def among(allowed: DataFrame) -> Search:
+        vectors = checkpoint(directed(item_vectors, "item_id", _SEGMENT))
+        targets, grid = checkpoint(vectors.join(allowed, "id")), Grid.within(vectors, _SEGMENT)
 
-    return Ranking([*WORK_ITEM, "recent_item"], best_items)
+        def search(wanted: DataFrame) -> DataFrame:
+            queries = wanted.withColumnRenamed("recent_item", "id").join(vectors, [*_SEGMENT, "id"])
+            return matches(queries, targets, WORK_ITEM, grid).withColumnRenamed("id", "recent_item")
+
+        return search
+
+    return Ranking([*WORK_ITEM, "recent_item"], among)
 
 
 def by_prediction(model: Model, ratings: DataFrame) -> Ranking:
@@ -35,17 +39,21 @@ def by_prediction(model: Model, ratings: DataFrame) -> Ranking:
     users = model.users.select(*MEMBER, "features")
     items = model.items.selectExpr("segment_id", "item_id AS id", "features")
 
-    def best_items(wanted: DataFrame, allowed: DataFrame) -> DataFrame:
-        queries = wanted.join(users, MEMBER).withColumnRenamed("user_id", "id")
-        rated = wanted.join(ratings, MEMBER).selectExpr(
-            *WORK_ITEM, "user_id AS id", "item_id AS other_id"
-        )
+    def among(allowed: DataFrame) -> Search:
         targets = items.join(allowed, "id")
         grid = Grid.between(users, items, _SEGMENT, heavy_rows=True)
-        found = best_matches(queries, targets, WORK_ITEM, grid, DOT_PRODUCT, rated)
-        return found.withColumnRenamed("id", "user_id")
 
-    return Ranking(LIST, best_items)
+        def search(wanted: DataFrame) -> DataFrame:
+            queries = wanted.join(users, MEMBER).withColumnRenamed("user_id", "id")
+            rated = wanted.join(ratings, MEMBER).selectExpr(
+                *WORK_ITEM, "user_id AS id", "item_id AS other_id"
+            )
+            found = best_matches(queries, targets, WORK_ITEM, grid, DOT_PRODUCT, rated)
+            return found.withColumnRenamed("id", "user_id")
+
+        return search
+
+    return Ranking(LIST, among)
 
 
 def by_popularity(popular: DataFrame) -> Ranking:
@@ -53,11 +61,11 @@ def by_popularity(popular: DataFrame) -> Ranking:
     match = "struct(id AS other_id, double(n_users) AS score, gates) AS match"
     matches = f"sort_array(collect_list(struct(popularity_rank, {match}))).match AS matches"
 
-    def best_items(_wanted: DataFrame, allowed: DataFrame) -> DataFrame:
+    def among(allowed: DataFrame) -> Search:
         items = popular.withColumnRenamed("item_id", "id").join(allowed, ["grade", "id"])
-        return items.groupBy(*WORK_ITEM).agg(F.expr(matches))
+        return lambda _wanted: items.groupBy(*WORK_ITEM).agg(F.expr(matches))
 
-    return Ranking(WORK_ITEM, best_items)
+    return Ranking(WORK_ITEM, among)
 
 
 def popular_items(
