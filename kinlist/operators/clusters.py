@@ -53,10 +53,10 @@ def connected_components(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Turn each group's graph into stars: in one task if it is small, else by joins."""
     small, large = Blocks(edges, keys, TASK_EDGES).separate(edges)
     stars = map_blocks(small, keys, [], _stars_of_edges, _EDGE)
-    return stars if large is None else union_all(stars, _contract_to_stars(large, keys))
+    return stars if large is None else union_all(stars, contract_to_stars(large, keys))
 
 
-def _contract_to_stars(edges: DataFrame, keys: list[str]) -> DataFrame:
+def contract_to_stars(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Alternate the large-star and small-star steps of Kiveris et al. (SoCC 2014).
 
     They keep components connected, never add edges, and shorten chains geometrically.
