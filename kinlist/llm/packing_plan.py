@@ -16,8 +16,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 N_GROUPS = 256
-# A length is small up to this share of the capacity.
-SMALL_SHARE = 1 / 16
+# A length is small up to such a share of the capacity. Many small pieces close gaps well, but hard
+# mixes need more of them optimised, so the next share is tried while this much room is left over.
+SMALL_SHARES = (1 / 3, 1 / 5, 1 / 10)
+ACCEPTED_WASTE = 0.001
 # The simplex method ends this close to its lower bound, or after so many pivots per group.
 OPTIMALITY_GAP = 1e-4
 PIVOTS_PER_GROUP = 4
@@ -35,15 +37,21 @@ class Run:
         return Run(count, self.room - length * copies, (*self.contents, (length, copies)))
 
 
-def plan_sequences(
-    histogram: dict[int, int],
-    capacity: int,
-    n_groups: int = N_GROUPS,
-    small_share: float = SMALL_SHARE,
-) -> list[Run]:
+def plan_sequences(histogram: dict[int, int], capacity: int, n_groups: int = N_GROUPS) -> list[Run]:
     """Runs of sequences that hold exactly ``histogram[length]`` pieces of every length."""
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"Lengths must be from 1 to {capacity}")
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = {}
+    for small_share in SMALL_SHARES:
+        runs = _plan(histogram, capacity, n_groups, small_share)
+        plans.setdefault(sum(run.count for run in runs), runs)
+        if min(plans) <= fewest * (1 + ACCEPTED_WASTE):
+            break
+    return plans[min(plans)]
+
+
+def _plan(histogram: dict[int, int], capacity: int, n_groups: int, small_share: float) -> list[Run]:
     large = {n: count for n, count in histogram.items() if small_share * capacity < n < capacity}
     groups = linear_groups(large, n_groups)
     sizes = np.array([group[0][0] for group in groups], np.int64)
@@ -77,8 +85,16 @@ def optimise_configurations(
     """
     if not len(sizes):
         return []
-    basis, uses = _greedy_basis(sizes, demands, capacity)
-    inverse = np.linalg.inv(basis)
+    basis, inverse, uses = [None] * len(sizes), np.eye(len(sizes)), np.zeros(len(sizes))
+
+    def pivot(leaving: int, column: np.ndarray, use: float) -> None:
+        direction = inverse @ column
+        row = inverse[leaving] / direction[leaving]
+        inverse[:] -= np.outer(direction, row)
+        basis[leaving], uses[leaving], inverse[leaving] = column, use, row
+
+    for first in _greedy_configurations(sizes, demands, capacity):
+        pivot(*first)
     bound = sizes @ demands / capacity
     for _ in range(PIVOTS_PER_GROUP * len(sizes)):
         prices = inverse.sum(axis=0)
@@ -88,12 +104,9 @@ def optimise_configurations(
             break
         direction = inverse @ column
         limits = np.where(direction > 1e-7, uses / direction.clip(min=1e-7), np.inf)
-        leaving = limits.argmin()
-        uses = (uses - limits[leaving] * direction).clip(min=0)
-        row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, row)
-        basis[:, leaving], uses[leaving], inverse[leaving] = column, limits[leaving], row
-    return [(column, int(n)) for column, n in zip(basis.T, uses + 1e-6) if n >= 1]
+        uses[:] = (uses - limits.min() * direction).clip(min=0)
+        pivot(limits.argmin(), column, limits.min())
+    return [(column, int(n)) for column, n in zip(basis, uses + 1e-6) if n >= 1]
 
 
 def best_fit(runs: list[Run], histogram: dict[int, int], capacity: int) -> list[Run]:
@@ -114,23 +127,25 @@ def best_fit(runs: list[Run], histogram: dict[int, int], capacity: int) -> list[
     return [run for same_room in by_room for run in same_room if run.contents]
 
 
-def _greedy_basis(
+def _greedy_configurations(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A first solution: fill up the largest size left, and use that until some size runs out."""
-    basis, uses = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+) -> Iterator[tuple[int, np.ndarray, float]]:
+    """A first basis: fill up the largest size left, and use that until some size runs out.
+
+    Yields the size that ran out, the configuration, and how often it is used.
+    """
     left, is_open = demands.astype(float), np.ones(len(sizes), dtype=bool)
-    for index, column in enumerate(basis.T):
-        largest = is_open.argmax()
+    while is_open.any():
+        column, largest = np.zeros(len(sizes), np.int64), is_open.argmax()
         room = capacity - sizes[largest]
         # Among equally full configurations, this value prefers the one with larger sizes.
         values = sizes[is_open] + (sizes[is_open] / capacity) ** 2
         column[is_open] = _most_valuable(sizes[is_open], values, room)
         column[largest] += 1
         limits = np.where(column > 0, left / column.clip(min=1), np.inf)
-        uses[index], is_open[limits.argmin()] = limits.min(), False
-        left = (left - uses[index] * column).clip(min=0)
-    return basis, uses
+        yield limits.argmin(), column, limits.min()
+        is_open[limits.argmin()] = False
+        left = (left - limits.min() * column).clip(min=0)
 
 
 def _most_valuable(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
