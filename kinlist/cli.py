@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,10 @@ from kinlist.plans.serving import Serving
 from kinlist.runtime import SESSION_SETTINGS, checkpoint
 from kinlist.settings import GRADE_CODES, AlsParams, ServingRules
 from kinlist.sources import published, stores
-from kinlist.sources.extracts import ExtractError, read_extracts
-from kinlist.sources.layout import RunFolders, run_date_after
+from kinlist.sources.extracts import ExtractError, open_extracts
+from kinlist.sources.layout import MULTI_LINE_EXTRACTS, RunFolders, run_date_after
 from kinlist.sources.run_log import RunLog
-from kinlist.sources.tables import SCHEMAS, read_table, stream_table
+from kinlist.sources.tables import EXTRACT_COLUMNS, SCHEMAS, read_table, stream_table
 from kinlist.streaming import jobs
 
 SHOWN_ROWS = 50
@@ -75,12 +76,12 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _largest(spark: SparkSession, args: argparse.Namespace) -> None:
-    nightly.serve_largest(spark, args.base, args.run_date, **_run_options(spark, args))
+    nightly.serve_largest(spark, **asdict(_folders(args)), **_run_options(spark, args))
 
 
 def _rerun(spark: SparkSession, args: argparse.Namespace) -> None:
-    target = args.base, args.run_date, args.segment
-    nightly.rerun_segment(spark, *target, args.list_length, **_run_options(spark, args))
+    options = asdict(_folders(args)) | _run_options(spark, args)
+    nightly.rerun_segment(spark, segment_id=args.segment, list_length=args.list_length, **options)
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,7 +93,7 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     folders = _folders(args)
     _require_finished(RunLog(spark, folders))
-    inputs = Inputs.from_extracts(spark, RunFolders(args.base, args.against or args.run_date))
+    inputs = Inputs.from_extracts(spark, replace(folders, run_date=args.against or args.run_date))
     lists = published.read_packed_lists(spark, folders)
     report = reports.audit_lists(lists, Serving(inputs, _rules(args), chosen=F.lit(True)))
     faulty = checkpoint(report.where("n_outdated + n_taken + n_not_allowed > 0"))
@@ -121,10 +122,16 @@ def _segment(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     folders = _folders(args)
-    verdicts = intake.validate_tables(spark, read_extracts(spark, folders), folders)
+    records = {table: extract.records for table, extract in open_extracts(spark, folders).items()}
+    verdicts = intake.validate_tables(spark, records, folders)
     verdicts.orderBy("table_name", "verdict").show(SHOWN_ROWS)
 
 
+def _take_in_usage(spark: SparkSession, args: argparse.Namespace) -> None:
+    report = intake.usage_intake_report(spark, _folders(args))
+    report.orderBy("verdict", F.desc("period")).show(SHOWN_ROWS)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = Inputs.from_parquet(spark, args.data_dir)
     match args.table:
@@ -178,7 +185,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _folders(args: argparse.Namespace) -> RunFolders:
-    return RunFolders(args.base, args.run_date)
+    return RunFolders(args.base, args.run_date, tuple(args.multi_line))
 
 
 def _rules(args: argparse.Namespace) -> ServingRules:
@@ -217,6 +224,14 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument(
         "--run-date", default=run_date_after(date.today()), help="yyyyMMdd; default: tomorrow"
     )
+    dated.add_argument(
+        "--multi-line",
+        nargs="*",
+        choices=EXTRACT_COLUMNS,
+        default=MULTI_LINE_EXTRACTS,
+        metavar="TABLE",
+        help=f"extracts whose records may span lines; default: {' '.join(MULTI_LINE_EXTRACTS)}",
+    )
     rules.add_argument("--list-length", type=int, default=ServingRules.list_length)
     rules.add_argument("--segment-bound", type=int, default=ServingRules.segment_bound)
     rules.add_argument("--width", type=int, default=AlsParams.width, help="numbers per vector")
@@ -260,6 +275,7 @@ def _parser() -> argparse.ArgumentParser:
     segment = command("segment", _segment, "cluster users and deliver the segment extract", dated)
     segment.add_argument("--segments", type=_count, default=N_SEGMENTS, help="how many to form")
     command("validate", _validate, "store good extract rows and quarantine the others", dated)
+    command("take-in-usage", _take_in_usage, "account for every line of the usage extract", dated)
 
     merge = command("merge", _merge, "build a stored table, or apply newer log rows to it", rules)
     merge.add_argument("table", choices=MERGES)

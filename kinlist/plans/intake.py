@@ -3,61 +3,113 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinlist.functions.columns import id_number, parsed_score, text_or_null
+from kinlist.functions.columns import id_number, parsed_score
 from kinlist.operators import audits, cleaning
 from kinlist.operators.recency import recency, recency_fields
-from kinlist.plans.inputs import Inputs
 from kinlist.runtime import checkpoint, run_together, union_all
-from kinlist.settings import ServingRules
-from kinlist.sources.extracts import read_extracts
+from kinlist.sources.extracts import Extract, open_extracts
 from kinlist.sources.layout import RunFolders
 from kinlist.sources.stores import replacing
 from kinlist.sources.tables import EXTRACT_COLUMNS
 
+_TALLY = ["is_valid", "header_of", "damaged_line"]
+
 
 def arrival_report(spark: SparkSession, folders: RunFolders) -> DataFrame:
     """Rows, filled values, distinct values and characters per column of a run date's extracts."""
-    profile = audits.column_profile(read_extracts(spark, folders))
+    profile = audits.column_profile(
+        {
+            table: extract.records.select(*EXTRACT_COLUMNS[table])
+            for table, extract in open_extracts(spark, folders).items()
+        }
+    )
     table_name, column_name, *counts = profile.columns
     run_date = F.lit(folders.run_date).alias("run_date")
     return profile.select(table_name, column_name, run_date, *counts)
 
 
-def take_in(inputs: Inputs, rules: ServingRules) -> tuple[DataFrame, DataFrame]:
-    """Each user's latest item, and (table_name, n_rows, n_rejected) counts of invalid ids.
+class Intake:
+    """A night's only pass over the usage extract, which is by far the largest.
+
+    Args:
+        per_item: Keep each user's latest use of every item, from which the ratings follow too, and
+            not just the latest use of all.
 
-    The usage extract is by far the largest, so one pass over it serves both: rejected rows are
-    gathered under a null user, and every user's rows are counted along with their latest.
+    Attributes:
+        usage: Those latest uses, as (user_id, item_id, period, score, passed).
     """
-    usage_log = inputs.raw("usage_log")
-    is_valid = cleaning.has_valid_ids(usage_log)
-    per_user = checkpoint(
-        usage_log.select(
-            *(F.when(is_valid, id_number(name)).alias(name) for name in cleaning.ID_COLUMNS),
-            text_or_null("period").alias("period"),
-            parsed_score("score_rate").alias("score"),
+
+    def __init__(self, extracts: Mapping[str, Extract], passed_first: bool, per_item: bool):
+        self._extracts = extracts
+        ids = {name: F.when(F.col("is_valid"), id_number(name)) for name in cleaning.ID_COLUMNS}
+        self._reduced = checkpoint(
+            _judged(extracts["usage_log"])
+            .withColumns({**ids, "score": parsed_score("score_rate")})
+            .groupBy(*(ids if per_item else ["user_id"]), *_TALLY)
+            .agg(F.max(recency(passed_first)).alias("latest"), F.count("*").alias("n_rows"))
         )
-        .groupBy("user_id")
-        .agg(F.max(recency(rules.passed_first)).alias("latest"), F.count("*").alias("n_rows"))
-        .select("user_id", *recency_fields("latest"), "n_rows")
-        .select("user_id", "item_id", "n_rows")
+        self.usage = self._reduced.where("is_valid").select("user_id", *recency_fields("latest"))
+
+    def account(self, folders: RunFolders) -> DataFrame:
+        """Set all damaged lines aside, and count (table_name, n_rows, n_rejected).
+
+        A row is rejected if it is damaged or has an invalid id. A table without ids is listed only
+        if it has a damaged line.
+        """
+        tallies = {
+            table: _judged(extract).selectExpr(*_TALLY, "1L AS n_rows")
+            for table, extract in self._extracts.items()
+        }
+        tallies["usage_log"] = self._reduced.select(*_TALLY, "n_rows")
+        named = (rows.withColumn("table_name", F.lit(table)) for table, rows in tallies.items())
+        tally = checkpoint(
+            union_all(*named).groupBy("table_name", *_TALLY).agg(F.sum("n_rows").alias("n_rows"))
+        )
+        damaged = tally.where("damaged_line IS NOT NULL").drop("is_valid", "header_of")
+        replacing(damaged, "table_name").parquet(folders.damaged_lines)
+        with_ids = [name for name, found in self._extracts.items() if cleaning.id_columns(found.rows)]
+        return (
+            tally.withColumn("n_rows", F.expr("n_rows - int(header_of IS NOT NULL)"))
+            .groupBy("table_name")
+            .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(if(is_valid, 0, n_rows)) n_rejected"))
+            .where(F.col("table_name").isin(with_ids) | (F.col("n_rejected") > 0))
+        )
+
+
+def take_in_extract(spark: SparkSession, folders: RunFolders, table: str) -> DataFrame:
+    """Store every record of one extract with its ``verdict``, and return what was stored.
+
+    Below ``outcome=accepted`` lie the values, with 64-bit ids. Below ``outcome=quarantined`` lies
+    the unchanged ``line_text``, or for a record that spans lines its values as JSON.
+    """
+    records = open_extracts(spark, folders, table)[table].records
+    columns, is_ok = EXTRACT_COLUMNS[table], F.col("verdict") == "ok"
+    typed = {name: id_number(name) for name in cleaning.id_columns(records)}
+    sorted_out = records.withColumn("verdict", _verdict(records)).select(
+        *(F.when(is_ok, typed.get(name, F.col(name))).alias(name) for name in columns),
+        F.when(~is_ok, F.coalesce("line_text", F.to_json(F.struct(*columns)))).alias("line_text"),
+        "verdict",
+        F.when(is_ok, "accepted").otherwise("quarantined").alias("outcome"),
     )
-    extracts = {table: inputs.raw(table) for table in EXTRACT_COLUMNS}
-    weighed = {
-        table: rows.select(cleaning.has_valid_ids(rows).alias("is_valid"), F.lit(1).alias("n_rows"))
-        for table, rows in extracts.items()
-        if cleaning.id_columns(rows)
-    }
-    weighed["usage_log"] = per_user.selectExpr("user_id IS NOT NULL AS is_valid", "n_rows")
-    rejected = (
-        union_all(*(rows.withColumn("table_name", F.lit(table)) for table, rows in weighed.items()))
-        .groupBy("table_name")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(if(is_valid, 0, n_rows)) AS n_rejected"))
+    replacing(sorted_out, "outcome").parquet(folders.intake(table))
+    return spark.read.schema(sorted_out.schema).parquet(folders.intake(table))
+
+
+def usage_intake_report(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """Take in the usage extract, and count its lines, users, items and scores as they were stored."""
+    return (
+        take_in_extract(spark, folders, "usage_log")
+        .groupBy("verdict", "period")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.count_distinct("item_id").alias("n_items"),
+            F.count("score_rate").alias("n_scores"),
+        )
     )
-    return per_user.where("user_id IS NOT NULL").drop("n_rows"), rejected
 
 
 def validate_tables(
@@ -68,12 +120,12 @@ def validate_tables(
     Returns (table_name, verdict, n_rows), counted from what was written.
     """
     judged = {
-        table: rows.withColumns({"table_name": F.lit(table), "verdict": cleaning.verdict(rows)})
+        table: rows.withColumns({"table_name": F.lit(table), "verdict": _verdict(rows)})
         for table, rows in tables.items()
     }
 
     def store_good_rows(table: str) -> DataFrame:
-        good = cleaning.typed(judged[table].where("verdict = 'ok'").drop("table_name", "verdict"))
+        good = cleaning.typed(judged[table].where("verdict = 'ok'").select(*EXTRACT_COLUMNS[table]))
         path = f"{folders.validated}/{table}"
         good.write.parquet(path, mode="overwrite")
         stored = spark.read.schema(good.schema).parquet(path)
@@ -87,3 +139,20 @@ def validate_tables(
     writers = (partial(store_good_rows, table) for table in tables)
     written = union_all(*run_together(spark, store_bad_rows, *writers))
     return written.groupBy("table_name", "verdict").agg(F.count("*").alias("n_rows"))
+
+
+def _verdict(rows: DataFrame) -> Column:
+    """``cleaning.verdict``, but for the records of an extract damage comes first."""
+    if "is_damaged" not in rows.columns:
+        return cleaning.verdict(rows)
+    return F.when(F.col("is_damaged"), "bad_quote").otherwise(cleaning.verdict(rows))
+
+
+def _judged(extract: Extract) -> DataFrame:
+    is_sound = F.expr("header_of IS NULL AND NOT is_damaged")
+    return extract.lines.withColumns(
+        {
+            "is_valid": is_sound & cleaning.has_valid_ids(extract.rows).eqNullSafe(True),
+            "damaged_line": F.expr("if(is_damaged, line_text, NULL)"),
+        }
+    )

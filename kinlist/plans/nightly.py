@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from kinlist.operators import cleaning
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.plans.inputs import Inputs
-from kinlist.plans.intake import take_in
+from kinlist.plans.intake import Intake
 from kinlist.plans.serving import Serving
 from kinlist.runtime import checkpoint, literal_table, lookup_table, run_together
 from kinlist.settings import GRADES, AlsParams, ServingRules
 from kinlist.sources import published
-from kinlist.sources.layout import RunFolders
+from kinlist.sources.extracts import open_extracts
+from kinlist.sources.layout import MULTI_LINE_EXTRACTS, RunFolders
 from kinlist.sources.run_log import RunLog
 
 
 class NightlyRun:
     """One attempt at publishing a run date.
 
-    Creating it writes the start marker and does all the work that reads the usage log: it finds
-    the users' latest items and, side by side with that, trains the models that are needed.
+    Creating it writes the start marker and reduces the usage extract in a single pass. From that it
+    counts the rejected rows, finds the users' latest items and trains the models, side by side.
 
     Args:
         folders: The base folder and the run date.
@@ -52,13 +53,19 @@ class NightlyRun:
         self.folders = folders
         self.log = RunLog(spark, folders)
         self.attempt = self.log.start_next_attempt() if resume or redo else self.log.start_over()
-        self.serving = Serving(inputs or Inputs.from_extracts(spark, folders), rules, chosen)
         self._redo = redo
-        self._latest, self._vectors = run_together(
-            spark,
-            partial(self._latest_items, count_rejected=inputs is None),
+        extracts = {} if inputs else open_extracts(spark, folders)
+        self.serving = Serving(inputs or Inputs(lambda table: extracts[table].rows), rules, chosen)
+        steps = [
+            lambda: checkpoint(self.serving.latest),
             partial(self._item_vectors, item_vectors, params),
-        )
+        ]
+        if extracts:
+            take_in = partial(Intake, extracts, rules.passed_first, per_item=item_vectors is None)
+            intake, _ = run_together(spark, take_in, self.serving.prepare)
+            self.serving.inputs = self.serving.inputs.replace(usage=intake.usage)
+            steps.append(lambda: self.log.record_rejected(self.attempt, intake.account(folders)))
+        self._latest, self._vectors, *_ = run_together(spark, *steps)
 
     def pending(self) -> DataFrame:
         """The work items that the log does not record as complete."""
@@ -106,13 +113,6 @@ class NightlyRun:
         self.publish(self.pending())
         self.log.finish(self.attempt)
 
-    def _latest_items(self, count_rejected: bool) -> DataFrame:
-        if not count_rejected:
-            return checkpoint(self.serving.latest)
-        latest, rejected = take_in(self.serving.inputs, self.serving.rules)
-        self.log.record_rejected(self.attempt, rejected)
-        return latest
-
     def _item_vectors(self, stored: DataFrame | None, params: AlsParams) -> DataFrame:
         self.serving.prepare()
         if stored is None:
@@ -121,13 +121,18 @@ class NightlyRun:
 
 
 def run_nightly(
-    spark: SparkSession, base: str, run_date: str, wave_size: int | None = None, **options
+    spark: SparkSession,
+    base: str,
+    run_date: str,
+    wave_size: int | None = None,
+    multi_line: tuple[str, ...] = MULTI_LINE_EXTRACTS,
+    **options,
 ) -> DataFrame:
     """Publish the lists of ``run_date`` below ``base`` and return the rows written.
 
     ``options`` are those of ``NightlyRun``.
     """
-    folders = RunFolders(base, run_date)
+    folders = RunFolders(base, run_date, multi_line)
     NightlyRun(spark, folders, **options).complete(wave_size)
     return published.read_lists(spark, folders)
 
@@ -140,13 +145,14 @@ def rerun_segment(
     list_length: int,
     rules: ServingRules = ServingRules(),
     inputs: Inputs | None = None,
+    multi_line: tuple[str, ...] = MULTI_LINE_EXTRACTS,
     **options,
 ) -> None:
     """Replace one segment's published lists, in all grades, and leave the others as they are.
 
     The segment need not be an eligible one. ``options`` are those of ``NightlyRun``.
     """
-    folders = RunFolders(base, run_date)
+    folders = RunFolders(base, run_date, multi_line)
     inputs = inputs or Inputs.from_extracts(spark, folders)
     is_rerun = F.col("segment_id") == segment_id
     run = NightlyRun(
@@ -164,13 +170,19 @@ def rerun_segment(
     run.publish(run.serving.work_items, replaced=every_grade)
 
 
-def serve_largest(spark: SparkSession, base: str, run_date: str, **options) -> DataFrame:
+def serve_largest(
+    spark: SparkSession,
+    base: str,
+    run_date: str,
+    multi_line: tuple[str, ...] = MULTI_LINE_EXTRACTS,
+    **options,
+) -> DataFrame:
     """Publish the largest segments, which a night skips, and return the rows written.
 
     They are added to whatever the run date has published already. The finish marker stays a
     statement about the regular night alone. ``options`` are those of ``NightlyRun``.
     """
-    folders = RunFolders(base, run_date)
+    folders = RunFolders(base, run_date, multi_line)
     run = NightlyRun(spark, folders, chosen=F.col("is_largest"), redo=True, **options)
     run.publish(run.serving.work_items)
     return run.serving.served(published.read_lists(spark, folders))

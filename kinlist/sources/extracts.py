@@ -1,12 +1,22 @@
-"""The six dated CSV extracts: UTF-8, with a header, and every value kept as the text it is."""
+"""The six dated CSV extracts: UTF-8, with a header, and every value kept as the text it is.
+
+Whether an extract's records may span lines is declared, never guessed:
+
+* Normally a record is one line. A file of any size is then read by many tasks, and a line with a
+  stray or unclosed quote costs only itself.
+* An extract that ``RunFolders.multi_line`` names, or whose folder holds the marker file
+  ``_MULTI_LINE``, may have line breaks inside quoted values. There a bad quote would swallow the
+  records after it, so it makes the read fail. Each such file is read by one task.
+"""
 
 import csv
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kinlist.functions.csv_fields import field_text, is_well_quoted, split_fields
 from kinlist.runtime import run_together
 from kinlist.sources import files
 from kinlist.sources.layout import RunFolders
@@ -14,52 +24,135 @@ from kinlist.sources.tables import EXTRACT_COLUMNS
 
 # RFC 4180: a quote inside a quoted value is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
-
-# Files up to this size are read one per task, without asking whether they could be split.
-UNSPLIT_BYTES = 256 * 2**20
+MULTI_LINE_MARKER = "_MULTI_LINE"
 
 
 class ExtractError(Exception):
-    """An extract is missing, or lacks a column."""
+    """An extract is missing, lacks a column, or cannot be read without losing records."""
 
 
-def read_extracts(spark: SparkSession, folders: RunFolders, *tables: str) -> dict[str, DataFrame]:
+class Extract:
+    """The declared columns of one delivered table, found by name. Other columns are ignored.
+
+    Attributes:
+        lines: Every record from one scan, with its ``line_text`` if it is a single line. One that
+            ``is_damaged`` has no values. A task cannot tell a file's header from a repeat of it
+            further down, so all of them are here, with their file in ``header_of``.
+    """
+
+    def __init__(self, spark: SparkSession, folders: RunFolders, table: str):
+        path = folders.extract(table)
+        self._columns = EXTRACT_COLUMNS[table]
+        self._name = f"The {table} extract at {path}"
+        text = spark.read.text(path)
+        header = self._header(files.first_lines(spark, text.inputFiles()))
+        if table in folders.multi_line or files.exists(spark, f"{path}/{MULTI_LINE_MARKER}"):
+            self._require_sound_quotes(text)
+            self.lines = self._read_records(spark, path, header)
+        else:
+            self.lines = self._split_lines(text, header)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The values of the sound data records."""
+        return self.lines.where("header_of IS NULL AND NOT is_damaged").select(*self._columns)
+
+    @property
+    def records(self) -> DataFrame:
+        """``lines`` without one header per file: everything that has to be accounted for."""
+        place = F.row_number().over(Window.partitionBy("header_of").orderBy("header_of"))
+        headers = self.lines.where("header_of IS NOT NULL").withColumn("place", place)
+        repeats = headers.where("place > 1").drop("place")
+        return self.lines.where("header_of IS NULL").union(repeats).drop("header_of")
+
+    def _header(self, first_lines: set[str]) -> str:
+        if len(first_lines) > 1:
+            raise ExtractError(f"{self._name} has files with different headers")
+        header = next(iter(first_lines), "")
+        if absent := [column for column in self._columns if column not in _names(header)]:
+            raise ExtractError(f"{self._name} has no column {', '.join(absent)}")
+        return header
+
+    def _split_lines(self, text: DataFrame, header: str) -> DataFrame:
+        line = F.col("value")
+        split = text.where(line != "").select(
+            line.alias("line_text"),
+            F.when(line == header, F.col("_metadata.file_path")).alias("header_of"),
+            F.when(is_well_quoted(line), split_fields(line)).alias("fields"),
+        )
+        values = [field_text(F.get("fields", _names(header).index(name))) for name in self._columns]
+        # Filters stop at a generator. Pushed below it, each would split the line all over again.
+        parsed = F.stack(F.lit(1), *values, F.isnull("fields")).alias(*self._columns, "is_damaged")
+        return split.select(parsed, "line_text", "header_of")
+
+    def _read_records(self, spark: SparkSession, path: str, header: str) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in _names(header)])
+        return spark.read.csv(path, schema, multiLine=True, **CSV_DIALECT).selectExpr(
+            *self._columns,
+            "false AS is_damaged",
+            "string(NULL) AS line_text",
+            "string(NULL) AS header_of",
+        )
+
+    def _require_sound_quotes(self, text: DataFrame) -> None:
+        """Follow each file's lines in and out of quoted values. Only three flags a line move."""
+        line, is_odd = F.col("value"), F.regexp_count("value", F.lit('"')) % 2 == 1
+        quote, nothing = F.lit('"'), F.lit("")
+        from_outside = F.concat(line, F.when(is_odd, quote).otherwise(nothing))
+        from_inside = F.concat(quote, line, F.when(is_odd, nothing).otherwise(quote))
+        in_order = Window.partitionBy("file_path").orderBy("file_block_start", "position")
+        damaged = (
+            text.where(line.contains('"'))
+            .select(
+                "_metadata.file_path",
+                "_metadata.file_block_start",
+                F.monotonically_increasing_id().alias("position"),
+                is_odd.alias("is_odd"),
+                is_well_quoted(from_outside).alias("fits_outside"),
+                is_well_quoted(from_inside).alias("fits_inside"),
+            )
+            .withColumn("ends_inside", F.count_if("is_odd").over(in_order) % 2 == 1)
+            .withColumn("is_last", F.lead("position").over(in_order).isNull())
+            .where("NOT if(ends_inside != is_odd, fits_inside, fits_outside) OR is_last AND ends_inside")
+            .first()
+        )
+        if damaged:
+            raise ExtractError(f"{self._name} has a stray or unclosed quote in {damaged.file_path}")
+
+
+def open_extracts(spark: SparkSession, folders: RunFolders, *tables: str) -> dict[str, Extract]:
     """The named extracts of a run date, by default all six, checked before any work starts."""
     paths = {table: folders.extract(table) for table in tables or EXTRACT_COLUMNS}
     if missing := [table for table, path in paths.items() if not files.exists(spark, path)]:
         places = ", ".join(f"{table} at {paths[table]}" for table in missing)
         raise ExtractError(f"Run date {folders.run_date} has no extract of {places}")
-    readers = (partial(read_extract, spark, path, table) for table, path in paths.items())
+    readers = (partial(Extract, spark, folders, table) for table in paths)
     return dict(zip(paths, run_together(spark, *readers)))
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The declared columns of one extract, found by name. Other columns are ignored.
-
-    If the extract has several files, the read fails on any whose header differs from the first.
-    """
-    lines = spark.read.text(path)
-    first = lines.first()
-    header = next(csv.reader([first.value])) if first else []
-    if absent := [column for column in EXTRACT_COLUMNS[table] if column not in header]:
-        raise ExtractError(f"The {table} extract at {path} has no column {', '.join(absent)}")
-    # Spark cannot split a file whose records may span lines, so large files are checked for
-    # them. A record that does leaves an odd number of quotes on its first line.
-    large_files = lines.where(F.col("_metadata.file_size") > UNSPLIT_BYTES)
-    open_quotes = lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
-    spans_lines = large_files.isEmpty() or not open_quotes.isEmpty()
-    schema = StructType([StructField(column, StringType()) for column in header])
-    rows = spark.read.csv(path, schema, multiLine=spans_lines, enforceSchema=False, **CSV_DIALECT)
-    return rows.select(*EXTRACT_COLUMNS[table])
+def read_extracts(spark: SparkSession, folders: RunFolders, *tables: str) -> dict[str, DataFrame]:
+    """The sound rows of ``open_extracts``."""
+    return {table: found.rows for table, found in open_extracts(spark, folders, *tables).items()}
 
 
 def write_extract(rows: DataFrame, folders: RunFolders, table: str) -> None:
-    """Deliver ``table`` for a run date, replacing an earlier delivery."""
-    rows.select(*EXTRACT_COLUMNS[table]).write.csv(
-        folders.extract(table),
+    """Deliver ``table`` for a run date, replacing an earlier delivery, and declare line breaks."""
+    spark, path = rows.sparkSession, folders.extract(table)
+    rows = rows.select(*EXTRACT_COLUMNS[table])
+    whole = F.concat_ws("", *rows.columns)
+    write = partial(
+        rows.write.csv,
+        path,
         mode="overwrite",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         emptyValue="",
         **CSV_DIALECT,
     )
+    broken = rows.where(whole.contains("\n") | whole.contains("\r"))
+    if not run_together(spark, broken.isEmpty, write)[0]:
+        files.touch(spark, f"{path}/{MULTI_LINE_MARKER}")
+
+
+def _names(header: str) -> list[str]:
+    return next(csv.reader([header]))

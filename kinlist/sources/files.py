@@ -1,7 +1,13 @@
 """The few file system questions that Spark's readers cannot answer, for any Hadoop file system."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+PARALLEL_OPENS = 32
+
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or pattern."""
@@ -15,6 +21,24 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def first_lines(spark: SparkSession, uris: Iterable[str]) -> set[str]:
+    """The distinct first lines of some text files, compressed or not. An empty file has none."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    hadoop, io = jvm.org.apache.hadoop, jvm.java.io
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def first_line(uri: str) -> str | None:
+        path = hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        text = io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        with closing(io.BufferedReader(text)) as reader:
+            return reader.readLine()
+
+    with ThreadPoolExecutor(PARALLEL_OPENS) as pool:
+        lines = set(pool.map(first_line, uris)) - {None}
+    return {line.removeprefix("\ufeff") for line in lines}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is there already."""
     file_system, location = _resolve(spark, path)

@@ -14,6 +14,8 @@ EXTRACT_PATHS = {
     "user_profile": "input/{date}/DM_{date}.csv",
     "segment_map": "output/segment/{date}/user_seg_result_{date}.csv",
 }
+# The extracts with free text, whose quoted values may hold line breaks.
+MULTI_LINE_EXTRACTS = ("user_profile", "topic_catalog")
 
 
 def run_date_after(clock_date: date) -> str:
@@ -23,10 +25,14 @@ def run_date_after(clock_date: date) -> str:
 
 @dataclass(frozen=True)
 class RunFolders:
-    """The paths of one run date, given as yyyyMMdd. ``base`` may be on any Hadoop file system."""
+    """The paths of one run date, given as yyyyMMdd. ``base`` may be on any Hadoop file system.
+
+    ``multi_line`` names the extracts whose records may span lines.
+    """
 
     base: str
     run_date: str
+    multi_line: tuple[str, ...] = MULTI_LINE_EXTRACTS
 
     def __post_init__(self) -> None:
         if not self.base:
@@ -67,5 +73,13 @@ class RunFolders:
     def quarantine(self) -> str:
         return self._path("quarantine/{date}")
 
+    @property
+    def damaged_lines(self) -> str:
+        return self._path("damaged_lines/{date}")
+
+    def intake(self, table: str) -> str:
+        """Where the accepted rows and the quarantined lines of ``table`` are stored."""
+        return self._path(f"intake/{{date}}/{table}")
+
     def _path(self, template: str) -> str:
         return f"{self.base.rstrip('/')}/{template.format(date=self.run_date)}"

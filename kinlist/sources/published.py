@@ -5,14 +5,14 @@ The writers take one row per list, and the files hold one row per place. They al
 tell how many files a work item needs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinlist.operators.blocks import Blocks
 from kinlist.operators.lists import LIST, list_rows
 from kinlist.operators.segments import WORK_ITEM
-from kinlist.runtime import checkpoint, literal_table, spread
+from kinlist.runtime import checkpoint, spread
 from kinlist.sources import files
 from kinlist.sources.layout import RunFolders
 from kinlist.sources.stores import replacing
@@ -57,14 +57,19 @@ def write_work_items(
     spark = lists.sparkSession
     if files.exists(spark, f"{folders.lists}/segment_id=*/grade=*/part-*"):
         lists = checkpoint(lists)
-        # A dynamic overwrite skips the folder of a work item that has no rows this time.
+        # A dynamic overwrite skips the folder of a work item that has no rows this time, so one
+        # more write leaves just a header in each of those.
         filled = lists.where("size(reco_items) > 0").select(*WORK_ITEM).distinct()
-        stale = _work_item_folders(spark, folders).join(work_items, WORK_ITEM, "left_semi")
-        no_rows = literal_table(spark, [], LIST_SCHEMA).drop(*WORK_ITEM)
-        for emptied in stale.join(filled, WORK_ITEM, "left_anti").toLocalIterator():
-            no_rows.write.csv(emptied.folder, mode="overwrite", **TSV_DIALECT)
-    writer = _by_file(lists, audience).write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*WORK_ITEM).csv(folders.lists, mode="overwrite", **TSV_DIALECT)
+        stale = _written_work_items(spark, folders).join(work_items, WORK_ITEM, "left_semi")
+        header = TSV_DIALECT["sep"].join(list_rows(lists).drop(*WORK_ITEM).columns)
+        emptied = stale.join(filled, WORK_ITEM, "left_anti").withColumn("header", F.lit(header))
+        _replacing_work_items(emptied).text(folders.lists)
+    _replacing_work_items(_by_file(lists, audience)).csv(folders.lists, **TSV_DIALECT)
+
+
+def _replacing_work_items(rows: DataFrame) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*WORK_ITEM)
 
 
 def _by_file(lists: DataFrame, audience: DataFrame) -> DataFrame:
@@ -77,8 +82,7 @@ def _by_file(lists: DataFrame, audience: DataFrame) -> DataFrame:
     return list_rows(gathered.select(*lists.columns))
 
 
-def _work_item_folders(spark: SparkSession, folders: RunFolders) -> DataFrame:
-    """The ``folder`` of every work item that has files. No file is opened."""
+def _written_work_items(spark: SparkSession, folders: RunFolders) -> DataFrame:
+    """The work items that have files. No file is opened."""
     listing = spark.read.format("binaryFile").schema(_LISTING_SCHEMA)
-    folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
-    return listing.load(folders.lists).select(*WORK_ITEM, folder).distinct()
+    return listing.load(folders.lists).select(*WORK_ITEM).distinct()

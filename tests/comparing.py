@@ -1,11 +1,13 @@
 """Holding a Spark result to a SQL statement that DuckDB runs over the same tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kinlist.sources.tables import SCHEMAS
 
@@ -58,3 +60,21 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the final plan of every action inside the block."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(known))
+
+    plans, last = [], max((done.executionId() for done in executions()), default=-1)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        yield plans
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    plans += [done.physicalPlanDescription() for done in executions() if done.executionId() > last]

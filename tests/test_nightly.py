@@ -13,10 +13,10 @@ from kinlist.plans.serving import Serving
 from kinlist.queries.lists import STORED_VECTOR_LISTS_SQL
 from kinlist.queries.publishing import largest_segment_recommendations
 from kinlist.sources import published
-from kinlist.sources.extracts import ExtractError
+from kinlist.sources.extracts import ExtractError, write_extract
 from kinlist.sources.layout import RunFolders
 from kinlist.sources.run_log import RunLog
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, executed_plans, rows_of
 from tests.made_up import BAD_IDS
 from tests.stored import as_stored_vectors, deliver_extracts, file_contents
 
@@ -55,6 +55,26 @@ def test_a_night_with_training_and_its_rerun_without(spark, odd_dir, odd_inputs,
     assert rejected["segment_map"].n_rejected == len(BAD_IDS)
 
 
+def test_a_damaged_line_costs_only_itself_and_usage_is_read_once(spark, odd_dir, folders, stored):
+    deliver_extracts(spark, odd_dir, folders)
+    inputs = stored["inputs"]
+    write_extract(inputs.typed("usage_log"), folders, "usage_log")
+    write_extract(inputs.taken.limit(0), folders, "taken_log")
+    # The unclosed quote is made up for the test.
+    taken = [f"{row.user_id},{row.topic_id or ''}" for row in inputs.taken.collect()]
+    lines = ["user_id,topic_id", '1,"T01', *taken]
+    Path(folders.extract("taken_log"), "damaged.csv").write_text("\n".join(lines))
+
+    with executed_plans(spark) as plans:
+        written = nightly.run_nightly(spark, folders.base, folders.run_date)
+    assert sum(Path(folders.extract("usage_log")).name in plan for plan in plans) == 1
+    learned = as_stored_vectors(Serving(inputs).train())
+    assert_matches_sql(written, STORED_VECTOR_LISTS_SQL, odd_dir, **learned)
+    counts = RunLog(spark, folders).entries("rejected").where("table_name = 'taken_log'")
+    assert rows_of(counts, "n_rows", "n_rejected") == [(len(taken) + 1, 1)]
+    assert rows_of(spark.read.parquet(folders.damaged_lines)) == [('1,"T01', 1, "taken_log")]
+
+
 def test_a_failed_night_has_a_start_marker_but_no_finish_marker(spark, folders):
     RunLog(spark, folders).finish(attempt=1)
     with pytest.raises(ExtractError):

@@ -1,5 +1,6 @@
 """Reading and writing files: extracts, dated stores and keyed tables."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -8,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from kinlist.operators.usage import parse_lines
 from kinlist.plans import intake
 from kinlist.runtime import literal_table
-from kinlist.sources import extracts, keyed_table, stores
-from kinlist.sources.extracts import ExtractError, read_extracts
+from kinlist.sources import keyed_table, stores
+from kinlist.sources.extracts import ExtractError, open_extracts, read_extracts
 from kinlist.sources.keyed_table import KeyedTable
 from kinlist.sources.layout import RunFolders, run_date_after
 from kinlist.sources.tables import EXTRACT_COLUMNS, read_table
@@ -43,9 +45,7 @@ def test_a_malformed_run_is_refused(base, run_date):
         RunFolders(base, run_date)
 
 
-@pytest.mark.parametrize("unsplit_bytes", [0, extracts.UNSPLIT_BYTES])
-def test_every_value_survives_the_round_trip(spark, odd_dir, folders, monkeypatch, unsplit_bytes):
-    monkeypatch.setattr(extracts, "UNSPLIT_BYTES", unsplit_bytes)
+def test_every_value_survives_the_round_trip(spark, odd_dir, folders):
     deliver_extracts(spark, odd_dir, folders)
     for table, rows in read_extracts(spark, folders).items():
         columns = (F.nullif(name, F.lit("")).alias(name) for name in EXTRACT_COLUMNS[table])
@@ -60,6 +60,54 @@ def test_columns_are_found_by_name(spark, folders, start, newline):
     assert rows_of(rows) == [("1", "#T1"), ("2", "T,2"), ("3", None)]
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_every_line_of_damaged_files_is_read_or_rejected(spark, request, tables, folders):
+    lines = read_table(spark, request.getfixturevalue(tables), "usage_lines")
+    folder = Path(folders.extract("usage_log"))
+    folder.mkdir(parents=True)
+    for name, rows in lines.orderBy("line_no").toPandas().groupby("file_name"):
+        (folder / Path(name).name).write_text("\n".join(rows.line_text))
+    parsed = parse_lines(lines)
+    records = open_extracts(spark, folders, "usage_log")["usage_log"].records.drop("is_damaged")
+    assert_same_rows(records, parsed.select(*records.columns))
+    stored = intake.take_in_extract(spark, folders, "usage_log")
+    assert stored.count() == parsed.count()
+    damaged = rows_of(stored.where("verdict = 'bad_quote'"), "line_text")
+    assert damaged and damaged == rows_of(parsed.where("status = 'bad_quote'"), "line_text")
+
+
+def test_one_large_damaged_file_is_read_by_many_tasks(spark, folders):
+    # The unclosed quote is made up for the test.
+    lines = ["user_id,topic_id", '1,"T1', *(f"{user},T2" for user in range(2, 20_000))]
+    deliver_text(folders, "taken_log", "\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        [rows] = read_extracts(spark, folders, "taken_log").values()
+        per_task = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(per_task) > 5 and sum(per_task.values()) == len(lines) - 2
+
+
+# Damaged records, made up for the test.
+@pytest.mark.parametrize("damage", ['2,1,"open', '2,1,a"b\n3,1,c"', '2,1,"a\n3,1,"b', '2,1,"a"b'])
+def test_a_bad_quote_fails_an_extract_whose_records_span_lines(spark, folders, damage):
+    deliver_text(folders, "user_profile", f'user_id,grade,memo\n1,1,"a\n""b"\n{damage}\n4,1,\n')
+    with pytest.raises(ExtractError, match="stray or unclosed quote"):
+        open_extracts(spark, folders, "user_profile")
+
+
+def test_all_files_of_an_extract_need_the_same_header(spark, folders):
+    folder = Path(folders.extract("taken_log"))
+    folder.mkdir(parents=True)
+    (folder / "a b.csv.gz").write_bytes(gzip.compress(b"user_id,topic_id\n1,T1\n"))
+    (folder / "empty.csv").touch()
+    assert rows_of(read_extracts(spark, folders, "taken_log")["taken_log"]) == [("1", "T1")]
+    (folder / "swapped.csv").write_text("topic_id,user_id\nT2,2\n")
+    with pytest.raises(ExtractError, match="different headers"):
+        read_extracts(spark, folders, "taken_log")
+
+
 def test_a_missing_extract_or_column_is_named(spark, folders):
     deliver_text(folders, "taken_log", "user_id,subject\n1,T1\n")
     with pytest.raises(ExtractError, match="no extract of usage_log at .*FCS_20250701"):
