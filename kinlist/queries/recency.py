@@ -1,4 +1,4 @@
-"""Queries on each user's latest item."""
+"""Queries on each user's latest item, and on what users take up next."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kinlist.operators import recency
+from kinlist.operators.transitions import next_items
 from kinlist.plans.inputs import Inputs
 from kinlist.queries.common import MEMBERS_SQL, USAGE_SQL
+from kinlist.settings import ITEM_NEIGHBOURS
 
 MONTHLY_RUNS = (
     *(date(2024, month, 1) for month in range(8, 13)),
@@ -60,3 +62,31 @@ JOIN ({USAGE_SQL}) ON logged_at < run
 QUALIFY row_number() OVER (
     PARTITION BY run, user_id ORDER BY period DESC NULLS LAST, passed DESC, item_id) = 1
 """
+
+
+def next_item_transitions(
+    spark: SparkSession, data_dir: str, count: int = ITEM_NEIGHBOURS
+) -> DataFrame:
+    """The items that each segment's members most often take up right after every item."""
+    inputs = Inputs.from_parquet(spark, data_dir)
+    return next_items(inputs.usage, inputs.members, count)
+
+
+NEXT_ITEM_TRANSITIONS_SQL = f"""
+WITH first_uses AS (
+    SELECT * FROM ({USAGE_SQL})
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, item_id ORDER BY period NULLS FIRST, logged_at) = 1
+), steps AS (
+    SELECT user_id, item_id, lead(item_id) OVER (
+        PARTITION BY user_id ORDER BY period NULLS FIRST, logged_at, item_id) AS next_item
+    FROM first_uses
+), counted AS (
+    SELECT segment_id, item_id, next_item, count(DISTINCT user_id) AS n_users
+    FROM steps JOIN ({MEMBERS_SQL}) USING (user_id) WHERE next_item IS NOT NULL GROUP BY ALL
+)
+SELECT segment_id, item_id,
+       (row_number() OVER (same_start ORDER BY n_users DESC, next_item))::INTEGER AS next_rank,
+       next_item, n_users, n_users / sum(n_users) OVER same_start AS share
+FROM counted WINDOW same_start AS (PARTITION BY segment_id, item_id) QUALIFY next_rank <= 20
+"""

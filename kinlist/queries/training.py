@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from kinlist.operators import similarity, unseen
 from kinlist.operators.als import Model
+from kinlist.operators.catalog import catalogued
+from kinlist.operators.cold_start import borrowed_vectors
 from kinlist.plans import training
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
-from kinlist.queries.common import RUN_DATE, run_folders
+from kinlist.queries.catalog import CATALOGUED_SQL
+from kinlist.queries.common import ITEM_VECTORS_SQL, RUN_DATE, run_folders
 from kinlist.queries.similarity import ITEM_PAIR_NAMES
-from kinlist.settings import ITEM_NEIGHBOURS, LIST_LENGTH, AlsParams
+from kinlist.settings import ITEM_NEIGHBOURS, LIST_LENGTH, VECTOR_WIDTH, AlsParams
 
 SEARCH_GRID = tuple(
     AlsParams(width=width, penalty=penalty) for width in (5, 10) for penalty in (0.01, 0.1)
@@ -91,11 +94,37 @@ def new_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_row_per_element(users, "user_id")
 
 
+def cold_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for catalogued items that a stored model lacks, so that they can be recommended.
+
+    Each is the mean vector of the known items that share a topic with it, one row per element.
+    """
+    inputs = Inputs.from_parquet(spark, data_dir)
+    links = catalogued(inputs.item_topics, inputs.catalog)
+    borrowed = borrowed_vectors(inputs.item_vectors(), links, VECTOR_WIDTH)
+    return _one_row_per_element(borrowed, "item_id", "n_sources")
+
+
+COLD_ITEM_VECTORS_SQL = f"""
+WITH links AS ({CATALOGUED_SQL}), known AS (
+    SELECT * FROM ({ITEM_VECTORS_SQL}) WHERE len(list_filter(features, lambda x: x <> 0)) > 0
+), related AS (
+    SELECT DISTINCT a.item_id, b.item_id AS source FROM links a JOIN links b USING (topic_id)
+), sources AS (
+    SELECT segment_id, related.item_id, features FROM related JOIN known ON source = known.item_id
+)
+SELECT segment_id, item_id, no::INTEGER AS factor_no, avg(features[no]) AS factor_value,
+       count(*) AS n_sources
+FROM (FROM sources ANTI JOIN known USING (segment_id, item_id)), generate_series(1, 10) numbers(no)
+GROUP BY ALL
+"""
+
+
 def _serving(spark: SparkSession, data_dir: str) -> Serving:
     return Serving(Inputs.from_parquet(spark, data_dir))
 
 
-def _one_row_per_element(vectors: DataFrame, id_name: str) -> DataFrame:
+def _one_row_per_element(vectors: DataFrame, id_name: str, count: str = "n_ratings") -> DataFrame:
     return vectors.selectExpr("*", "posexplode(features) AS (position, factor_value)").selectExpr(
-        "segment_id", id_name, "position + 1 AS factor_no", "factor_value", "n_ratings"
+        "segment_id", id_name, "position + 1 AS factor_no", "factor_value", count
     )
