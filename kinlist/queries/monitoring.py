@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kinlist.operators import cleaning, monitoring
-from kinlist.plans.incremental import list_inputs
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.reports import audit_lists
 from kinlist.plans.serving import Serving
@@ -24,17 +23,23 @@ from kinlist.queries.recency import LATEST_ITEMS_SQL
 
 
 def stale_list_audit(spark: SparkSession, data_dir: str, last_run: date = LAST_MONTH) -> DataFrame:
-    """Per work item, how many lists of ``last_run`` are outdated by now and how many rows taken."""
-    serving = Serving(Inputs.from_parquet(spark, data_dir))
-    earlier = serving.lists(*list_inputs(serving, serving.inputs.before(last_run)))
-    return audit_lists(earlier, serving)
+    """Per work item, the lists of ``last_run`` that are outdated, and their rows now taken or barred.
+
+    Those lists are made again from the logs of that day and from ``earlier_topic_catalog``.
+    """
+    inputs = Inputs.from_parquet(spark, data_dir)
+    past = inputs.before(last_run).replace(catalog=inputs.typed("earlier_topic_catalog"))
+    return audit_lists(Serving(past).lists(), Serving(inputs))
 
 
+_EARLIER_LISTS = as_of_sql(STORED_VECTOR_LISTS_SQL, LAST_MONTH).replace(
+    "FROM topic_catalog", "FROM earlier_topic_catalog"
+)
 STALE_LIST_AUDIT_SQL = f"""
 WITH places AS (
     SELECT segment_id, grade, user_id, reco_rank, recent_item <> latest.item_id AS is_outdated,
            count(topic_id) AS n_offers, count(is_taken) AS n_taken_offers
-    FROM ({as_of_sql(STORED_VECTOR_LISTS_SQL, LAST_MONTH)})
+    FROM ({_EARLIER_LISTS})
     JOIN ({LATEST_ITEMS_SQL}) latest USING (user_id)
     LEFT JOIN (SELECT DISTINCT grade, item_id AS reco_item, topic_id FROM ({GRADE_CATALOG_SQL}))
         USING (grade, reco_item)

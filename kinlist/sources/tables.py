@@ -26,6 +26,7 @@ SCHEMAS = {
     "user_vectors": "segment_id string, user_id string, features array<float>",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+SCHEMAS["earlier_topic_catalog"] = SCHEMAS["topic_catalog"]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -97,6 +97,7 @@ def odd_tables() -> dict[str, list[tuple]]:
             for row in _vectors(random, segment, [u for u, s in members[2:] if s == segment][1:])
         ],
         "embeddings": _embeddings(random),
+        "earlier_topic_catalog": _topic_catalog(random, topics),
     }
 
 
