@@ -2,7 +2,8 @@
 
 Joining ratings to themselves by user would shuffle the square of every user's history. Here the
 matrix is cut into blocks of users and tiles of items, and a task adds up all its users' products
-for an item pair before anything leaves it.
+for an item pair before anything leaves it. Where a segment has several blocks of users, their sums
+travel as one array per item and tile, and are added up and cut before they are unpacked.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +20,7 @@ from kinlist.operators.blocks import Blocks
 from kinlist.operators.numbering import top_rows
 from kinlist.operators.ratings import highest_ratings
 from kinlist.operators.tiles import Grid
-from kinlist.runtime import checkpoint, run_together, union_all
+from kinlist.runtime import checkpoint, lookup_table, run_together, spread, union_all
 
 USER_BLOCK_RATINGS = 500_000
 # Products of two ratings that are in memory at once.
@@ -28,6 +29,8 @@ BATCH_PRODUCTS = 1_000_000
 _SEGMENT = ["segment_id"]
 _ITEM = ["segment_id", "id"]
 _BLOCK = ["segment_id", "block"]
+_RANKED = "id bigint, neighbour_rank int, other_id bigint, cosine double, n_common bigint"
+_SHARES = "id bigint, sums array<struct<other_id bigint, norms double, dot double, n_common bigint>>"
 
 
 def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:
@@ -46,14 +49,17 @@ def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:
     blocked = blocks.assign(matrix, "user_id")
 
     whole = blocked.where("n_blocks = 1").drop("n_blocks")
-    ranked = "id bigint, neighbour_rank int, other_id bigint, cosine double, n_common bigint"
-    neighbours = grid.map(whole, whole, _BLOCK, partial(_best_pairs, count=count), ranked)
+    neighbours = grid.map(whole, whole, _BLOCK, partial(_best_pairs, count=count), _RANKED)
     if blocks.any_split:
-        split = blocked.where("n_blocks > 1").drop("n_blocks")
-        sums = "id bigint, other_id bigint, dot double, n_common bigint"
-        cosines = _cosines(grid.map(split, split, _BLOCK, _partial_sums, sums), norms)
-        neighbours = union_all(neighbours, cosines)
-    if blocks.any_split or grid.splits_columns:
+        split = blocked.where("n_blocks > 1").drop("n_blocks").join(lookup_table(norms), _ITEM)
+        shares = spread(grid.map(split, split, _BLOCK, _partial_sums, _SHARES), *_ITEM)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _best_of_shares(batches, count)
+
+        summed = shares.groupBy(*_ITEM).applyInArrow(add_up, f"segment_id string, {_RANKED}")
+        neighbours = union_all(neighbours, summed)
+    if grid.splits_columns:
         order = [highest_first("cosine"), "other_id"]
         neighbours = top_rows(neighbours, _ITEM, order, count, "neighbour_rank")
     return neighbours.selectExpr(
@@ -66,24 +72,19 @@ def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _cosines(partial_sums: DataFrame, norms: DataFrame) -> DataFrame:
-    return (
-        partial_sums.groupBy(*_ITEM, "other_id")
-        .agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
-        .join(norms.toDF("segment_id", "other_id", "other_norm"), ["segment_id", "other_id"])
-        .join(norms, _ITEM)
-        .selectExpr(*_ITEM, "other_id", "dot / (norm * other_norm) AS cosine", "n_common")
-    )
-
-
 class _Side:
-    """The ratings of a tile's row or column items, with the items numbered by ascending id."""
+    """The ratings of a tile's row or column items, with the items numbered by ascending id.
+
+    Ratings from only some of a segment's users bring their item's full ``norm`` along.
+    """
 
     def __init__(self, ratings: pa.Table, order: str):
         ratings = ratings.sort_by(order)
         self.ids, self.items = np.unique(ratings["id"], return_inverse=True)
         self.users, self.ratings = ratings["user_id"].to_numpy(), ratings["rating"].to_numpy()
         self.norms = np.sqrt(np.bincount(self.items, self.ratings**2))
+        if "norm" in ratings.column_names:
+            self.norms[self.items] = ratings["norm"].to_numpy()
 
 
 def _pair_sums(left: _Side, right: _Side) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -126,4 +127,26 @@ def _partial_sums(rows: pa.Table, columns: pa.Table, _: pa.Table) -> Iterator[Se
     left, right = _Side(rows, "id"), _Side(columns, "user_id")
     for strip, dots, common in _pair_sums(left, right):
         row, column = cells = arrays.true_cells(dots > 0)
-        yield left.ids[strip][row], right.ids[column], dots[cells], common[cells]
+        fields = right.ids[column], left.norms[strip][row] * right.norms[column], dots[cells]
+        names = "other_id", "norms", "dot", "n_common"
+        sums = pa.StructArray.from_arrays([*fields, common[cells]], names)
+        items, lengths = np.unique_counts(row)
+        yield left.ids[strip][items], arrays.to_lists(sums, lengths)
+
+
+def _best_of_shares(batches: Iterator[pa.RecordBatch], count: int) -> pa.RecordBatch:
+    """Add up one item's arrays as they arrive, and keep its best neighbours."""
+    totals = []
+    for batch in batches:
+        sums = pa.concat_tables([*totals, pa.Table.from_struct_array(batch["sums"].flatten())])
+        grouped = sums.group_by(["other_id", "norms"], use_threads=False)
+        added = grouped.aggregate([("dot", "sum"), ("n_common", "sum")])
+        totals = [added.rename_columns(sums.column_names)]
+    other_ids, norms, dots, common = (column.to_numpy() for column in totals[0].columns)
+    cosines = dots / norms
+    best = np.lexsort((other_ids, -arrays.rank_values(cosines)))[:count]
+    return pa.record_batch(
+        {name: pa.repeat(batch[name][0], len(best)) for name in _ITEM}
+        | {"neighbour_rank": np.arange(1, len(best) + 1, dtype=np.int32)}
+        | {"other_id": other_ids[best], "cosine": cosines[best], "n_common": common[best]}
+    )
