@@ -1,7 +1,8 @@
 """Learning user segments: k-means over the shares of a user's topics that lie in each group."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,6 @@ from kinlist.runtime import checkpoint, literal_table, lookup_table
 
 N_SEGMENTS = 12
 MAX_ITERATIONS = 20
-# Profiles are dense, with one number per topic group of the catalog.
-MAX_GROUPS = 10_000
 
 _RESULT = "user_id bigint, segment_no int, n_groups int, distance double"
 
@@ -22,30 +21,22 @@ def learn_segments(breadth: DataFrame, n_segments: int = N_SEGMENTS, seed: int =
     Returns each user's ``segment_no``, the ``n_groups`` that they reached, and the ``distance``
     from their profile to the mean profile of their segment.
     """
-    spark = breadth.sparkSession
     reached = checkpoint(
         breadth.where("topic_group IS NOT NULL")
         .groupBy("user_id")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(topic_group, n_topics))) AS topics"),
-            F.expr("sum(n_topics) AS total"),
-        )
-    )
-    groups = reached.selectExpr("explode(map_keys(topics))").distinct().take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"Cannot cluster on more than {MAX_GROUPS} topic groups")
-    if not groups:
-        return literal_table(spark, [], _RESULT)
-
-    shares = F.transform(
-        F.lit(sorted(group for (group,) in groups)),
-        lambda group: F.coalesce(F.try_element_at("topics", group), F.lit(0)) / F.col("total"),
-    )
-    profiles = checkpoint(
-        reached.select(
-            "user_id", F.size("topics").alias("n_groups"), array_to_vector(shares).alias("features")
+            F.expr("flatten(collect_list(array_repeat(topic_group, int(n_topics)))) AS groups"),
+            F.expr("int(count(*)) AS n_groups"),
         )
     )
+    if reached.isEmpty():
+        return literal_table(breadth.sparkSession, [], _RESULT)
+
+    # Profiles are sparse, and every group of the catalog gets a dimension.
+    counter = CountVectorizer(inputCol="groups", outputCol="counts", vocabSize=2**31 - 1)
+    shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
+    profiles = shares.transform(counter.fit(reached).transform(reached))
+    profiles = checkpoint(profiles.select("user_id", "n_groups", "features"))
     clustering = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment_no")
     assigned = clustering.fit(profiles).transform(profiles)
     # The centres are one step behind the final assignment, so the means are taken afresh.

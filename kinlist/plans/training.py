@@ -110,10 +110,14 @@ def fold_in_new_users(inputs: Inputs, params: AlsParams = AlsParams()) -> DataFr
 def deliver_segments(
     inputs: Inputs, folders: RunFolders, n_segments: int = N_SEGMENTS
 ) -> DataFrame:
-    """Cluster the users anew, write that as the run date's segment extract, and return it."""
+    """Cluster the users anew, write that as the run date's segment extract, and return it.
+
+    The extract's ids begin with zeros, which puts them below the segment bound as text too.
+    """
     breadth = group_breadth(inputs.usage, inputs.item_topics, inputs.catalog)
     users = learn_segments(breadth, n_segments)
-    write_extract(users.selectExpr("user_id", "segment_no AS segment_id"), folders, "segment_map")
+    segment_id = F.lpad(F.col("segment_no").cast("string"), len(str(n_segments)) + 1, "0")
+    write_extract(users.withColumn("segment_id", segment_id), folders, "segment_map")
     return users
 
 

@@ -46,7 +46,7 @@ def test_learned_segments_are_compact_and_delivered(spark, request, tables, tmp_
 
     folders = RunFolders(str(tmp_path), "20250701")
     [delivered] = read_extracts(spark, folders, "segment_map").values()
-    assigned = [(str(user), str(no)) for user, no in users.segment_no.items()]
+    assigned = [(str(user), f"{no:03}") for user, no in users.segment_no.items()]
     assert rows_of(delivered) == sorted(assigned)
 
 
