@@ -5,8 +5,6 @@ right-hand side, and the number of observations. Equations built from different
 the same problem simply add up, which lets Spark combine them with an ordinary sum.
 """
 
-from itertools import pairwise
-
 import numpy as np
 
 # Shifts and multipliers of the SplitMix64 hash.
@@ -19,12 +17,21 @@ def equation_size(width: int) -> int:
 
 
 def normal_equations(counts: np.ndarray, vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-    """One row of equations per problem. Observations come problem by problem, ``counts`` each."""
+    """One row of equations per problem. Observations come problem by problem, ``counts`` each.
+
+    Problems are padded with zeros to the next power of two, and all of one length are multiplied
+    as one stack of matrices.
+    """
     width = vectors.shape[1]
-    observed = np.column_stack([vectors, ratings])
+    observed = np.zeros((len(vectors) + 1, width + 1))
+    observed[:-1, :width], observed[:-1, width] = vectors, ratings
     products = np.empty((len(counts), width, width + 1))
-    for product, (start, stop) in zip(products, pairwise([0, *counts.cumsum().tolist()])):
-        np.dot(vectors[start:stop].T, observed[start:stop], out=product)
+    starts, powers = counts.cumsum() - counts, np.frexp(counts - 1)[1]
+    for power in np.unique(powers):
+        problems, steps = np.flatnonzero(powers == power), np.arange(2**power)
+        places = np.where(steps < counts[problems, None], starts[problems, None] + steps, -1)
+        stack = observed.take(places, axis=0)
+        products[problems] = stack[:, :, :width].mT @ stack
     rows, columns = np.triu_indices(width)
     return np.column_stack([products[:, rows, columns], products[:, :, width], counts])
 

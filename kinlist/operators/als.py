@@ -38,6 +38,9 @@ BLOCK_RATINGS = 400_000
 _SEGMENT = ["segment_id"]
 _BLOCK = ["segment_id", "block"]
 _VECTOR = ["segment_id", "vector_id"]
+# A fixed order makes the floating-point sums independent of the order of arrival. Blocks that are
+# read in every iteration are put into it once, by Spark.
+_ORDER = ["user_id", "item_id", "rating"]
 _EQUATIONS = "vector_id bigint, equations array<double>"
 _FACTORS = "side string, vector_id bigint, n_ratings bigint, features array<double>"
 
@@ -117,7 +120,7 @@ class RatingMatrix:
             return small
 
         split = self._ratings.where("n_blocks > 1").drop("n_blocks")
-        blocks = spread(split, *_BLOCK).sortWithinPartitions(*_BLOCK).persist()
+        blocks = spread(split, *_BLOCK).sortWithinPartitions(*_BLOCK, *_ORDER).persist()
         try:
             fit = partial(self._fit_across, _Routed(blocks, reused=True), start, needs_users)
             large = run_together(blocks.sparkSession, *(partial(fit, params) for params in grid))
@@ -211,12 +214,14 @@ class _Block:
         else:
             self.item_ids, self.item_vectors = items["vector_id"], to_matrix(items["features"])
             ratings = ratings.filter(pc.is_in(ratings["item_id"], self.item_ids))
-        # A fixed order makes the floating-point sums independent of the order of arrival.
-        order = [(name, "ascending") for name in ("user_id", "item_id", "rating")]
-        ratings = ratings.sort_by(order)
-        self.user_ids, self._users = np.unique(ratings["user_id"], return_inverse=True)
+        if not _is_in_order(ratings):
+            ratings = ratings.sort_by([(name, "ascending") for name in _ORDER])
+        user_ids = ratings["user_id"].to_numpy()
+        is_first = np.diff(user_ids, prepend=user_ids[:1] - 1) != 0
+        self.user_ids, self._users = user_ids[is_first], is_first.cumsum() - 1
         self._items = positions_in(ratings["item_id"], self.item_ids)
-        self._by_item = np.argsort(self._items, kind="stable")
+        narrow = self._items.astype(np.min_scalar_type(len(self.item_ids)))
+        self._by_item = np.argsort(narrow, kind="stable")
         self._ratings = ratings["rating"].to_numpy()
         self.solve = partial(solve, width=params.width, penalty=params.penalty)
 
@@ -233,6 +238,11 @@ class _Block:
         return pa.repeat(side, len(ids)), ids, n_ratings, to_vectors(self.solve(equations))
 
 
+def _is_in_order(ratings: pa.Table) -> bool:
+    steps = [np.sign(np.diff(ratings[name].to_numpy())) for name in _ORDER]
+    return bool((4 * steps[0] + 2 * steps[1] + steps[2] >= 0).all())
+
+
 def _factorize_block(*tables: pa.Table, params: AlsParams) -> Iterator[Sequence]:
     block = _Block(*tables, params=params)
     for _ in range(params.iterations):

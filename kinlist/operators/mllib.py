@@ -7,29 +7,28 @@ This is the yardstick for ``kinlist.operators.als``, which the jobs use because
 ratings of a popular item in one task and cannot start from a stored model.
 """
 
-import math
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
-from kinlist.operators.als import BLOCK_RATINGS, Model
+from kinlist.operators.als import Model
 from kinlist.operators.numbering import with_dense_id
 from kinlist.operators.ratings import MEMBER
-from kinlist.runtime import checkpoint, task_count, union_all
+from kinlist.runtime import checkpoint, union_all
 from kinlist.settings import AlsParams
 
 _FACTOR = ["segment_id", "side", "vector_id", "n_ratings"]
 
 
-def mllib_factors(ratings: DataFrame, params: AlsParams) -> DataFrame:
+def mllib_factors(ratings: DataFrame, params: AlsParams, n_blocks: int = 10) -> DataFrame:
     """Train and return rows shaped like those of ``RatingMatrix.factorize``.
 
-    The ratings are read several times, so they should come from a table or a checkpoint.
+    The ratings are read several times, so they should come from a table or a checkpoint. Users
+    and items are each spread over ``n_blocks`` tasks. MLlib seeds per block, so that number is part
+    of the result and does not follow the size of the data.
     """
     sides = "stack(2, 'user', user_id, 'item', item_id) AS (side, vector_id)"
     ids = ratings.selectExpr("segment_id", sides).groupBy(*_FACTOR[:-1]).count().toDF(*_FACTOR)
-    n_ratings = ratings.count()
-    if not n_ratings:
+    if ratings.isEmpty():
         return ids.selectExpr("*", "CAST(NULL AS array<float>) AS features")
 
     index = with_dense_id(ids, "side", ["segment_id", "vector_id"])
@@ -38,7 +37,7 @@ def mllib_factors(ratings: DataFrame, params: AlsParams) -> DataFrame:
     items = numbered.items.selectExpr("segment_id", "item_id", "dense_id AS item")
     estimator = ALS(
         rank=params.width, maxIter=params.iterations, regParam=params.penalty, seed=params.seed
-    ).setNumBlocks(min(math.ceil(n_ratings / BLOCK_RATINGS), task_count(ratings.sparkSession)))
+    ).setNumBlocks(n_blocks)
     fitted = estimator.fit(ratings.join(users, MEMBER).join(items, ["segment_id", "item_id"]))
     vectors = union_all(
         fitted.userFactors.selectExpr("'user' AS side", "id AS dense_id", "features"),
