@@ -1,6 +1,6 @@
 """What the jobs ask of a Spark session: shared scratch space, checkpoints and safe broadcasts."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,14 +28,16 @@ SESSION_SETTINGS = {
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session, where all tasks share one disk, falls back to a temporary folder.
+    Only a local session may leave it unset. It then uses the folder that the environment variable
+    KINLIST_SCRATCH_DIR names, or else one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="kinlist-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get("KINLIST_SCRATCH_DIR") or f"{warehouse}/kinlist-scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
