@@ -21,6 +21,7 @@ from kinlist.runtime import SESSION_SETTINGS, checkpoint
 from kinlist.settings import GRADE_CODES, AlsParams, ServingRules
 from kinlist.sources import published, stores
 from kinlist.sources.extracts import ExtractError, open_extracts
+from kinlist.sources.keyed_table import KeyedTable
 from kinlist.sources.layout import MULTI_LINE_EXTRACTS, RunFolders, run_date_after
 from kinlist.sources.run_log import RunLog
 from kinlist.sources.tables import EXTRACT_COLUMNS, SCHEMAS, read_table, stream_table
@@ -33,10 +34,18 @@ RULE_FLAGS = {
     "passed_first": "start from the latest passed item, not from the latest item",
     "own_grade_only": "serve users in their own grades only",
     "distinct_items": "list an item once, not once per topic",
-    "approximate": "search large models approximately",
+    "approximate": "search models through an index, which may miss a few items",
+}
+STREAMS = {
+    "distinct-usage": jobs.DistinctUsage,
+    "segment-activity": jobs.SegmentActivity,
+    "latest-items": jobs.LatestItems,
+    "group-ratings": jobs.GroupRatings,
+    "lists": jobs.LiveLists,
 }
-STREAMS = ("distinct-usage", "segment-activity", "latest-items", "group-ratings", "lists")
 MERGES = ("ratings", "latest-items", "lists")
+# Parameters of the ready-made queries that the command line can set.
+QUERY_OPTIONS = ("base", "run_date", "last_run", "cutoff", "run_dates")
 
 
 class CheckFailed(Exception):
@@ -159,25 +168,28 @@ def _merge_usage(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = Inputs.from_parquet(spark, args.data_dir)
     usage_log = stream_table(spark, f"{args.inbox}/usage_log", "usage_log")
-    place = spark, args.folder, args.interval
+    job = STREAMS[args.job](spark, args.folder, args.interval)
     match args.job:
-        case "distinct-usage":
-            query = jobs.DistinctUsage(*place).start(usage_log, inputs)
-        case "segment-activity":
-            query = jobs.SegmentActivity(*place).start(usage_log, inputs)
         case "latest-items":
-            query = jobs.LatestItems(*place).start(usage_log, args.passed_first)
-        case "group-ratings":
-            query = jobs.GroupRatings(*place).start(usage_log, inputs)
+            query = job.start(usage_log, args.passed_first)
         case "lists":
             taken_log = stream_table(spark, f"{args.inbox}/taken_log", "taken_log")
-            serving = Serving(inputs, _rules(args))
-            query = jobs.LiveLists(*place).start(usage_log, taken_log, serving)
+            query = job.start(usage_log, taken_log, Serving(inputs, _rules(args)))
+        case _:
+            query = job.start(usage_log, inputs)
     query.awaitTermination()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    KeyedTable.at(spark, args.folder).compact()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = named_queries()[args.name](spark, args.data_dir)
+    query = named_queries()[args.name]
+    options = {name: value for name in QUERY_OPTIONS if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    rows = query(spark, args.data_dir, **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -294,8 +306,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="where the job keeps its table and its progress")
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and stop")
 
+    compact = command("compact", _compact, "fold the changes of a merged or streamed table")
+    compact.add_argument("folder", help="the folder that holds the table's versions")
+
     query = command("query", _query, "run a ready-made query over a folder of Parquet tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new Parquet folder; default: show the first rows")
+    query.add_argument("--base", help="where the query stores its tables; default: a scratch folder")
+    query.add_argument("--run-date", help="yyyyMMdd under which it stores them")
+    day = {"type": date.fromisoformat, "metavar": "DAY"}
+    query.add_argument("--last-run", help="day of the earlier run, for merges and changes", **day)
+    query.add_argument("--cutoff", help="day at which a backtest cuts the logs", **day)
+    query.add_argument("--run-dates", nargs="+", help="days that a backfill covers", **day)
     return parser

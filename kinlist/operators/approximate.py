@@ -6,7 +6,9 @@ searches only the cells of its own nearest few. Pivots follow the density of the
 stay about equally full.
 
 Finding the nearest pivots is the same problem on a much smaller set of targets, and is solved in
-the same way. Each level costs a fixed amount per vector, so the work grows as n log n.
+the same way. Each level costs a fixed amount per vector, so the work grows as n log n. The
+method is the same at every size. Its one shortcut changes no row: a group with so few pivots that
+every target would be filed in every cell is a single cell.
 """
 
 from collections.abc import Sequence
@@ -15,58 +17,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlist.operators.numbering import top_rows
-from kinlist.operators.search import (
-    COSINE,
-    SIMILARITY,
-    Measure,
-    best_matches,
-    matches_per_tile,
-    merge_matches,
-)
+from kinlist.operators.search import COSINE, SIMILARITY, Measure, matches_per_tile, merge_matches
 from kinlist.operators.tiles import Grid
 from kinlist.runtime import checkpoint, lookup_table, union_all
 
-# Up to this many targets, building an index costs more than searching them all.
-EXACT_TARGETS = 32_768
-TARGETS_PER_PIVOT = 512
+TARGETS_PER_PIVOT = 64
 # The cells in which a target is filed, and those that a query searches. Together they find about
-# 95% of the best matches among millions of vectors spread evenly over ten dimensions.
+# 95% of the best matches among vectors spread evenly over ten dimensions.
 TARGET_CELLS = 4
-QUERY_CELLS = "int(ceil(4 + 0.6 * sqrt(depth)))"
+QUERY_CELLS = "int(ceil(4 + 1.2 * sqrt(depth)))"
 
 
 def approximate_matches(
     queries: DataFrame,
     targets: DataFrame,
     keys: Sequence[str],
-    grid: Grid,
     measure: Measure = SIMILARITY,
+    level: int = 0,
 ) -> DataFrame:
     """Like ``best_matches`` by a normalised measure, but a few of the best targets may be missed.
 
-    An id must stand for the same vector on both sides. Scores are true cosines, small groups are
-    searched exactly, and nothing depends on chance or on partitioning.
+    An id must stand for the same vector on both sides. Scores are true cosines, and nothing depends
+    on chance or on partitioning. Each ``level`` of the index picks its pivots by another hash.
     """
-    if not grid.splits_columns:
-        return best_matches(queries, targets, keys, grid, measure)
     keys = list(keys)
-    indexed = lookup_table(
-        targets.groupBy(*keys)
-        .agg(F.count("*").alias("n_targets"), F.min("id").alias("lowest_id"))
-        .where(F.col("n_targets") > EXACT_TARGETS)
-    )
-    if indexed.isEmpty():
-        return best_matches(queries, targets, keys, grid, measure)
-
     queries = checkpoint(queries)
     # Equal vectors tie and ties go to the lowest ids, so further copies can never be a match.
     # Leaving them out keeps a much-copied vector from filling one cell.
     deepest = queries.agg(F.max("depth")).first()[0] or 0
     targets = checkpoint(top_rows(targets, [*keys, "features"], ["id"], deepest + 1, "copy_no"))
-    cells = _nearest_cells(queries.join(indexed, keys), targets.join(indexed, keys), keys)
+    pivots = targets.where(f"copy_no = 1 AND pmod(xxhash64({level}, id), {TARGETS_PER_PIVOT}) = 0")
+    indexed = lookup_table(pivots.groupBy(*keys).count().where(F.col("count") > TARGET_CELLS))
+    cells = None
+    if not indexed.isEmpty():
+        sides = (side.join(indexed, keys, "left_semi") for side in (queries, targets, pivots))
+        cells = _nearest_cells(*sides, keys, level)
 
     def in_cells(side: DataFrame, n_cells: str | int) -> DataFrame:
-        """A group without an index is one single cell."""
+        if cells is None:
+            return side.withColumn("cell", F.lit(0))
         nearest = f"coalesce(slice(cells, 1, {n_cells}), array(0L))"
         located = side.join(cells, [*keys, "id"], "left")
         return located.selectExpr(*side.columns, f"explode({nearest}) AS cell")
@@ -76,21 +65,17 @@ def approximate_matches(
     return merge_matches(matches_per_tile(*search, Grid.between(*search), measure), keys, measure)
 
 
-def _nearest_cells(queries: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+def _nearest_cells(
+    queries: DataFrame, targets: DataFrame, pivots: DataFrame, keys: list[str], level: int
+) -> DataFrame:
     """For every id, as many of the nearest ``cells`` as it needs on either side."""
     sides = union_all(
         queries.withColumn("depth", F.expr(QUERY_CELLS)),
         targets.withColumn("depth", F.lit(TARGET_CELLS)),
     )
-    vectors = checkpoint(
-        sides.groupBy(*keys, "id").agg(
-            F.first("features").alias("features"), F.max("depth").alias("depth")
-        )
+    vectors = sides.groupBy(*keys, "id").agg(
+        F.first("features").alias("features"), F.max("depth").alias("depth")
     )
-    # The lowest id is always a pivot, so that no group is left without one. The group's size
-    # enters the hash, so that the next level picks independently of this one.
-    is_picked = f"pmod(xxhash64(n_targets, id), {TARGETS_PER_PIVOT}) = 0"
-    pivots = targets.where(f"copy_no = 1 AND (id = lowest_id OR {is_picked})")
-    search = vectors, pivots.select(*keys, "id", "features"), keys
-    nearest = approximate_matches(*search, Grid.between(*search), COSINE)
+    pivots = pivots.select(*keys, "id", "features")
+    nearest = approximate_matches(vectors, pivots, keys, COSINE, level + 1)
     return checkpoint(nearest.selectExpr(*keys, "id", "matches.other_id AS cells"))

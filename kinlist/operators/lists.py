@@ -71,21 +71,24 @@ def personal_lists(
     single place under ``rules.distinct_items``. A start without a ranking gets no row.
     """
     length = rules.list_length
-    if rules.distinct_items:
-        allowed, closed = _place_per_item(offers), closed_items(offers, taken)
-    else:
-        allowed, closed = _place_per_offer(offers, length), closed_topics(offers, taken)
+    closed = (closed_items if rules.distinct_items else closed_topics)(offers, taken)
     depth = F.expr(f"int(least(n_closed + {length}, {ALL_MATCHES}))")
     requests = with_closed_gates(starts, closed).withColumn("depth", depth)
     kept = f"slice(filter(arrays_zip(reco_items, reco_values), {_IS_OPEN}), 1, {length}) AS kept"
     return (
-        _with_ranked_places(requests, ranking, allowed)
+        _with_ranked_places(requests, ranking, _allowed(offers, rules))
         .withColumns({name: F.slice(name, 1, F.col("depth")) for name in _PACKED})
         .selectExpr(*starts.columns, kept)
         .select(*starts.columns, "kept.reco_items", "kept.reco_values")
     )
 
 
+def prepared(ranking: Ranking, offers: DataFrame, rules: ServingRules) -> Ranking:
+    """``ranking`` with its preparation done, for any number of lists under these offers and rules."""
+    search = ranking.among(_allowed(offers, rules))
+    return Ranking(ranking.key, lambda _allowed: search)
+
+
 def list_rows(lists: DataFrame) -> DataFrame:
     """One row per place: the lists' other columns, then reco_item, reco_value and reco_rank."""
     others = [name for name in lists.columns if name not in _PACKED]
@@ -112,18 +115,6 @@ def candidates(
     return rows.selectExpr(*starts.columns, *candidate)
 
 
-def candidate_counts(
-    starts: DataFrame, ranking: Ranking, offers: DataFrame, taken: DataFrame
-) -> DataFrame:
-    """``n_candidates`` and ``n_untaken`` of every list with a ranking, without listing them."""
-    requests = with_closed_gates(starts, closed_topics(offers, taken))
-    return _with_ranked_places(requests, ranking, _place_per_offer(offers)).selectExpr(
-        *starts.columns,
-        "size(gates) AS n_candidates",
-        f"size(if(n_closed = 0, gates, filter(gates, {_IS_OPEN}))) AS n_untaken",
-    )
-
-
 def closed_topics(offers: DataFrame, taken: DataFrame) -> DataFrame:
     """Per user and grade, each taken topic as a ``gate``, with the ``n_places`` behind it."""
     offered = offers.groupBy("grade", "topic_id").agg(F.expr("sum(copies) AS n_places"))
@@ -161,6 +152,12 @@ def _taken_offers(offers: DataFrame, taken: DataFrame) -> DataFrame:
     return taken.distinct().join(offers, "topic_id").repartition("user_id", "grade")
 
 
+def _allowed(offers: DataFrame, rules: ServingRules) -> DataFrame:
+    if rules.distinct_items:
+        return _place_per_item(offers)
+    return _place_per_offer(offers, rules.list_length)
+
+
 def _place_per_item(offers: DataFrame) -> DataFrame:
     """(grade, id, gates), with a single place."""
     items = offers.selectExpr("grade", "item_id AS id").distinct()

@@ -1,5 +1,7 @@
 """The three ways to rank items for a list: by similarity, by prediction and by popularity."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +14,33 @@ from kinlist.operators.search import DOT_PRODUCT, best_matches
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.operators.similarity import directed
 from kinlist.operators.tiles import Grid
-from kinlist.runtime import checkpoint
+from kinlist.runtime import checkpoint, lookup_table
 
 _SEGMENT = ["segment_id"]
 
 
-def by_similarity(item_vectors: DataFrame, approximate: bool = False) -> Ranking:
-    """Rank the other items by their cosine, if above zero, to the list's ``recent_item``."""
-    matches = approximate_matches if approximate else best_matches
+def by_similarity(
+    item_vectors: DataFrame, approximate: bool = False, few_segments: bool = False
+) -> Ranking:
+    """Rank the other items by their cosine, if above zero, to the list's ``recent_item``.
+
+    With ``few_segments``, each search first drops the vectors of the segments it has no list for.
+    """
 
     def among(allowed: DataFrame) -> Search:
         vectors = checkpoint(directed(item_vectors, "item_id", _SEGMENT))
-        targets, grid = checkpoint(vectors.join(allowed, "id")), Grid.within(vectors, _SEGMENT)
+        sides = vectors, checkpoint(vectors.join(allowed, "id"))
+        matches = approximate_matches
+        if not approximate:
+            matches = partial(best_matches, grid=Grid.within(vectors, _SEGMENT))
 
         def search(wanted: DataFrame) -> DataFrame:
-            queries = wanted.withColumnRenamed("recent_item", "id").join(vectors, [*_SEGMENT, "id"])
-            return matches(queries, targets, WORK_ITEM, grid).withColumnRenamed("id", "recent_item")
+            known, targets = sides
+            if few_segments:
+                touched = lookup_table(wanted.select(*_SEGMENT).distinct())
+                known, targets = (side.join(touched, _SEGMENT, "left_semi") for side in sides)
+            queries = wanted.withColumnRenamed("recent_item", "id").join(known, [*_SEGMENT, "id"])
+            return matches(queries, targets, WORK_ITEM).withColumnRenamed("id", "recent_item")
 
         return search
 

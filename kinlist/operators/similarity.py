@@ -5,10 +5,11 @@ have no cosine and take no part.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlist.functions.arrays import strips, to_matrix, true_cells
@@ -19,11 +20,7 @@ from kinlist.operators.search import best_matches, match_rows
 from kinlist.operators.tiles import Grid, map_triangle
 
 PAIR_BLOCK_ROWS = 512
-QUANTILE_BLOCK_ROWS = 1_024
-# A block summarises its sorted cosines by evenly spaced ones. All blocks of a split group use
-# the same spacing, so that the summaries weigh alike; a lone block keeps at least MIN_POINTS.
-SPLIT_GROUP_SPACING = 64
-MIN_POINTS = 2_000
+QUANTILE_ACCURACY = 1_024
 
 
 def directed(vectors: DataFrame, id_name: str, keys: Sequence[str]) -> DataFrame:
@@ -47,9 +44,10 @@ def nearest(
     vectors: DataFrame, keys: Sequence[str], count: int, approximate: bool = False
 ) -> DataFrame:
     """One (keys, id, matches) row per vector, with its ``count`` most similar as an array."""
-    search = approximate_matches if approximate else best_matches
-    queries = vectors.withColumn("depth", F.lit(count))
-    return search(queries, vectors, keys, Grid.within(vectors, keys)).drop("depth")
+    search = vectors.withColumn("depth", F.lit(count)), vectors, keys
+    if approximate:
+        return approximate_matches(*search).drop("depth")
+    return best_matches(*search, Grid.within(vectors, keys)).drop("depth")
 
 
 def top_neighbours(
@@ -61,25 +59,37 @@ def top_neighbours(
 
 
 def similarity_quantiles(
-    vectors: DataFrame, keys: Sequence[str], percent_points: Sequence[int]
+    vectors: DataFrame,
+    keys: Sequence[str],
+    percent_points: Sequence[int],
+    accuracy: int = QUANTILE_ACCURACY,
 ) -> DataFrame:
     """Estimate percentiles of each group's positive cosines, in time linear in its size.
 
-    Vectors are hashed into blocks and compared only inside them. Every vector takes part, and a
-    split group still gives over 100,000 random pairs a block, which places a percentile within a
-    few tenths of a point. A group that fits into one block contributes all its pairs.
+    One rule holds at every size. Vectors are hashed into blocks of up to about ``accuracy``, and
+    every vector is compared with its whole block. A block sums up its sorted cosines by ``accuracy``
+    evenly spaced ones, which weigh as much as the cosines that they stand for. The error in rank is
+    in the order of 1 / ``accuracy``.
     """
-    blocked = Blocks(vectors, keys, QUANTILE_BLOCK_ROWS).assign(vectors, "id")
-    cosines = map_blocks(blocked, keys, ["block"], _evenly_spaced_cosines, "cosine double")
-    shares = [point / 100 for point in percent_points]
-    estimates = cosines.groupBy(*keys).agg(F.percentile_approx("cosine", shares).alias("cosine"))
-    sizes = vectors.groupBy(*keys).agg(F.count("*").alias("n_items"))
-    points = F.arrays_zip(F.lit(list(percent_points)).alias("percent_point"), "cosine")
-    return (
-        estimates.join(sizes, list(keys))
-        .select(*keys, "n_items", F.inline(points))
-        .select(*keys, "percent_point", "n_items", "cosine")
+    blocked = Blocks(vectors, keys, accuracy).assign(vectors, "id")
+    kernel = partial(_evenly_spaced_cosines, count=accuracy)
+    group = Window.partitionBy(*keys)
+    percent = 100 * F.sum("weight").over(group.orderBy("cosine")) / F.sum("weight").over(group)
+    # Merging cosines that agree to six decimals bounds the rows of a group.
+    ranked = (
+        map_blocks(blocked, keys, ["block"], kernel, "cosine double, weight bigint")
+        .groupBy(*keys, F.rint(F.col("cosine") * 1e6))
+        .agg(F.max("cosine").alias("cosine"), F.sum("weight").alias("weight"))
+        .withColumn("percent", percent)
+    )
+    estimates = (
+        ranked.withColumn("percent_point", F.explode(F.lit(list(percent_points))))
+        .where("percent >= percent_point")
+        .groupBy(*keys, "percent_point")
+        .agg(F.min("cosine").alias("cosine"))
     )
+    sizes = vectors.groupBy(*keys).agg(F.count("*").alias("n_items"))
+    return estimates.join(sizes, list(keys)).select(*keys, "percent_point", "n_items", "cosine")
 
 
 def _positive_in_tile(first: pa.Table, second: pa.Table) -> Iterator[Sequence]:
@@ -103,8 +113,7 @@ def _both_ways(first: pa.Table, second: pa.Table) -> Iterator[Sequence]:
         yield other_ids, ids, cosines
 
 
-def _evenly_spaced_cosines(block: pa.Table) -> Iterator[Sequence]:
+def _evenly_spaced_cosines(block: pa.Table, count: int) -> Iterator[Sequence]:
     cosines = np.sort(np.concatenate([found for _, _, found in _positive_in_tile(block, block)]))
-    is_split = block["n_blocks"][0].as_py() > 1
-    spacing = SPLIT_GROUP_SPACING if is_split else max(1, len(cosines) // MIN_POINTS)
-    yield (cosines[spacing // 2 :: spacing],)
+    if n_pairs := len(cosines):
+        yield cosines[np.arange(1, 2 * count, 2) * n_pairs // (2 * count)], np.full(count, n_pairs)

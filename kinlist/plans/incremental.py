@@ -13,30 +13,32 @@ from pyspark.sql import functions as F
 from kinlist.operators import cleaning, recency, usage
 from kinlist.operators.lists import PACKED_SCHEMA, list_rows
 from kinlist.operators.ratings import MEMBER, used_items
+from kinlist.operators.user_sets import UserSet
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
-from kinlist.runtime import lookup_table, scratch_folder, union_all
+from kinlist.runtime import scratch_folder, union_all
 from kinlist.sources.keyed_table import KeyedTable
 
 
-def affected_users(*new_rows: DataFrame) -> DataFrame:
-    """The distinct ``user_id`` values of newly arrived log rows."""
-    return lookup_table(union_all(*(rows.select("user_id") for rows in new_rows)).distinct())
+def affected_users(*new_rows: DataFrame) -> UserSet:
+    """The users of newly arrived log rows."""
+    return UserSet(union_all(*(rows.select("user_id") for rows in new_rows)).distinct())
 
 
 def list_inputs(
-    serving: Serving, logs: Inputs, users: DataFrame | None = None
+    serving: Serving, logs: Inputs, users: UserSet | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The starts and taken topics that ``logs`` give, for everyone or only for ``users``.
 
-    The logs are reduced before they meet ``users``, so a shared account's rows never travel to
-    one task. Spark moves that join down to the scan when it is a broadcast.
+    Other users' rows are dropped at the scan, so the shuffles cost what has changed.
     """
+    if users is not None:
+        logs = logs.for_users(users)
     latest = recency.latest_items(logs.usage, serving.rules.passed_first)
     taken = logs.taken.select("user_id", "topic_id").distinct()
-    if users is not None:
-        latest, taken = (rows.join(users, "user_id", "left_semi") for rows in (latest, taken))
-    return serving.starts(latest), taken
+    if users is None:
+        return serving.starts(latest), taken
+    return serving.starts(users.confirm(latest), users), users.confirm(taken)
 
 
 class StoredRatings:
@@ -54,11 +56,11 @@ class StoredRatings:
         """Merge the users with usage logged since ``last_run``."""
         self.merge(inputs, affected_users(inputs.since(last_run).usage))
 
-    def merge(self, inputs: Inputs, users: DataFrame) -> None:
+    def merge(self, inputs: Inputs, users: UserSet) -> None:
         """Rate ``users`` again from their whole history, since new breadth raises old ratings."""
-        history = used_items(inputs.usage).join(users, "user_id", "left_semi")
-        ratings = inputs.replace(usage=history).ratings()
-        self.table.upsert(ratings.withColumn("refreshed", F.lit(True)), clear=users)
+        history = users.confirm(used_items(inputs.for_users(users).usage))
+        ratings = inputs.replace(usage=history, members=users.narrow(inputs.members)).ratings()
+        self.table.upsert(ratings.withColumn("refreshed", F.lit(True)), clear=users.rows)
 
 
 class StoredLatestItems:
@@ -109,10 +111,10 @@ class StoredLists:
         arrived = inputs.since(last_run)
         self.merge(inputs, affected_users(arrived.usage, arrived.taken))
 
-    def merge(self, inputs: Inputs, users: DataFrame) -> None:
+    def merge(self, inputs: Inputs, users: UserSet) -> None:
         """Replace all lists of ``users``, which may make a list appear, shrink or vanish."""
         lists = self._serving.lists(*list_inputs(self._serving, inputs, users))
-        self.table.upsert(lists.withColumn("refreshed", F.lit(True)), clear=users)
+        self.table.upsert(lists.withColumn("refreshed", F.lit(True)), clear=users.rows)
 
 
 class StoredUsage:
@@ -155,13 +157,17 @@ class StoredUsage:
 
         self.quarantine.upsert(judged.where("verdict != 'ok'"))
         fit = cleaning.typed(judged.where("verdict = 'ok'"))
-        for (night,) in judged.select("night").distinct().orderBy("night").collect():
-            self._merge_night(fit.where(F.col("night").eqNullSafe(night)))
+        nights = judged.groupBy("night").agg(F.min("file_name")).orderBy("night")
+        for night, first_file in nights.collect():
+            self._merge_night(fit.where(F.col("night").eqNullSafe(night)), first_file)
 
-    def _merge_night(self, rows: DataFrame) -> None:
-        """A line replaces a stored row unless that came from the same or a later line."""
+    def _merge_night(self, rows: DataFrame, first_file: str) -> None:
+        """A line replaces a stored row unless that came from the same or a later line.
+
+        Only rows from ``first_file`` on can be such, so Parquet statistics skip all earlier nights.
+        """
         arrived = usage.last_per_key(rows, "file_name", "line_no").alias("new")
-        merged = self.table.read().where("file_name IS NOT NULL").alias("old")
+        merged = self.table.written().where(F.col("file_name") >= first_file).alias("old")
         outranked = F.expr(
             "new.user_id = old.user_id AND new.item_id = old.item_id AND new.period <=> old.period "
             "AND (new.file_name, new.line_no) <= (old.file_name, old.line_no)"

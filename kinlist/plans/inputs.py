@@ -12,7 +12,7 @@ from kinlist.functions.columns import logged_before
 from kinlist.operators import cleaning
 from kinlist.operators.als import Model
 from kinlist.operators.ratings import implicit_ratings
-from kinlist.runtime import checkpoint, fits_broadcast
+from kinlist.operators.user_sets import UserSet
 from kinlist.settings import VECTOR_WIDTH
 from kinlist.sources.extracts import read_extracts
 from kinlist.sources.layout import RunFolders
@@ -103,20 +103,13 @@ class Inputs:
         return other
 
     def for_members(self, members: DataFrame) -> "Inputs":
-        """The inputs of a job on only some (segment_id, user_id) pairs.
+        """The inputs of a job on only some (segment_id, user_id) pairs."""
+        users = UserSet(members)
+        return self.for_users(users).replace(members=users.rows)
 
-        If they are few, all other users' log rows are dropped right at the scan. Otherwise the
-        logs stay whole until they have been reduced, which is cheaper than shuffling them.
-        """
-        members = checkpoint(members)
-        users = members.select("user_id")
-        if not fits_broadcast(users):
-            return self.replace(members=members)
-
-        def of_users(log: DataFrame) -> DataFrame:
-            return cleaning.typed(log).join(F.broadcast(users), "user_id", "left_semi")
-
-        return self._with_logs(of_users).replace(members=members)
+    def for_users(self, users: UserSet) -> "Inputs":
+        """The inputs with both logs narrowed to ``users``, as far as the scan can do that."""
+        return self._with_logs(lambda log: users.narrow(cleaning.typed(log)))
 
     def before(self, day: date) -> "Inputs":
         """The inputs as they were at 00:00 of ``day``: both logs end there."""

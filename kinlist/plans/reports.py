@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kinlist.operators import evaluation, lists, monitoring, rankings, segments
 from kinlist.operators.als import Model
+from kinlist.operators.candidate_counts import candidate_counts
 from kinlist.operators.segments import WORK_ITEM
 from kinlist.plans.incremental import affected_users, list_inputs
 from kinlist.plans.inputs import Inputs
@@ -151,8 +152,8 @@ def method_backtest(
 def _latest_and_counts(serving: Serving) -> tuple[DataFrame, DataFrame]:
     """Every user's latest item, and the candidates of each list before and after exclusion."""
     latest, _ = run_together(serving.spark, partial(checkpoint, serving.latest), serving.prepare)
-    starts, ranking = serving.starts(latest), serving.similarity()
-    return latest, lists.candidate_counts(starts, ranking, serving.offers, serving.taken)
+    vectors = serving.served(serving.inputs.item_vectors(serving.rules.vector_width))
+    return latest, candidate_counts(serving.starts(latest), vectors, serving.offers, serving.taken)
 
 
 def _judged_starts(serving: Serving, usage: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

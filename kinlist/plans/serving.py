@@ -1,5 +1,6 @@
 """One night's recommendations, from the inputs to the lists, with nothing published."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from kinlist.operators import catalog, lists, rankings, segments
 from kinlist.operators.als import RatingMatrix
 from kinlist.operators.recency import latest_items
+from kinlist.operators.user_sets import UserSet
 from kinlist.plans.inputs import Inputs
 from kinlist.runtime import checkpoint, lookup_table, run_together
 from kinlist.settings import AlsParams, ServingRules
@@ -82,9 +84,13 @@ class Serving:
         """The rows whose segment has a work item."""
         return rows.join(self.work_items, "segment_id", "left_semi")
 
-    def starts(self, latest: DataFrame | None = None) -> DataFrame:
-        """The audience with each user's ``recent_item``, from the usage log or from ``latest``."""
-        started = self.audience.join(self.latest if latest is None else latest, "user_id")
+    def starts(self, latest: DataFrame | None = None, users: UserSet | None = None) -> DataFrame:
+        """The audience with each user's ``recent_item``, from the usage log or from ``latest``.
+
+        Where ``latest`` holds only some ``users``, naming them spares the others the join.
+        """
+        audience = self.audience if users is None else users.narrow(self.audience)
+        started = audience.join(self.latest if latest is None else latest, "user_id")
         return started.selectExpr(*lists.LIST, "item_id AS recent_item")
 
     def train(self, params: AlsParams = AlsParams()) -> DataFrame:
@@ -95,11 +101,14 @@ class Serving:
         """The item vectors of ``train``, which are all that similarity needs."""
         return _as_stored(RatingMatrix(self.ratings).learn_items(params))
 
-    def similarity(self, item_vectors: DataFrame | None = None) -> lists.Ranking:
+    def similarity(
+        self, item_vectors: DataFrame | None = None, few_segments: bool = False
+    ) -> lists.Ranking:
         """The ranking by similarity under ``item_vectors``, by default the stored ones."""
         if item_vectors is None:
             item_vectors = self.inputs.item_vectors(self.rules.vector_width)
-        return rankings.by_similarity(self.served(item_vectors), self.rules.approximate)
+        item_vectors = self.served(item_vectors)
+        return rankings.by_similarity(item_vectors, self.rules.approximate, few_segments)
 
     def lists(
         self,
@@ -116,6 +125,15 @@ class Serving:
             self.rules,
         )
 
+    def standing_by(self) -> Callable[[UserSet, DataFrame, DataFrame], DataFrame]:
+        """Prepare the audience and the stored vectors once, for making lists again and again.
+
+        The result takes some users, their latest items and their taken topics, and gives their lists.
+        """
+        self.audience = checkpoint(self.audience)
+        ranking = lists.prepared(self.similarity(few_segments=True), self.offers, self.rules)
+        return lambda users, latest, taken: self.lists(self.starts(latest, users), taken, ranking)
+
     def candidates(self, untaken_only: bool = False) -> DataFrame:
         """Everything that the stored vectors offer to each list, before it is cut to length."""
         taken = self.taken if untaken_only else None

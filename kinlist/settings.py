@@ -35,7 +35,7 @@ class ServingRules:
         passed_first: Start from the latest passed item instead of the latest item.
         own_grade_only: Serve users in their own grades, not in every grade of their segment.
         distinct_items: List an item once, not once per topic through which it is offered.
-        approximate: Search large models approximately. Grade and exclusion rules stay exact.
+        approximate: Search models through an index. Grade and exclusion rules stay exact.
         vector_width: Stored vectors of any other width are ignored.
         grade_codes: Catalog codes that each grade label allows.
     """

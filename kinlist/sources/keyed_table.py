@@ -2,12 +2,13 @@
 
 Every write goes to a new numbered folder and counts only once its marker file exists. A write
 that fails therefore leaves the table as it was, and the cost of a write is the size of the
-change, not of the table. Reading drops the rows whose key occurs in a later folder. After
-``MAX_CHANGES`` changes the current rows are written out as a new snapshot.
+change, not of the table. Reading drops the rows whose key occurs in a later folder.
 
-A table has one writer at a time. Nothing is ever deleted; see ``superseded_folders``.
+A table has one writer at a time. ``compact`` is a job of its own, which may run beside that writer.
+Nothing is ever deleted; see ``superseded_folders``.
 """
 
+import itertools
 import re
 from collections.abc import Sequence
 
@@ -18,9 +19,10 @@ from pyspark.sql.types import StructType
 from kinlist.runtime import literal_table, union_all
 from kinlist.sources import files
 
-MAX_CHANGES = 24
-
+# Writes are numbered in these steps, which leaves room for compactions between them.
+_VERSION_STEP = 1_000
 _SNAPSHOT, _CHANGE = "_DONE_SNAPSHOT", "_DONE_CHANGE"
+_KEYS = "_KEYS."
 
 
 class KeyedTable:
@@ -32,22 +34,27 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, under the schema and the keys that its last snapshot records."""
+        snapshots = files.glob(spark, f"{path}/version=*/{_SNAPSHOT}")
+        folder = max(snapshots, key=_version, default="").removesuffix(_SNAPSHOT)
+        if not (notes := folder and files.glob(spark, f"{folder}{_KEYS}*")):
+            raise ValueError(f"There is no keyed table at {path}")
+        schema = spark.read.parquet(folder).drop("is_removal").schema.toDDL()
+        return cls(spark, path, schema, notes[0].rpartition(_KEYS)[2].split("."))
+
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._live_versions())
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid while further changes are written."""
-        versions = self._live_versions()
-        if not versions:
-            return literal_table(self.spark, [], self.schema)
-        rows = self._read_versions(versions).where("NOT is_removal")
-        if changes := versions[1:]:
-            newest = self._read_versions(changes).groupBy(*self.keys).agg(F.max("version"))
-            newest = newest.toDF(*(f"newest_{name}" for name in [*self.keys, "version"]))
-            same_key = [F.col(name).eqNullSafe(F.col(f"newest_{name}")) for name in self.keys]
-            rows = rows.join(newest, [*same_key, F.expr("newest_version > version")], "left_anti")
-        return rows.drop("is_removal", "version")
+        return self._current(self._live_versions())
+
+    def written(self) -> DataFrame:
+        """The current rows and some that they have replaced: a plain scan, which filters can prune."""
+        return self._read_versions(self._live_versions()).where("NOT is_removal").drop("is_removal")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -62,22 +69,43 @@ class KeyedTable:
         change = rows.withColumn("is_removal", F.lit(False))
         if clear is not None:
             change = union_all(change, clear.select(*self.keys, F.lit(True).alias("is_removal")))
-        n_versions = len(self._live_versions())
-        self._commit(change, _CHANGE if n_versions else _SNAPSHOT)
-        if n_versions >= MAX_CHANGES:
-            self.overwrite(self.read())
+        self._commit(change, _CHANGE if self.exists() else _SNAPSHOT)
+
+    def compact(self) -> None:
+        """Fold the changes so far into a snapshot whose files hold consecutive ranges of keys.
+
+        It is numbered right after the last of them, so changes written meanwhile stay on top of it.
+        """
+        versions = self._live_versions()
+        if len(versions) > 1:
+            taken = set(map(_version, self._folders()))
+            version = next(no for no in itertools.count(versions[-1]) if no not in taken)
+            rows = self._current(versions).orderBy(*self.keys)
+            self._commit(rows.withColumn("is_removal", F.lit(False)), _SNAPSHOT, version)
 
     def superseded_folders(self) -> list[str]:
         """Folders older than the current snapshot, which a retention job may remove."""
         first_live = min(self._live_versions(), default=0)
         return [folder for folder in self._folders() if _version(folder) < first_live]
 
-    def _commit(self, rows: DataFrame, marker: str) -> None:
-        version = max(map(_version, self._folders()), default=0) + 1
+    def _current(self, versions: Sequence[int]) -> DataFrame:
+        rows = self._read_versions(versions).where("NOT is_removal")
+        if changes := versions[1:]:
+            newest = self._read_versions(changes).groupBy(*self.keys).agg(F.max("version"))
+            newest = newest.toDF(*(f"newest_{name}" for name in [*self.keys, "version"]))
+            same_key = [F.col(name).eqNullSafe(F.col(f"newest_{name}")) for name in self.keys]
+            rows = rows.join(newest, [*same_key, F.expr("newest_version > version")], "left_anti")
+        return rows.drop("is_removal", "version")
+
+    def _commit(self, rows: DataFrame, marker: str, version: int | None = None) -> None:
+        if version is None:
+            last = max(map(_version, self._folders()), default=0)
+            version = last - last % _VERSION_STEP + _VERSION_STEP
         folder = f"{self.path}/version={version}"
         fields = StructType.fromDDL(self.schema)
         columns = [F.col(field.name).cast(field.dataType) for field in fields]
         rows.select(*columns, "is_removal").write.parquet(folder)
+        files.touch(self.spark, f"{folder}/{_KEYS}{'.'.join(self.keys)}")
         files.touch(self.spark, f"{folder}/{marker}")
 
     def _folders(self) -> list[str]:
@@ -90,8 +118,11 @@ class KeyedTable:
         return sorted(no for no in map(_version, markers) if no >= max(snapshots, default=0))
 
     def _read_versions(self, versions: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema}, is_removal boolean, version bigint"
+        if not versions:
+            return literal_table(self.spark, [], schema)
         return (
-            self.spark.read.schema(f"{self.schema}, is_removal boolean, version bigint")
+            self.spark.read.schema(schema)
             .option("basePath", self.path)
             .parquet(*(f"{self.path}/version={version}" for version in versions))
         )

@@ -5,7 +5,8 @@ as static ``Inputs``. ``read`` gives the result for the rows seen so far. The st
 stay the same for the life of a folder.
 
 Rows are aggregated before they are joined to segments. That combines a shared account's rows on
-the map side, where a stream-to-table join would send all of them to one task.
+the map side, where a stream-to-table join would send all of them to one task. Static tables are
+prepared once per start, and a batch shuffles only those of their rows that concern its users.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from kinlist.operators.catalog import catalogued
 from kinlist.operators.lists import PACKED_SCHEMA, list_rows
 from kinlist.operators.recency import latest_items, recency, recency_fields
 from kinlist.operators.usage import USAGE_KEY
+from kinlist.operators.user_sets import UserSet
 from kinlist.plans.inputs import Inputs
 from kinlist.plans.serving import Serving
-from kinlist.runtime import checkpoint, lookup_table, union_all
+from kinlist.runtime import checkpoint, fits_broadcast, lookup_table, union_all
 from kinlist.sources.keyed_table import KeyedTable
 from kinlist.streaming.updates import publish_updates
 
@@ -45,9 +47,16 @@ class StreamJob:
 
     def _publish_per_member(self, totals: DataFrame, inputs: Inputs) -> StreamingQuery:
         members = checkpoint(inputs.members)
-        return publish_updates(
-            totals, lambda rows: self.table.upsert(rows.join(members, "user_id")), **self._progress
-        )
+        all_fit = fits_broadcast(members)
+
+        def publish(rows: DataFrame) -> None:
+            if all_fit:
+                needed = F.broadcast(members)
+            else:
+                needed = UserSet(rows.select("user_id").distinct()).narrow(members)
+            self.table.upsert(rows.join(needed, "user_id"))
+
+        return publish_updates(totals, publish, **self._progress)
 
 
 class DistinctUsage(StreamJob):
@@ -161,11 +170,13 @@ class LiveLists(StreamJob):
         states = events.groupBy("user_id").agg(
             F.max("used").alias("latest"), F.collect_set("topic_id").alias("topics")
         )
+        lists_of = serving.standing_by()
 
-        def replace_lists(users: DataFrame) -> None:
-            latest = users.where("latest IS NOT NULL").select("user_id", *recency_fields("latest"))
-            taken = users.selectExpr("user_id", "explode(topics) AS topic_id")
-            self.table.upsert(serving.lists(serving.starts(latest), taken), clear=users)
+        def replace_lists(batch: DataFrame) -> None:
+            users = UserSet(batch.select("user_id"))
+            latest = batch.where("latest IS NOT NULL").select("user_id", *recency_fields("latest"))
+            taken = batch.selectExpr("user_id", "explode(topics) AS topic_id")
+            self.table.upsert(lists_of(users, latest, taken), clear=batch)
 
         return publish_updates(states, replace_lists, **self._progress)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from kinlist.cli import main
+from kinlist.operators.segments import segment_sizes
 from kinlist.plans.incremental import StoredRatings, StoredUsage
 from kinlist.plans.inputs import Inputs
 from kinlist.queries.incremental import RATINGS_INCREMENTAL_MERGE_SQL, USAGE_FILES_MERGE_SQL
@@ -11,6 +12,7 @@ from kinlist.queries.segments import SEGMENT_SIZES_SQL
 from kinlist.sources.extracts import write_extract
 from kinlist.sources.layout import RunFolders
 from kinlist.sources.published import read_lists
+from kinlist.sources.tables import EXTRACT_COLUMNS, read_table
 from kinlist.streaming.jobs import LatestItems
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stored import deliver_extracts
@@ -48,13 +50,15 @@ def test_validate_train_serve_rerun_and_audit(spark, odd_dir, odd_inputs, tmp_pa
     assert "break the rules" in failure_of(["audit", *run], capsys)
 
 
-def test_segment_delivers_the_extract_that_is_missing(spark, odd_inputs, tmp_path):
+def test_a_night_serves_all_learned_segments_but_the_largest(spark, sample_dir, tmp_path):
     folders = RunFolders(str(tmp_path), "20250701")
-    for table in ("usage_log", "item_topic", "topic_catalog"):
-        write_extract(odd_inputs.raw(table), folders, table)
-    main(["segment", folders.base, "--run-date", folders.run_date, "--segments", "3"])
-    members = Inputs.from_extracts(spark, folders, "segment_map").members
-    assert rows_of(members.select("segment_id").distinct()) == [("0",), ("1",), ("2",)]
+    for table in EXTRACT_COLUMNS.keys() - {"segment_map"}:
+        write_extract(read_table(spark, sample_dir, table), folders, table)
+    for command in ("segment", "nightly"):
+        main([command, folders.base, "--run-date", folders.run_date])
+    sizes = segment_sizes(Inputs.from_extracts(spark, folders, "segment_map").memberships)
+    served = rows_of(read_lists(spark, folders).select("segment_id").distinct())
+    assert len(served) >= 9 and served == rows_of(sizes.where("NOT is_largest"), "segment_id")
 
 
 def test_merge_builds_a_table_and_then_catches_up(spark, odd_dir, tmp_path, capsys):
@@ -78,6 +82,13 @@ def test_query_writes_its_result(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "sizes")), SEGMENT_SIZES_SQL, odd_dir)
 
 
+def test_query_takes_its_dates(spark, odd_dir, capsys):
+    main(["query", "recent_item_backfill", odd_dir, "--run-dates", "2025-02-03"])
+    assert "2025-02-03" in capsys.readouterr().out
+    undated = ["query", "segment_sizes", odd_dir, "--cutoff", "2025-02-03"]
+    assert "takes no cutoff" in failure_of(undated, capsys)
+
+
 def test_stream_catches_up_and_stops(spark, odd_dir, odd_inputs, tmp_path):
     odd_inputs.raw("usage_log").write.parquet(str(tmp_path / "usage_log"))
     main(["stream", "latest-items", odd_dir, str(tmp_path), str(tmp_path / "job")])

@@ -1,15 +1,29 @@
 """What a cluster brings: tables too large to broadcast, hot keys, and lost executors."""
 
+import re
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinlist import runtime
+from kinlist.operators.als import Model
+from kinlist.operators.evaluation import model_errors
+from kinlist.operators.history import history_lists
 from kinlist.operators.lists import list_rows
+from kinlist.operators.ratings import MEMBER
 from kinlist.operators.usage import segment_usage
+from kinlist.operators.user_sets import UserSet
 from kinlist.plans.serving import Serving
-from tests.comparing import assert_same_rows, assert_same_tables
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    assert_same_tables,
+    executed_plans,
+    plan_of,
+)
+from tests.made_up import inputs_of
+from tests.test_queries_match_sql import QUERIES, STATEMENTS
 
 # The sizes from which adaptive execution splits a partition, shrunk to those of a test.
 SMALL_PARTITIONS = {
@@ -53,14 +67,56 @@ def test_a_shared_accounts_rows_are_joined_by_many_tasks(spark, no_broadcasts, s
     assert per_task.max() < 120_000 / 10
 
 
-@pytest.mark.parametrize("most_rows, is_narrowed", [(1_000, True), (1, False)])
-def test_logs_are_narrowed_only_for_few_members(odd_inputs, monkeypatch, most_rows, is_narrowed):
+@pytest.mark.parametrize("join", ["errors", "history", "audience", "served"])
+def test_a_popular_item_or_a_large_segment_is_split(spark, no_broadcasts, small_partitions, join):
+    ratings = spark.range(0, 120_000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, '0', string(id % 100)) AS segment_id",
+        "xxhash64(id) AS user_id",
+        "if(id % 3 = 0, 0, id % 1000) AS item_id",
+        "1 AS rating",
+        "array(float(hash(id % 30000))) AS features",
+    )
+    items = runtime.checkpoint(ratings.drop("user_id", "rating").dropDuplicates(["segment_id", "item_id"]))
+    serving = Serving(inputs_of(spark).replace(members=ratings.select(*MEMBER).distinct()))
+    serving.work_items = spark.range(100).selectExpr("string(id) AS segment_id", "1 AS grade")
+    neighbours = items.selectExpr("*", "array(struct(-1L AS other_id, 1D AS score)) AS matches")
+    joined, hot_key = {
+        "errors": lambda: (model_errors(ratings, Model(ratings, items), 1), "item_id"),
+        "history": lambda: (history_lists(ratings, neighbours, 1), "item_id"),
+        "audience": lambda: (serving.audience, "segment_id"),
+        "served": lambda: (serving.served(ratings), "segment_id"),
+    }[join]()
+    joined.toArrow()
+    assert re.search(rf"SortMergeJoin\(skew=true\) \[[^]]*{hot_key}", plan_of(joined))
+
+
+@pytest.mark.parametrize("most_rows", [1_000, 1])
+def test_logs_are_narrowed_for_few_members_and_for_many(odd_inputs, monkeypatch, most_rows):
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", most_rows)
     part = odd_inputs.for_members(odd_inputs.members.where("segment_id = '007'"))
-    assert (part.usage.count() < odd_inputs.usage.count()) == is_narrowed
+    assert part.usage.count() < odd_inputs.usage.count() / 2
     assert_same_rows(part.ratings(), odd_inputs.ratings().where("segment_id = '007'"))
 
 
+def test_a_bloom_filter_keeps_its_users_and_few_others(spark, no_broadcasts):
+    everyone = spark.range(50_000).toDF("user_id")
+    users = UserSet(everyone.where("user_id % 10 = 0"))
+    narrowed = users.narrow(everyone)
+    assert users.confirm(narrowed).count() == 5_000 <= narrowed.count() < 5_900
+    assert "Exchange" not in plan_of(narrowed)
+
+
+@pytest.mark.parametrize(
+    "name", ["ratings_incremental_merge", "lists_incremental_refresh", "list_changes_between_runs"]
+)
+def test_unaffected_users_are_dropped_before_any_shuffle(spark, odd_dir, no_broadcasts, name):
+    with executed_plans(spark) as plans:
+        assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    scan = r"Location: [^\n]*usage_log.parquet(?:[^\n]+\n)+\n"
+    steps_after = r"(?:\(\d+\) ColumnarToRow(?:[^\n]+\n)+\n)?\(\d+\) Filter[^\n]*\n[^\n]+\n"
+    assert re.search(rf"{scan}{steps_after}Condition[^\n]*ubquery[^\n]*xxhash64", "".join(plans))
+
+
 def test_learned_lists_are_the_same_after_an_executor_is_lost(spark, odd_inputs):
     serving = Serving(odd_inputs)
     items = serving.train_items()

@@ -9,7 +9,7 @@ from kinlist.operators import approximate, clusters, similarity, tiles
 from kinlist.queries import lists as list_queries
 from kinlist.queries import similarity as queries
 from kinlist.runtime import literal_table
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 GROUP = ["segment_id"]
 
@@ -26,14 +26,6 @@ def all_cosines(matrix: np.ndarray) -> np.ndarray:
     return cosines
 
 
-@pytest.fixture
-def small_index(monkeypatch) -> None:
-    """Index even small groups."""
-    monkeypatch.setattr(tiles, "TILE_COLUMNS", 60)
-    monkeypatch.setattr(approximate, "EXACT_TARGETS", 60)
-    monkeypatch.setattr(approximate, "TARGETS_PER_PIVOT", 24)
-
-
 def test_only_positive_cosines_of_different_items_are_pairs(spark):
     matrix = np.array([[1.0, 0], [1, 1], [-1, 0], [0, 0], [0, -1], [2, 0]])
     vectors = similarity.directed(vector_table(spark, matrix), "id", GROUP)
@@ -42,7 +34,9 @@ def test_only_positive_cosines_of_different_items_are_pairs(spark):
     assert pairs == [(1, 2, half), (1, 6, 1), (2, 1, half), (2, 6, half), (6, 1, 1), (6, 2, half)]
 
 
-def test_index_of_two_levels_finds_most_true_neighbours(spark, small_index):
+def test_index_of_two_levels_finds_most_true_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_COLUMNS", 60)
+    monkeypatch.setattr(approximate, "TARGETS_PER_PIVOT", 16)
     matrix = np.random.default_rng(1).normal(size=(3_600, 10))
     matrix[::3] = matrix[0]
     small_group = vector_table(spark, matrix[:30], "b")
@@ -62,8 +56,10 @@ def test_index_of_two_levels_finds_most_true_neighbours(spark, small_index):
     assert (indexed.cosine >= tenth_best[indexed.id - 1] - 1e-9).sum() >= 0.9 * len(matrix) * 10
 
 
-def test_approximate_lists_hold_only_true_untaken_candidates(spark, odd_dir, small_index):
-    lists = list_queries.approx_recommendations(spark, odd_dir)
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_approximate_lists_hold_only_true_untaken_candidates(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    lists = list_queries.approx_recommendations(spark, data_dir)
     columns = "segment_id, grade, user_id, recent_item, reco_item, round(reco_value, 7)"
     [check] = run_sql(
         f"""
@@ -75,18 +71,29 @@ def test_approximate_lists_hold_only_true_untaken_candidates(spark, odd_dir, sma
                (SELECT count(*) FROM found JOIN exact USING (segment_id, grade, user_id)
                 WHERE reco_value >= cut - 1e-9) / (SELECT sum(n) FROM exact) AS recall
         """,
-        odd_dir,
+        data_dir,
         found=lists,
     ).to_pylist()
     assert check["n_wrong"] == 0
     assert check["recall"] >= 0.9
 
 
-def test_small_models_are_searched_exactly(spark, odd_dir):
-    items = queries.approx_item_neighbours(spark, odd_dir)
-    assert_matches_sql(items, queries.ITEM_TOP_NEIGHBOURS_SQL, odd_dir)
-    users = queries.approx_similar_users(spark, odd_dir)
-    assert_matches_sql(users, queries.EXACT_SIMILAR_USERS_SQL, odd_dir)
+@pytest.mark.parametrize("tables", ["odd_dir", "large_sample_dir"])
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.approx_item_neighbours, queries.ITEM_TOP_NEIGHBOURS_SQL),
+        (queries.approx_similar_users, queries.EXACT_SIMILAR_USERS_SQL),
+    ],
+    ids=["items", "users"],
+)
+def test_nine_in_ten_neighbours_are_found(spark, request, tables, query, statement):
+    data_dir = request.getfixturevalue(tables)
+    found, exact = query(spark, data_dir).toPandas(), run_sql(statement, data_dir).to_pandas()
+    pair = list(found.columns.drop(["neighbour_rank", "cosine"]))
+    both = found.merge(exact, on=pair, validate="one_to_one")
+    assert len(found) <= len(exact) and len(both) >= 0.9 * len(exact)
+    np.testing.assert_allclose(both.cosine_x, both.cosine_y)
 
 
 @pytest.mark.parametrize("n_items", [3, 40, 900, 4_000])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kinlist.operators.usage import parse_lines
 from kinlist.plans import intake
 from kinlist.runtime import literal_table
-from kinlist.sources import keyed_table, stores
+from kinlist.sources import stores
 from kinlist.sources.extracts import ExtractError, open_extracts, read_extracts
 from kinlist.sources.keyed_table import KeyedTable
 from kinlist.sources.layout import RunFolders, run_date_after
@@ -179,9 +179,23 @@ class TestKeyedTable:
         table.upsert(self.rows(table, ("c", 7)))
         assert rows_of(table.read()) == [*before, ("c", 7)]
 
-    def test_many_changes_are_folded_into_a_snapshot(self, table, monkeypatch):
-        monkeypatch.setattr(keyed_table, "MAX_CHANGES", 2)
+    def test_only_compaction_rewrites_the_table(self, table):
         for value in range(3):
             table.upsert(self.rows(table, ("a", value)))
+        assert not table.superseded_folders()
+        KeyedTable.at(table.spark, table.path).compact()
         assert rows_of(table.read()) == [(None, 4), ("a", 2), ("b", 3)]
-        assert len(table.superseded_folders()) == 3
+        assert len(table.superseded_folders()) == 4
+
+    def test_a_change_during_compaction_is_kept(self, table, monkeypatch):
+        table.upsert(self.rows(table, ("a", 5)))
+        compactor = KeyedTable.at(table.spark, table.path)
+        commit = compactor._commit
+
+        def overtaken(*arguments):
+            table.upsert(self.rows(table, ("b", 6)))
+            commit(*arguments)
+
+        monkeypatch.setattr(compactor, "_commit", overtaken)
+        compactor.compact()
+        assert rows_of(table.read()) == [(None, 4), ("a", 5), ("b", 6)]
