@@ -313,7 +313,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="new Parquet folder; default: show the first rows")
-    query.add_argument("--base", help="where the query stores its tables; default: a scratch folder")
+    query.add_argument("--base", help="where the query stores tables; default: a scratch folder")
     query.add_argument("--run-date", help="yyyyMMdd under which it stores them")
     day = {"type": date.fromisoformat, "metavar": "DAY"}
     query.add_argument("--last-run", help="day of the earlier run, for merges and changes", **day)

@@ -30,7 +30,7 @@ _SEGMENT = ["segment_id"]
 _ITEM = ["segment_id", "id"]
 _BLOCK = ["segment_id", "block"]
 _RANKED = "id bigint, neighbour_rank int, other_id bigint, cosine double, n_common bigint"
-_SHARES = "id bigint, sums array<struct<other_id bigint, norms double, dot double, n_common bigint>>"
+_SHARES = "id bigint, sums array<struct<other_id long, norms double, dot double, n_common long>>"
 
 
 def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:

@@ -84,7 +84,7 @@ def personal_lists(
 
 
 def prepared(ranking: Ranking, offers: DataFrame, rules: ServingRules) -> Ranking:
-    """``ranking`` with its preparation done, for any number of lists under these offers and rules."""
+    """``ranking``, prepared once for any number of lists under these offers and rules."""
     search = ranking.among(_allowed(offers, rules))
     return Ranking(ranking.key, lambda _allowed: search)
 

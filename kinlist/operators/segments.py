@@ -7,7 +7,7 @@ it is never served, but it can be the largest. ``grades`` are distinct (user_id,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.runtime import checkpoint, is_small, lookup_table, table_size
+from kinlist.runtime import is_small, lookup_table, measured_checkpoint, table_size
 from kinlist.settings import GRADES, ServingRules
 
 WORK_ITEM = ["segment_id", "grade"]
@@ -53,7 +53,7 @@ def work_items(memberships: DataFrame, grades: DataFrame, chosen: Column) -> Dat
     labels = grades.groupBy("user_id").agg(
         *(F.expr(f"any(grade = {grade}) AS in_grade_{grade}") for grade in GRADES)
     )
-    sizes = checkpoint(
+    sizes = (
         memberships.join(labels, "user_id", "left")
         .groupBy("segment_id")
         .agg(
@@ -61,7 +61,8 @@ def work_items(memberships: DataFrame, grades: DataFrame, chosen: Column) -> Dat
             *(F.expr(f"count_if(in_grade_{grade}) AS in_grade_{grade}") for grade in GRADES),
         )
     )
-    [(most_users, n_segments, n_bytes)] = sizes.agg(F.max("n_users"), *table_size(sizes)).collect()
+    totals = F.max("n_users"), *table_size(sizes)
+    sizes, (most_users, n_segments, n_bytes) = measured_checkpoint(sizes, *totals)
     per_grade = ", ".join(f"{grade}, in_grade_{grade}" for grade in GRADES)
     present = (
         sizes.withColumn("is_largest", F.col("n_users") == most_users)

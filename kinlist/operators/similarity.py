@@ -67,7 +67,7 @@ def similarity_quantiles(
     """Estimate percentiles of each group's positive cosines, in time linear in its size.
 
     One rule holds at every size. Vectors are hashed into blocks of up to about ``accuracy``, and
-    every vector is compared with its whole block. A block sums up its sorted cosines by ``accuracy``
+    every vector is compared with its whole block. A block sums up its sorted cosines by that many
     evenly spaced ones, which weigh as much as the cosines that they stand for. The error in rank is
     in the order of 1 / ``accuracy``.
     """

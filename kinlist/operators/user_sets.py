@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinlist.runtime import BROADCAST_BYTES, checkpoint, is_small, table_size
+from kinlist.runtime import BROADCAST_BYTES, checkpoint, is_small, measured_checkpoint, table_size
 
 # With this many bits per user, the Bloom filter lets about one other user in a hundred pass.
 FILTER_BITS = 16
@@ -20,8 +20,7 @@ class UserSet:
     """
 
     def __init__(self, rows: DataFrame):
-        stored = checkpoint(rows)
-        [(n_rows, n_bytes)] = stored.agg(*table_size(stored)).collect()
+        stored, (n_rows, n_bytes) = measured_checkpoint(rows, *table_size(rows))
         self.is_exact = is_small(n_rows, n_bytes)
         self.rows = F.broadcast(stored) if self.is_exact else stored
         self._may_hold = None if self.is_exact else _bloom_filter(stored, n_rows)
@@ -36,7 +35,7 @@ class UserSet:
         return table.where(self._may_hold)
 
     def confirm(self, narrowed: DataFrame) -> DataFrame:
-        """Drop what ``narrow`` let pass by mistake. Reduce the rows first, or a hot user is joined."""
+        """Drop what ``narrow`` let pass by mistake. A hot user's rows should be reduced first."""
         return narrowed if self.is_exact else narrowed.join(self.rows, "user_id", "left_semi")
 
 

@@ -70,7 +70,7 @@ class Intake:
         )
         damaged = tally.where("damaged_line IS NOT NULL").drop("is_valid", "header_of")
         replacing(damaged, "table_name").parquet(folders.damaged_lines)
-        with_ids = [name for name, found in self._extracts.items() if cleaning.id_columns(found.rows)]
+        with_ids = [name for name in tallies if cleaning.id_columns(self._extracts[name].rows)]
         return (
             tally.withColumn("n_rows", F.expr("n_rows - int(header_of IS NOT NULL)"))
             .groupBy("table_name")
@@ -99,7 +99,7 @@ def take_in_extract(spark: SparkSession, folders: RunFolders, table: str) -> Dat
 
 
 def usage_intake_report(spark: SparkSession, folders: RunFolders) -> DataFrame:
-    """Take in the usage extract, and count its lines, users, items and scores as they were stored."""
+    """Take in the usage extract, and count its lines, users, items and scores as stored."""
     return (
         take_in_extract(spark, folders, "usage_log")
         .groupBy("verdict", "period")

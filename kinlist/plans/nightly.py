@@ -54,18 +54,15 @@ class NightlyRun:
         self.log = RunLog(spark, folders)
         self.attempt = self.log.start_next_attempt() if resume or redo else self.log.start_over()
         self._redo = redo
-        extracts = {} if inputs else open_extracts(spark, folders)
-        self.serving = Serving(inputs or Inputs(lambda table: extracts[table].rows), rules, chosen)
-        steps = [
-            lambda: checkpoint(self.serving.latest),
-            partial(self._item_vectors, item_vectors, params),
-        ]
-        if extracts:
-            take_in = partial(Intake, extracts, rules.passed_first, per_item=item_vectors is None)
-            intake, _ = run_together(spark, take_in, self.serving.prepare)
-            self.serving.inputs = self.serving.inputs.replace(usage=intake.usage)
-            steps.append(lambda: self.log.record_rejected(self.attempt, intake.account(folders)))
-        self._latest, self._vectors, *_ = run_together(spark, *steps)
+        vectors = partial(self._item_vectors, item_vectors, params)
+        if inputs is None:
+            intake = self._take_in(spark, rules, chosen, trains=item_vectors is None)
+            self._latest = self.serving.latest
+            self._vectors, _ = run_together(spark, vectors, partial(self._account, intake))
+        else:
+            self.serving = Serving(inputs, rules, chosen)
+            latest = partial(checkpoint, self.serving.latest)
+            self._vectors, self._latest = run_together(spark, vectors, latest)
 
     def pending(self) -> DataFrame:
         """The work items that the log does not record as complete."""
@@ -113,6 +110,26 @@ class NightlyRun:
         self.publish(self.pending())
         self.log.finish(self.attempt)
 
+    def _take_in(
+        self, spark: SparkSession, rules: ServingRules, chosen: Column | None, trains: bool
+    ) -> Intake:
+        """Reduce the usage extract, and meanwhile parse the segment map, which most steps need."""
+        extracts = open_extracts(spark, self.folders)
+        inputs = Inputs(lambda table: extracts[table].rows)
+
+        def prepare() -> None:
+            memberships = checkpoint(inputs.memberships)
+            self.serving = Serving(inputs.replace(memberships=memberships), rules, chosen)
+            self.serving.prepare()
+
+        reduce_usage = partial(Intake, extracts, rules.passed_first, per_item=trains)
+        intake, _ = run_together(spark, reduce_usage, prepare)
+        self.serving.inputs = self.serving.inputs.replace(usage=intake.usage)
+        return intake
+
+    def _account(self, intake: Intake) -> None:
+        self.log.record_rejected(self.attempt, intake.account(self.folders))
+
     def _item_vectors(self, stored: DataFrame | None, params: AlsParams) -> DataFrame:
         self.serving.prepare()
         if stored is None:

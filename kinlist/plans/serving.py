@@ -128,7 +128,7 @@ class Serving:
     def standing_by(self) -> Callable[[UserSet, DataFrame, DataFrame], DataFrame]:
         """Prepare the audience and the stored vectors once, for making lists again and again.
 
-        The result takes some users, their latest items and their taken topics, and gives their lists.
+        The result maps some users, their latest items and their taken topics to their lists.
         """
         self.audience = checkpoint(self.audience)
         ranking = lists.prepared(self.similarity(few_segments=True), self.offers, self.rules)

@@ -23,7 +23,7 @@ from kinlist.queries.recency import LATEST_ITEMS_SQL
 
 
 def stale_list_audit(spark: SparkSession, data_dir: str, last_run: date = LAST_MONTH) -> DataFrame:
-    """Per work item, the lists of ``last_run`` that are outdated, and their rows now taken or barred.
+    """Per work item, the outdated lists of ``last_run``, and their rows now taken or barred.
 
     Those lists are made again from the logs of that day and from ``earlier_topic_catalog``.
     """

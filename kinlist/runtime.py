@@ -75,6 +75,15 @@ def table_size(rows: DataFrame) -> list[Column]:
     return [F.expr("count(*)"), F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")]
 
 
+def measured_checkpoint(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[Any]]:
+    """A checkpoint, and some aggregates over its rows that are taken in the same job."""
+    name = f"totals-{uuid.uuid4().hex}"
+    observed = rows.observe(name, *totals)
+    stored = checkpoint(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, [values.get(index) for index in range(len(totals))]
+
+
 def is_small(n_rows: int, n_bytes: int) -> bool:
     """Whether a table of this size may be broadcast."""
     return n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES
@@ -92,8 +101,9 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     The table that it joins is then not shuffled on a key that may be hot. A larger one is joined
     by a shuffle, whose skewed partitions adaptive execution splits.
     """
-    stored = checkpoint(rows)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    stored, size = measured_checkpoint(rows, *table_size(rows))
+    # As a single partition, a small table can be grouped further without a shuffle.
+    return F.broadcast(stored.coalesce(1)) if is_small(*size) else stored
 
 
 def task_count(spark: SparkSession) -> int:

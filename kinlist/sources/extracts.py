@@ -12,7 +12,7 @@ Whether an extract's records may span lines is declared, never guessed:
 import csv
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -113,7 +113,8 @@ class Extract:
             )
             .withColumn("ends_inside", F.count_if("is_odd").over(in_order) % 2 == 1)
             .withColumn("is_last", F.lead("position").over(in_order).isNull())
-            .where("NOT if(ends_inside != is_odd, fits_inside, fits_outside) OR is_last AND ends_inside")
+            .withColumn("fits", F.expr("if(ends_inside != is_odd, fits_inside, fits_outside)"))
+            .where("NOT fits OR (is_last AND ends_inside)")
             .first()
         )
         if damaged:
@@ -139,9 +140,9 @@ def write_extract(rows: DataFrame, folders: RunFolders, table: str) -> None:
     """Deliver ``table`` for a run date, replacing an earlier delivery, and declare line breaks."""
     spark, path = rows.sparkSession, folders.extract(table)
     rows = rows.select(*EXTRACT_COLUMNS[table])
-    whole = F.concat_ws("", *rows.columns)
-    write = partial(
-        rows.write.csv,
+    whole, seen = F.concat_ws("", *rows.columns), Observation()
+    line_breaks = F.count_if(whole.contains("\n") | whole.contains("\r")).alias("line_breaks")
+    rows.observe(seen, line_breaks).write.csv(
         path,
         mode="overwrite",
         ignoreLeadingWhiteSpace=False,
@@ -149,8 +150,7 @@ def write_extract(rows: DataFrame, folders: RunFolders, table: str) -> None:
         emptyValue="",
         **CSV_DIALECT,
     )
-    broken = rows.where(whole.contains("\n") | whole.contains("\r"))
-    if not run_together(spark, broken.isEmpty, write)[0]:
+    if seen.get["line_breaks"]:
         files.touch(spark, f"{path}/{MULTI_LINE_MARKER}")
 
 

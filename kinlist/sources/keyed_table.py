@@ -53,7 +53,7 @@ class KeyedTable:
         return self._current(self._live_versions())
 
     def written(self) -> DataFrame:
-        """The current rows and some that they have replaced: a plain scan, which filters can prune."""
+        """The current rows and some replaced ones, as a plain scan that filters can prune."""
         return self._read_versions(self._live_versions()).where("NOT is_removal").drop("is_removal")
 
     def overwrite(self, rows: DataFrame) -> None:

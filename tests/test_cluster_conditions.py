@@ -76,7 +76,8 @@ def test_a_popular_item_or_a_large_segment_is_split(spark, no_broadcasts, small_
         "1 AS rating",
         "array(float(hash(id % 30000))) AS features",
     )
-    items = runtime.checkpoint(ratings.drop("user_id", "rating").dropDuplicates(["segment_id", "item_id"]))
+    items = ratings.dropDuplicates(["segment_id", "item_id"]).drop("user_id", "rating")
+    items = runtime.checkpoint(items)
     serving = Serving(inputs_of(spark).replace(members=ratings.select(*MEMBER).distinct()))
     serving.work_items = spark.range(100).selectExpr("string(id) AS segment_id", "1 AS grade")
     neighbours = items.selectExpr("*", "array(struct(-1L AS other_id, 1D AS score)) AS matches")
