@@ -5,13 +5,15 @@ selects one declarative ``Layout``, so a table may mix prompts, instructions and
 ``chat_template`` then formats the turns.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from kinlist.llm.columns import whole_text
+
 # Other names for the canonical roles.
 ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant"}
 
@@ -33,11 +35,15 @@ class Says:
 
 @dataclass(frozen=True)
 class Messages:
-    """Turns that name their role: one per element of the list ``within``, or else one per record."""
+    """Turns that name their role: one per element of the list ``within``, or else one per record.
+
+    ``renames`` maps the layout's own names for roles to the canonical ones.
+    """
 
     role: str
     text: str
     within: str | None = None
+    renames: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def required(self) -> tuple[str, ...]:
@@ -46,7 +52,9 @@ class Messages:
 
     def turns(self, available: set[str]) -> Column:
         def turn(message: Column | None) -> Column:
-            return _turn(_text_at(message, self.role), _text_at(message, self.text))
+            role = _text_at(message, self.role)
+            renamed = (F.when(role == own, F.lit(name)) for own, name in self.renames.items())
+            return _turn(F.coalesce(*renamed, role), _text_at(message, self.text))
 
         if self.within is None:
             return F.array(turn(None))
@@ -73,9 +81,9 @@ _SYSTEM = Says("system", optional=("system",))
 LAYOUTS = (
     Layout("turn_rows", (Messages("role", "text"),)),
     Layout("message_rows", (Messages("role", "content"),)),
-    Layout("messages", (_SYSTEM, Messages("role", "content", within="messages"))),
-    Layout("message_parts", (_SYSTEM, Messages("role", "content[].text", within="messages"))),
-    Layout("from_value", (_SYSTEM, Messages("from", "value", within="conversations"))),
+    Layout("messages", (_SYSTEM, Messages("role", "content", "messages", ROLE_NAMES))),
+    Layout("message_parts", (_SYSTEM, Messages("role", "content[].text", "messages", ROLE_NAMES))),
+    Layout("from_value", (_SYSTEM, Messages("from", "value", "conversations", ROLE_NAMES))),
     Layout("prompt_completion", _exchange("prompt", "completion")),
     Layout("prompt_response", _exchange("prompt", "response")),
     Layout("instruction_output", _exchange("instruction", "output", "input")),
@@ -121,8 +129,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 def field_paths(kind: DataType, prefix: str = "") -> Iterator[str]:
     """The paths to the plain values of a nested type, such as ``messages[].role``."""
     if isinstance(kind, StructType):
-        for field in kind:
-            yield from field_paths(field.dataType, f"{prefix}.{field.name.lower()}")
+        for member in kind:
+            yield from field_paths(member.dataType, f"{prefix}.{member.name.lower()}")
     elif isinstance(kind, ArrayType):
         yield from field_paths(kind.elementType, f"{prefix}[]")
     elif not isinstance(kind, MapType):
@@ -150,8 +158,4 @@ def _text_at(value: Column | None, path: str) -> Column:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    renamed = (F.when(role == other, F.lit(name)) for other, name in ROLE_NAMES.items())
-    empty = F.lit("")
-    return F.struct(
-        F.coalesce(*renamed, role, empty).alias("role"), F.coalesce(text, empty).alias("text")
-    )
+    return F.struct(whole_text(role).alias("role"), whole_text(text).alias("text"))

@@ -21,6 +21,7 @@ REGISTER = np.dtype("<u2")
 _MAX_ZEROS = 30
 # Marks a register that an empty bucket has borrowed.
 _BORROWED = 2**15
+_LENDERS = np.random.RandomState(0).rand(N_BUCKETS, N_BUCKETS).argsort(axis=0).astype(np.uint8)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,9 +41,10 @@ def sketch(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     cells = np.repeat(np.arange(len(sizes)) * N_BUCKETS, sizes) + buckets
     smallest = np.flatnonzero(np.diff(cells, prepend=-1))
     fractions, exponents = np.frexp((hashes[smallest] << BUCKET_BITS >> 11 | 1) / 2.0**53)
+    n_zeros = np.minimum(-exponents, _MAX_ZEROS)
     mantissas = ((2 * fractions - 1) * 2**MANTISSA_BITS).astype(np.int32)
     registers = np.zeros(len(sizes) * N_BUCKETS, REGISTER)
-    registers[cells[smallest]] = (np.minimum(-exponents, _MAX_ZEROS) + 1) << MANTISSA_BITS | mantissas
+    registers[cells[smallest]] = (n_zeros + 1) << MANTISSA_BITS | mantissas
     return _densified(registers.reshape(-1, N_BUCKETS), sizes > 0)
 
 
@@ -71,9 +73,8 @@ def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
 
 def band_width(similarity: float, miss_rate: float) -> int:
     """The most registers per band at which sets this similar share no band less often than that."""
-    widths = range(1, N_BUCKETS + 1)
-    safe = (width for width in widths if (1 - similarity**width) ** (N_BUCKETS // width) <= miss_rate)
-    return max(safe, default=1)
+    misses = {n: (1 - similarity**n) ** (N_BUCKETS // n) for n in range(1, N_BUCKETS + 1)}
+    return max((width for width, miss in misses.items() if miss <= miss_rate), default=1)
 
 
 def _densified(registers: np.ndarray, has_shingles: np.ndarray) -> np.ndarray:
@@ -90,6 +91,3 @@ def _densified(registers: np.ndarray, has_shingles: np.ndarray) -> np.ndarray:
         filled[rows, buckets] = lent | _BORROWED
         rows, buckets = rows[lent == 0], buckets[lent == 0]
     return filled
-
-
-_LENDERS = np.random.RandomState(0).rand(N_BUCKETS, N_BUCKETS).argsort(axis=0).astype(np.uint8)

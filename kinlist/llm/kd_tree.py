@@ -23,9 +23,9 @@ class KdTree:
             for node in parents:
                 widest, half = np.ptp(node, axis=0).argmax(), len(node) // 2
                 node = node[np.argpartition(node[:, widest], half)]
-                self.highs[len(nodes), widest] = self.lows[len(nodes) + 1, widest] = node[half, widest]
                 dimensions.append(widest)
                 cuts.append(node[half, widest])
+                self.highs[len(nodes), widest] = self.lows[len(nodes) + 1, widest] = cuts[-1]
                 nodes += [node[:half], node[half:]]
         self._dimensions, self._cuts = np.array(dimensions, np.int64), np.array(cuts)
 

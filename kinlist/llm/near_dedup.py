@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinlist.llm import hyperminhash
-from kinlist.llm.batches import map_texts, offsets_of, sums_between, to_binaries, to_bytes, to_struct
+from kinlist.llm.batches import (
+    map_texts,
+    offsets_of,
+    sums_between,
+    to_binaries,
+    to_bytes,
+    to_struct,
+)
 from kinlist.llm.columns import quoted, unused_name
 from kinlist.llm.hyperminhash import N_BUCKETS, REGISTER
 from kinlist.llm.scratch import discard, store
@@ -38,6 +45,7 @@ SCREEN_DEVIATIONS = 6
 
 _DOCUMENT_WEIGHT = 512
 _BUCKET = ["band", "bucket"]
+_TILE = [*_BUCKET, "row", "col"]
 _ANY_BAND = -1
 
 
@@ -85,7 +93,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = store(_described(texts, similarity, with_sets=False))
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-    distinct = store(linkable.groupBy("digest", "n_shingles", "sketch").agg(F.min("id").alias("id")))
+    equal_sets = linkable.groupBy("digest", "n_shingles", "sketch")
+    distinct = store(equal_sets.agg(F.min("id").alias("id")))
     members = store(_bucket_members(distinct, similarity))
     compared = texts.join(lookup_table(members.select("id").distinct()), "id", "semi")
     sets = store(_described(compared.distinct(), similarity, with_sets=True).drop("digest"))
@@ -103,7 +112,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     named, unnamed = (sketches.where(f"id IS {test}") for test in ("NOT NULL", "NULL"))
     return union_all(named.join(stars, "id", "left"), unnamed).selectExpr(
-        "id AS doc_id", "n_shingles", "coalesce(parent, id) AS component_id", "parent IS NULL AS kept"
+        "id AS doc_id",
+        "n_shingles",
+        "coalesce(parent, id) AS component_id",
+        "parent IS NULL AS kept",
     )
 
 
@@ -145,7 +157,8 @@ def _described(texts: DataFrame, similarity: Similarity, with_sets: bool) -> Dat
 def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """(band, bucket, id, n_shingles, leader) for the buckets that hold several sets."""
     size = similarity.band_width * REGISTER.itemsize
-    keys = (F.xxhash64(F.substring("sketch", 1 + n * size, size)) for n in range(similarity.n_bands))
+    starts = range(1, similarity.n_bands * size, size)
+    keys = (F.xxhash64(F.substring("sketch", start, size)) for start in starts)
     banded = distinct.select("id", "n_shingles", F.posexplode(F.array(*keys)).alias(*_BUCKET))
     shared = banded.groupBy(*_BUCKET).agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     # An exchange of its own lets adaptive execution split the join on a hot bucket.
@@ -187,31 +200,27 @@ def _links(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
 
     def n_blocks(weights: Column) -> Column:
-        return F.ceil(F.sum(weights) / TILE_SHINGLES).cast("int")
+        return F.least(F.ceil(F.sum(weights) / TILE_SHINGLES), F.count(weights)).cast("int")
 
     shapes = entries.groupBy(*_BUCKET).agg(
         n_blocks(F.when(~F.col("settled"), weight)).alias("n_rows"),
         n_blocks(weight).alias("n_columns"),
     )
     # An entry goes to every tile of its block of columns, and if unsettled of its block of rows.
-    tiles = """array_union(
-        transform(sequence(0, n_rows - 1), at -> struct(at AS row, own_column AS col)),
-        if(settled, array(), transform(sequence(0, n_columns - 1), at -> struct(own_row AS row, at AS col))))"""
+    down = "transform(sequence(0, n_rows - 1), at -> struct(at AS row, own_column AS col))"
+    across = "transform(sequence(0, n_columns - 1), at -> struct(own_row AS row, at AS col))"
     placed = (
         entries.join(shapes.hint("rebalance"), _BUCKET)
-        .withColumns({"own_row": block_of("n_rows", "id"), "own_column": block_of("n_columns", "id")})
+        .withColumn("own_row", block_of("n_rows", "id"))
+        .withColumn("own_column", block_of("n_columns", "id"))
         .join(sets.drop("n_shingles"), "id")
-        .select("*", F.inline(F.expr(tiles)))
-        .selectExpr(
-            *_BUCKET,
-            *("row", "col", "component", "sketch", "shingles"),
-            "NOT settled AND row = own_row AS is_row",
-            "col = own_column AS is_column",
-            "settled",
-        )
+        .selectExpr("*", f"inline(if(settled, {down}, array_union({down}, {across})))")
+        .withColumn("is_row", F.expr("NOT settled AND row = own_row"))
+        .withColumn("is_column", F.expr("col = own_column"))
+        .select(*_TILE, "is_row", "is_column", "settled", "component", "sketch", "shingles")
     )
     kernel = partial(_links_of_tile, similarity)
-    return map_blocks(placed, [], [*_BUCKET, "row", "col"], kernel, "id long, parent long")
+    return map_blocks(placed, [], _TILE, kernel, "id long, parent long")
 
 
 def _links_of_tile(similarity: Similarity, tile: pa.Table) -> Iterator[list]:
@@ -227,7 +236,8 @@ def _links_of_tile(similarity: Similarity, tile: pa.Table) -> Iterator[list]:
         others = columns[settled[columns] | (components[columns] < components[row])]
         others = others[merged[others] != merged[row]]
         if band != _ANY_BAND:
-            others = others[_first_shared_band(similarity, sketches[others] == sketches[row]) == band]
+            equal = sketches[others] == sketches[row]
+            others = others[_first_shared_band(similarity, equal) == band]
         if not len(others):
             continue
         estimates = hyperminhash.estimate_jaccard(

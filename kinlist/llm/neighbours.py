@@ -81,7 +81,8 @@ def nearest_neighbours(
     n_rows, width, radius = usable.selectExpr("count(*)", "max(size(vector))", "max(norm)").first()
     width = width or 1
     projection = Projection(width, radius or 1.0, n_projections, confidence)
-    padded = usable.selectExpr("id", f"vector || array_repeat(0D, {width} - size(vector)) AS vector")
+    zeros = F.array_repeat(F.lit(0.0), width - F.size("vector"))
+    padded = usable.select("id", F.concat("vector", zeros).alias("vector"))
     upper = _fit_upper_storey(padded, n_rows, projection, n_projections, sample_rows)
 
     def cell_of(project) -> Column:
@@ -97,8 +98,8 @@ def nearest_neighbours(
 
     def search(probes: DataFrame) -> DataFrame:
         grid = Grid.between(probes, index, ["cell"], heavy_rows=True)
-        output = "query_id long, vec_id long, score double"
-        return grid.map(probes, index, ["cell"], partial(_search, projection, k), output).drop("cell")
+        kernel, output = partial(_search, projection, k), "query_id long, vec_id long, score double"
+        return grid.map(probes, index, ["cell"], kernel, output).drop("cell")
 
     def best(found: DataFrame) -> DataFrame:
         return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
@@ -124,7 +125,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 4.0 * degrees + 100
     while high - low > 1e-9:
         half = (low + high) / 4
-        tail = sum(math.exp(n * math.log(half) - half - math.lgamma(n + 1)) for n in range(degrees // 2))
+        logs = (n * math.log(half) - half - math.lgamma(n + 1) for n in range(degrees // 2))
+        tail = sum(map(math.exp, logs))
         low, high = (2 * half, high) if 1 - tail < probability else (low, 2 * half)
     return high
 

@@ -6,7 +6,7 @@
 4. Small lengths, and the few large ones that are left, go wherever they fit best.
 
 Sequences with the same contents are handled as one run. Time and memory therefore depend on the
-capacity and the number of groups alone, whether the histogram counts a thousand pieces or a trillion.
+capacity and the number of groups alone, however many pieces the histogram counts.
 """
 
 from collections import deque

@@ -42,7 +42,7 @@ def too_short(text: Column) -> Column:
 
 def repetitive(text: Column) -> Column:
     """Over a fifth of the words lie in five-word windows that occur twice or more."""
-    return bind(words_of(text), lambda words: _repeats_too_much(_repeat_words(words), F.size(words)))
+    return bind(words_of(text), lambda words: _repeats_too_much(_repeat_words(words), _size(words)))
 
 
 def symbol_heavy(text: Column) -> Column:
@@ -51,8 +51,8 @@ def symbol_heavy(text: Column) -> Column:
 
 
 def shouting(text: Column) -> Column:
-    """More words in capitals than words with a small letter."""
-    capitals = _count(text, r"\p{Lu}{2,}+(?!\p{Ll})")
+    """More runs of capitals than words with a small letter."""
+    capitals = _count(text, r"\p{Lu}{2,}+")
     return bind(capitals, lambda n: (n > 2) & (n > _count(text, r"[\p{Ll}\p{Lo}]\S*+")))
 
 
@@ -164,7 +164,7 @@ def _measures(text: Column) -> Column:
 
 
 def _repeats_too_much(n_repeat_words: Column, n_words: Column) -> Column:
-    return 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words.cast("long")
+    return 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
 
 
 def _repeat_words(words: Column) -> Column:
@@ -193,7 +193,8 @@ def _words_covered(starts: Column) -> Column:
     def gained(start: Column, place: Column) -> Column:
         return F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
 
-    return F.aggregate(F.transform(starts, gained), F.lit(0).cast("long"), lambda sum, n: sum + n)
+    gains = F.transform(starts, gained)
+    return F.aggregate(gains, F.lit(0).cast("long"), lambda total, gain: total + gain)
 
 
 def _lines(text: Column) -> Column:

@@ -1,7 +1,9 @@
 """Intermediate tables in the shared folder, where they outlive executors."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from kinlist.runtime import scratch_folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_stored_by_step: ContextVar[list[DataFrame]] = ContextVar("stored_by_step")
 
 
 def store(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -26,9 +29,22 @@ def store(first: DataFrame, *others: DataFrame) -> DataFrame:
             rows.write.parquet(folder, mode="append")
     stored = spark.read.schema(first.schema).parquet(folder)
     _folders[stored] = folder
+    _stored_by_step.get([]).append(stored)
     return stored
 
 
+def store_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Store the result of ``step``, and discard all tables that it has stored on the way."""
+    token = _stored_by_step.set(on_the_way := [])
+    try:
+        result = step(*arguments)
+    finally:
+        _stored_by_step.reset(token)
+    result = store(result)
+    discard(*(table for table in on_the_way if table in _folders))
+    return result
+
+
 def discard(*stored: DataFrame) -> None:
     """Free the disk of tables that ``store`` has made in this run and that nothing reads again."""
     for table in stored:

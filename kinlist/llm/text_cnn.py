@@ -48,7 +48,8 @@ class Tokens:
         return cls(rows, counts)
 
     def take(self, texts: np.ndarray) -> "Tokens":
-        return Tokens(self.rows[ranges(self.offsets[texts], self.counts[texts])], self.counts[texts])
+        counts = self.counts[texts]
+        return Tokens(self.rows[ranges(self.offsets[texts], counts)], counts)
 
 
 class TextCnn:
@@ -75,7 +76,7 @@ class TextCnn:
     def fit(self, texts: pa.Array, labels: np.ndarray, positive_share: float) -> "TextCnn":
         """Learn from texts with boolean labels, in a population with that share of positives.
 
-        Without an example of either class, every text gets the share itself as its score.
+        Without examples of both classes, every text is scored as the class that there is.
         """
         classes = np.flatnonzero(~labels), np.flatnonzero(labels)
         if not all(map(len, classes)):
@@ -94,7 +95,8 @@ class TextCnn:
         targets = np.repeat([0, 1], BATCH_TEXTS // 2)
         importance = np.where(targets, positive_share, 1 - positive_share)
         for step in range(TRAINING_STEPS):
-            batch = tokens.take(np.concatenate([random.choice(c, BATCH_TEXTS // 2) for c in classes]))
+            drawn = [random.choice(members, BATCH_TEXTS // 2) for members in classes]
+            batch = tokens.take(np.concatenate(drawn))
             own = np.eye(2, dtype=np.float32)[targets].repeat(batch.counts, axis=0)[:, None]
             others = (counts.take(batch.rows, axis=0) - own).clip(min=0)
             inputs = self._embed(batch)
@@ -146,7 +148,7 @@ class _Adam:
     """The optimiser of Kingma and Ba, which updates its parameters in place."""
 
     def __init__(self, parameters: list[np.ndarray]):
-        self._states = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+        self._states = [(values, 0 * values, 0 * values) for values in parameters]
         self._n_steps = 0
 
     def step(self, gradients: list[np.ndarray], rate: float) -> None:

@@ -32,7 +32,10 @@ def is_held_out() -> Column:
 
 
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> TextCnn:
     """Fit on at most ``sample_rows`` distinct whole texts with ``sample_bytes`` in all.
 
@@ -57,8 +60,8 @@ def train_classifier(
 def score_toxicity(docs: DataFrame, classifier: TextCnn) -> DataFrame:
     """Add a ``score`` from 0 to 1 to every row, without a shuffle.
 
-    Only the text counts, all of it however long, so repeated texts get equal scores. A null text
-    is scored as an empty one, which has no word to raise its score.
+    Only the text counts, all of it however long, so repeated texts get equal scores up to rounding.
+    A null text is scored as an empty one, which has no word to raise its score.
     """
     model = PerWorker(docs.sparkSession, lambda: classifier)
     score = map_texts(lambda texts: pa.array(model.get().score(texts)), "double")
@@ -104,13 +107,11 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
     def rows(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
 
+    f1 = F.try_divide(2 * rows("toxic AND step >= cut"), rows("toxic") + rows("step >= cut"))
     outcomes = (
         histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
         .groupBy("lang", "cut")
-        .agg(
-            F.try_divide(2 * rows("toxic AND step >= cut"), rows("toxic") + rows("step >= cut")).alias("f1"),
-            F.least(rows("toxic"), rows("NOT toxic")).alias("n_rarer"),
-        )
+        .agg(f1.alias("f1"), F.least(rows("toxic"), rows("NOT toxic")).alias("n_rarer"))
         .where(F.col("n_rarer") >= MIN_CALIBRATION_ROWS)
         .withColumn("threshold", F.col("cut") / _THRESHOLD_STEPS)
     )

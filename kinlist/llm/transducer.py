@@ -10,7 +10,7 @@ vocabulary alone and not on the length of the input.
 import base64
 import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from pathlib import Path
 
 # Transitions that a worker remembers. Beyond that it starts afresh, which changes no result.
@@ -33,7 +33,7 @@ class Vocabulary:
 
     ids: dict[bytes, int]
     pair_ranks: dict[tuple[bytes, bytes], int] | None = None
-    special_strings: tuple[str, ...] = field(default=())
+    special_strings: tuple[str, ...] = ()
 
     @classmethod
     def from_ranks(cls, path: str) -> "Vocabulary":
@@ -53,9 +53,10 @@ class Vocabulary:
         def raw(token: str) -> bytes:
             return token.translate(moved).encode("latin-1")
 
-        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        model = spec["model"]
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         return cls(
-            {raw(token): number for token, number in spec["model"]["vocab"].items()},
+            {raw(token): number for token, number in model["vocab"].items()},
             {(raw(left), raw(right)): rank for rank, (left, right) in enumerate(merges)},
             tuple(token["content"] for token in spec["added_tokens"]),
         )

@@ -57,9 +57,11 @@ def test_escaped_text_holds_no_control_string(spark):
 
 
 def test_mixed_layouts_become_the_same_turns(spark, tmp_path):
+    by_role = [{"role": "user", "content": "Q"}, {"role": "bot", "content": "A"}]
+    by_sender = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
     records = {
-        "messages": {"messages": [{"role": "user", "content": "Q"}, {"role": "bot", "content": "A"}]},
-        "from_value": {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
+        "messages": {"messages": by_role},
+        "from_value": {"conversations": by_sender},
         "prompt_completion": {"prompt": "Q", "completion": "A", "messages": []},
         "instruction_output": {"instruction": "Q", "input": "", "output": "A"},
         "question_answer": {"question": "Q", "answer": "A", "note": {"by": "nobody"}},
@@ -81,7 +83,8 @@ def test_parts_of_a_message_are_joined(spark):
     schema = "conv_id long, messages array<struct<role string, content array<struct<text string>>>>"
     message = {"role": "user", "content": [{"text": "a"}, {"text": None}, {"text": "b"}]}
     records = corpus.documents(spark, [(1, [message, None]), (2, None)], schema)
-    assert rows_of(canonical_turns(records), "conv_id", "role", "text") == [(1, "", ""), (1, "user", "ab")]
+    turns = canonical_turns(records)
+    assert rows_of(turns, "conv_id", "role", "text") == [(1, "", ""), (1, "user", "ab")]
 
 
 def test_an_endless_conversation_can_be_cut_into_parts(spark):

@@ -55,7 +55,7 @@ def test_recall_on_the_sample_table(spark, sample_dir):
 
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (1, [2.0]), (1, [3.0]), (2, [-1.0, 5.0]), (3, [2.0, 9.0]), (3, [2.0, 9.0])]
+    rows = [(0, [1.0, 0.0]), (1, [2.0]), (1, [3.0]), (2, [-1.0, 5.0]), *[(3, [2.0, 9.0])] * 2]
     rows += [(None, [9.0, 9.0]), *enumerate(unusable, 10)]
     embeddings = corpus.with_clashing_columns(corpus.documents(spark, rows, VECTORS))
     found = neighbours.nearest_neighbours(embeddings, F.col("vec_id").isin(0, 10, 12, 14))

@@ -13,7 +13,12 @@ from tokenizers import Tokenizer
 from kinlist.llm import pieces
 from kinlist.llm.packing import assemble_sequences, pack_pieces
 from kinlist.llm.packing_plan import best_fit, linear_groups, plan_sequences
-from kinlist.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_sequences, tokenizer_file
+from kinlist.llm.queries import (
+    COUNTING_TOKENIZER,
+    PACKING_TOKENIZER,
+    packed_sequences,
+    tokenizer_file,
+)
 from tests.llm import corpus
 
 
@@ -38,7 +43,8 @@ def test_sequences_hold_every_token_of_every_row(spark, monkeypatch, name):
     texts = [*corpus.ODD_TEXTS, "a " * 62, "a " * 63, "a " * 64, "a " * 127]
     texts += [corpus.prose(chance, chance.randrange(40)) for _ in range(150)]
     rows = [*enumerate(texts), (None, texts[20]), (21, texts[21])]
-    cut = pieces.cut_pieces(corpus.with_clashing_columns(corpus.documents(spark, rows)), path, 0, 64)
+    docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    cut = pieces.cut_pieces(docs, path, 0, 64)
     packed = pack_pieces(corpus.with_clashing_columns(cut), 64)
     found, library, expected = packed.collect(), Tokenizer.from_file(path), Counter()
     for doc_id, text in rows:
@@ -63,8 +69,9 @@ def test_empty_table_and_impossible_lengths(spark):
     empty = pieces.cut_pieces(corpus.documents(spark, []), tokenizer_file(PACKING_TOKENIZER), 0)
     assert pack_pieces(empty).collect() == []
     for length in (None, 11):
+        unfit = corpus.documents(spark, [(1, 0, length)], "doc_id long, piece int, length long")
         with pytest.raises(ValueError, match="Lengths must be"):
-            pack_pieces(corpus.documents(spark, [(1, 0, length)], "doc_id long, piece int, length long"), 10)
+            pack_pieces(unfit, 10)
 
 
 @settings(deadline=None)

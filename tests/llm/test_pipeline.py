@@ -15,7 +15,8 @@ def write_corpus(spark, folder, texts, labels):
     rows = [(doc_id, text, "en" if doc_id else None, None, None) for doc_id, text in texts]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows, DOCUMENTS))
     docs.write.parquet(f"{folder}/documents.parquet")
-    corpus.documents(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labelled = corpus.documents(spark, labels, "doc_id long, toxic int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

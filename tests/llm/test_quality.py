@@ -15,7 +15,8 @@ def measures(text):
     lines = [line for line in text.split("\n") if corpus.words(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    repeated = [start for start, window in enumerate(windows) if counts[window] > 1]
+    covered = {start + step for start in repeated for step in range(5)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

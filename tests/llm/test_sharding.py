@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 
@@ -41,7 +42,8 @@ def test_sample_table_is_balanced_and_copies_stay_together(spark, sample_dir):
 
 def test_a_hot_text_is_divided_and_the_target_decides_the_count(spark):
     chance = random.Random(14)
-    texts = [corpus.prose(chance, chance.randrange(40)) if n % 3 else "hot " * 30 for n in range(6_000)]
+    texts = [corpus.prose(chance, chance.randrange(40)) for _ in range(6_000)]
+    texts[::3] = ["hot " * 30] * 2_000
     docs = corpus.documents(spark, enumerate(texts))
     target = math.ceil(sum(len(text) + 1 for text in texts) / 5)
     assert_balanced(by_shard(shard_documents(docs, target_bytes=target).collect()), 5, 0.04)
@@ -55,8 +57,8 @@ def test_each_node_is_cut_along_its_widest_dimension(spark):
 
 
 def test_odd_rows_all_get_a_slot_and_are_written(spark, tmp_path):
-    values = [None, math.nan, math.inf, 1.0, -1e300]
-    rows = [(n % 3 or None, text, values[n % 5], "ab"[: n % 3] or None) for n, text in enumerate(corpus.ODD_TEXTS)]
+    values = cycle([None, math.nan, math.inf, 1.0, -1e300])
+    rows = list(zip(cycle([None, 1, 2]), corpus.ODD_TEXTS, values, cycle([None, "a", "ab"])))
     docs = corpus.documents(spark, rows * 2, "doc_id long, text string, x double, source string")
     docs = corpus.with_clashing_columns(docs).selectExpr("*", "'old' AS shard", "'old' AS size")
     sharded = shard_documents(docs, n_shards=3, dimensions=["x", "source"])

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from itertools import batched
 
 import pytest
 
@@ -13,8 +14,8 @@ from tests.llm import corpus
 
 def brute_force(rows, window):
     seen, kept = set(), {}
-    named = {row for row in rows if row[0] is not None}
-    for doc_id, text in sorted(named, key=lambda row: (row[0], zlib.crc32((row[1] or "").encode()))):
+    order = {row: (row[0], zlib.crc32((row[1] or "").encode())) for row in rows}
+    for doc_id, text in sorted((row for row in order if row[0] is not None), key=order.get):
         words, removed = corpus.words(text), set()
         for start in range(len(words) - window + 1):
             if (passage := tuple(words[start : start + window])) in seen:
@@ -29,15 +30,14 @@ def brute_force(rows, window):
 def test_removal_matches_brute_force(spark, no_broadcasts, window, odd_ids):
     chance = random.Random(16)
     passages = [corpus.prose(chance, n) for n in (4, 5, 6, 7, 10, 19, 20, 21, 39, 60)]
-    texts = [
-        "\n".join(f"{chance.choice(passages)}\t{corpus.prose(chance, chance.randrange(3))}" for _ in range(4))
-        for _ in range(200)
-    ]
+    lines = (f"{chance.choice(passages)}\t{corpus.prose(chance, n % 3)}" for n in range(800))
+    texts = list(map("\n".join, batched(lines, 4)))
     texts += [*corpus.ODD_TEXTS * 2, corpus.prose(chance, 400_000, 2), *[passages[-1]] * 100]
     rows = list(zip(chance.sample(range(-(2**61), 2**61), len(texts)), texts))
     if odd_ids:
         alone = corpus.prose(chance, 50)
-        rows += [(None, texts[0]), rows[1], (rows[2][0], texts[3]), (None, alone), (0, alone), (0, alone)]
+        rows += [(None, texts[0]), rows[1], (rows[2][0], texts[3])]
+        rows += [(None, alone), (0, alone), (0, alone)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     trimmed = substring_dedup.remove_repeats(docs, window).collect()
     corpus.assert_clashing_columns_survive(trimmed)

@@ -14,7 +14,12 @@ from tokenizers import Tokenizer
 
 from kinlist.llm import transducer
 from kinlist.llm.bpe import StreamDecoder, decode_ids, encode_texts
-from kinlist.llm.queries import COUNTING_TOKENIZER, ENCODING_RANKS, PACKING_TOKENIZER, tokenizer_file
+from kinlist.llm.queries import (
+    COUNTING_TOKENIZER,
+    ENCODING_RANKS,
+    PACKING_TOKENIZER,
+    tokenizer_file,
+)
 from kinlist.llm.splitter import SPLIT_PATTERN, Splitter, character_classes
 from kinlist.llm.token_counts import count_tokens
 from kinlist.llm.transducer import MergeTransducer, Vocabulary
@@ -22,6 +27,12 @@ from tests.comparing import rows_of
 from tests.llm import corpus
 
 PARTS = [*"'stmdrvle aZ1!=-é😀한\n\t \x1ć", "'re", "'ll", "  ", " the", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PARTS), max_size=150).map("".join)
+BYTES = st.sampled_from([*"é😀한a".encode(), 0xE0, 0xF4, 0xA0, 0xFF])
+
+
+def encoding_of(ids: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ids, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +65,7 @@ def test_counts_match_the_library(spark, docs):
 
 
 def test_ids_match_the_library_and_decode_to_the_text(spark, docs, ranks):
-    library = tiktoken.Encoding("x", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.ids, special_tokens={})
+    library = encoding_of(ranks.ids, SPLIT_PATTERN)
     encoded = encode_texts(docs, ranks, decode_again=True).collect()
     assert len(encoded) == docs.count()
     corpus.assert_clashing_columns_survive(encoded)
@@ -67,11 +78,12 @@ def test_odd_ids_decode_to_replacement_characters(spark, ranks):
     a, lead = ranks.ids[b"a"], ranks.ids[b"\xf0"]
     lists = {"": None, "a�": [a, lead], "�a�": [None, a, 10**6]}
     rows = corpus.documents(spark, lists.items(), "expected string, ids array<int>")
-    assert rows_of(decode_ids(rows, ranks), "expected", "decoded") == [(t, t) for t in sorted(lists)]
+    decoded = rows_of(decode_ids(rows, ranks), "expected", "decoded")
+    assert decoded == [(text, text) for text in sorted(lists)]
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=150).map("".join), min_size=1, max_size=5))
+@given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_splitter_finds_the_matches_of_the_pattern(texts):
     pieces, bounds = Splitter(character_classes()).split(pa.array(texts))
     found = [[piece.decode() for piece in pieces[a:b].to_pylist()] for a, b in pairwise(bounds)]
@@ -83,7 +95,7 @@ def test_splitter_finds_the_matches_of_the_pattern(texts):
 def test_transducer_is_exact_for_any_ranks(tokens, chance):
     singles = [bytes([byte]) for byte in range(256)]
     ids = {token: rank for rank, token in enumerate([*singles, *map(str.encode, tokens)])}
-    library = tiktoken.Encoding("x", pat_str=".+", mergeable_ranks=ids, special_tokens={})
+    library = encoding_of(ids, ".+")
     merges = MergeTransducer(Vocabulary(ids))
     for piece in [*tokens, *("".join(chance.choices([*tokens, "a", "b"], k=6)) for _ in range(9))]:
         assert list(merges.run(piece.encode())) == library.encode_ordinary(piece)
@@ -99,7 +111,7 @@ def test_lookahead_and_memory_are_bounded(ranks, monkeypatch):
     assert list(map(merges.run, pieces)) == expected
 
 
-@given(st.lists(st.lists(st.sampled_from([*"é😀한a".encode(), 0xE0, 0xF4, 0xA0, 0xFF]), max_size=4)))
+@given(st.lists(st.lists(BYTES, max_size=4)))
 def test_stream_decoder_agrees_with_decoding_at_once(chunks):
     decoder = StreamDecoder({byte: bytes([byte]) for byte in range(256)})
     streamed = "".join(map(decoder.feed, chunks)) + decoder.finish()

@@ -84,7 +84,7 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
 def test_each_language_gets_its_own_threshold(spark):
     # Scores of the clean and of the toxic documents of each language.
     levels = {"shy": (0.105, 0.305), "loud": (0.705, 0.905), "plain": (0.1, 0.9)}
-    rows = [(1_000 * k + n, lang, levels[lang][n % 2]) for k, lang in enumerate(levels) for n in range(80)]
+    rows = [(n, lang, levels[lang][n % 2]) for n, lang in enumerate([*levels] * 80)]
     rows += [(9_000 + n, "rare", 0.1 * (n % 2)) for n in range(10)]
     scored = corpus.documents(spark, rows, "doc_id long, lang string, score double")
     labels = corpus.documents(spark, [(row[0], row[0] % 2) for row in rows], LABELS)
