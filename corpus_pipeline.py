@@ -16,7 +16,7 @@ from kinlist.llm.queries import (
     read_corpus_table,
     tokenizer_file,
 )
-from kinlist.llm.scratch import discard, store
+from kinlist.llm.scratch import discard, store_step
 from kinlist.llm.substring_dedup import strip_repeated_passages
 from kinlist.llm.toxicity import drop_toxic, train_classifier
 
@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is written as Parquet and read again."""
     docs, superseded = read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_step(stage, spark, docs, sf_dir)
         discard(*superseded)
         superseded = [docs]
     return docs
