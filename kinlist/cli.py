@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ STREAMS = {
     "lists": jobs.LiveLists,
 }
 MERGES = ("ratings", "latest-items", "lists")
+STORES = {
+    "ratings": incremental.StoredRatings,
+    "latest-items": incremental.StoredLatestItems,
+    "lists": partial(incremental.StoredLists, serving=None),
+    "usage": incremental.StoredUsage,
+    **{f"streamed-{name}": job for name, job in STREAMS.items()},
+}
 # Parameters of the ready-made queries that the command line can set.
 QUERY_OPTIONS = ("base", "run_date", "last_run", "cutoff", "run_dates")
 
@@ -181,7 +189,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    KeyedTable.at(spark, args.folder).compact()
+    for table in vars(STORES[args.kind](spark, args.folder)).values():
+        if isinstance(table, KeyedTable):
+            table.compact()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -307,7 +317,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and stop")
 
     compact = command("compact", _compact, "fold the changes of a merged or streamed table")
-    compact.add_argument("folder", help="the folder that holds the table's versions")
+    compact.add_argument("kind", choices=STORES)
+    compact.add_argument("folder", help="the folder that the merge or the stream was given")
 
     query = command("query", _query, "run a ready-made query over a folder of Parquet tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")

@@ -6,7 +6,6 @@ from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kinlist.functions.columns import logged_before
 from kinlist.operators import cleaning

@@ -22,7 +22,6 @@ from kinlist.sources import files
 # Writes are numbered in these steps, which leaves room for compactions between them.
 _VERSION_STEP = 1_000
 _SNAPSHOT, _CHANGE = "_DONE_SNAPSHOT", "_DONE_CHANGE"
-_KEYS = "_KEYS."
 
 
 class KeyedTable:
@@ -34,16 +33,6 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """An existing table, under the schema and the keys that its last snapshot records."""
-        snapshots = files.glob(spark, f"{path}/version=*/{_SNAPSHOT}")
-        folder = max(snapshots, key=_version, default="").removesuffix(_SNAPSHOT)
-        if not (notes := folder and files.glob(spark, f"{folder}{_KEYS}*")):
-            raise ValueError(f"There is no keyed table at {path}")
-        schema = spark.read.parquet(folder).drop("is_removal").schema.toDDL()
-        return cls(spark, path, schema, notes[0].rpartition(_KEYS)[2].split("."))
-
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._live_versions())
@@ -105,7 +94,6 @@ class KeyedTable:
         fields = StructType.fromDDL(self.schema)
         columns = [F.col(field.name).cast(field.dataType) for field in fields]
         rows.select(*columns, "is_removal").write.parquet(folder)
-        files.touch(self.spark, f"{folder}/{_KEYS}{'.'.join(self.keys)}")
         files.touch(self.spark, f"{folder}/{marker}")
 
     def _folders(self) -> list[str]:

@@ -72,6 +72,8 @@ def test_merge_builds_a_table_and_then_catches_up(spark, odd_dir, tmp_path, caps
 
 def test_merge_usage_starts_from_the_log(spark, odd_dir, tmp_path):
     main(["merge-usage", odd_dir, str(tmp_path)])
+    main(["compact", "usage", str(tmp_path)])
+    assert StoredUsage(spark, str(tmp_path)).table.superseded_folders()
     table = StoredUsage(spark, str(tmp_path)).table.read().drop("line_no")
     table = table.withColumnRenamed("file_name", "source_file")
     assert_matches_sql(table, USAGE_FILES_MERGE_SQL, odd_dir)

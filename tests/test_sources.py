@@ -183,13 +183,13 @@ class TestKeyedTable:
         for value in range(3):
             table.upsert(self.rows(table, ("a", value)))
         assert not table.superseded_folders()
-        KeyedTable.at(table.spark, table.path).compact()
+        table.compact()
         assert rows_of(table.read()) == [(None, 4), ("a", 2), ("b", 3)]
         assert len(table.superseded_folders()) == 4
 
     def test_a_change_during_compaction_is_kept(self, table, monkeypatch):
         table.upsert(self.rows(table, ("a", 5)))
-        compactor = KeyedTable.at(table.spark, table.path)
+        compactor = KeyedTable(table.spark, table.path, table.schema, table.keys)
         commit = compactor._commit
 
         def overtaken(*arguments):
