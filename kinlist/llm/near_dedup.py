@@ -5,7 +5,8 @@
 3. Each member of a bucket is compared with the bucket's leader, its smallest id. That takes linear
    time and connects nearly all of a group of near copies, however large.
 4. Members of a bucket that are still in different components are then compared with each other,
-   so no link of any bucket is lost.
+   so no link of any bucket is lost. Those that share too few shingles with other components to
+   have a link are spared that, which empties the buckets that a common passage fills.
 
 Comparisons happen inside tiles of bounded size. A pair is first screened by the collision-corrected
 estimate, then confirmed on its full sets, and only links that join components leave the tile.
@@ -18,9 +19,11 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinlist.functions.arrays import to_lists
 from kinlist.llm import hyperminhash
 from kinlist.llm.batches import (
     map_texts,
@@ -102,13 +105,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     representatives = distinct.selectExpr("digest", "id AS parent").hint("rebalance")
     copies = linkable.join(representatives, "digest").where("id > parent").select("id", "parent")
     followers = members.where("id > leader")
-    links = store(copies.union(_links(_against_leaders(followers), sets, similarity)))
+    links = store(copies, _links(_against_leaders(followers), sets, similarity))
     stars = contract_to_stars(links, [])
-    unsettled = store(_across_components(followers, stars))
-    more_links = store(_links(unsettled, sets, similarity))
+    mixed = store(_across_components(followers, stars))
+    hopeful = store(_with_enough_in_common(mixed, sets, similarity))
+    more_links = store(_links(hopeful, sets, similarity))
     if not more_links.isEmpty():
         stars = contract_to_stars(stars.union(more_links), [])
-    discard(distinct, members, sets, links, unsettled, more_links)
+    discard(distinct, members, sets, links, mixed, hopeful, more_links)
 
     named, unnamed = (sketches.where(f"id IS {test}") for test in ("NOT NULL", "NULL"))
     return union_all(named.join(stars, "id", "left"), unnamed).selectExpr(
@@ -147,10 +151,10 @@ def _described(texts: DataFrame, similarity: Similarity, with_sets: bool) -> Dat
             n_shingles=sizes,
             digest=to_binaries(digests.ravel(), 2 * rows),
             sketch=to_binaries(hyperminhash.sketch(hashes, sizes).ravel(), N_BUCKETS * rows),
-            **({"shingles": to_binaries(hashes, offsets)} if with_sets else {}),
+            **({"shingles": to_lists(hashes.view(np.int64), sizes)} if with_sets else {}),
         )
 
-    fields = "n_shingles long, digest binary, sketch binary" + ", shingles binary" * with_sets
+    fields = "n_shingles long, digest binary, sketch binary" + ", shingles array<long>" * with_sets
     return texts.select("id", map_texts(describe, fields).alias("set")).select("id", "set.*")
 
 
@@ -191,6 +195,27 @@ def _across_components(followers: DataFrame, stars: DataFrame) -> DataFrame:
     )
 
 
+def _with_enough_in_common(
+    entries: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The entries that can have a link to another component.
+
+    Such a link needs the threshold's share of a set to occur in other components. Each set is
+    unpacked once for this exact test, however many buckets it is in.
+    """
+    shingles = sets.join(entries.select("id", "component").distinct(), "id").select(
+        "id", "component", "n_shingles", F.explode("shingles").alias("shingle")
+    )
+    crosses = (F.min("component") < F.max("component")).alias("crosses")
+    crossing = shingles.groupBy("shingle").agg(crosses).where("crosses")
+    hopeful = (
+        shingles.join(crossing.hint("rebalance"), "shingle", "semi")
+        .groupBy("id")
+        .agg(F.expr(f"100 * count(*) >= {similarity.min_percent} * min(n_shingles) AS has_enough"))
+    )
+    return entries.join(hopeful.where("has_enough"), "id", "semi")
+
+
 def _links(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (id, parent) between the components of each bucket's entries.
 
@@ -210,7 +235,7 @@ def _links(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     down = "transform(sequence(0, n_rows - 1), at -> struct(at AS row, own_column AS col))"
     across = "transform(sequence(0, n_columns - 1), at -> struct(own_row AS row, at AS col))"
     placed = (
-        entries.join(shapes.hint("rebalance"), _BUCKET)
+        entries.join(shapes.where("n_rows > 0").hint("rebalance"), _BUCKET)
         .withColumn("own_row", block_of("n_rows", "id"))
         .withColumn("own_column", block_of("n_columns", "id"))
         .join(sets.drop("n_shingles"), "id")
@@ -227,8 +252,8 @@ def _links_of_tile(similarity: Similarity, tile: pa.Table) -> Iterator[list]:
     band = tile["band"][0].as_py()
     components, settled = tile["component"].to_numpy(), tile["settled"].to_numpy()
     sketches = to_bytes(tile["sketch"].combine_chunks())[0].view(REGISTER).reshape(-1, N_BUCKETS)
-    data, offsets = to_bytes(tile["shingles"].combine_chunks())
-    sets, sizes = np.split(data.view(np.uint64), offsets[1:-1] // 8), np.diff(offsets) // 8
+    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+    sets = np.split(pc.list_flatten(tile["shingles"]).to_numpy(), sizes.cumsum()[:-1])
     columns = np.flatnonzero(tile["is_column"].to_numpy())
     merged, links = components.copy(), []
     for row in np.flatnonzero(tile["is_row"].to_numpy()):
