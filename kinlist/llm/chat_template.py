@@ -19,25 +19,24 @@ TRAINED_ROLE = "assistant"
 
 
 def format_conversations(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
-    """(conv_id, part, formatted, loss_spans) for the turns that ``canonical_turns`` gives.
+    """(conv_id, formatted, loss_spans) for the turns that ``canonical_turns`` gives.
 
     The loss mask is a list of (start, length) in UTF-8 bytes of ``formatted``, counted from 0. It
-    covers exactly the assistant's texts. With ``turns_per_part``, a conversation is cut into parts
-    of that many turn numbers, so that no row and no task holds all of an endless one; without it,
-    every conversation is a single part 0.
+    covers exactly the assistant's texts. With ``turns_per_part``, a conversation has one row per
+    ``part`` of that many turn numbers, so that no row and no task holds all of an endless one.
 
     Turns without a number come last, and ties are ordered by role and then by text. Repeated turns
     are all written. Rows without a ``conv_id`` form one conversation.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    turns, keys = turns.select("conv_id", "turn", "position", "role", "text"), ["conv_id"]
+    if turns_per_part:
+        turns = turns.withColumn("part", F.floor(F.col("turn") / turns_per_part))
+        keys.append("part")
     order = [F.col("turn").asc_nulls_last(), "position", "role", "text"]
-    so_far = Window.partitionBy("conv_id", "part").orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     header = F.concat(F.lit(ROLE_START), escape(F.col("role")), F.lit(ROLE_END))
     written = (
-        turns.select("conv_id", part.alias("part"), "turn", "position", "role", "text")
-        .repartition("conv_id", "part")
-        .withColumn("body", escape(F.col("text")))
+        turns.withColumn("body", escape(F.col("text")))
         .withColumn("written", F.concat(header, "body", F.lit(TURN_END)))
         .withColumn("end", F.sum(F.octet_length("written")).over(so_far))
     )
@@ -45,7 +44,7 @@ def format_conversations(turns: DataFrame, turns_per_part: int | None = None) ->
     span = F.struct((F.col("end") - len(TURN_END) - length).alias("start"), length.alias("length"))
     in_order = F.sort_array(F.collect_list(F.struct("end", "written")))["written"]
     spans = F.sort_array(F.collect_list(F.when(F.col("role") == TRAINED_ROLE, span)))
-    return written.groupBy("conv_id", "part").agg(
+    return written.groupBy(*keys).agg(
         F.array_join(in_order, "").alias("formatted"), spans.alias("loss_spans")
     )
 
