@@ -8,9 +8,10 @@ its coordinate, then by its text, then by its id. Histograms of bytes settle the
 digit by digit, for all nodes of a level at once, and only one row per node leaves the cluster.
 """
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from pyspark.sql.types import NumericType
 from kinlist.llm.columns import quoted, unused_name, whole_text
 from kinlist.llm.scratch import discard, store
 from kinlist.operators.numbering import number_rows
-from kinlist.runtime import literal_table
 
 # The nodes of a level are broadcast, which this bounds at a few tens of megabytes.
 MAX_SHARDS = 1_000_000
@@ -28,8 +28,8 @@ MAX_SHARDS = 1_000_000
 CUT_TOLERANCE = 0.001
 GROUP_TOLERANCE = 0.02
 
-_DIGIT_BITS = 12
-_COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 2 * _DIGIT_BITS, 2 * _DIGIT_BITS, _DIGIT_BITS
+_DIGIT_BITS = 8
+_COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 3 * _DIGIT_BITS, 3 * _DIGIT_BITS, _DIGIT_BITS
 
 
 @dataclass
@@ -85,16 +85,16 @@ def shard_documents(
     if (target_bytes is None) == (n_shards is None):
         raise ValueError("Give either target_bytes or n_shards")
     coordinates = [_coordinate(docs, dimension) for dimension in dimensions or text_dimensions()]
-    stored = store(
+    points = stored = store(
         docs.select(
             F.struct(*carry).alias("carried"),
             "doc_id",
             (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
             F.xxhash64(whole_text()).alias("text_hash"),
             F.array(*coordinates).alias("point"),
+            F.lit(0).alias("shard"),
         )
     )
-    points = stored.withColumn("shard", F.lit(0))
     if root := _measure(points, len(coordinates)).get(0):
         n_shards = math.ceil(root.size / target_bytes) if n_shards is None else n_shards
         points = _grow_tree(points, root, n_shards)
@@ -165,7 +165,8 @@ def _widest_dimension(node: Row, root: Row) -> tuple[int, float, float]:
 
 def _keyed(points: DataFrame, splits: list[_Split], depth: int) -> DataFrame:
     """Give each point its node's split and its ``key``; both are null in other nodes."""
-    table = literal_table(points.sparkSession, list(map(astuple, splits)), _SPLIT)
+    rows = F.from_json(F.lit(json.dumps(list(map(vars, splits)))), f"array<struct<{_SPLIT}>>")
+    table = points.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
     along = F.coalesce(F.expr("try_divide(point[dimension] - low, width)"), F.lit(0.0))
     key = F.floor(along * (2**_COORDINATE_BITS - 1))
     for name, bits in (("text_hash", _TEXT_BITS), ("doc_id", _ID_BITS)):
