@@ -2,6 +2,7 @@
 
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +58,21 @@ class DocumentEncoder:
     """A tokenizer of the ``tokenizers`` library, behind a memo of the words that it has seen.
 
     The memo is used only for tokenizers that drop white space and encode every word by itself.
+    Where normalising and splitting leave a word of small ASCII letters alone, it skips those steps.
     """
 
     def __init__(self, spec: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
+        self._model, self._end_id = self._tokenizer.model, end_id
+        self._skips_steps = False
         probe = " One  word,\tthen\n\nanother 's 12 3 "
         self._by_word = np.array_equal(self._ids([probe])[0], self._ids(probe.split())[0])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._skips_steps = not any(map(_is_plain, added)) and all(
+            self._merged(word) == self._encoded(word) for word in ("a", "the", ascii_lowercase)
+        )
         self._keys = np.zeros(MEMO_SLOTS, np.uint64)
         self._spans = np.zeros((MEMO_SLOTS, 2), np.int32)
         self._memo = np.zeros(MEMO_IDS, ID_TYPE)
@@ -78,10 +85,17 @@ class DocumentEncoder:
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, end to end, and their number per text."""
-        encode = self._tokenizer.encode
-        lists = [encode(text, add_special_tokens=False).ids for text in texts]
+        lists = list(map(self._encoded, texts))
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), np.fromiter(map(len, lists), int)
 
+    def _encoded(self, text: str) -> list[int]:
+        if self._skips_steps and _is_plain(text):
+            return self._merged(text)
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word)]
+
     def _ids_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._n_used > MEMO_IDS:
             self._keys[:], self._n_used = 0, 0
@@ -111,3 +125,7 @@ class DocumentEncoder:
             self._memo = np.resize(self._memo, self._n_used)
         self._memo[offsets[0] : offsets[-1]] = ids
         return np.column_stack([offsets[:-1], counts])
+
+
+def _is_plain(word: str) -> bool:
+    return word.isascii() and word.isalpha() and word.islower()
