@@ -2,12 +2,16 @@
 
 Each stage is a function (spark, docs, sf_dir) that works on everything its predecessor kept. All
 but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinlist.llm.near_dedup import drop_near_duplicates
-from kinlist.llm.packing import pack_pieces
+from kinlist.llm.packing import assemble_sequences, pack_pieces
 from kinlist.llm.pieces import cut_pieces
 from kinlist.llm.quality import keep_good_documents
 from kinlist.llm.queries import (
@@ -78,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*superseded)
         superseded = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
