@@ -125,10 +125,11 @@ class Serving:
             self.rules,
         )
 
-    def standing_by(self) -> Callable[[UserSet, DataFrame, DataFrame], DataFrame]:
-        """Prepare the audience and the stored vectors once, for making lists again and again.
+    @cached_property
+    def list_maker(self) -> Callable[[UserSet, DataFrame, DataFrame], DataFrame]:
+        """A function from some users, their latest items and their taken topics to their lists.
 
-        The result maps some users, their latest items and their taken topics to their lists.
+        The audience and the stored vectors are prepared once, however often it is called.
         """
         self.audience = checkpoint(self.audience)
         ranking = lists.prepared(self.similarity(few_segments=True), self.offers, self.rules)

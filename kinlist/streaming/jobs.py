@@ -170,7 +170,7 @@ class LiveLists(StreamJob):
         states = events.groupBy("user_id").agg(
             F.max("used").alias("latest"), F.collect_set("topic_id").alias("topics")
         )
-        lists_of = serving.standing_by()
+        lists_of = serving.list_maker
 
         def replace_lists(batch: DataFrame) -> None:
             users = UserSet(batch.select("user_id"))

@@ -41,6 +41,7 @@ def test_on_sample_tables(spark, sample_dir, name):
         "unseen_scores",
         "top_unseen_items",
         "untaken_candidates",
+        "serving_funnel",
         "stored_vector_lists",
     ],
 )
@@ -67,6 +68,9 @@ def test_without_any_broadcast(spark, odd_dir, small_blocks, no_broadcasts, name
         "usage_files_merge",
         "stale_list_audit",
         "list_composition",
+        "serving_funnel",
+        "cold_item_vectors",
+        "next_item_transitions",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):

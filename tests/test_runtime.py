@@ -28,6 +28,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert set(stored.iterdir()) > before
 
 
+def test_a_local_session_without_one_uses_its_warehouse(monkeypatch):
+    monkeypatch.delenv("KINLIST_SCRATCH_DIR", raising=False)
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=id)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/tables"})
+    assert runtime.shared_folder(session) == "/tables/kinlist-scratch"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

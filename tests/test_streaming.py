@@ -9,7 +9,7 @@ from kinlist.queries.lists import STORED_VECTOR_LISTS_SQL
 from kinlist.queries.recency import LATEST_ITEMS_SQL
 from kinlist.sources.tables import LOGS, stream_table
 from kinlist.streaming import jobs, statements
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, executed_plans
 
 
 @pytest.fixture
@@ -40,6 +40,15 @@ def test_a_restarted_job_continues(spark, odd_dir, odd_inputs, deliver, tmp_path
     assert_matches_sql(job.read(), statement, odd_dir)
 
 
+def test_members_too_many_to_broadcast_are_narrowed(
+    spark, odd_dir, odd_inputs, deliver, tmp_path, no_broadcasts
+):
+    deliver("usage_log", 0)
+    job = jobs.DistinctUsage(spark, str(tmp_path / "job"))
+    job.start(deliver("usage_log", 1), odd_inputs).awaitTermination()
+    assert_matches_sql(job.read(), statements.DISTINCT_USAGE_SQL, odd_dir)
+
+
 def test_a_batch_that_fails_after_publishing_is_not_doubled(
     spark, odd_dir, odd_inputs, deliver, tmp_path
 ):
@@ -75,7 +84,9 @@ def test_a_running_job_picks_up_new_files(spark, odd_dir, deliver, tmp_path):
 
 def test_lists_follow_both_logs(spark, odd_dir, odd_inputs, deliver, tmp_path):
     serving = Serving(odd_inputs)
-    for halves in ((0, 1), (1, 0)):
-        job = jobs.LiveLists(spark, str(tmp_path / "job"))
-        job.start(*map(deliver, LOGS, halves), serving).awaitTermination()
+    with executed_plans(spark) as plans:
+        for halves in ((0, 1), (1, 0)):
+            job = jobs.LiveLists(spark, str(tmp_path / "job"))
+            job.start(*map(deliver, LOGS, halves), serving).awaitTermination()
+    assert sum("item_vectors.parquet" in plan for plan in plans) == 1
     assert_matches_sql(job.read(), STORED_VECTOR_LISTS_SQL, odd_dir)
