@@ -47,9 +47,9 @@ class Tokens:
         rows[places] = hashes.astype(np.uint32) % (TABLE_ROWS - 1) + 1
         return cls(rows, counts)
 
-    def take(self, texts: np.ndarray) -> "Tokens":
-        counts = self.counts[texts]
-        return Tokens(self.rows[ranges(self.offsets[texts], counts)], counts)
+    @classmethod
+    def joined(cls, texts: list[np.ndarray]) -> "Tokens":
+        return cls(np.concatenate(texts), np.array([len(rows) for rows in texts]))
 
 
 class TextCnn:
@@ -73,19 +73,22 @@ class TextCnn:
         maxima = [np.maximum.reduceat(bank, tokens.offsets[:-1], axis=1) for bank in responses]
         return self._chances(np.stack(maxima))[1]
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, positive_share: float) -> "TextCnn":
+    def fit(
+        self, texts: pa.ChunkedArray, labels: np.ndarray, positive_share: float, order: np.ndarray
+    ) -> "TextCnn":
         """Learn from texts with boolean labels, in a population with that share of positives.
 
-        Without examples of both classes, every text is scored as the class that there is.
+        Batches are drawn by places in ``order``, so the model does not depend on how the texts
+        arrive. Without examples of both classes, every text is scored as the class that there is.
         """
-        classes = np.flatnonzero(~labels), np.flatnonzero(labels)
+        classes = order[~labels[order]], order[labels[order]]
         if not all(map(len, classes)):
             self.intercept[0] = np.inf if labels.any() else -np.inf
             return self
-        parts = [Tokens.of(texts[rows]) for rows in text_slices(texts)]
-        tokens = Tokens(*map(np.concatenate, zip(*((part.rows, part.counts) for part in parts))))
+        parts = (Tokens.of(chunk[rows]) for chunk in texts.chunks for rows in text_slices(chunk))
+        tokens = [rows for part in parts for rows in np.split(part.rows, part.offsets[1:-1])]
         counts = np.zeros((TABLE_ROWS, 2), np.float32)
-        for label, rows in zip(labels, np.split(tokens.rows, tokens.offsets[1:-1])):
+        for label, rows in zip(labels, tokens):
             counts[rows[:-_PADDING], int(label)] += 1
         usual = counts[:, 1].sum() / max(counts.sum(), 1)
         self.intercept[0] = -4
@@ -96,7 +99,7 @@ class TextCnn:
         importance = np.where(targets, positive_share, 1 - positive_share)
         for step in range(TRAINING_STEPS):
             drawn = [random.choice(members, BATCH_TEXTS // 2) for members in classes]
-            batch = tokens.take(np.concatenate(drawn))
+            batch = Tokens.joined([tokens[text] for text in np.concatenate(drawn)])
             own = np.eye(2, dtype=np.float32)[targets].repeat(batch.counts, axis=0)[:, None]
             others = (counts.take(batch.rows, axis=0) - own).clip(min=0)
             inputs = self._embed(batch)

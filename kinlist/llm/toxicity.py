@@ -5,7 +5,7 @@ the thresholds are calibrated on every labelled row that is not held out.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinlist.llm.batches import PerWorker, kernel_text, map_texts
@@ -49,12 +49,13 @@ def train_classifier(
         for kind, share in _SAMPLE_SHARES.items()
     )
     texts = docs.select("doc_id", kernel_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
-    drawn = store(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    sample = _within_bytes(drawn, sample_bytes).toArrow().sort_by("draw")
+    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    drawn = store(distinct.selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) AS size"))
+    sample = drawn.where(_within_bytes(drawn, sample_bytes)).toArrow()
     positive_share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     discard(known, drawn)
-    is_toxic = sample["toxic"].to_numpy().astype(bool)
-    return TextCnn().fit(sample["text"].combine_chunks(), is_toxic, positive_share)
+    is_toxic, order = sample["toxic"].to_numpy().astype(bool), sample["draw"].to_numpy().argsort()
+    return TextCnn().fit(sample["text"], is_toxic, positive_share, order)
 
 
 def score_toxicity(docs: DataFrame, classifier: TextCnn) -> DataFrame:
@@ -124,15 +125,13 @@ def _training_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
 
 
-def _within_bytes(drawn: DataFrame, sample_bytes: int) -> DataFrame:
-    """Random texts of a bounded table, as many of each kind as its share of the bytes allows."""
-    drawn = drawn.withColumn("draw", F.xxhash64("text"))
-    share = F.when(F.col("toxic"), _SAMPLE_SHARES[True]).otherwise(_SAMPLE_SHARES[False])
-    sizes = drawn.select("toxic", "draw", F.octet_length("text").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw"))
-    fitting = (
-        sizes.where(F.col("size") <= share * sample_bytes)
-        .withColumn("so_far", so_far)
-        .where(F.col("so_far") <= share * sample_bytes)
-    )
-    return drawn.join(F.broadcast(fitting.select("draw")), "draw", "semi")
+def _within_bytes(drawn: DataFrame, sample_bytes: int) -> Column:
+    """A condition that picks as many drawn texts of each kind as its share of the bytes allows."""
+    sizes, picked = drawn.drop("text").toPandas().sort_values("draw"), F.lit(False)
+    for kind, share in _SAMPLE_SHARES.items():
+        budget = share * sample_bytes
+        fitting = sizes[(sizes["toxic"] == kind) & (sizes["size"] <= budget)]
+        if draws := fitting["draw"][fitting["size"].cumsum() <= budget].tolist():
+            is_early = F.col("draw") <= draws[-1]
+            picked |= (F.col("toxic") == kind) & (F.col("size") <= budget) & is_early
+    return picked

@@ -77,7 +77,7 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
         f"{corpus.prose(chance, 6, 30)} {'sour grape' if toxic else 'grape sour'} w1"
         for toxic in labels
     ]
-    model = TextCnn().fit(pa.array(texts[:1_000]), labels[:1_000], 0.5)
+    model = TextCnn().fit(pa.chunked_array([texts[:1_000]]), labels[:1_000], 0.5, np.arange(1_000))
     assert np.mean((model.score(pa.array(texts[1_000:])) >= 0.5) == labels[1_000:]) >= 0.95
 
 
