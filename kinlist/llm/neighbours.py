@@ -29,7 +29,7 @@ from kinlist.operators.tiles import Grid
 N_NEIGHBOURS = 20
 N_PROJECTIONS = 12
 CONFIDENCE = 0.98
-# The upper storey is fitted on about this many rows at most. Every row is indexed.
+# The upper storey is fitted on about this many rows at most. Every vector is indexed.
 SAMPLE_ROWS = 200_000
 CELL_ROWS = 6_000
 LEAF_ROWS = 128
@@ -91,13 +91,15 @@ def nearest_neighbours(
 
         return F.arrow_udf(locate, "long")("vector")
 
-    index = store(padded.withColumn("cell", cell_of(projection.of_candidates)))
-    discard(usable)
-    queries = index.withColumn("vec_id", F.col("id")).where(is_query)
+    # Equal vectors tie and ties go to the smallest ids, so further copies could never be returned.
+    candidates = top_rows(padded, ["vector"], ["id"], k + 1, "copy").drop("copy")
+    index = store(candidates.withColumn("cell", cell_of(projection.of_candidates)))
+    queries = padded.withColumn("vec_id", F.col("id")).where(is_query)
     at_home = store(queries.select("id", "vector", cell_of(projection.of_queries).alias("cell")))
+    discard(usable)
 
     def search(probes: DataFrame) -> DataFrame:
-        grid = Grid.between(probes, index, ["cell"], heavy_rows=True)
+        grid = Grid.between(probes, index, ["cell"])
         kernel, output = partial(_search, projection, k), "query_id long, vec_id long, score double"
         return grid.map(probes, index, ["cell"], kernel, output).drop("cell")
 
@@ -171,7 +173,7 @@ def _cells_in_reach(
 def _search(
     projection: Projection, k: int, probes: pa.Table, candidates: pa.Table, _: pa.Table
 ) -> Iterator[list]:
-    """Walk all queries of a tile through their leaves, nearest first, in rounds that double."""
+    """Walk all queries of a tile through their leaves, nearest first, in waves that double."""
     query_ids, queries = probes["id"].to_numpy(), to_matrix(probes["vector"])
     ids, vectors = candidates["id"].to_numpy(), to_matrix(candidates["vector"])
     origins, points = projection.of_queries(queries), projection.of_candidates(vectors)
@@ -179,12 +181,12 @@ def _search(
     leaves = tree.leaf_of(points)
     members = {leaf: np.flatnonzero(leaves == leaf) for leaf in np.unique(leaves)}
     gaps = tree.gaps(origins)
-    rounds = np.log2(gaps.argsort(axis=1, kind="stable").argsort(axis=1) + 1).astype(int)
+    waves = np.log2(gaps.argsort(axis=1, kind="stable").argsort(axis=1) + 1).astype(int)
     floors = probes["floor"].to_numpy().copy()
     best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    for round_no in range(rounds.max() + 1):
+    for wave in range(waves.max() + 1):
         reach = projection.reach(queries, floors)
-        due = (rounds == round_no) & (gaps <= reach[:, None])
+        due = (waves == wave) & (gaps <= reach[:, None])
         found = [best]
         for leaf, inside in members.items():
             asking = np.flatnonzero(due[:, leaf])
