@@ -7,7 +7,8 @@ named after its halves as by Karp, Miller and Rosenberg. Only the first level re
 Windows travel in cells: one row holds the packed fields of all windows that a batch sends to one
 bucket. Buckets have a bounded size, and their number follows the corpus. A batch sends only the
 first of its equal windows to their bucket. The others are known to be repeats and are spread
-evenly, so a passage that is in every document makes no bucket hot.
+evenly. A bucket sheds its own repeats in the same way while it reads, so not even a passage that is
+in every document can overfill it.
 """
 
 import math
@@ -19,6 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kinlist.functions.arrays import to_lists
 from kinlist.llm.batches import (
@@ -35,8 +38,7 @@ from kinlist.llm.batches import (
 from kinlist.llm.columns import quoted, unused_name, whole_text, with_fields
 from kinlist.llm.scratch import discard, store
 from kinlist.llm.words import Words, combine
-from kinlist.operators.blocks import map_blocks
-from kinlist.runtime import lookup_table, task_count
+from kinlist.runtime import fits_broadcast, spread
 
 WINDOW_WORDS = 20
 FIRST_LENGTH = 5
@@ -64,10 +66,14 @@ class _Windows(NamedTuple):
     state: np.ndarray
 
     @classmethod
-    def from_cells(cls, cells: pa.Table) -> "_Windows":
-        packed = (to_bytes(cells[field].combine_chunks())[0] for field in cls._fields)
+    def from_cells(cls, cells: pa.RecordBatch) -> "_Windows":
+        packed = (to_bytes(cells[field])[0] for field in cls._fields)
         return cls(*map(np.ndarray.view, packed, _FIELD_TYPES))
 
+    @classmethod
+    def joined(cls, parts: Iterable["_Windows"]) -> "_Windows":
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def take(self, index: np.ndarray) -> "_Windows":
         return _Windows(*(field[index] for field in self))
 
@@ -108,10 +114,12 @@ def remove_repeats(
     while search.length < window and search.extend(min(search.length, window - search.length)):
         pass
     spans = search.later_spans()
+    if fits_broadcast(spans):
+        spans = F.broadcast(spans)
     found = unused_name(docs, "spans")
     span = F.col(found)
     same_text = (span["doc_id"] == F.col("doc_id")) & (span["version"] == search.version)
-    joined = docs.join(lookup_table(spans).select(F.struct("*").alias(found)), same_text, "left")
+    joined = docs.join(spans.select(F.struct("*").alias(found)), same_text, "left")
     result = "text string, n_words long, n_removed long"
     is_null = F.col("text").isNull().alias("is_null")
     trimmed = map_texts(_without_spans, result, span["starts"], span["ends"], is_null)
@@ -161,6 +169,8 @@ class _Search:
         texts = docs.select(
             F.col("doc_id").cast("long"), self.version.alias("version"), kernel_text()
         )
+        if ids_repeat:
+            texts = texts.distinct()
         per_pass = self._buckets_for((n_bytes or 0) / _BYTES_PER_WORD / FIRST_LEVEL_PASSES)
         shares = (
             texts.mapInArrow(partial(_first_windows, length, share, per_pass), _CELL)
@@ -189,11 +199,20 @@ class _Search:
         return _per_bucket(candidates, partial(_repeated, self._n_buckets))
 
     def _buckets_for(self, n_windows: float) -> int:
-        return max(math.ceil(n_windows / BUCKET_WINDOWS), 3 * task_count(self._spark))
+        """As few as memory allows, since fuller cells are cheaper, but enough to use all cores."""
+        n_cores = self._spark.sparkContext.defaultParallelism
+        return max(math.ceil(n_windows / BUCKET_WINDOWS), 3 * n_cores)
 
 
 def _per_bucket(cells: DataFrame, kernel: Callable, output: str = _CELL) -> DataFrame:
-    return map_blocks(cells, [], ["bucket"], kernel, output)
+    """Stream each bucket's windows through a kernel that yields lists of columns."""
+    schema = to_arrow_schema(StructType.fromDDL(output))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in kernel(map(_Windows.from_cells, batches)):
+            yield pa.record_batch(columns, schema=schema)
+
+    return spread(cells, "bucket").groupBy("bucket").applyInArrow(run, output)
 
 
 def _first_windows(
@@ -212,9 +231,9 @@ def _first_windows(
         yield pa.record_batch(cells, names=["bucket", "n_windows", *_Windows._fields])
 
 
-def _extended(step: int, n_buckets: int, cells: pa.Table) -> Iterator[list]:
+def _extended(step: int, n_buckets: int, parts: Iterable[_Windows]) -> Iterator[list]:
     """Join each repeated window to the repeated one ``step`` words on, where there is one."""
-    windows, positions = _Windows.from_cells(cells).in_text_order()
+    windows, positions = _Windows.joined(parts).in_text_order()
     partners = np.searchsorted(positions, positions + step).clip(max=len(positions) - 1)
     paired = np.flatnonzero(positions[partners] == positions + step)
     left, right = windows.name[paired], windows.name[partners[paired]]
@@ -225,10 +244,21 @@ def _extended(step: int, n_buckets: int, cells: pa.Table) -> Iterator[list]:
     yield _dealt_by_name(longer, combine(right, left), n_buckets)
 
 
-def _repeated(n_buckets: int, cells: pa.Table) -> Iterator[list]:
-    windows = _with_copies_marked(_Windows.from_cells(cells))
-    windows = windows.take(np.flatnonzero(windows.state != _ALONE))
-    yield windows.to_cells(combine(windows.doc_id.view(np.uint64)), n_buckets)
+def _repeated(n_buckets: int, parts: Iterable[_Windows]) -> Iterator[list]:
+    """The windows of a bucket that have a copy, dealt by document."""
+
+    def by_document(windows: _Windows) -> list:
+        return windows.to_cells(combine(windows.doc_id.view(np.uint64)), n_buckets)
+
+    held, n_fresh = [], 0
+    for part in parts:
+        held.append(part)
+        if (n_fresh := n_fresh + len(part.name)) > 2 * BUCKET_WINDOWS:
+            windows = _with_copies_marked(_Windows.joined(held))
+            yield by_document(windows.take(windows.state == _LATER_COPY))
+            held, n_fresh = [windows.take(windows.state != _LATER_COPY)], 0
+    windows = _with_copies_marked(_Windows.joined(held))
+    yield by_document(windows.take(np.flatnonzero(windows.state != _ALONE)))
 
 
 def _dealt_by_name(windows: _Windows, routes: np.ndarray, n_buckets: int) -> list:
@@ -254,8 +284,8 @@ def _with_copies_marked(windows: _Windows) -> _Windows:
     return windows._replace(state=state)
 
 
-def _later_spans(length: int, cells: pa.Table) -> Iterator[list]:
-    windows = _Windows.from_cells(cells)
+def _later_spans(length: int, parts: Iterable[_Windows]) -> Iterator[list]:
+    windows = _Windows.joined(parts)
     later = np.flatnonzero(windows.state == _LATER_COPY)
     if not len(later):
         return
