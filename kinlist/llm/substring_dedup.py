@@ -14,6 +14,7 @@ in every document can overfill it.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ from kinlist.llm.batches import (
 from kinlist.llm.columns import quoted, unused_name, whole_text, with_fields
 from kinlist.llm.scratch import discard, store
 from kinlist.llm.words import Words, combine
-from kinlist.runtime import fits_broadcast, spread
+from kinlist.runtime import fits_broadcast
 
 WINDOW_WORDS = 20
 FIRST_LENGTH = 5
@@ -50,7 +51,7 @@ _BYTES_PER_WORD = 6
 _ALONE, _FIRST_COPY, _LATER_COPY = range(3)
 _FIELD_TYPES = (np.uint64, np.int64, np.uint32, np.uint32, np.uint8)
 _CELL = (
-    "bucket long, n_windows long, "
+    "bucket int, n_windows long, "
     "name binary, doc_id binary, version binary, start binary, state binary"
 )
 _SPANS = "doc_id long, version long, starts array<long>, ends array<long>"
@@ -82,7 +83,7 @@ class _Windows(NamedTuple):
         order = np.argsort(buckets, kind="stable")
         bounds = np.append(np.flatnonzero(_changes(buckets[order])), len(order))
         packed = (to_binaries(field[order], bounds) for field in self)
-        return [buckets[order[bounds[:-1]]].astype(np.int64), np.diff(bounds), *packed]
+        return [buckets[order[bounds[:-1]]].astype(np.int32), np.diff(bounds), *packed]
 
     def in_text_order(self) -> tuple["_Windows", np.ndarray]:
         """The distinct windows by document and start, with ascending positions to match."""
@@ -158,61 +159,67 @@ class _Search:
     """The ``repeated`` windows of the current ``length``, as stored cells dealt by document."""
 
     def __init__(self, docs: DataFrame, length: int):
-        self._spark = docs.sparkSession
+        self._n_cores = docs.sparkSession.sparkContext.defaultParallelism
         docs = docs.where(F.col("doc_id").isNotNull())
         n_bytes, ids_repeat = docs.agg(
             F.sum(F.octet_length("text")), F.count("*") > F.count_distinct("doc_id")
         ).first()
         self.version = F.crc32(whole_text()) if ids_repeat else F.lit(0).cast("long")
         self.length = length
-        self._n_buckets = self._buckets_for((n_bytes or 0) / _BYTES_PER_WORD)
         texts = docs.select(
             F.col("doc_id").cast("long"), self.version.alias("version"), kernel_text()
         )
         if ids_repeat:
             texts = texts.distinct()
-        per_pass = self._buckets_for((n_bytes or 0) / _BYTES_PER_WORD / FIRST_LEVEL_PASSES)
+        # A retried task must form the same batches, or it would spread its repeats differently.
+        texts = texts.sortWithinPartitions("doc_id", "version")
+        n_windows = (n_bytes or 0) / _BYTES_PER_WORD
+        self._n_buckets = self._buckets_for(n_windows)
+        per_pass = self._buckets_for(n_windows / FIRST_LEVEL_PASSES)
         shares = (
             texts.mapInArrow(partial(_first_windows, length, share, per_pass), _CELL)
             for share in range(FIRST_LEVEL_PASSES)
         )
-        self.repeated = store(*map(self._repeated_among, shares))
+        keep_repeated = partial(_repeated, self._n_buckets)
+        self.repeated = store(*(_per_bucket(cells, per_pass, keep_repeated) for cells in shares))
 
     def extend(self, step: int) -> bool:
         """Go on to windows that are ``step`` words longer; tell whether there were candidates."""
-        candidates = store(_per_bucket(self.repeated, partial(_extended, step, self._n_buckets)))
+        n_buckets = self._buckets_for(self.repeated.agg(F.sum("n_windows")).first()[0] or 0)
+        extended = partial(_extended, step, n_buckets)
+        candidates = store(_per_bucket(self.repeated, self._n_buckets, extended))
         discard(self.repeated)
-        n_candidates = candidates.agg(F.sum("n_windows")).first()[0] or 0
-        self.length += step
-        self._n_buckets = self._buckets_for(n_candidates)
-        self.repeated = store(self._repeated_among(candidates))
+        self.length, self._n_buckets = self.length + step, n_buckets
+        self.repeated = store(_per_bucket(candidates, n_buckets, partial(_repeated, n_buckets)))
+        any_candidate = not candidates.isEmpty()
         discard(candidates)
-        return n_candidates > 0
+        return any_candidate
 
     def later_spans(self) -> DataFrame:
         """End the search with each document's ranges of words that later copies cover."""
-        spans = store(_per_bucket(self.repeated, partial(_later_spans, self.length), _SPANS))
+        covered = partial(_later_spans, self.length)
+        spans = store(_per_bucket(self.repeated, self._n_buckets, covered, _SPANS))
         discard(self.repeated)
         return spans
 
-    def _repeated_among(self, candidates: DataFrame) -> DataFrame:
-        return _per_bucket(candidates, partial(_repeated, self._n_buckets))
-
     def _buckets_for(self, n_windows: float) -> int:
         """As few as memory allows, since fuller cells are cheaper, but enough to use all cores."""
-        n_cores = self._spark.sparkContext.defaultParallelism
-        return max(math.ceil(n_windows / BUCKET_WINDOWS), 3 * n_cores)
+        return max(math.ceil(n_windows / BUCKET_WINDOWS), self._n_cores)
 
 
-def _per_bucket(cells: DataFrame, kernel: Callable, output: str = _CELL) -> DataFrame:
-    """Stream each bucket's windows through a kernel that yields lists of columns."""
+def _per_bucket(
+    cells: DataFrame, n_buckets: int, kernel: Callable, output: str = _CELL
+) -> DataFrame:
+    """Stream each bucket, in a task of its own, through a kernel that yields lists of columns."""
     schema = to_arrow_schema(StructType.fromDDL(output))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in kernel(map(_Windows.from_cells, batches)):
-            yield pa.record_batch(columns, schema=schema)
+        parts = map(_Windows.from_cells, batches)
+        if first := next(parts, None):
+            for columns in kernel(chain([first], parts)):
+                yield pa.record_batch(columns, schema=schema)
 
-    return spread(cells, "bucket").groupBy("bucket").applyInArrow(run, output)
+    return cells.repartitionById(n_buckets, "bucket").mapInArrow(run, output)
 
 
 def _first_windows(

@@ -27,7 +27,10 @@ def brute_force(rows, window):
 
 
 @pytest.mark.parametrize("window, odd_ids", [(20, False), (7, True)])
-def test_removal_matches_brute_force(spark, no_broadcasts, window, odd_ids):
+def test_removal_matches_brute_force(spark, no_broadcasts, monkeypatch, window, odd_ids):
+    # Every bucket gets more windows than it may hold, and has to shed its repeats.
+    monkeypatch.setattr(substring_dedup._Search, "_buckets_for", lambda *_: 5)
+    monkeypatch.setattr(substring_dedup, "BUCKET_WINDOWS", 1_000)
     chance = random.Random(16)
     passages = [corpus.prose(chance, n) for n in (4, 5, 6, 7, 10, 19, 20, 21, 39, 60)]
     lines = (f"{chance.choice(passages)}\t{corpus.prose(chance, n % 3)}" for n in range(800))
