@@ -1,10 +1,11 @@
 """Groups of near-duplicate documents, found by banding HyperMinHash registers.
 
 1. Documents with equal shingle sets are represented by one of them.
-2. Sets that agree on a whole band of registers share a bucket.
-3. Each member of a bucket is compared with the bucket's leader, its smallest id. That takes linear
-   time and connects nearly all of a group of near copies, however large.
-4. Members of a bucket that are still in different components are then compared with each other,
+2. Sets that agree on a whole band of registers share a bucket. Its smallest id is its leader, and
+   the others are that leader's followers, once however many of its buckets they are in.
+3. Each follower is compared with its leader. That takes linear time and connects nearly all of a
+   group of near copies, however large.
+4. Followers of a leader that are still in different components are then compared with each other,
    so no link of any bucket is lost. Those that share too few shingles with other components to
    have a link are spared that, which empties the buckets that a common passage fills.
 
@@ -42,14 +43,12 @@ from kinlist.operators.clusters import contract_to_stars
 from kinlist.runtime import lookup_table, union_all
 
 # The shingles on one side of a tile. A document counts for 512 more, which bounds the pairs too.
-TILE_SHINGLES = 400_000
+TILE_SHINGLES = 150_000
 # A pair is confirmed or refuted on its sets unless its estimate is this many deviations too low.
 SCREEN_DEVIATIONS = 6
 
 _DOCUMENT_WEIGHT = 512
-_BUCKET = ["band", "bucket"]
-_TILE = [*_BUCKET, "row", "col"]
-_ANY_BAND = -1
+_TILE = ["leader", "row", "col"]
 
 
 @dataclass(frozen=True)
@@ -98,13 +97,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     equal_sets = linkable.groupBy("digest", "n_shingles", "sketch")
     distinct = store(equal_sets.agg(F.min("id").alias("id")))
-    members = store(_bucket_members(distinct, similarity))
-    compared = texts.join(lookup_table(members.select("id").distinct()), "id", "semi")
+    followers = store(_followers(distinct, similarity))
+    involved = followers.selectExpr("stack(2, leader, id) AS id").distinct()
+    compared = texts.join(lookup_table(involved), "id", "semi")
     sets = store(_described(compared.distinct(), similarity, with_sets=True).drop("digest"))
 
     representatives = distinct.selectExpr("digest", "id AS parent").hint("rebalance")
     copies = linkable.join(representatives, "digest").where("id > parent").select("id", "parent")
-    followers = members.where("id > leader")
     links = store(copies, _links(_against_leaders(followers), sets, similarity))
     stars = contract_to_stars(links, [])
     mixed = store(_across_components(followers, stars))
@@ -112,7 +111,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     more_links = store(_links(hopeful, sets, similarity))
     if not more_links.isEmpty():
         stars = contract_to_stars(stars.union(more_links), [])
-    discard(distinct, members, sets, links, mixed, hopeful, more_links)
+    discard(distinct, followers, sets, links, mixed, hopeful, more_links)
 
     named, unnamed = (sketches.where(f"id IS {test}") for test in ("NOT NULL", "NULL"))
     return union_all(named.join(stars, "id", "left"), unnamed).selectExpr(
@@ -158,39 +157,39 @@ def _described(texts: DataFrame, similarity: Similarity, with_sets: bool) -> Dat
     return texts.select("id", map_texts(describe, fields).alias("set")).select("id", "set.*")
 
 
-def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """(band, bucket, id, n_shingles, leader) for the buckets that hold several sets."""
-    size = similarity.band_width * REGISTER.itemsize
+def _followers(distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """Distinct (leader, id, n_shingles) rows, at most one per set and band."""
+    size, bucket = similarity.band_width * REGISTER.itemsize, ["band", "key"]
     starts = range(1, similarity.n_bands * size, size)
     keys = (F.xxhash64(F.substring("sketch", start, size)) for start in starts)
-    banded = distinct.select("id", "n_shingles", F.posexplode(F.array(*keys)).alias(*_BUCKET))
-    shared = banded.groupBy(*_BUCKET).agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+    banded = distinct.select("id", "n_shingles", F.posexplode(F.array(*keys)).alias(*bucket))
+    shared = banded.groupBy(*bucket).agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     # An exchange of its own lets adaptive execution split the join on a hot bucket.
-    return banded.join(shared.where("size > 1").drop("size").hint("rebalance"), _BUCKET)
+    members = banded.join(shared.where("size > 1").hint("rebalance"), bucket)
+    return members.where("id > leader").select("leader", "id", "n_shingles").distinct()
 
 
 def _against_leaders(followers: DataFrame) -> DataFrame:
-    """Entries that compare each leader with its followers, once however many bands they share."""
-    pairs = followers.selectExpr("leader AS bucket", "id", "n_shingles")
+    """Entries that pair each leader with its followers, but no two of those."""
     # A leader is alone on its side, so its own size plays no part in cutting tiles.
-    sides = "stack(2, id, n_shingles, false, bucket, 0L, true) AS (id, n_shingles, settled)"
-    entries = pairs.selectExpr(f"{_ANY_BAND} AS band", "bucket", sides).distinct()
+    leaders = followers.selectExpr("leader", "leader", "0L", "false").distinct()
+    entries = followers.withColumn("settled", F.lit(True)).union(leaders)
     return entries.withColumn("component", F.col("id"))
 
 
 def _across_components(followers: DataFrame, stars: DataFrame) -> DataFrame:
-    """Entries for the buckets with several components. A bucket's largest one is ``settled``."""
+    """Entries for the leaders with followers in several components; the largest is ``settled``."""
     labelled = followers.join(stars, "id", "left").selectExpr(
-        *_BUCKET, "id", "n_shingles", "coalesce(parent, id) AS component"
+        *followers.columns, "coalesce(parent, id) AS component"
     )
     mixed = (
-        labelled.groupBy(*_BUCKET, "component")
+        labelled.groupBy("leader", "component")
         .count()
-        .groupBy(*_BUCKET)
+        .groupBy("leader")
         .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return labelled.join(mixed.hint("rebalance"), _BUCKET).selectExpr(
+    return labelled.join(mixed.hint("rebalance"), "leader").selectExpr(
         *labelled.columns, "component = largest.component AS settled"
     )
 
@@ -201,7 +200,7 @@ def _with_enough_in_common(
     """The entries that can have a link to another component.
 
     Such a link needs the threshold's share of a set to occur in other components. Each set is
-    unpacked once for this exact test, however many buckets it is in.
+    unpacked once for this exact test, however many leaders it follows.
     """
     shingles = sets.join(entries.select("id", "component").distinct(), "id").select(
         "id", "component", "n_shingles", F.explode("shingles").alias("shingle")
@@ -217,7 +216,7 @@ def _with_enough_in_common(
 
 
 def _links(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (id, parent) between the components of each bucket's entries.
+    """Links (id, parent) between the components of each leader's entries.
 
     The unsettled entries form the rows of a matrix and all entries its columns, so the settled
     ones are never paired with each other. Both axes are cut into blocks by their shingles.
@@ -227,7 +226,7 @@ def _links(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     def n_blocks(weights: Column) -> Column:
         return F.least(F.ceil(F.sum(weights) / TILE_SHINGLES), F.count(weights)).cast("int")
 
-    shapes = entries.groupBy(*_BUCKET).agg(
+    shapes = entries.groupBy("leader").agg(
         n_blocks(F.when(~F.col("settled"), weight)).alias("n_rows"),
         n_blocks(weight).alias("n_columns"),
     )
@@ -235,7 +234,7 @@ def _links(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     down = "transform(sequence(0, n_rows - 1), at -> struct(at AS row, own_column AS col))"
     across = "transform(sequence(0, n_columns - 1), at -> struct(own_row AS row, at AS col))"
     placed = (
-        entries.join(shapes.where("n_rows > 0").hint("rebalance"), _BUCKET)
+        entries.join(shapes.where("n_rows > 0").hint("rebalance"), "leader")
         .withColumn("own_row", block_of("n_rows", "id"))
         .withColumn("own_column", block_of("n_columns", "id"))
         .join(sets.drop("n_shingles"), "id")
@@ -249,7 +248,6 @@ def _links(entries: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
 
 
 def _links_of_tile(similarity: Similarity, tile: pa.Table) -> Iterator[list]:
-    band = tile["band"][0].as_py()
     components, settled = tile["component"].to_numpy(), tile["settled"].to_numpy()
     sketches = to_bytes(tile["sketch"].combine_chunks())[0].view(REGISTER).reshape(-1, N_BUCKETS)
     sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
@@ -260,9 +258,6 @@ def _links_of_tile(similarity: Similarity, tile: pa.Table) -> Iterator[list]:
         # Of two unsettled entries, the one in the higher component takes the pair.
         others = columns[settled[columns] | (components[columns] < components[row])]
         others = others[merged[others] != merged[row]]
-        if band != _ANY_BAND:
-            equal = sketches[others] == sketches[row]
-            others = others[_first_shared_band(similarity, equal) == band]
         if not len(others):
             continue
         estimates = hyperminhash.estimate_jaccard(
@@ -277,12 +272,6 @@ def _links_of_tile(similarity: Similarity, tile: pa.Table) -> Iterator[list]:
     yield list(np.array(links, np.int64).reshape(-1, 2).T)
 
 
-def _first_shared_band(similarity: Similarity, equal: np.ndarray) -> np.ndarray:
-    """The one band in which each pair is examined."""
-    banded = equal[:, : similarity.n_bands * similarity.band_width]
-    return banded.reshape(-1, similarity.n_bands, similarity.band_width).all(axis=2).argmax(axis=1)
-
-
 def _confirmed(similarity: Similarity, first: np.ndarray, second: np.ndarray) -> bool:
     both = np.sort(np.concatenate([first, second]), kind="stable")
     n_shared = np.count_nonzero(both[1:] == both[:-1])

@@ -48,7 +48,8 @@ def tangled_rows():
 
 
 @pytest.mark.parametrize(
-    "similarity, tile_shingles", [(Similarity(3, 85), 400_000), (Similarity(5, 80), 9_000)]
+    "similarity, tile_shingles",
+    [(Similarity(3, 85), near_dedup.TILE_SHINGLES), (Similarity(5, 80), 9_000)],
 )
 def test_groups_match_brute_force(spark, monkeypatch, similarity, tile_shingles):
     monkeypatch.setattr(near_dedup, "TILE_SHINGLES", tile_shingles)
