@@ -1,6 +1,7 @@
 """Running NumPy kernels over texts in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import Any
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from kinlist.llm.columns import whole_text
 
-# Text that a kernel sees at once. A longer text is never cut; it forms a slice of its own.
+# Text that a kernel sees at once. The last text of a slice is never cut, however long it is.
 SLICE_BYTES = 2**21
+READ_AHEAD_BYTES = 48 * 2**20
 
 
 class PerWorker:
@@ -29,6 +31,8 @@ class PerWorker:
     def get(self) -> Any:
         slot = self._slot.value
         if "built" not in slot:
+            # The worker may still hold memory from the tasks of an earlier job.
+            pa.default_memory_pool().release_unused()
             slot["built"] = cloudpickle.loads(slot["recipe"])()
         return slot["built"]
 
@@ -37,7 +41,7 @@ def map_texts(kernel: Callable[..., pa.Array], result_type: str, *others: Column
     """``kernel(texts, *others)`` as a column. The kernel sees valid UTF-8 and no null text."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             columns = batch.flatten()
             for rows in text_slices(columns[0]):
                 yield kernel(*(column[rows] for column in columns))
@@ -46,6 +50,22 @@ def map_texts(kernel: Callable[..., pa.Array], result_type: str, *others: Column
     return F.arrow_udf(run, result_type).asNondeterministic()(F.struct(kernel_text(), *others))
 
 
+def read_ahead[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The same batches, fetched in long runs.
+
+    A worker then reads and writes in turns, and large results seldom cross waiting input.
+    """
+    waiting, n_bytes = deque(), 0
+    for batch in batches:
+        waiting.append(batch)
+        if (n_bytes := n_bytes + batch.nbytes) >= READ_AHEAD_BYTES:
+            n_bytes = 0
+            while waiting:
+                yield waiting.popleft()
+    while waiting:
+        yield waiting.popleft()
+
+
 def kernel_text() -> Column:
     """The text as kernels take it: empty if null, and with U+FFFD for malformed bytes."""
     return F.make_valid_utf8(whole_text()).alias("text")
@@ -53,7 +73,7 @@ def kernel_text() -> Column:
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive, non-empty slices that hold about ``slice_bytes`` of text each."""
-    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
+    slice_numbers = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes
     firsts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
     for start, stop in pairwise([*firsts, len(texts)]):
         yield slice(start, stop)

@@ -18,7 +18,7 @@ SEQUENCE_TOKENS = 2_048
 # Ids are kept as little-endian unsigned 32-bit numbers, end to end, as trainers map them.
 ID_TYPE = np.dtype("<u4")
 # Words, and ids of words, that a worker remembers. Forgetting them changes no result.
-MEMO_SLOTS = 2**22
+MEMO_SLOTS = 2**21
 MEMO_IDS = 2**23
 
 
@@ -73,9 +73,10 @@ class DocumentEncoder:
         self._skips_steps = not any(map(_is_plain, added)) and all(
             self._merged(word) == self._encoded(word) for word in ("a", "the", ascii_lowercase)
         )
+        highest_id = max(self._tokenizer.get_vocab().values())
         self._keys = np.zeros(MEMO_SLOTS, np.uint64)
         self._spans = np.zeros((MEMO_SLOTS, 2), np.int32)
-        self._memo = np.zeros(MEMO_IDS, ID_TYPE)
+        self._memo = np.zeros(MEMO_IDS, np.min_scalar_type(highest_id))
         self._n_used = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -112,7 +113,8 @@ class DocumentEncoder:
         self._keys[slots[new[winners]]] = keys[new[winners]]
         self._spans[slots[new[winners]]] = new_spans[winners]
         starts, counts = spans.T
-        return self._memo[ranges(starts, counts)], sums_between(counts, words.offsets)
+        ids = self._memo[ranges(starts, counts)].astype(ID_TYPE)
+        return ids, sums_between(counts, words.offsets)
 
     def _remember(self, words: Words, picked: np.ndarray) -> np.ndarray:
         """Tokenize some of the words; return where their ids start in the memo, and how many."""

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinlist.runtime import scratch_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An executor holds several copies of an Arrow batch outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _stored_by_step: ContextVar[list[DataFrame]] = ContextVar("stored_by_step")
@@ -23,7 +27,7 @@ def store(first: DataFrame, *others: DataFrame) -> DataFrame:
     """
     spark = first.sparkSession
     folder = scratch_folder(spark, "corpus")
-    with _releasing_shuffles(spark):
+    with _settings(spark, _WHILE_STORING):
         first.write.parquet(folder, mode="errorifexists")
         for rows in others:
             rows.write.parquet(folder, mode="append")
@@ -54,10 +58,12 @@ def discard(*stored: DataFrame) -> None:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

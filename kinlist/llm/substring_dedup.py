@@ -30,6 +30,7 @@ from kinlist.llm.batches import (
     map_texts,
     offsets_of,
     ranges,
+    read_ahead,
     sums_between,
     text_slices,
     to_binaries,
@@ -225,6 +226,7 @@ def _per_bucket(
 def _first_windows(
     length: int, share: int, n_buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    batches = read_ahead(batches)
     for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         names, counts = Words(docs["text"]).windows(length)
         windows = _Windows(
