@@ -183,6 +183,7 @@ def _search(
     gaps = tree.gaps(origins)
     waves = np.log2(gaps.argsort(axis=1, kind="stable").argsort(axis=1) + 1).astype(int)
     floors = probes["floor"].to_numpy().copy()
+    rounding = 2 * queries.shape[1] * np.finfo(float).eps * _norms(queries) * _norms(vectors).max()
     best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     for wave in range(waves.max() + 1):
         reach = projection.reach(queries, floors)
@@ -191,10 +192,12 @@ def _search(
         for leaf, inside in members.items():
             asking = np.flatnonzero(due[:, leaf])
             near = _squared_distances(origins[asking], points[inside]) <= reach[asking, None]
-            rows, columns = true_cells(near & (query_ids[asking, None] != ids[inside]))
+            # One matrix product refutes most of a leaf's neighbours, beyond any doubt of rounding.
+            too_low = queries[asking] @ vectors[inside].T < (floors - rounding)[asking, None]
+            rows, columns = true_cells(near & ~too_low)
             rows, columns = asking[rows], inside[columns]
             scores = _inner_products(queries, rows, vectors, columns)
-            good = scores >= floors[rows]
+            good = (scores >= floors[rows]) & (query_ids[rows] != ids[columns])
             found.append((rows[good], ids[columns[good]], scores[good]))
         best = _keep_best(*map(np.concatenate, zip(*found)), k, floors)
     yield [query_ids[best[0]], *best[1:]]
@@ -214,7 +217,7 @@ def _keep_best(
 def _inner_products(
     queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
-    """Verify pair by pair, which gives equal vectors the very same score in every tile."""
+    """Score pair by pair, which gives equal vectors the very same score in every tile."""
     scores = np.empty(len(rows))
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
         pairs = slice(start, start + _PAIRS_AT_ONCE)

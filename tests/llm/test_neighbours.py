@@ -53,6 +53,18 @@ def test_recall_on_the_sample_table(spark, sample_dir):
     assert len(found.keys() & expected.keys()) >= 0.95 * len(expected)
 
 
+def test_scores_that_differ_by_rounding_alone_rank_alike_in_any_tiling(spark, monkeypatch):
+    # Every candidate holds the same numbers in another order, and the query just adds them up.
+    random = np.random.default_rng(19)
+    shuffled = random.permuted(np.tile(random.normal(size=48), (900, 1)), axis=1)
+    vectors = enumerate([[1.0] * 48, *shuffled.tolist()])
+    rows = corpus.documents(spark, vectors, "vec_id long, embedding array<double>")
+    everything = rows_of(neighbours.nearest_neighbours(rows, F.col("vec_id") == 0, 900, 1))
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
+    best = rows_of(neighbours.nearest_neighbours(rows, F.col("vec_id") == 0, 30, 1))
+    assert best == everything[:30]
+
+
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [2.0]), (1, [3.0]), (2, [-1.0, 5.0]), *[(3, [2.0, 9.0])] * 2]
