@@ -34,6 +34,37 @@ def test_only_positive_cosines_of_different_items_are_pairs(spark):
     assert pairs == [(1, 2, half), (1, 6, 1), (2, 1, half), (2, 6, half), (6, 1, 1), (6, 2, half)]
 
 
+def shuffled_copies(vectors, monkeypatch) -> float:
+    """How often ``positive_pairs`` sends a vector to a tile."""
+    with monkeypatch.context() as patch:
+        patch.setattr(tiles, "map_blocks", lambda placed, *_: placed)
+        return similarity.positive_pairs(vectors, GROUP).count() / vectors.count()
+
+
+def test_a_larger_group_shuffles_no_more_copies_of_a_vector(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIR_BLOCK_ROWS", 10)
+    small, large = (vector_table(spark, np.ones((n_rows, 2))) for n_rows in (10_000, 40_000))
+    assert 1 < shuffled_copies(large, monkeypatch) <= shuffled_copies(small, monkeypatch)
+
+
+def test_blocks_stop_growing_at_the_memory_limit(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIR_BLOCK_ROWS", 10)
+    monkeypatch.setattr(similarity, "PAIR_BLOCK_NUMBERS", 100)
+    assert shuffled_copies(vector_table(spark, np.ones((10_000, 2))), monkeypatch) == 200
+
+
+def test_grown_blocks_give_every_positive_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIR_BLOCK_ROWS", 2)
+    monkeypatch.setattr(similarity, "TILES_PER_CORE", 1e-3)
+    matrix = np.eye(60)[np.arange(similarity.SPAN_COLUMNS + 100) % 60]
+    matrix += np.roll(matrix, 1, axis=1) * np.random.default_rng(3).normal(size=(len(matrix), 1))
+    pairs = similarity.positive_pairs(vector_table(spark, matrix), GROUP).toPandas()
+    pairs = pairs.sort_values(["id", "other_id"])
+    cosines = all_cosines(matrix)
+    np.testing.assert_array_equal(pairs[["id", "other_id"]] - 1, np.argwhere(cosines > 0))
+    np.testing.assert_allclose(pairs.cosine, cosines[cosines > 0])
+
+
 def test_index_of_two_levels_finds_most_true_neighbours(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_COLUMNS", 60)
     monkeypatch.setattr(approximate, "TARGETS_PER_PIVOT", 16)
