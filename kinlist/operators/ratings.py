@@ -4,6 +4,8 @@ Usage is reduced to distinct (user, item) pairs before anything else. However ma
 account has, it then brings at most one row per item.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from kinlist.settings import RATINGS
 MEMBER = ["segment_id", "user_id"]
 PAIR = [*MEMBER, "item_id"]
 
+# One task rates the users behind about this many usage rows.
+TASK_USES = 1_000_000
+
 
 def used_items(usage: DataFrame) -> DataFrame:
     """Distinct (user_id, item_id) pairs."""
@@ -36,8 +41,11 @@ def implicit_ratings(
 
     An item in several groups is rated once for each. A topic without a group, or an item
     without a catalogued topic, gets the lowest rating.
+
+    The usage rows are counted at once, to choose the number of tasks.
     """
-    reached = with_topics(used_items(usage).join(members, "user_id"), item_topics, catalog, "left")
+    used = _used_items_by_user(usage).join(members, "user_id")
+    reached = with_topics(used, item_topics, catalog, "left")
     # The catalog bounds a user's rows in one group. It does not bound the items outside every
     # group, so each of those is a window of its own.
     group = Window.partitionBy("user_id", "topic_group", "segment_id", "ungrouped_item")
@@ -87,3 +95,14 @@ def matrix_profile(ratings: DataFrame) -> DataFrame:
         "max_user_items",
         *histogram,
     )
+
+
+def _used_items_by_user(usage: DataFrame) -> DataFrame:
+    """``used_items``, dealt by user to a number of tasks that grows with the usage.
+
+    The sort for the ratings and every later grouping by user share these tasks, and together take
+    about a hundred times the pairs' shuffled bytes. Adaptive execution sees only those bytes.
+    """
+    n_cores = usage.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(usage.count() / TASK_USES), n_cores)
+    return used_items(usage).repartition(n_tasks, "user_id")

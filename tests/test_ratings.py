@@ -2,7 +2,10 @@
 
 from datetime import date, datetime
 
-from kinlist.operators import recency
+import pytest
+from pyspark.sql import functions as F
+
+from kinlist.operators import ratings, recency
 from tests.comparing import rows_of
 from tests.made_up import inputs_of
 
@@ -38,6 +41,21 @@ def test_an_item_is_rated_once_per_group(spark):
     ]
 
 
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_many_ratings_are_shared_by_many_tasks(spark, request, monkeypatch, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("no_broadcasts")
+    monkeypatch.setattr(ratings, "TASK_USES", 1_000)
+    usage = spark.range(40_000).selectExpr("id div 10 AS user_id", "id % 10 AS item_id")
+    members = spark.range(4_000).selectExpr("'a' AS segment_id", "id AS user_id")
+    rated = inputs_of(spark).replace(usage=usage, members=members).ratings()
+    per_task = rated.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+    assert per_task.max() < 2_000
+    assert rows_of(ratings.matrix_profile(rated)) == [
+        ("a", 40_000, 4_000, 10, 40_000, 0, 1.0, 10, 40_000, 0, 0, 0, 0)
+    ]
+
+
 def test_latest_item_order(spark):
     usage = inputs_of(
         spark,
