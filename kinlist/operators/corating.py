@@ -2,8 +2,9 @@
 
 Joining ratings to themselves by user would shuffle the square of every user's history. Here the
 matrix is cut into blocks of users and tiles of items, and a task adds up all its users' products
-for an item pair before anything leaves it. Where a segment has several blocks of users, their sums
-travel as one array per item and tile, and are added up and cut before they are unpacked.
+for an item pair before anything leaves it. Ratings reach the task as one array per item, so that it
+holds no keys per rating. Where a segment has several blocks of users, their sums travel as one
+array per item and tile, and are added up and cut before they are unpacked.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from kinlist.runtime import checkpoint, lookup_table, run_together, spread, unio
 
 USER_BLOCK_RATINGS = 500_000
 # Products of two ratings that are in memory at once.
-BATCH_PRODUCTS = 1_000_000
+BATCH_PRODUCTS = 32_768
 
 _SEGMENT = ["segment_id"]
 _ITEM = ["segment_id", "id"]
@@ -46,7 +48,11 @@ def rating_neighbours(ratings: DataFrame, count: int) -> DataFrame:
         lambda: Blocks(matrix, _SEGMENT, USER_BLOCK_RATINGS),
         lambda: Grid.within(norms, _SEGMENT),
     )
-    blocked = blocks.assign(matrix, "user_id")
+    blocked = (
+        blocks.assign(matrix, "user_id")
+        .groupBy(*_BLOCK, "n_blocks", "id")
+        .agg(F.expr("collect_list(struct(user_id, rating)) AS ratings"))
+    )
 
     whole = blocked.where("n_blocks = 1").drop("n_blocks")
     neighbours = grid.map(whole, whole, _BLOCK, partial(_best_pairs, count=count), _RANKED)
@@ -78,13 +84,16 @@ class _Side:
     Ratings from only some of a segment's users bring their item's full ``norm`` along.
     """
 
-    def __init__(self, ratings: pa.Table, order: str):
-        ratings = ratings.sort_by(order)
-        self.ids, self.items = np.unique(ratings["id"], return_inverse=True)
-        self.users, self.ratings = ratings["user_id"].to_numpy(), ratings["rating"].to_numpy()
-        self.norms = np.sqrt(np.bincount(self.items, self.ratings**2))
-        if "norm" in ratings.column_names:
-            self.norms[self.items] = ratings["norm"].to_numpy()
+    def __init__(self, items: pa.Table, by_user: bool = False):
+        self.ids, numbers = np.unique(items["id"], return_inverse=True)
+        numbers = numbers.astype(np.int32).repeat(pc.list_value_length(items["ratings"]))
+        users, ratings = (field.to_numpy() for field in pc.list_flatten(items["ratings"]).flatten())
+        order = np.argsort(users if by_user else numbers, kind="stable")
+        self.items, self.users, self.ratings = numbers[order], users[order], ratings[order]
+        if "norm" in items.column_names:
+            self.norms = items.select(["id", "norm"]).sort_by("id")["norm"].to_numpy()
+        else:
+            self.norms = np.sqrt(np.bincount(self.items, self.ratings**2))
 
 
 def _pair_sums(left: _Side, right: _Side) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -100,11 +109,11 @@ def _pair_sums(left: _Side, right: _Side) -> Iterator[tuple[slice, np.ndarray, n
             repeats = n_partners[batch]
             skips = starts[batch] - (repeats.cumsum() - repeats)
             partners = np.arange(repeats.sum()) + skips.repeat(repeats)
-            cells = ((left.items[batch] - strip.start) * shape[1]).repeat(repeats)
+            cells = ((left.items[batch] - strip.start) * np.intp(shape[1])).repeat(repeats)
             cells += right.items[partners]
-            products = left.ratings[batch].repeat(repeats) * right.ratings[partners]
-            dots += np.bincount(cells, products, len(dots))
-            common += np.bincount(cells, None, len(dots))
+            products = left.ratings[batch].astype(float).repeat(repeats) * right.ratings[partners]
+            np.add.at(dots, cells, products)
+            np.add.at(common, cells, 1)
         dots, common = dots.reshape(shape), common.reshape(shape)
         dots[left.ids[strip, None] == right.ids] = 0
         yield strip, dots, common
@@ -112,7 +121,7 @@ def _pair_sums(left: _Side, right: _Side) -> Iterator[tuple[slice, np.ndarray, n
 
 def _best_pairs(rows: pa.Table, columns: pa.Table, _: pa.Table, count: int) -> Iterator[Sequence]:
     """With all of a segment's users in the tile, the sums are final and only the best matter."""
-    left, right = _Side(rows, "id"), _Side(columns, "user_id")
+    left, right = _Side(rows), _Side(columns, by_user=True)
     for strip, dots, common in _pair_sums(left, right):
         cosines = dots / np.outer(left.norms[strip], right.norms)
         cells = arrays.contenders(cosines, count, 0.0)
@@ -124,7 +133,7 @@ def _best_pairs(rows: pa.Table, columns: pa.Table, _: pa.Table, count: int) -> I
 
 
 def _partial_sums(rows: pa.Table, columns: pa.Table, _: pa.Table) -> Iterator[Sequence]:
-    left, right = _Side(rows, "id"), _Side(columns, "user_id")
+    left, right = _Side(rows), _Side(columns, by_user=True)
     for strip, dots, common in _pair_sums(left, right):
         row, column = cells = arrays.true_cells(dots > 0)
         fields = right.ids[column], left.norms[strip][row] * right.norms[column], dots[cells]
