@@ -38,6 +38,7 @@ class Extract:
         lines: Every record from one scan, with its ``line_text`` if it is a single line. One that
             ``is_damaged`` has no values. A task cannot tell a file's header from a repeat of it
             further down, so all of them are here, with their file in ``header_of``.
+            ``split_start`` is the offset of the piece of its file that a record was read from.
     """
 
     def __init__(self, spark: SparkSession, folders: RunFolders, table: str):
@@ -60,10 +61,12 @@ class Extract:
     @property
     def records(self) -> DataFrame:
         """``lines`` without one header per file: everything that has to be accounted for."""
-        place = F.row_number().over(Window.partitionBy("header_of").orderBy("header_of"))
+        # Numbered per file, all repeats of a large file's header would meet in one task.
+        in_split = Window.partitionBy("header_of", "split_start").orderBy("header_of")
+        place = F.row_number().over(in_split)
         headers = self.lines.where("header_of IS NOT NULL").withColumn("place", place)
-        repeats = headers.where("place > 1").drop("place")
-        return self.lines.where("header_of IS NULL").union(repeats).drop("header_of")
+        repeats = headers.where("split_start > 0 OR place > 1").drop("place")
+        return self.lines.where("header_of IS NULL").union(repeats).drop("header_of", "split_start")
 
     def _header(self, first_lines: set[str]) -> str:
         if len(first_lines) > 1:
@@ -78,12 +81,13 @@ class Extract:
         split = text.where(line != "").select(
             line.alias("line_text"),
             F.when(line == header, F.col("_metadata.file_path")).alias("header_of"),
+            F.col("_metadata.file_block_start").alias("split_start"),
             F.when(is_well_quoted(line), split_fields(line)).alias("fields"),
         )
         values = [field_text(F.get("fields", _names(header).index(name))) for name in self._columns]
         # Filters stop at a generator. Pushed below it, each would split the line all over again.
         parsed = F.stack(F.lit(1), *values, F.isnull("fields")).alias(*self._columns, "is_damaged")
-        return split.select(parsed, "line_text", "header_of")
+        return split.select(parsed, "line_text", "header_of", "split_start")
 
     def _read_records(self, spark: SparkSession, path: str, header: str) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in _names(header)])
@@ -92,6 +96,7 @@ class Extract:
             "false AS is_damaged",
             "string(NULL) AS line_text",
             "string(NULL) AS header_of",
+            "0L AS split_start",
         )
 
     def _require_sound_quotes(self, text: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """Reading and writing files: extracts, dated stores and keyed tables."""
 
 import gzip
+from collections.abc import Iterator
 from datetime import date
 from pathlib import Path
 
@@ -26,6 +27,16 @@ def folders(tmp_path) -> RunFolders:
     return RunFolders(str(tmp_path), "20250701")
 
 
+@pytest.fixture
+def small_splits(spark) -> Iterator[None]:
+    """Give a small file as many tasks as a large one would get."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def deliver_text(folders: RunFolders, table: str, text: str) -> None:
     path = Path(folders.extract(table))
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -60,6 +71,23 @@ def test_columns_are_found_by_name(spark, folders, start, newline):
     assert rows_of(rows) == [("1", "#T1"), ("2", "T,2"), ("3", None)]
 
 
+@pytest.mark.parametrize("n_files", [1, 2])
+def test_repeats_of_a_header_are_shared_among_tasks(spark, folders, small_splits, n_files):
+    # Made up for the test: a writer that puts the header before every record.
+    folder = Path(folders.extract("taken_log"))
+    folder.mkdir(parents=True)
+    for number in range(n_files):
+        (folder / f"{number}.csv").write_text("user_id,topic_id\n1,T1\n" * 3_000)
+    records = open_extracts(spark, folders, "taken_log")["taken_log"].records
+    assert records.columns == ["user_id", "topic_id", "is_damaged", "line_text"]
+    assert rows_of(records.groupBy("line_text").count()) == [
+        ("1,T1", 3_000 * n_files),
+        ("user_id,topic_id", 2_999 * n_files),
+    ]
+    per_task = records.where("user_id = 'user_id'").groupBy(F.spark_partition_id()).count()
+    assert max(n_repeats for _, n_repeats in rows_of(per_task)) < 2_000
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_every_line_of_damaged_files_is_read_or_rejected(spark, request, tables, folders):
     lines = read_table(spark, request.getfixturevalue(tables), "usage_lines")
